@@ -4,6 +4,7 @@ A month is carried as its *month number*, ``12 * year + month - 1``, so consecut
 """
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,3 +41,12 @@ def year_of(month_number: Column) -> Column:
 def first_day(month_number: Column) -> Column:
     """The date on which a month begins."""
     return F.make_date(year_of(month_number), month_number % 12 + 1, F.lit(1))
+
+
+def latest(value: Column, month_number: Column) -> Column:
+    """Aggregate: the greatest bigint ``value`` in the last month, or null if that month has none.
+
+    ``max(struct(month, value))`` would say the same, but makes Spark sort all rows. One wide number keeps it hashing.
+    """
+    span = F.lit(Decimal(2**65))
+    return F.max_by(value, month_number * span + F.coalesce(value, F.lit(Decimal(-(2**64)))))

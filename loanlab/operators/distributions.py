@@ -47,8 +47,8 @@ def estimate_percentiles(
     finite = rows.withColumns({name: finite_or_null(name) for name in features})
     per_feature = finite.groupBy(group).agg(*named(sketches)).unpivot(group, list(features), FEATURE, "sketch")
     exploded = per_feature.select(group, FEATURE, "sketch.value_count", F.posexplode("sketch.estimates"))
-    percentile = F.lit(list(percentiles))[F.col("pos")]
-    return exploded.select(group, FEATURE, percentile.alias("percentile"), "value_count", F.col("col").alias("estimate"))
+    percentile = F.lit(list(percentiles))[F.col("pos")].alias("percentile")
+    return exploded.select(group, FEATURE, percentile, "value_count", F.col("col").alias("estimate"))
 
 
 def stability_index(baseline: DataFrame, sample: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:

@@ -56,7 +56,8 @@ def melt_categories(rows: DataFrame, spec: FeatureSpec, keep: tuple[str, ...] =
 
 def category_index(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Count and number each feature's values in one pass: most frequent first, ties by code point."""
-    counts = melt_categories(rows, spec).dropna().groupBy("feature_name", "category").agg(F.count("*").alias("loan_rows"))
+    categories = melt_categories(rows, spec).dropna()
+    counts = categories.groupBy("feature_name", "category").agg(F.count("*").alias("loan_rows"))
     by_frequency = Window.partitionBy("feature_name").orderBy(F.desc("loan_rows"), "category")
     return counts.withColumn("category_index", F.row_number().over(by_frequency) - 1)
 
@@ -72,7 +73,7 @@ class Encoder:
     def fit(cls, rows: DataFrame, spec: FeatureSpec) -> "Encoder":
         """Learn the vocabulary of ``rows``, ordered as in :func:`category_index`. Labels are not looked at."""
         _check_vocabulary_size(rows, spec)
-        texts, indexes, blocks = ([f"{name}_{step}" for name in spec.categorical] for step in ("text", "index", "block"))
+        texts, indexes, blocks = ([f"{name}_{use}" for name in spec.categorical] for use in ("text", "index", "block"))
         as_text = (f"concat('{_PREFIX}', string({name})) AS {text}" for name, text in zip(spec.categorical, texts))
         stages = [
             SQLTransformer(statement=f"SELECT *, {', '.join(as_text)} FROM __THIS__"),

@@ -1,15 +1,15 @@
 """Loans as monthly time series.
 
-Raw rows are first reduced to one per loan and month by an aggregate, which combines repeats before the shuffle. A window
-over one loan then holds at most one row per calendar month, however many raw rows the loan has.
+Every operator here starts with an aggregate whose state is bounded by the calendar, so repeats are combined before the
+shuffle and a loan with any number of raw rows costs no task more than its distinct months.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlab.columns import AGENCY, LOAN_ID, LOAN_KEY
+from loanlab.columns import AGENCY, LOAN_ID, LOAN_KEY, VINTAGE
 from loanlab.frames import named
 from loanlab.functions.months import first_day, year_of
 from loanlab.functions.numbers import to_bigint, to_double
@@ -32,10 +32,26 @@ MONTH = "month"
 STATES = ("unknown", "current", "late_30", "late_60", "closed", "default")
 OPEN_STATES = ("current", "late_30", "late_60")
 
+_STATE_BITS = 3
+
 _LATE = DefaultRule(months=1, statuses=(REPOSSESSED,))
 _SERIOUSLY_LATE = DefaultRule(statuses=(REPOSSESSED,))
 
 
+def loan_terms(records: DataFrame) -> DataFrame:
+    """One row per loan with its earliest origination year, greatest ``principal`` and greatest ``note_rate``."""
+    year = per_agency(lambda agency: agency.first_payment_format.year("first_payment_date"))
+    return (
+        identified(records)
+        .groupBy(*LOAN_KEY)
+        .agg(
+            F.min(year).alias(VINTAGE),
+            F.max(to_double("original_upb")).alias("principal"),
+            F.max(to_double("original_interest_rate")).alias("note_rate"),
+        )
+    )
+
+
 def has_valid_period() -> Column:
     """Whether ``report_period`` is a month in the format of the row's agency; null for null."""
     return per_agency(lambda agency: agency.period_format.matches("report_period"))
@@ -61,9 +77,31 @@ def _per_loan_month(performance: DataFrame, **facts: Column) -> DataFrame:
     return dated_rows(performance).groupBy(LOAN_ID, AGENCY, MONTH).agg(*named(facts))
 
 
-def _timeline() -> WindowSpec:
-    # The id goes first because Spark's sort is fastest when the leading key tells most rows apart.
-    return Window.partitionBy(LOAN_ID, AGENCY).orderBy(MONTH)
+def _steps(performance: DataFrame, state: Column) -> DataFrame:
+    """Each loan's reported months with their greatest ``state`` (0 to 7), ``next_month`` and ``next_state``.
+
+    Month and state are packed into one int, and each loan's distinct ints are gathered and sorted. That takes one
+    shuffle of a short array per loan, where an aggregate per month followed by a window takes two of a row per month.
+    """
+    marks = F.sort_array(F.collect_set(F.shiftleft(MONTH, _STATE_BITS) + state))
+    loans = dated_rows(performance).groupBy(LOAN_ID, AGENCY).agg(marks.alias("marks"))
+
+    def month(mark: Column) -> Column:
+        return F.shiftright(mark, _STATE_BITS)
+
+    def is_last_of_month(mark: Column, index: Column) -> Column:
+        return ~month(mark).eqNullSafe(month(F.get("marks", index + 1)))
+
+    monthly = loans.withColumn("marks", F.filter("marks", is_last_of_month))
+    pairs = F.arrays_zip(F.col("marks").alias("this"), F.slice("marks", 2, F.size("marks")).alias("next"))
+    this, following = F.col("this"), F.col("next")
+    return monthly.select(*LOAN_KEY, F.inline_outer(pairs)).select(
+        *LOAN_KEY,
+        month(this).alias(MONTH),
+        (this % 2**_STATE_BITS).alias("state"),
+        month(following).alias("next_month"),
+        (following % 2**_STATE_BITS).alias("next_state"),
+    )
 
 
 def loan_months(performance: DataFrame) -> DataFrame:
@@ -110,10 +148,9 @@ def portfolio_by_month(performance: DataFrame) -> DataFrame:
 
 def gaps(performance: DataFrame) -> DataFrame:
     """One row per run of unreported months between two reported months of a loan."""
-    reported = dated_rows(performance).select(*LOAN_KEY, MONTH).distinct()
     first, last = F.col(MONTH) + 1, F.col("next_month") - 1
     return (
-        reported.withColumn("next_month", F.lead(MONTH).over(_timeline()))
+        _steps(performance, F.lit(0))
         .where(first <= last)
         .select(
             *LOAN_KEY,
@@ -125,25 +162,27 @@ def gaps(performance: DataFrame) -> DataFrame:
 
 
 def spells(performance: DataFrame) -> DataFrame:
-    """One row per unbroken run of late months, with whether it became serious and whether the next month is paid up."""
-    months = _per_loan_month(
-        performance,
-        late=F.max(_LATE.matches()),
-        serious=F.max(_SERIOUSLY_LATE.matches()),
-        paid_up=F.max(months_behind() == 0),
+    """One row per unbroken run of late months: whether it became serious, and whether the next month is paid up."""
+    other, paid_up, late, seriously_late = range(4)
+    state = (
+        F.when(_SERIOUSLY_LATE.matches(), seriously_late)
+        .when(_LATE.matches(), late)
+        .when(months_behind() == 0, paid_up)
+        .otherwise(other)
     )
-    next_paid_up_month = F.lead(F.when(F.col("paid_up"), F.col(MONTH))).over(_timeline())
-    late = months.withColumn("cured", next_paid_up_month.eqNullSafe(F.col(MONTH) + 1)).where("late")
+    late_months = _steps(performance, state).where(F.col("state") >= late)
     # Within a run, month and row number rise together, so their difference names the run.
-    runs = late.withColumn("run", F.col(MONTH) - F.row_number().over(_timeline()))
+    run = F.col(MONTH) - F.row_number().over(Window.partitionBy(LOAN_ID, AGENCY).orderBy(MONTH))
+    caught_up = (F.col("next_month") == F.col(MONTH) + 1) & (F.col("next_state") == paid_up)
     return (
-        runs.groupBy(*LOAN_KEY, "run")
+        late_months.withColumn("run", run)
+        .groupBy(*LOAN_KEY, "run")
         .agg(
             first_day(F.min(MONTH)).alias("start_month"),
             first_day(F.max(MONTH)).alias("end_month"),
             F.count("*").cast("int").alias("months"),
-            F.max("serious").alias("serious"),
-            F.max_by("cured", MONTH).alias("cured"),
+            (F.max("state") == seriously_late).alias("serious"),
+            (F.count_if(caught_up) > 0).alias("cured"),
         )
         .drop("run")
     )
@@ -159,11 +198,9 @@ def transitions(performance: DataFrame) -> DataFrame:
         .when(months_behind().isNotNull(), STATES.index("current"))
         .otherwise(STATES.index("unknown"))
     )
-    steps = _per_loan_month(performance, state=F.max(state)).withColumns(
-        {"next_month": F.lead(MONTH).over(_timeline()), "next_state": F.lead("state").over(_timeline())}
-    )
     counts = (
-        steps.where(F.col("next_month") == F.col(MONTH) + 1)
+        _steps(performance, state)
+        .where(F.col("next_month") == F.col(MONTH) + 1)
         .groupBy(AGENCY, year_of(F.col(MONTH)).alias("report_year"), "state", "next_state")
         .count()
     )

@@ -72,11 +72,13 @@ def label_records(records: DataFrame, defaults: DataFrame, label: str = LABEL) -
 def label_with_orphans(records: DataFrame, defaults: DataFrame, label: str = LABEL) -> DataFrame:
     """Like :func:`label_records`, plus one otherwise empty Y row for each defaulted loan without a record.
 
-    This is a full outer join, written as a left join and an anti join because Spark can neither broadcast a full one
-    nor split its hot keys.
+    This is a full outer join, written as two left joins because Spark can neither broadcast a full one nor split its
+    hot keys. The second is not an anti join, which Spark would push into the default set and so compute that twice.
     """
     keys = defaults.columns
-    orphans = defaults.join(records.select(*keys).distinct(), keys, "anti").withColumn(label, F.lit(DEFAULTED))
+    recorded = records.select(*keys).distinct().withColumn("recorded", F.lit(True))
+    unrecorded = defaults.join(recorded, keys, "left").where(F.col("recorded").isNull())
+    orphans = unrecorded.select(*keys, F.lit(DEFAULTED).alias(label))
     return label_records(records, defaults, label).unionByName(orphans, allowMissingColumns=True)
 
 

@@ -8,32 +8,18 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import LOAN_ID, LOAN_KEY, VINTAGE
 from loanlab.frames import named
-from loanlab.functions.months import first_day
+from loanlab.functions.months import first_day, latest
 from loanlab.functions.numbers import to_double
 from loanlab.operators.book import LoanBook
 from loanlab.operators.harmonize import tag_agency
-from loanlab.operators.history import MONTH, dated_rows, report_month
+from loanlab.operators.history import MONTH, loan_terms, report_month
 from loanlab.operators.labels import CLOSING_CODE, LIQUIDATION_CODES, identified
-from loanlab.sources.layouts import FANNIE, FREDDIE, Agency, per_agency
+from loanlab.sources.layouts import FANNIE, FREDDIE, Agency
 
 # What Freddie writes as sale proceeds when they covered the whole debt.
 _COVERED = "C"
 
 
-def loan_terms(records: DataFrame) -> DataFrame:
-    """One row per loan with its earliest origination year, greatest ``principal`` and greatest ``note_rate``."""
-    year = per_agency(lambda agency: agency.first_payment_format.year("first_payment_date"))
-    return (
-        identified(records)
-        .groupBy(*LOAN_KEY)
-        .agg(
-            F.min(year).alias(VINTAGE),
-            F.max(to_double("original_upb")).alias("principal"),
-            F.max(to_double("original_interest_rate")).alias("note_rate"),
-        )
-    )
-
-
 def reported_loss_by_vintage(records: DataFrame, performance: DataFrame) -> DataFrame:
     """Total Freddie's own loss figures, which it writes as negative amounts, per origination year."""
     settled = identified(performance).where(F.col("actual_loss").isNotNull())
@@ -107,8 +93,10 @@ def _liquidations(book: LoanBook) -> DataFrame:
 
 def _last_balances(performance: DataFrame) -> DataFrame:
     """Each loan's latest positive balance. Freddie's closing row always shows zero, so it cannot serve."""
-    rows = dated_rows(performance).withColumn("balance", to_double("cur_actual_upb")).where(F.col("balance") > 0)
-    return rows.groupBy(LOAN_ID, "agency_name").agg(F.max(F.struct(MONTH, "balance"))["balance"].alias("last_balance"))
+    cents = F.rint(to_double("cur_actual_upb") * 100).try_cast("bigint")
+    rows = identified(performance).withColumn("cents", cents)
+    last_cents = latest(F.col("cents"), F.when(F.col("cents") > 0, report_month()))
+    return rows.groupBy(*LOAN_KEY).agg((last_cents / 100).alias("last_balance"))
 
 
 def loss_severity(book: LoanBook) -> DataFrame:

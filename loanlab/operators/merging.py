@@ -13,7 +13,7 @@ ACTION = "merge_action"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``order`` of each key. An aggregate, unlike a window, thins hot keys before the shuffle."""
+    """Each key's row with the greatest ``order``. Unlike a window, an aggregate thins hot keys before the shuffle."""
     values = [name for name in rows.columns if name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("latest"))
     return latest.select(*keys, "latest.*").select(*rows.columns)
@@ -31,14 +31,16 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     Stored rows remember the line that they came from, so an old delivery applied late cannot undo a newer one.
     ``merge_action`` tells whether the table first held the key (``updated``) or not (``inserted``).
     """
+    updated_keys = updates.select(*keys).distinct()
     is_starting_row = F.col(ACTION) == "kept"
-    starting, earlier_updates = stored.where(is_starting_row), stored.where(~is_starting_row)
-    untouched = lookup_join(starting, updates.select(*keys).distinct(), keys, "anti")
-
-    winners = latest_per_key(earlier_updates.drop(ACTION).unionByName(updates), keys, ORIGIN)
-    starting_keys = stored.where(F.col(ACTION) != "inserted").select(*keys).distinct()
-    marked = winners.join(starting_keys.withColumn(ACTION, F.lit("updated")), list(keys), "left")
-    return untouched.unionByName(marked.fillna({ACTION: "inserted"}))
+    untouched = lookup_join(stored.where(is_starting_row), updated_keys, keys, "anti")
+
+    candidates = stored.where(~is_starting_row).unionByName(updates, allowMissingColumns=True)
+    known_keys = lookup_join(stored.where(F.col(ACTION) != "inserted").select(*keys), updated_keys, keys, "semi")
+    known = known_keys.distinct().withColumn("known_action", F.lit("updated"))
+    winners = latest_per_key(candidates, keys, ORIGIN).join(known, list(keys), "left")
+    action = F.coalesce(ACTION, "known_action", F.lit("inserted"))
+    return untouched.unionByName(winners.withColumn(ACTION, action).drop("known_action"))
 
 
 def earliest_default(stored: DataFrame, found: DataFrame) -> DataFrame:

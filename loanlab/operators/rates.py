@@ -9,9 +9,9 @@ from loanlab.columns import AGENCY, DEFAULTED, LABEL, LOAN_KEY, VINTAGE
 from loanlab.frames import melt
 from loanlab.functions.numbers import finite_or_null, to_double
 from loanlab.operators.domains import REGION, STATE, add_region
+from loanlab.operators.history import loan_terms
 from loanlab.operators.labels import default_rows, identified, label_records
 from loanlab.operators.ordering import rank_descending
-from loanlab.sources.layouts import per_agency
 from loanlab.sources.scratch import materialize
 
 
@@ -99,8 +99,7 @@ def by_seller(records: DataFrame, defaults: DataFrame, min_loans: int) -> DataFr
 
 def vintage_curves(records: DataFrame, performance: DataFrame, ages: Sequence[int]) -> DataFrame:
     """The share of each agency's and year's loans that had defaulted by each age in months."""
-    year = per_agency(lambda agency: agency.first_payment_format.year("first_payment_date"))
-    loans = identified(records).groupBy(*LOAN_KEY).agg(F.min(year).alias(VINTAGE)).where(F.col(VINTAGE).isNotNull())
+    loans = loan_terms(records).where(F.col(VINTAGE).isNotNull())
     defaults = default_rows(performance).groupBy(*LOAN_KEY).agg(F.min(to_double("loan_age")).alias("default_age"))
     points = [
         F.struct(

@@ -1,4 +1,4 @@
-"""Figures per servicer from Fannie's monthly rows. One servicer may hold much of the history, so none sorts a servicer."""
+"""Figures per servicer from Fannie's monthly rows, without ever sending all of a servicer's rows to one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,10 +31,10 @@ def scorecard(performance: DataFrame) -> DataFrame:
         F.count(LOAN_ID).alias("loans"),
         F.count_if(F.col("defaulted") & F.col(LOAN_ID).isNotNull()).alias("defaults"),
     )
-    medians = lower_medians(performance.select(SERVICER, _balance()), SERVICER, "balance").toDF("name", "median_balance")
+    medians = lower_medians(performance.select(SERVICER, _balance()), SERVICER, "balance")
     return (
         totals.withColumn("default_rate", F.try_divide("defaults", "loans"))
-        .join(medians, F.col(SERVICER).eqNullSafe(F.col("name")), "left")
+        .join(medians.toDF("name", "median_balance"), F.col(SERVICER).eqNullSafe(F.col("name")), "left")
         .drop("name")
     )
 

@@ -1,4 +1,4 @@
-"""Measuring and calibrating models from their logged scores. Rows without a 0/1 label or a finite score are left out."""
+"""Measuring and calibrating models from the logged rows that have a 0/1 label and a finite score."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the models' ROC area, precision-recall area and accuracy side by side, overall and per origination year."""
     scopes = F.create_map(F.lit("year"), F.col(VINTAGE), F.lit("all"), F.lit(None))
-    scored = _logged_scores(spark, data_dir).select(MODEL_NAME, F.explode(scopes).alias("scope", VINTAGE), "label", "score")
+    scope = F.explode(scopes).alias("scope", VINTAGE)
+    scored = _logged_scores(spark, data_dir).select(MODEL_NAME, scope, "label", "score")
     groups = [MODEL_NAME, "scope", VINTAGE]
     return metrics.evaluate(scored, groups).select(*groups, "scored_rows", "roc_area", "pr_area", "accuracy")
 

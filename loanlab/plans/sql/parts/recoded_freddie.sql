@@ -9,6 +9,9 @@ SELECT
     ),
     TRY_CAST(regexp_extract(first_payment_date, '^(\d{4})(0[1-9]|1[0-2])$', 1) AS INTEGER) AS originate_year
 FROM (
-    SELECT CASE WHEN COLUMNS(*) IN ('9', '99') THEN 'U' WHEN COLUMNS(*) NOT IN ('999', '9999', '000') THEN COLUMNS(*) END
+    SELECT CASE
+        WHEN COLUMNS(*) IN ('9', '99') THEN 'U'
+        WHEN COLUMNS(*) NOT IN ('999', '9999', '000') THEN COLUMNS(*)
+    END
     FROM freddie_origination
 )

@@ -14,7 +14,7 @@ _WRITE_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """``properties`` holds the credentials and any further JDBC options; ``connections`` limits the load on the server."""
+    """``properties`` holds credentials and other JDBC options; ``connections`` limits the load on the server."""
 
     url: str
     name: str

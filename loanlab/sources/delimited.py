@@ -51,7 +51,7 @@ def malformed_or(lines: DataFrame, layout: Layout, condition: Column) -> DataFra
 def parse_layout(lines: DataFrame, layout: Layout, keep: Sequence[str] = (), header: bool = False) -> Parsed:
     """Name the fields of each line by position. Empty fields become null; all other text stays exactly as it is.
 
-    ``keep`` names columns of ``lines`` to carry along. ``header`` skips each file's first line and needs numbered lines.
+    ``keep`` names columns of ``lines`` to carry along. ``header`` skips line 1 of each file and needs numbered lines.
     """
     if header:
         lines = lines.where(F.col("line_no") > 1)
@@ -60,10 +60,10 @@ def parse_layout(lines: DataFrame, layout: Layout, keep: Sequence[str] = (), hea
     return Parsed(rows, rejected_lines(lines, width_fault(layout)))
 
 
-def parse_keyed(lines: DataFrame, layout: Layout, keys: Sequence[str]) -> Parsed:
+def parse_keyed(lines: DataFrame, layout: Layout) -> Parsed:
     """Like :func:`parse_layout` for updates: rows keep their origin, and lines without a key are rejected too."""
     fields = _with_fields(lines.where(F.col("line") != ""), layout)
-    fault = F.coalesce(width_fault(layout), F.when(~none_is_null(keys), "no_key"))
+    fault = F.coalesce(width_fault(layout), F.when(~none_is_null(layout.keys), "no_key"))
     return Parsed(fields.where(fault.isNull()).select(*layout.fields, *ORIGIN), rejected_lines(fields, fault))
 
 
@@ -75,7 +75,7 @@ def parse_headed_csv(lines: DataFrame, columns: Sequence[str]) -> Parsed:
     """
     headers = lines.where(F.col("line_no") == 1).select("file_path", csv_fields(F.col("line")).alias("names"))
     indexes = F.array(*((F.array_position("names", name) - 1).cast("int") for name in columns))
-    # Once stored, the headers have a known size, so Spark broadcasts them if they are few and leaves the lines in place.
+    # Once stored, the headers have a known size, so Spark broadcasts them if they are few and shuffles no line.
     headers = materialize(headers.select("file_path", F.size("names").alias("width"), indexes.alias("indexes")))
 
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).join(headers, "file_path")

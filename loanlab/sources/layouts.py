@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlab.columns import AGENCY
+from loanlab.columns import AGENCY, LOAN_ID
 from loanlab.functions.fields import csv_fields, csv_width, pipe_fields, pipe_width
 from loanlab.functions.months import MonthFormat
 
@@ -21,6 +21,11 @@ class Layout:
     split: Callable[[Column], Column] = pipe_fields
     width: Callable[[Column], Column] = pipe_width
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The fields that identify a row: the loan id and, in a monthly layout, the period."""
+        return tuple(name for name in (LOAN_ID, "report_period") if name in self.fields)
+
 
 @dataclass(frozen=True)
 class Agency:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlab.sources.filesystem import SharedPath
 from loanlab.sources.scratch import materialize
 from loanlab.sources.tables import has_table, read_table
 
@@ -39,14 +40,18 @@ class ArchivedFiles:
 
 @dataclass(frozen=True)
 class TextFiles:
-    """The text files that match a glob. A file counts as delivered when it was last modified."""
+    """The text files that match a glob. A file counts as delivered when it was last modified.
+
+    A glob that matches nothing is an error, unless the files are ``optional``.
+    """
 
     spark: SparkSession
     glob: str
+    optional: bool = False
 
     def listing(self) -> DataFrame:
         """One row per ``file_path`` and ``delivered_at``. No file is opened."""
-        files = self.spark.read.format("binaryFile").load(self.glob)
+        files = self.spark.read.format("binaryFile").load(self._paths())
         return files.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("delivered_at"))
 
     def lines(self, delivered: Column | None = None) -> DataFrame:
@@ -68,8 +73,11 @@ class TextFiles:
             "file_path", (F.col("position") + F.col("shift")).alias("line_no"), "delivered_at", "line"
         )
 
+    def _paths(self) -> list[str]:
+        return [] if self.optional and not SharedPath(self.spark, self.glob).has_matches() else [self.glob]
+
     def _scan(self, delivered: Column | None) -> DataFrame:
-        lines = self.spark.read.text(self.glob).select(
+        lines = self.spark.read.text(self._paths()).select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -81,7 +89,9 @@ class TextFiles:
 DeliveredFiles = ArchivedFiles | TextFiles
 
 
-def delivered_files(spark: SparkSession, data_dir: str, glob: str, files: str | None = None) -> DeliveredFiles:
+def delivered_files(
+    spark: SparkSession, data_dir: str, glob: str, files: str | None = None, optional: bool = False
+) -> DeliveredFiles:
     """The delivered files whose path within ``data_dir`` matches ``glob``.
 
     ``data_dir`` holds either the files themselves or their archive, the table ``file_lines``. ``files`` is a glob of
@@ -89,7 +99,7 @@ def delivered_files(spark: SparkSession, data_dir: str, glob: str, files: str |
     """
     if files is None and has_table(spark, data_dir, ARCHIVE):
         return ArchivedFiles(read_table(spark, data_dir, ARCHIVE).where(path_matches(glob)))
-    return TextFiles(spark, files or f"{data_dir}/{glob}")
+    return TextFiles(spark, files or f"{data_dir}/{glob}", optional)
 
 
 def all_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

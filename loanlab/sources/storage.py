@@ -21,11 +21,6 @@ from loanlab.sources.scratch import scratch_folder
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def add_rows(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """The merge of an append-only table."""
-    return snapshot.unionByName(changes)
-
-
 class VersionedFolder:
     """A folder of write-once subfolders ``v000001``, ``v000002``, ... of which the last committed one is current."""
 
@@ -73,14 +68,18 @@ class _Contents:
 class StoredTable:
     """A Parquet table made of a snapshot and the changes appended since.
 
-    ``merge(snapshot, changes)`` says what the changes mean; by default they are further rows. Appending costs only as
-    much as the change itself, and :meth:`compact` folds any number of changes into the snapshot in one pass.
+    ``merge(snapshot, changes)`` says what the changes mean. Appending costs only as much as the change itself, and
+    :meth:`compact` folds any number of changes into the snapshot in one pass. ``initial`` stands in for the snapshot
+    until there is one, which saves copying a large starting table only to rewrite it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge: Merge = add_rows) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, merge: Merge | None = None, initial: DataFrame | None = None
+    ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._merge = merge
+        self._initial = initial
 
     def exists(self) -> bool:
         return self._folder.current() is not None
@@ -96,8 +95,10 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned rows."""
         contents = self._contents()
-        snapshot = self._load([contents.snapshot], contents.snapshot_schema) if contents.snapshot else None
+        snapshot = self._load([contents.snapshot], contents.snapshot_schema) if contents.snapshot else self._initial
         if contents.changes:
+            if self._merge is None:
+                raise ValueError(f"{self._folder.path} has unmerged changes; open it with its merge, or finish its job")
             changes = self._load(contents.changes, contents.changes_schema)
             return self._merge(changes.limit(0) if snapshot is None else snapshot, changes)
         if snapshot is None:
@@ -121,7 +122,7 @@ class StoredTable:
     def compact(self) -> None:
         """Store the merged rows as the new snapshot, so that readers need not merge them."""
         contents = self._contents()
-        if contents.changes:
+        if contents.changes or not contents.snapshot:
             self._write_snapshot(self.read(), (), contents.batches)
 
     def superseded(self) -> list[str]:
@@ -167,8 +168,8 @@ class Outputs:
             raise FileExistsError(f"{self.path(name)} already exists")
         return self.path(name)
 
-    def table(self, name: str, merge: Merge = add_rows) -> StoredTable:
-        return StoredTable(self._spark, self.path(name), merge)
+    def table(self, name: str, merge: Merge | None = None, initial: DataFrame | None = None) -> StoredTable:
+        return StoredTable(self._spark, self.path(name), merge, initial)
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a table and return the rows as stored."""

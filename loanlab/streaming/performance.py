@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import AGENCY, DEFAULTED, HEALTHY, LABEL, LOAN_ID, LOAN_KEY
 from loanlab.frames import named, union_all, union_common
-from loanlab.functions.months import first_day
+from loanlab.functions.months import first_day, latest
 from loanlab.functions.numbers import to_bigint
 from loanlab.operators.book import LoanBook
 from loanlab.operators.domains import STATE
@@ -47,13 +47,12 @@ def stream_loan_default_state(spark: SparkSession, data_dir: str, output_dir: st
     rows = identified(_performance_stream(spark, data_dir)).withColumns(
         {MONTH: report_month(), "in_default": CURRENT_RULE.matches(), "behind": to_bigint(STATUS)}
     )
-    latest = F.max(F.when(F.col(MONTH).isNotNull(), F.struct(MONTH, "behind")))
     facts = {
         "rows_seen": F.count("*"),
         LABEL: F.when(F.max("in_default"), DEFAULTED).otherwise(HEALTHY),
         "first_default_month": first_day(F.min(F.when(F.col("in_default"), F.col(MONTH)))),
-        "last_month": first_day(latest[MONTH]),
-        "last_delinquency": latest["behind"],
+        "last_month": first_day(F.max(MONTH)),
+        "last_delinquency": latest(F.col("behind"), F.col(MONTH)),
     }
     states = rows.groupBy(LOAN_ID, AGENCY).agg(*named(facts)).select(*LOAN_KEY, *facts)
     return keep_current(states, [LOAN_ID, AGENCY], Outputs(spark, output_dir), "loan_states")

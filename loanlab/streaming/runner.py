@@ -77,6 +77,6 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], outputs: Outputs, na
         if table.pending_changes() >= _BATCHES_PER_COMPACTION:
             table.compact()
 
-    spark = aggregate.sparkSession
-    _drain(spark, aggregate.writeStream.outputMode("update").foreachBatch(store_changes), outputs.path(f"{name}_progress"))
+    spark, writer = aggregate.sparkSession, aggregate.writeStream.outputMode("update").foreachBatch(store_changes)
+    _drain(spark, writer, outputs.path(f"{name}_progress"))
     return table.read().drop(_BATCH_ID) if table.exists() else spark.createDataFrame([], aggregate.schema)
