@@ -16,6 +16,7 @@ _HELP = {
     "output_dir": "folder for the tables, models and progress that the job stores",
     "model_dir": "folder of the saved applicant model (default: scoring_model in the output folder)",
     "files": "glob of text files to read instead of the usual ones in the data folder",
+    "interval": "keep running, and look for new input this often, such as '1 minute'",
 }
 
 

@@ -1,6 +1,6 @@
 """Data quality reports. Each reads its inputs once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,26 +50,34 @@ def conversion_outcomes(records: DataFrame, agency: Agency) -> DataFrame:
     return tag_agency(per_column.select("column_name", "counts.*"), agency)
 
 
+def recodings(records: DataFrame, recode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Count the ``records`` in which ``recode`` turns each ``raw_value`` of a column into another ``new_value``."""
+    recoded = recode(records.withColumn("raw", F.struct(*records.columns)))
+    pairs = {
+        name: F.struct(F.col(f"raw.{name}").alias("raw_value"), F.col(name).alias("new_value"))
+        for name in records.columns
+    }
+    cells = melt(recoded, [AGENCY], pairs, "column_name", "pair").select(AGENCY, "column_name", "pair.*")
+    changed = cells.where(~F.equal_null("raw_value", "new_value"))
+    return changed.groupBy(*changed.columns).agg(F.count("*").alias("records"))
+
+
 def key_faults(book: LoanBook) -> DataFrame:
     """The loans that do not have exactly one record, have no history, or share their id with the other agency."""
-    tallies = []
+
+    def tally(rows: DataFrame, *amounts: Column | int) -> DataFrame:
+        return rows.select(*LOAN_KEY, *map(F.lit, amounts)).toDF(*LOAN_KEY, *counts)
+
+    counts = ("loan_records", "distinct_records", "performance_rows")
+    tallies = [tally(book.performance, 0, 0, 1)]
     for agency in AGENCIES:
-        records = tag_agency(identified(book.table(agency.loans)), agency)
-        performance = tag_agency(identified(book.table(agency.performance)), agency)
-        tallies.append(records.groupBy(*records.columns).count().select(*_tally(F.col("count"), 1, 0)))
-        tallies.append(performance.select(*_tally(0, 0, 1)))
-    loans = union_all(tallies).groupBy(*LOAN_KEY).agg(*named({name: F.sum(name) for name in _TALLIES}))
+        records = tag_agency(book.table(agency.loans), agency)
+        tallies.append(tally(records.groupBy(*records.columns).count(), F.col("count"), 1, 0))
+    loans = identified(union_all(tallies)).groupBy(*LOAN_KEY).agg(*named({name: F.sum(name) for name in counts}))
     shared = loans.withColumn("at_other_agency", F.count("*").over(Window.partitionBy(LOAN_ID)) > 1)
     return shared.where((F.col("loan_records") != 1) | (F.col("performance_rows") == 0) | F.col("at_other_agency"))
 
 
-_TALLIES = ("loan_records", "distinct_records", "performance_rows")
-
-
-def _tally(*amounts: Column | int) -> list[Column | str]:
-    return [*LOAN_KEY, *(F.lit(amount).alias(name) for name, amount in zip(_TALLIES, amounts, strict=True))]
-
-
 def first_missing(columns: Sequence[str]) -> Column:
     """The name of the first of some columns that is null, or ``kept`` if none is."""
     return F.coalesce(first_match({name: F.col(name).isNull() for name in columns}), F.lit("kept"))

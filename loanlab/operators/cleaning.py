@@ -60,20 +60,25 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     return drop_incomplete(rows).where(F.col(LABEL).isin(DEFAULTED, HEALTHY))
 
 
-def model_records(book: LoanBook, sentinels: Replacements = SENTINELS_EVERYWHERE) -> DataFrame:
-    """Every loan record, harmonised and filled, in the columns of the training table except the label."""
-    return fill_missing(book.harmonized_records(sentinels)).select(*MODEL_COLUMNS)
+def model_records(
+    book: LoanBook, sentinels: Replacements = SENTINELS_EVERYWHERE, columns: Sequence[str] = MODEL_COLUMNS
+) -> DataFrame:
+    """Every loan record, harmonised and filled, by default in the columns of the training table except the label."""
+    return fill_missing(book.harmonized_records(sentinels)).select(*columns)
 
 
 def training_table(
-    book: LoanBook, rule: DefaultRule = CURRENT_RULE, sentinels: Replacements = SENTINELS_EVERYWHERE
+    book: LoanBook,
+    rule: DefaultRule = CURRENT_RULE,
+    sentinels: Replacements = SENTINELS_EVERYWHERE,
+    columns: Sequence[str] = MODEL_COLUMNS,
 ) -> DataFrame:
-    """One labelled row per complete loan record.
+    """One labelled row per loan record that is complete in ``columns``.
 
     The monthly history, by far the largest input, is read once, in three columns, and only its default rows are
     shuffled. The median comes from the loan records alone.
     """
-    return label_records(drop_incomplete(model_records(book, sentinels)), default_set(book.performance, rule))
+    return label_records(drop_incomplete(model_records(book, sentinels, columns)), default_set(book.performance, rule))
 
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:

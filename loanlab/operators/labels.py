@@ -98,18 +98,23 @@ def compare_rules(performance: DataFrame, rules: Mapping[str, DefaultRule]) -> D
     )
 
 
-def label_within_horizon(performance: DataFrame, months: int) -> DataFrame:
-    """Label each loan by default within its first ``months``; null while it is open and too young to tell."""
-    age = to_bigint("loan_age")
-    loans = (
+def loan_ages(performance: DataFrame) -> DataFrame:
+    """Each loan's ``first_default_age``, ``last_age`` and ``closing_age`` in months, and whether it has ``closed``."""
+    age, closed = to_bigint("loan_age"), F.col(CLOSING_CODE).isNotNull()
+    return (
         identified(performance)
         .groupBy(*LOAN_KEY)
         .agg(
             F.min(F.when(CURRENT_RULE.matches(), age)).alias("first_default_age"),
             F.max(age).alias("last_age"),
-            F.max(F.col(CLOSING_CODE).isNotNull()).alias("closed"),
+            F.min(F.when(closed, age)).alias("closing_age"),
+            F.max(closed).alias("closed"),
         )
     )
+
+
+def label_within_horizon(performance: DataFrame, months: int) -> DataFrame:
+    """Label each loan by default within its first ``months``; null while it is open and too young to tell."""
     observed_in_full = (F.col("last_age") >= months) | F.col("closed")
     label = F.when(F.col("first_default_age") <= months, DEFAULTED).when(observed_in_full, HEALTHY)
-    return loans.withColumn(f"default_{months}m", label).drop("closed")
+    return loan_ages(performance).select(*LOAN_KEY, "first_default_age", "last_age", label.alias(f"default_{months}m"))

@@ -118,6 +118,21 @@ def threshold_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def cheapest_cutoffs(scored: DataFrame, groups: Sequence[str], cost_ratios: Sequence[int]) -> DataFrame:
+    """The inclusive ``threshold`` with the least ``cost``, if a missed default costs ``cost_ratio`` wrong refusals.
+
+    Ties go to the highest threshold. It is null where refusing nobody is cheapest.
+    """
+    points = _curve(scored, groups).withColumn("cost_ratio", F.explode(F.lit(list(cost_ratios))))
+    saving = (F.col("cost_ratio") * F.col("tp") - F.col("fp")).alias("saving")
+    best = points.groupBy(*groups, "cost_ratio", "total_positives").agg(
+        F.max(F.when(saving > 0, F.struct(saving, "score", "tp", "fp"))).alias("best")
+    )
+    tp, fp = (F.coalesce(F.col("best")[name], F.lit(0)).alias(name) for name in ("tp", "fp"))
+    cost = F.col("cost_ratio") * (F.col("total_positives") - tp) + fp
+    return best.select(*groups, "cost_ratio", F.col("best.score").alias("threshold"), tp, fp, cost.alias("cost"))
+
+
 def decile_lift(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Default rate, lift and captured share per tenth of the rows, riskiest first. Ties stay in one tenth."""
     rows_at_score = F.col("positives") + F.col("negatives")

@@ -22,6 +22,8 @@ RANGE = "value_range"
 
 # Ranges are hashed to tasks, so several per task even out the load.
 _RANGES_PER_TASK = 4
+# Keeps the sketch, and the cuts that every task carries, well under a megabyte.
+_MAX_RANGES = 8192
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class ValueRanges:
     @classmethod
     def of(cls, rows: DataFrame, value: str) -> "ValueRanges":
         """Ranges that each hold a similar share of a column's finite values. Takes one pass and no shuffle."""
-        count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        count = min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
         cuts = rows.approxQuantile(value, [step / count for step in range(1, count)], relativeError=0.25 / count)
         return cls(tuple(sorted(set(cuts))) or (0.0,))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlab.columns import AGENCY, DEFAULTED, LABEL, LOAN_KEY, VINTAGE
@@ -10,7 +10,7 @@ from loanlab.frames import melt
 from loanlab.functions.numbers import finite_or_null, to_double
 from loanlab.operators.domains import REGION, STATE, add_region
 from loanlab.operators.history import loan_terms
-from loanlab.operators.labels import default_rows, identified, label_records
+from loanlab.operators.labels import default_rows, identified, label_records, loan_ages
 from loanlab.operators.ordering import rank_descending
 from loanlab.sources.scratch import materialize
 
@@ -113,3 +113,33 @@ def vintage_curves(records: DataFrame, performance: DataFrame, ages: Sequence[in
     return curves.select(AGENCY, VINTAGE, F.inline("points")).withColumn(
         "cumulative_default_rate", F.try_divide("defaults", "loans")
     )
+
+
+def default_incidence(performance: DataFrame, max_age: int) -> DataFrame:
+    """The Aalen-Johansen estimate of the chance to have defaulted by each age, per agency.
+
+    A loan is at risk until it defaults, closes for another reason, or its history ends. There is one row for each age
+    up to ``max_age`` at which one of these happens.
+    """
+    exit_age = F.least("first_default_age", "closing_age", "last_age")
+    defaulted = F.col("first_default_age").eqNullSafe(exit_age)
+    closed = F.col("closing_age").eqNullSafe(exit_age) & ~defaulted
+    # All later exits count as one age, so each agency's window holds at most ``max_age + 2`` rows.
+    age = F.least(F.greatest(exit_age, F.lit(0)), F.lit(max_age + 1)).cast("int").alias("age_months")
+    exits = (
+        loan_ages(performance)
+        .where(F.col("last_age").isNotNull())
+        .groupBy(AGENCY, age)
+        .agg(F.count("*").alias("exits"), F.count_if(defaulted).alias("defaults"), F.count_if(closed).alias("closings"))
+    )
+
+    by_age = Window.partitionBy(AGENCY).orderBy("age_months")
+    at_risk = F.sum("exits").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    staying = 1 - (F.col("defaults") + F.col("closings")) / F.col("at_risk")
+    still_open = F.coalesce(F.product(staying).over(by_age.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    return (
+        exits.select(AGENCY, "age_months", at_risk.alias("at_risk"), "defaults", "closings")
+        .withColumn("default_probability", still_open * F.col("defaults") / F.col("at_risk"))
+        .withColumn("default_probability", F.sum("default_probability").over(by_age))
+        .where(F.col("age_months") <= max_age)
+    )

@@ -49,3 +49,8 @@ def vintage_default_curves(spark: SparkSession, data_dir: str, years: int = 10)
     """Show how defaults build up with each year of loan age, per agency and origination year."""
     book = LoanBook.read(spark, data_dir)
     return rates.vintage_curves(book.records, book.performance, ages=range(12, 12 * years + 1, 12))
+
+
+def default_incidence_by_age(spark: SparkSession, data_dir: str, max_age: int = 360) -> DataFrame:
+    """Estimate the chance of default by each loan age, without counting loans that are still young as healthy."""
+    return rates.default_incidence(LoanBook.read(spark, data_dir).performance, max_age)

@@ -1,5 +1,7 @@
 """Measuring and calibrating models from the logged rows that have a 0/1 label and a finite score."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,13 @@ def score_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_curve(_logged_scores(spark, data_dir), [MODEL_NAME])
 
 
+def cheapest_score_cutoffs(
+    spark: SparkSession, data_dir: str, cost_ratios: Sequence[int] = (1, 5, 10, 20)
+) -> DataFrame:
+    """Choose each model's cut-off for several prices of a missed default, counted in wrongly refused loans."""
+    return metrics.cheapest_cutoffs(_logged_scores(spark, data_dir), [MODEL_NAME], cost_ratios)
+
+
 def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how strongly defaults concentrate in each model's riskiest tenths."""
     return metrics.decile_lift(_logged_scores(spark, data_dir), [MODEL_NAME])

@@ -9,9 +9,10 @@ from loanlab.operators import audits, distributions
 from loanlab.operators.applicants import to_model_columns, unique_requests
 from loanlab.operators.book import LoanBook
 from loanlab.operators.cleaning import model_records
+from loanlab.operators.harmonize import recode_fannie, recode_freddie
 from loanlab.operators.labels import default_set, label_records
 from loanlab.operators.rates import default_rates
-from loanlab.sources.layouts import AGENCIES, AGENCY_LAYOUTS
+from loanlab.sources.layouts import AGENCIES, AGENCY_LAYOUTS, FANNIE, FREDDIE
 from loanlab.sources.tables import read_table, read_training_loans
 
 
@@ -29,6 +30,13 @@ def number_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audits.conversion_outcomes(book.table(agency.loans), agency) for agency in AGENCIES)
 
 
+def recoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every change of text that harmonising makes, by agency and column, with the number of records it touches."""
+    book = LoanBook.read(spark, data_dir)
+    fannie = audits.recodings(book.table(FANNIE.loans), recode_fannie)
+    return fannie.unionByName(audits.recodings(book.table(FREDDIE.loans), recode_freddie))
+
+
 def loan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find loans that break the assumptions of labelling: repeated, without record or history, or at both agencies."""
     return audits.key_faults(LoanBook.read(spark, data_dir))

@@ -6,7 +6,7 @@ The builders store it as ``training_loans`` under ``output_dir``, so that folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlab.columns import EXPORT_LABEL, LOAN_ID, VINTAGE
+from loanlab.columns import DESCRIPTIVE_COLUMNS, EXPORT_LABEL, LOAN_ID, MODEL_COLUMNS, VINTAGE
 from loanlab.frames import union_all
 from loanlab.operators import cleaning, labels, sampling
 from loanlab.operators.book import LoanBook
@@ -38,13 +38,16 @@ def build_training_table(
     output_dir: str | None = None,
     database: DatabaseTable | None = None,
     sentinels_by_column: bool = False,
+    descriptive_columns: bool = False,
 ) -> DataFrame:
     """Turn both agencies' raw tables into one clean, labelled training table, and store it in a folder or database.
 
-    ``sentinels_by_column`` keeps the Freddie loans whose real ratio happens to be 9 or 99.
+    ``sentinels_by_column`` keeps the Freddie loans whose real ratio happens to be 9 or 99. ``descriptive_columns`` adds
+    the six shared columns that no model uses, such as the seller; a loan that lacks one of them is then left out too.
     """
     sentinels = SENTINELS_BY_COLUMN if sentinels_by_column else SENTINELS_EVERYWHERE
-    rows = cleaning.training_table(LoanBook.read(spark, data_dir), sentinels=sentinels)
+    columns = (*MODEL_COLUMNS, *DESCRIPTIVE_COLUMNS) if descriptive_columns else MODEL_COLUMNS
+    rows = cleaning.training_table(LoanBook.read(spark, data_dir), sentinels=sentinels, columns=columns)
     return _store(rows, Outputs(spark, output_dir), database)
 
 

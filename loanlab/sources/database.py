@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from loanlab.functions.numbers import finite_or_null
-from loanlab.sources.scratch import is_local, materialize, scratch_folder
+from loanlab.sources.scratch import is_local, local_scratch_folder, materialize
 
 _ROWS_PER_REQUEST = "10000"
 _WRITE_ATTEMPTS = 3
@@ -59,7 +59,7 @@ def embedded_table(spark: SparkSession, name: str) -> DatabaseTable:
     """
     if not is_local(spark):
         raise ValueError("executors cannot reach an embedded database; name a database server")
-    folder = scratch_folder(spark).removeprefix("file:")
+    folder = local_scratch_folder(spark).removeprefix("file:")
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
     # Spark stores text in Derby as CLOB, which Derby cannot compare.
     return DatabaseTable(f"jdbc:derby:{folder}/database;create=true", name, {"pushDownPredicate": "false"})

@@ -28,8 +28,8 @@ class ArchivedFiles:
     table: DataFrame
 
     def listing(self) -> DataFrame:
-        """One row per ``file_path`` and ``delivered_at``."""
-        return self.table.select("file_path", "delivered_at").distinct()
+        """Each ``file_path`` and ``delivered_at`` with its ``size`` in lines."""
+        return self.table.groupBy("file_path", "delivered_at").agg(F.count("*").alias("size"))
 
     def lines(self, delivered: Column | None = None) -> DataFrame:
         """The lines of all files, or of those whose ``delivered_at`` meets a condition."""
@@ -50,9 +50,9 @@ class TextFiles:
     optional: bool = False
 
     def listing(self) -> DataFrame:
-        """One row per ``file_path`` and ``delivered_at``. No file is opened."""
+        """Each ``file_path`` and ``delivered_at`` with its ``size`` in bytes. No file is opened."""
         files = self.spark.read.format("binaryFile").load(self._paths())
-        return files.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("delivered_at"))
+        return files.select("path", "modificationTime", "length").toDF("file_path", "delivered_at", "size")
 
     def lines(self, delivered: Column | None = None) -> DataFrame:
         """The lines of all files, or of those whose ``delivered_at`` meets a condition. ``line_no`` is null."""

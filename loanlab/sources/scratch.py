@@ -15,20 +15,23 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent.rstrip('/')}/loanlab-{uuid.uuid4().hex}"
+    SharedPath(spark, path).make_temporary_folder()
+    return path
+
+
+def local_scratch_folder(spark: SparkSession) -> str:
+    """Like :func:`scratch_folder`, on this machine's own disk. Refused on a cluster."""
     if not is_local(spark):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return tempfile.gettempdir()
+        raise RuntimeError(f"executors cannot reach a local folder; set {SHARED_FOLDER_SETTING} to one that they share")
+    return _new_folder(spark, f"file:{tempfile.gettempdir()}")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in the cluster's shared folder. It is removed when the application ends."""
-    path = f"{_shared_folder(spark).rstrip('/')}/loanlab-{uuid.uuid4().hex}"
-    SharedPath(spark, path).make_temporary_folder()
-    return path
+    """Make a new, empty folder in the cluster's shared folder. The new one is removed when the application ends."""
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return _new_folder(spark, shared) if shared else local_scratch_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

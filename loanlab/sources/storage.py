@@ -141,7 +141,9 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         version = self._folder.next_version()
-        rows.write.parquet(self._folder.folder(version), partitionBy=list(partition_by) or None)
+        # Without rebalancing, every task would write a small file into every partition. Spark splits large partitions.
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+        writer.parquet(self._folder.folder(version))
         return version
 
     def _write_snapshot(self, rows: DataFrame, partition_by: Sequence[str], batches: list[str]) -> None:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
 Each works off the input that has arrived, keeps its progress and its result under ``output_dir``, and returns the
-result so far. Called again with the same ``output_dir``, it goes on where it stopped.
+result so far. Called again with the same ``output_dir``, it goes on where it stopped. Given an ``interval``, it keeps
+running instead.
 """

@@ -12,23 +12,28 @@ from loanlab.operators.applicants import PROBABILITY, REQUEST_ID, score_forms
 from loanlab.operators.domains import in_domain
 from loanlab.plans.scoring import load_scoring_model
 from loanlab.sources.layouts import FORM_FIELDS
-from loanlab.sources.storage import Outputs
 from loanlab.sources.tables import read_table, stream_table
-from loanlab.streaming.runner import append_rows, first_arrivals, keep_current
+from loanlab.streaming.runner import StreamRunner, first_arrivals
 
 
 def stream_score_applicants(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Score forms as they arrive with the saved applicant model, appending exactly one decision per request."""
     model = load_scoring_model(spark, data_dir, output_dir, model_dir)
     forms = first_arrivals(stream_table(spark, data_dir, "applicant_forms"), [REQUEST_ID])
     decided = score_forms(forms, read_table(spark, data_dir, "state_codes"), model)
     decisions = decided.select(REQUEST_ID, "submitted_at", "is_valid", PROBABILITY, "decision")
-    return append_rows(decisions, Outputs(spark, output_dir), "streamed_decisions")
+    return StreamRunner(spark, output_dir, interval).append_rows("streamed_decisions", decisions)
 
 
-def stream_form_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_form_traffic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Monitor applications by UTC hour: requests, incomplete forms, requested principal and mean valid credit score."""
     score = to_int("credit_score")
     requests = stream_table(spark, data_dir, "applicant_forms").select(
@@ -48,4 +53,4 @@ def stream_form_traffic(spark: SparkSession, data_dir: str, output_dir: str | No
             F.avg("score").alias("mean_credit_score"),
         )
     )
-    return keep_current(hours, ["hour_start"], Outputs(spark, output_dir), "form_traffic")
+    return StreamRunner(spark, output_dir, interval).keep_current("form_traffic", hours, ["hour_start"])

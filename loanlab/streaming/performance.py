@@ -16,21 +16,22 @@ from loanlab.sources.delimited import ORIGIN, parse_layout
 from loanlab.sources.layouts import AGENCIES
 from loanlab.sources.lines import ARCHIVE, path_matches
 from loanlab.sources.scratch import materialize
-from loanlab.sources.storage import Outputs
 from loanlab.sources.tables import stream_table
-from loanlab.streaming.runner import append_rows, first_arrivals, keep_current
+from loanlab.streaming.runner import StreamRunner, first_arrivals
 
 
 def _performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return LoanBook(lambda layout: stream_table(spark, data_dir, layout.name)).performance
 
 
-def stream_ingest_performance_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ingest_performance_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Load both agencies' monthly files into one table as their lines arrive, each line exactly once.
 
     Lines of the wrong width are appended to a quarantine table.
     """
-    outputs, lines = Outputs(spark, output_dir), stream_table(spark, data_dir, ARCHIVE)
+    lines = stream_table(spark, data_dir, ARCHIVE)
     parsed = {
         agency: parse_layout(lines.where(path_matches(agency.performance.glob)), agency.performance, keep=ORIGIN)
         for agency in AGENCIES
@@ -38,11 +39,13 @@ def stream_ingest_performance_files(spark: SparkSession, data_dir: str, output_d
     rows = union_common(tag_agency(part.rows, agency) for agency, part in parsed.items()).select(
         "file_path", "line_no", "delivered_at", *LOAN_KEY, "report_period", "cur_actual_upb", STATUS, CLOSING_CODE
     )
-    append_rows(union_all(part.rejected for part in parsed.values()), outputs, "ingested_performance_quarantine")
-    return append_rows(rows, outputs, "ingested_performance")
+    rejected = union_all(part.rejected for part in parsed.values())
+    return StreamRunner(spark, output_dir, interval).append_rows("ingested_performance", rows, rejected)
 
 
-def stream_loan_default_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_loan_default_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Track each loan's latest delinquency and whether it ever defaulted. The state is one small row per loan."""
     rows = identified(_performance_stream(spark, data_dir)).withColumns(
         {MONTH: report_month(), "in_default": CURRENT_RULE.matches(), "behind": to_bigint(STATUS)}
@@ -55,10 +58,12 @@ def stream_loan_default_state(spark: SparkSession, data_dir: str, output_dir: st
         "last_delinquency": latest(F.col("behind"), F.col(MONTH)),
     }
     states = rows.groupBy(LOAN_ID, AGENCY).agg(*named(facts)).select(*LOAN_KEY, *facts)
-    return keep_current(states, [LOAN_ID, AGENCY], Outputs(spark, output_dir), "loan_states")
+    return StreamRunner(spark, output_dir, interval).keep_current("loan_states", states, [LOAN_ID, AGENCY])
 
 
-def stream_defaults_by_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_defaults_by_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Count the loans in default per agency, state and month, looking each loan's state up in the loan records.
 
     A loan month is counted when its first default row arrives, under the state known at that time.
@@ -68,6 +73,6 @@ def stream_defaults_by_state(spark: SparkSession, data_dir: str, output_dir: str
     defaults = dated_rows(default_rows(_performance_stream(spark, data_dir))).select(*LOAN_KEY, MONTH)
     placed = first_arrivals(defaults, defaults.columns).join(states, list(LOAN_KEY), "left")
     groups = [AGENCY, STATE, "report_month"]
-    counts = placed.withColumn("report_month", first_day(F.col(MONTH))).groupBy(*groups).count()
-    named_counts = counts.withColumnRenamed("count", "loans_in_default")
-    return keep_current(named_counts, groups, Outputs(spark, output_dir), "defaults_by_state")
+    months = placed.withColumn("report_month", first_day(F.col(MONTH)))
+    counts = months.groupBy(*groups).agg(F.count("*").alias("loans_in_default"))
+    return StreamRunner(spark, output_dir, interval).keep_current("defaults_by_state", counts, groups)

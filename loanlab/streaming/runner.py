@@ -1,6 +1,6 @@
 """Running streams into stored tables, exactly once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanlab.operators.merging import latest_per_key
-from loanlab.sources.storage import Outputs
+from loanlab.parallel import shuffle_partitions
+from loanlab.sources.storage import Outputs, StoredTable
 
 # No input is ever too late, so state is never dropped. RocksDB keeps it off the heap and uploads only what changed.
 _STATE_DEFAULTS = {
@@ -18,65 +19,92 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SALTS_PER_TASK = 8
+
 _BATCH_ID = "batch_id"
 _BATCHES_PER_COMPACTION = 32
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults that the session does not override. A stream copies the settings when it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def _drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
-    with _state_defaults(spark):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on each key once, however often and however late it comes again.
 
-    A stream's ``dropDuplicates`` shuffles every row to the task of its key. Salting a first pass with the input
-    partition spreads a flood of copies over all tasks, so that the second pass gets at most one per partition.
+    A stream's ``dropDuplicates`` shuffles every row to the task of its key. A salted first pass spreads a flood of
+    copies over all tasks, so that the second pass gets at most one copy per salt.
     """
-    salted = stream.withColumn("salt", F.spark_partition_id())
+    salted = stream.withColumn("salt", F.floor(F.rand() * _SALTS_PER_TASK * shuffle_partitions(stream.sparkSession)))
     return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
 
 
-def append_rows(stream: DataFrame, outputs: Outputs, name: str) -> DataFrame:
-    """Append a stream's rows to a Parquet folder, and return all that it holds.
-
-    The file sink lists finished files in its own log, so a batch that is run twice is read once.
-    """
-    spark, path = stream.sparkSession, outputs.path(name)
-    _drain(spark, stream.writeStream.format("parquet").option("path", path), outputs.path(f"{name}_progress"))
-    return spark.read.schema(stream.schema).parquet(path)
+def aggregate_table(spark: SparkSession, path: str, keys: Sequence[str]) -> StoredTable:
+    """Open a table that :meth:`StreamRunner.keep_current` maintains. It can be read while the stream runs."""
+    return StoredTable(spark, path, lambda rows, changed: latest_per_key(rows.unionByName(changed), keys, [_BATCH_ID]))
 
 
-def keep_current(aggregate: DataFrame, keys: Sequence[str], outputs: Outputs, name: str) -> DataFrame:
-    """Keep a stored table equal to a streaming aggregate, and return it.
+class StreamRunner:
+    """Runs streams into tables under ``output_dir``, and keeps each one's progress beside its table.
 
-    Each batch appends only the groups that it changed, and the latest row of a group counts. A batch that is run twice
-    appends the same rows, which changes nothing.
+    Without an ``interval`` a stream works off the input that has arrived and ends. With one, such as ``1 minute``, it
+    looks for new input that often until it is stopped.
     """
-    table = outputs.table(name, lambda stored, changed: latest_per_key(stored.unionByName(changed), keys, [_BATCH_ID]))
 
-    def store_changes(changed: DataFrame, batch_id: int) -> None:
-        table.append(changed.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")))
-        if table.pending_changes() >= _BATCHES_PER_COMPACTION:
-            table.compact()
-
-    spark, writer = aggregate.sparkSession, aggregate.writeStream.outputMode("update").foreachBatch(store_changes)
-    _drain(spark, writer, outputs.path(f"{name}_progress"))
-    return table.read().drop(_BATCH_ID) if table.exists() else spark.createDataFrame([], aggregate.schema)
+    def __init__(self, spark: SparkSession, output_dir: str | None, interval: str | None) -> None:
+        self._spark = spark
+        self._outputs = Outputs(spark, output_dir)
+        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+    def append_rows(self, name: str, stream: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+        """Append a stream's rows to a Parquet folder and return all that it holds. ``rejected`` goes to a quarantine.
+
+        The file sink lists finished files in its own log, so a batch that is run twice is read once.
+        """
+        streams = {name: stream} if rejected is None else {name: stream, f"{name}_quarantine": rejected}
+        self._run({table: self._file_sink(table, rows) for table, rows in streams.items()})
+        return self._spark.read.schema(stream.schema).parquet(self._outputs.path(name))
+
+    def keep_current(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Keep a stored table equal to a streaming aggregate, and return it.
+
+        Each batch appends only the groups that it changed, and the latest row of a group counts. A batch that is run
+        twice appends the same rows, which changes nothing.
+        """
+        table = aggregate_table(self._spark, self._outputs.path(name), keys)
+
+        def store_changes(changed: DataFrame, batch_id: int) -> None:
+            write = table.append if table.exists() else table.overwrite
+            write(changed.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")))
+            if table.pending_changes() >= _BATCHES_PER_COMPACTION:
+                table.compact()
+
+        self._run({name: aggregate.writeStream.outputMode("update").foreachBatch(store_changes)})
+        return table.read().drop(_BATCH_ID) if table.exists() else self._spark.createDataFrame([], aggregate.schema)
+
+    def _file_sink(self, name: str, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.format("parquet").option("path", self._outputs.path(name))
+
+    def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:
+        """Run streams side by side until all have ended. If one fails, the others are stopped."""
+        queries = []
+        try:
+            with self._state_defaults():
+                for name, writer in writers.items():
+                    progress = self._outputs.path(f"{name}_progress")
+                    queries.append(writer.option("checkpointLocation", progress).trigger(**self._trigger).start())
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in queries:
+                query.stop()
+
+    @contextmanager
+    def _state_defaults(self) -> Iterator[None]:
+        """Apply the defaults that the session does not override. A stream copies the settings when it starts."""
+        conf = self._spark.conf
+        unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+        for key in unset:
+            conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                conf.unset(key)
