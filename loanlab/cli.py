@@ -16,6 +16,7 @@ _HELP = {
     "output_dir": "folder for the tables, models and progress that the job stores",
     "model_dir": "folder of the saved applicant model (default: scoring_model in the output folder)",
     "files": "glob of text files to read instead of the usual ones in the data folder",
+    "compact": "rewrite the table with its changes folded in, so that readers need not merge them (the default)",
     "interval": "keep running, and look for new input this often, such as '1 minute'",
 }
 
@@ -27,7 +28,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
         parser.add_argument("--database-table", default="training_loans", help="default: %(default)s")
         parser.add_argument("--database-properties", type=Path, help="JSON file of credentials and other JDBC options")
     elif isinstance(default, bool):
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=_HELP.get(name))
     elif isinstance(default, tuple):
         parser.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
     elif default is None:

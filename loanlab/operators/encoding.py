@@ -1,6 +1,6 @@
 """Turning loans and applicants into feature vectors."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -55,7 +55,10 @@ def melt_categories(rows: DataFrame, spec: FeatureSpec, keep: tuple[str, ...] =
 
 
 def category_index(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Count and number each feature's values in one pass: most frequent first, ties by code point."""
+    """Count and number each feature's values in one pass: most frequent first, ties by code point.
+
+    The window orders only the counted vocabulary, not the rows.
+    """
     categories = melt_categories(rows, spec).dropna()
     counts = categories.groupBy("feature_name", "category").agg(F.count("*").alias("loan_rows"))
     by_frequency = Window.partitionBy("feature_name").orderBy(F.desc("loan_rows"), "category")
@@ -72,7 +75,9 @@ class Encoder:
     @classmethod
     def fit(cls, rows: DataFrame, spec: FeatureSpec) -> "Encoder":
         """Learn the vocabulary of ``rows``, ordered as in :func:`category_index`. Labels are not looked at."""
-        _check_vocabulary_size(rows, spec)
+        if 0 in _checked_vocabulary_sizes(rows, spec):
+            # Spark ML refuses a block without any slot.
+            spec = replace(spec, unseen_slot=True)
         texts, indexes, blocks = ([f"{name}_{use}" for name in spec.categorical] for use in ("text", "index", "block"))
         as_text = (f"concat('{_PREFIX}', string({name})) AS {text}" for name, text in zip(spec.categorical, texts))
         stages = [
@@ -100,9 +105,10 @@ def encode(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
     return pipeline.transform(rows).select(*rows.columns, features.alias(FEATURES))
 
 
-def _check_vocabulary_size(rows: DataFrame, spec: FeatureSpec) -> None:
+def _checked_vocabulary_sizes(rows: DataFrame, spec: FeatureSpec) -> list[int]:
     """Estimate the sizes with sketches, before the indexer gathers the values in one place."""
     sizes = rows.agg(*(F.approx_count_distinct(name, rsd=0.2) for name in spec.categorical)).first()
     for name, size in zip(spec.categorical, sizes):
-        if not 0 < size <= MAX_CATEGORIES:
-            raise ValueError(f"{name} has about {size} distinct values; an encoder needs 1 to {MAX_CATEGORIES}")
+        if size > MAX_CATEGORIES:
+            raise ValueError(f"{name} has about {size} distinct values, too many for a categorical feature")
+    return list(sizes)

@@ -58,7 +58,7 @@ def add_vintage(records: DataFrame, agency: Agency) -> DataFrame:
 def replace_values(records: DataFrame, *replacements: Replacements) -> DataFrame:
     """Replace whole values, matched exactly against the original text.
 
-    Each column gets one flat ``CASE``. Chained ``DataFrame.replace`` calls nest instead, and their code grows
+    Chained ``DataFrame.replace`` calls would each test the result of the one before, so that their code grows
     exponentially when Spark pushes a filter through them.
     """
     olds_by_new = defaultdict(lambda: defaultdict(list))
@@ -68,10 +68,10 @@ def replace_values(records: DataFrame, *replacements: Replacements) -> DataFrame
                 olds_by_new[name][new].append(old)
 
     def replaced(name: str) -> Column:
-        value, case = F.col(name), F
+        original = result = F.col(name)
         for new, olds in olds_by_new[name].items():
-            case = case.when(value.isin(olds), new)
-        return case.otherwise(value)
+            result = F.when(original.isin(olds), new).otherwise(result)
+        return result
 
     return records.withColumns({name: replaced(name) for name in olds_by_new if name in records.columns})
 

@@ -40,11 +40,11 @@ class ValueRanges:
         return cls(tuple(sorted(set(cuts))) or (0.0,))
 
     def assign(self, rows: DataFrame, value: str, output: str = RANGE) -> DataFrame:
-        """Add the number of the range that holds each value."""
+        """Add the number of the range that holds each value, or -1 for null."""
         bucketizer = Bucketizer(splits=[float("-inf"), *self.cuts, float("inf")], inputCol="number", outputCol=output)
         # Adding 0.0 turns -0.0 into 0.0, which would otherwise fall on different sides of a cut at zero.
         ranged = bucketizer.transform(rows.withColumn("number", F.col(value) + 0.0))
-        return ranged.select(*rows.columns, F.col(output).cast("int").alias(output, metadata={}))
+        return ranged.select(*rows.columns, F.coalesce(F.col(output).cast("int"), F.lit(-1)).alias(output))
 
 
 def running_totals(
@@ -86,7 +86,8 @@ def running_totals(
 def rank_descending(rows: DataFrame, value: str, output: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher value. Ties share a rank; rows without a value get none.
 
-    ``rows`` is read several times, so pass a stored table if it is costly to compute.
+    ``rows`` is read several times, so pass a stored table if it is costly to compute. Spark logs a warning about a
+    window without partitions; that window holds only the one row of totals per range.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(value).count()
     totals = running_totals(ValueRanges.of(rows, value).assign(counts, value), [], value, ["count"], descending=True)
@@ -99,13 +100,12 @@ def lower_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
 
     Counting the values per range shows which range holds a group's median, and only that range is shuffled and sorted.
     """
-    values = rows.select(group, value).where(F.col(value).isNotNull())
-    values = ValueRanges.of(values, value).assign(values, value)
+    values = ValueRanges.of(rows, value).assign(rows.select(group, value), value)
 
     whole_group = Window.partitionBy(group)
     before = F.sum("count").over(whole_group.orderBy(RANGE)) - F.col("count")
     middle = whole_quotient(F.sum("count").over(whole_group) + 1, F.lit(2))
-    counted = values.groupBy(group, RANGE).count().withColumn("position", middle - before)
+    counted = values.groupBy(group, RANGE).agg(F.count(value).alias("count")).withColumn("position", middle - before)
     # Once stored, the middle ranges have a known size, so Spark broadcasts them if the groups are few.
     middles = materialize(counted.where(F.col("position").between(1, F.col("count"))))
 

@@ -19,6 +19,7 @@ from loanlab.sources.filesystem import SharedPath
 from loanlab.sources.scratch import scratch_folder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Build = Callable[[], DataFrame]
 
 
 class VersionedFolder:
@@ -69,12 +70,12 @@ class StoredTable:
     """A Parquet table made of a snapshot and the changes appended since.
 
     ``merge(snapshot, changes)`` says what the changes mean. Appending costs only as much as the change itself, and
-    :meth:`compact` folds any number of changes into the snapshot in one pass. ``initial`` stands in for the snapshot
+    :meth:`compact` folds any number of changes into the snapshot in one pass. ``initial()`` stands in for the snapshot
     until there is one, which saves copying a large starting table only to rewrite it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Merge | None = None, initial: DataFrame | None = None
+        self, spark: SparkSession, path: str, merge: Merge | None = None, initial: Build | None = None
     ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
@@ -95,7 +96,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned rows."""
         contents = self._contents()
-        snapshot = self._load([contents.snapshot], contents.snapshot_schema) if contents.snapshot else self._initial
+        snapshot = self._snapshot(contents)
         if contents.changes:
             if self._merge is None:
                 raise ValueError(f"{self._folder.path} has unmerged changes; open it with its merge, or finish its job")
@@ -122,7 +123,7 @@ class StoredTable:
     def compact(self) -> None:
         """Store the merged rows as the new snapshot, so that readers need not merge them."""
         contents = self._contents()
-        if contents.changes or not contents.snapshot:
+        if contents.changes or (self._initial and not contents.snapshot):
             self._write_snapshot(self.read(), (), contents.batches)
 
     def superseded(self) -> list[str]:
@@ -135,6 +136,11 @@ class StoredTable:
         version = self._folder.current()
         return _Contents(**json.loads(self._folder.note(version))) if version else _Contents()
 
+    def _snapshot(self, contents: _Contents) -> DataFrame | None:
+        if contents.snapshot:
+            return self._load([contents.snapshot], contents.snapshot_schema)
+        return self._initial() if self._initial else None
+
     def _load(self, versions: Sequence[str], schema: str) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(json.loads(schema)))
         return reader.parquet(*map(self._folder.folder, versions))
@@ -170,7 +176,7 @@ class Outputs:
             raise FileExistsError(f"{self.path(name)} already exists")
         return self.path(name)
 
-    def table(self, name: str, merge: Merge | None = None, initial: DataFrame | None = None) -> StoredTable:
+    def table(self, name: str, merge: Merge | None = None, initial: Build | None = None) -> StoredTable:
         return StoredTable(self._spark, self.path(name), merge, initial)
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -179,7 +185,7 @@ class Outputs:
         table.overwrite(rows, partition_by)
         return table.read().select(*rows.columns)
 
-    def store_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def store_once(self, name: str, build: Build) -> DataFrame:
         """Return a table, building and storing it first unless an earlier run finished it."""
         table = self.table(name)
         return table.read() if table.exists() else self.store(name, build())

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from loanlab.operators.merging import latest_per_key
 from loanlab.parallel import shuffle_partitions
+from loanlab.sources.scratch import is_local
 from loanlab.sources.storage import Outputs, StoredTable
 
 # No input is ever too late, so state is never dropped. RocksDB keeps it off the heap and uploads only what changed.
@@ -99,10 +100,13 @@ class StreamRunner:
     @contextmanager
     def _state_defaults(self) -> Iterator[None]:
         """Apply the defaults that the session does not override. A stream copies the settings when it starts."""
-        conf = self._spark.conf
-        unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+        conf, defaults = self._spark.conf, dict(_STATE_DEFAULTS)
+        if is_local(self._spark):
+            # Every partition is a database of its own, and Spark's default of 200 is too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self._spark.sparkContext.defaultParallelism)
+        unset = [key for key in defaults if conf.get(key, None) is None]
         for key in unset:
-            conf.set(key, _STATE_DEFAULTS[key])
+            conf.set(key, defaults[key])
         try:
             yield
         finally:

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.corruption import write_corrupted_copy
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -36,3 +38,13 @@ def tiny_data(data_root):
 @pytest.fixture(scope="session")
 def small_data(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def corrupted_data(spark, tiny_data, tmp_path_factory):
+    return write_corrupted_copy(tiny_data, tmp_path_factory.mktemp("corrupted"))
+
+
+@pytest.fixture(params=["small_data", "corrupted_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)

@@ -35,7 +35,9 @@ def add_rows(data_dir, **tables):
     for name, rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(arrow_table(name, rows), folder / "_draft")
+        (folder / "_draft").rename(folder / f"{uuid4().hex}.parquet")
     return str(data_dir)
 
 

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -41,11 +43,12 @@ def stop_at(monkeypatch, owner, method, should_stop, after=False):
     monkeypatch.setattr(owner, method, stopping)
 
 
-def test_the_latest_line_wins_in_whatever_order_deliveries_are_applied(spark, tmp_path):
+@pytest.mark.parametrize("compact", [True, False])
+def test_the_latest_line_wins_in_whatever_order_deliveries_are_applied(spark, tmp_path, compact):
     july = loan_file("b", JULY, ("old", "first"), ("old", "july"), ("new", "july")) + loan_file("a", JULY, ("new", "a"))
     data_dir = add_rows(tmp_path, freddie_origination=STARTING_LOANS, file_lines=july)
     output_dir = str(tmp_path / "out")
-    maintenance.upsert_loan_records(spark, data_dir, output_dir)
+    maintenance.upsert_loan_records(spark, data_dir, output_dir, compact=compact)
 
     add_rows(data_dir, file_lines=loan_file("c", APRIL, ("old", "april"), ("late", "april")))
     add_rows(data_dir, file_lines=loan_file("d", JULY.replace(hour=9), ("new", "same day")))
@@ -145,8 +148,29 @@ def test_streams_do_not_depend_on_order_batches_or_restarts(spark, tiny_data, tm
 
 def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(spark, tiny_data, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        stop_at(patch, StoredTable, "append", lambda *_: True, after=True)
+        stop_at(patch, VersionedFolder, "commit", lambda *_: True, after=True)
         applications.stream_form_traffic(spark, tiny_data, str(tmp_path))
     hours = applications.stream_form_traffic(spark, tiny_data, str(tmp_path))
     assert_same_rows(hours, run_sql(tiny_data, statement("stream_form_traffic")))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_stream_with_an_interval_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    def wait_for_requests(count):
+        deadline = time.monotonic() + 120
+        while not (hours.exists() and hours.read().first().requests == count):
+            assert time.monotonic() < deadline and not run.done()
+            time.sleep(0.2)
+
+    data_dir = add_rows(tmp_path, applicant_forms=[{"request_id": 1, "submitted_at": JULY}])
+    hours = runner.aggregate_table(spark, str(tmp_path / "out/form_traffic"), ["hour_start"])
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(applications.stream_form_traffic, spark, data_dir, str(tmp_path / "out"), "200 milliseconds")
+        try:
+            wait_for_requests(1)
+            add_rows(data_dir, applicant_forms=[{"request_id": number, "submitted_at": JULY} for number in (1, 2)])
+            wait_for_requests(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(run.result()) == [(JULY, 2, 2, 0, None)]

@@ -13,7 +13,7 @@ from loanlab.operators.encoding import APPLICANT_FEATURES, LOAN_FEATURES, Encode
 from loanlab.operators.models import ModelStore, TrainingSet
 from loanlab.operators.odds import odds_ratios
 from loanlab.operators.tuning import nested_scores
-from loanlab.plans import training
+from loanlab.plans import features, training
 from loanlab.plans.training_table import complete_loans
 from loanlab.sources.storage import StoredTable
 from tests.support import add_rows, dicts, roc_area, tuples
@@ -56,9 +56,9 @@ def test_neither_test_labels_nor_row_order_affect_a_forest(spark, tiny_data, tmp
     assert tuples(before.drop("label")) == tuples(after.drop("label"))
 
 
-def test_saved_models_score_exactly_as_before(spark, tiny_data):
-    rows = training.rescore_with_saved_models(spark, tiny_data).collect()
-    assert len(rows) == 2 * complete_loans(spark, tiny_data).count()
+def test_saved_models_score_exactly_as_before(spark, corrupted_data):
+    rows = training.rescore_with_saved_models(spark, corrupted_data).collect()
+    assert len(rows) == 2 * complete_loans(spark, corrupted_data).count()
     assert all(np.isfinite(row.trained_score) and row.trained_score == row.reloaded_score for row in rows)
 
 
@@ -183,3 +183,7 @@ def test_odds_ratios_match_newtons_method(spark, small_data):
 def test_odds_ratios_need_a_unique_finite_maximum(spark, second, labels, has_ratio):
     rows = small_table(spark, list(zip(range(1, 7), second, labels)), f"a int, b double, {LABEL} string")
     assert [row.odds_ratio is not None for row in odds_ratios(rows, ["a", "b"]).collect()] == has_ratio
+
+
+def test_an_empty_table_encodes_to_nothing(spark, tmp_path):
+    assert features.encode_features(spark, add_rows(tmp_path, training_loans=[])).collect() == []

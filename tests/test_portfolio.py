@@ -34,13 +34,13 @@ def test_spells_end_at_a_gap_and_are_cured_only_by_the_very_next_month(spark, tm
     assert tuples(gaps) == [("freddie", "a", date(2005, 4, 1), date(2005, 5, 1), 2)]
 
 
-def test_projections_are_powers_of_the_transition_matrix(spark, small_data):
+def test_projections_are_powers_of_the_transition_matrix(spark, any_data):
     counts = defaultdict(lambda: np.zeros((len(STATES), len(STATES))))
-    for agency, _, start, end in tuples(run_sql(small_data, statement("monthly_moves"))):
+    for agency, _, start, end in tuples(run_sql(any_data, statement("monthly_moves"))):
         if start not in ("default", "closed", "unknown") and end != "unknown":
             counts[agency][STATES.index(start), STATES.index(end)] += 1
 
-    rows = portfolio.projected_default_probability(spark, small_data).collect()
+    rows = portfolio.projected_default_probability(spark, any_data).collect()
     assert len(rows) == 2 * 3 * 4
     for agency, start, months, probability in rows:
         moves = counts[agency] + np.diag(counts[agency].sum(axis=1) == 0)
@@ -103,38 +103,47 @@ def test_computed_losses_track_the_reported_ones(spark, small_data):
     assert portfolio.harmonized_loss_severity(spark, small_data).dropna().corr("net_loss", "reported_loss") > 0.98
 
 
+def test_every_liquidated_loan_has_one_loss_row(spark, any_data):
+    liquidated = f"""
+        SELECT DISTINCT agency_name, loan_seq_no FROM ({statement("monthly_rows")})
+        WHERE loan_seq_no IS NOT NULL AND zero_balance_code IN ('02', '03', '09', '15')
+    """
+    losses = portfolio.harmonized_loss_severity(spark, any_data).toArrow()
+    assert tuples(losses.select(["agency_name", "loan_seq_no"])) == tuples(run_sql(any_data, liquidated))
+
+
 def assert_is_quantile(estimate, values, share, error):
     assert estimate in values
     assert sum(value < estimate for value in values) <= (share + error) * len(values) + 1
     assert sum(value <= estimate for value in values) >= (share - error) * len(values) - 1
 
 
-def test_estimated_medians_keep_their_error_bounds(spark, small_data):
-    records = dicts(run_sql(small_data, statement("impute_credit_scores")))
+def test_estimated_medians_keep_their_error_bounds(spark, any_data):
+    records = dicts(run_sql(any_data, statement("impute_credit_scores")))
     scores = [row["credit_score"] for row in records if not row["score_imputed"]]
-    rows = quality.approx_median_credit_score(spark, small_data).collect()
+    rows = quality.approx_median_credit_score(spark, any_data).collect()
     assert [row[:2] for row in rows] == [(250, len(scores)), (10, len(scores)), (1, len(scores))]
     for row in rows:
         assert_is_quantile(row.median_score, scores, 0.5, row.error_per_mille / 1000)
 
 
-def test_estimated_feature_percentiles_keep_their_error_bound(spark, small_data):
+def test_estimated_feature_percentiles_keep_their_error_bound(spark, any_data):
     groups = defaultdict(list)
-    for label, feature, value in tuples(run_sql(small_data, statement("numeric_cells")).drop_null()):
+    for label, feature, value in tuples(run_sql(any_data, statement("numeric_cells")).drop_null()):
         groups[label, feature].append(value)
-    rows = quality.approx_feature_quantiles(spark, small_data).collect()
+    rows = quality.approx_feature_quantiles(spark, any_data).collect()
     assert len(rows) == 7 * len(groups)
     for label, feature, percentile, count, estimate in rows:
         assert count == len(groups[label, feature])
         assert_is_quantile(estimate, groups[label, feature], percentile / 100, 0.001)
 
 
-def test_estimated_servicer_portfolios_keep_their_error_bounds(spark, small_data):
+def test_estimated_servicer_portfolios_keep_their_error_bounds(spark, any_data):
     groups = defaultdict(list)
-    for row in dicts(run_sql(small_data, statement("monthly_rows"))):
+    for row in dicts(run_sql(any_data, statement("monthly_rows"))):
         if row["agency_name"] == "fannie" and row["report_month"]:
             groups[row["servicer_name"], row["report_month"].year].append(row)
-    estimates = portfolio.approx_servicer_portfolio(spark, small_data).collect()
+    estimates = portfolio.approx_servicer_portfolio(spark, any_data).collect()
     assert len(estimates) == len(groups)
     for servicer, year, report_rows, approx_loans, median, p95 in estimates:
         rows = groups[servicer, year]

@@ -41,7 +41,7 @@ def test_an_unfinished_table_does_not_exist(spark, tmp_path):
 
 
 def test_a_named_change_is_added_once_even_across_compaction(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), lambda rows, more: rows.union(more), initial=spark.range(1))
+    stored = StoredTable(spark, str(tmp_path), lambda rows, more: rows.union(more), lambda: spark.range(1))
     stored.append(spark.range(5, 6), "first")
     stored.append(spark.range(5, 6), "first")
     assert tuples(stored.read()) == [(0,), (5,)]

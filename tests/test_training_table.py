@@ -141,3 +141,15 @@ def test_the_export_balances_by_the_older_rule_and_reads_back_exactly(spark, tmp
     assert_same_rows(ingest.read_training_csv(spark, output_dir), as_text)
     with pytest.raises(FileExistsError):
         training_table.export_upsampled_training_csv(spark, data_dir, output_dir)
+
+
+def test_options_change_which_loans_are_complete(spark, tmp_path):
+    described = {name: "1" for name in ("original_cltv", "original_loan_term", "product_type", "postal_code")}
+    loans = [freddie("real 99", original_ltv="99", seller_name="A", **described), freddie("no seller", **described)]
+    data_dir = book(tmp_path, freddie_loans=loans)
+
+    def kept(**options):
+        return [row.loan_seq_no for row in training_table.build_training_table(spark, data_dir, **options).collect()]
+
+    assert kept() == ["no seller"]
+    assert kept(sentinels_by_column=True, descriptive_columns=True) == ["real 99"]
