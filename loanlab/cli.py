@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from loanlab.catalog import jobs
 from loanlab.sources.database import DatabaseTable
+from loanlab.sources.layouts import AGENCY_LAYOUTS
 from loanlab.sources.storage import StoredTable
 
 _HELP = {
@@ -18,6 +19,7 @@ _HELP = {
     "files": "glob of text files to read instead of the usual ones in the data folder",
     "compact": "rewrite the table with its changes folded in, so that readers need not merge them (the default)",
     "interval": "keep running, and look for new input this often, such as '1 minute'",
+    **{layout.name: f"glob to read instead of {layout.glob} in the data folder" for layout in AGENCY_LAYOUTS},
 }
 
 
@@ -51,8 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanlab", description="Mortgage default analytics and modelling on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        _add_job(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        text = inspect.getdoc(job).replace("``", "")
+        formatter = argparse.RawDescriptionHelpFormatter
+        _add_job(commands.add_parser(name, help=text.splitlines()[0], description=text, formatter_class=formatter), job)
     return parser
 
 

@@ -38,6 +38,8 @@ def default_rates(labeled: DataFrame, *by: str | Column) -> DataFrame:
 
 def by_equal_width_bins(labeled: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
     """Rates in bins 1 to ``bins`` between each feature's least and greatest value. Bin 0 holds rows without a value."""
+    if bins < 1:
+        raise ValueError(f"bins must be at least 1, not {bins}")
     values = melt(labeled, [LABEL], {name: finite_or_null(name) for name in features}, "feature_name", "value")
     bounds = values.groupBy("feature_name").agg(F.min("value").alias("least"), F.max("value").alias("greatest"))
     value, least, greatest = F.col("value"), F.col("least"), F.col("greatest")

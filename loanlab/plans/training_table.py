@@ -63,7 +63,7 @@ def build_training_table_from_files(
 ) -> DataFrame:
     """Build and store the training table straight from the delivered files, quarantining malformed lines.
 
-    The last four arguments are globs to read instead of the usual files in ``data_dir``. The text is read only once:
+    Each layout can be given a glob to read instead of its usual files in ``data_dir``. The text is read only once:
     that pass keeps the loan records, the malformed lines and the few monthly lines that show a default.
     """
     globs = (fannie_acquisition, fannie_performance, freddie_origination, freddie_performance)

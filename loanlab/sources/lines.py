@@ -2,11 +2,13 @@
 
 import re
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlab.sources.filesystem import SharedPath
+from loanlab.sources.layouts import DELIVERY_FOLDERS
 from loanlab.sources.scratch import materialize
 from loanlab.sources.tables import has_table, read_table
 
@@ -31,9 +33,9 @@ class ArchivedFiles:
         """Each ``file_path`` and ``delivered_at`` with its ``size`` in lines."""
         return self.table.groupBy("file_path", "delivered_at").agg(F.count("*").alias("size"))
 
-    def lines(self, delivered: Column | None = None) -> DataFrame:
-        """The lines of all files, or of those whose ``delivered_at`` meets a condition."""
-        return self.table if delivered is None else self.table.where(delivered)
+    def lines(self, since: datetime | None = None) -> DataFrame:
+        """The lines of all files, or of those delivered ``since`` some time."""
+        return self.table.where(F.col("delivered_at") >= since) if since else self.table
 
     numbered_lines = lines
 
@@ -54,18 +56,18 @@ class TextFiles:
         files = self.spark.read.format("binaryFile").load(self._paths())
         return files.select("path", "modificationTime", "length").toDF("file_path", "delivered_at", "size")
 
-    def lines(self, delivered: Column | None = None) -> DataFrame:
-        """The lines of all files, or of those whose ``delivered_at`` meets a condition. ``line_no`` is null."""
+    def lines(self, since: datetime | None = None) -> DataFrame:
+        """The lines of all files, or of those delivered ``since`` some time. ``line_no`` is null."""
         unknown = F.lit(None).cast("bigint")
-        return self._scan(delivered).select("file_path", unknown.alias("line_no"), "delivered_at", "line")
+        return self._scan(since).select("file_path", unknown.alias("line_no"), "delivered_at", "line")
 
-    def numbered_lines(self, delivered: Column | None = None) -> DataFrame:
+    def numbered_lines(self, since: datetime | None = None) -> DataFrame:
         """Like :meth:`lines` with ``line_no``, at the cost of a scratch copy.
 
         Each block of a file is numbered by the task that reads it and then shifted by the lines before it, so a large
         file is never read by one task.
         """
-        lines = materialize(self._scan(delivered).withColumn("position", F.monotonically_increasing_id()))
+        lines = materialize(self._scan(since).withColumn("position", F.monotonically_increasing_id()))
         blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
         last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
         shifts = materialize(blocks.select("file_path", "block", (last_line_no - F.col("last")).alias("shift")))
@@ -76,14 +78,14 @@ class TextFiles:
     def _paths(self) -> list[str]:
         return [] if self.optional and not SharedPath(self.spark, self.glob).has_matches() else [self.glob]
 
-    def _scan(self, delivered: Column | None) -> DataFrame:
+    def _scan(self, since: datetime | None) -> DataFrame:
         lines = self.spark.read.text(self._paths()).select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("line"),
         )
-        return lines if delivered is None else lines.where(delivered)
+        return lines.where(F.col("delivered_at") >= since) if since else lines
 
 
 DeliveredFiles = ArchivedFiles | TextFiles
@@ -106,5 +108,5 @@ def all_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every delivered file, with paths like ``folder/file``."""
     if has_table(spark, data_dir, ARCHIVE):
         return read_table(spark, data_dir, ARCHIVE)
-    lines = TextFiles(spark, f"{data_dir}/*/*").numbered_lines()
+    lines = TextFiles(spark, f"{data_dir}/{{{','.join(DELIVERY_FOLDERS)}}}/*").numbered_lines()
     return lines.withColumn("file_path", F.substring_index("file_path", "/", -2))

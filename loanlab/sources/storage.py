@@ -85,9 +85,9 @@ class StoredTable:
     def exists(self) -> bool:
         return self._folder.current() is not None
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether a change was appended under this name."""
-        return batch in self._contents().batches
+    def batches(self) -> set[str]:
+        """The names under which changes were appended."""
+        return set(self._contents().batches)
 
     def pending_changes(self) -> int:
         """The number of changes not yet folded into the snapshot."""
@@ -120,6 +120,10 @@ class StoredTable:
         changes = [*contents.changes, version]
         self._commit(version, replace(contents, changes=changes, changes_schema=change.schema.json(), batches=batches))
 
+    def merge_in(self, change: DataFrame) -> None:
+        """Rewrite the table with a change applied, which suits small tables."""
+        self.overwrite(self._merge(self.read(), change) if self.exists() else change)
+
     def compact(self) -> None:
         """Store the merged rows as the new snapshot, so that readers need not merge them."""
         contents = self._contents()

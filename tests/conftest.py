@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.corruption import write_corrupted_copy
+from tests.planted import write_planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,8 @@ def spark():
         # The queries here are so short that the JVM's optimising compiler would cost more than it saves.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -45,6 +48,11 @@ def corrupted_data(spark, tiny_data, tmp_path_factory):
     return write_corrupted_copy(tiny_data, tmp_path_factory.mktemp("corrupted"))
 
 
+@pytest.fixture(scope="session")
+def planted_data(spark, tmp_path_factory):
+    return write_planted_tables(tmp_path_factory.mktemp("planted"))
+
+
 @pytest.fixture(params=["small_data", "corrupted_data"])
 def any_data(request):
     return request.getfixturevalue(request.param)

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from loanlab.plans import ingest, training_table
+from loanlab.plans import ingest, maintenance, training_table
 from loanlab.sources.layouts import FANNIE_ACQUISITION
 from loanlab.sources.lines import TextFiles
 from loanlab.sources.storage import StoredTable
@@ -15,8 +15,8 @@ from tests.support import add_rows, assert_same_rows, file_of, line_of, run_sql,
 
 
 @pytest.fixture(scope="module")
-def landing_folder(tiny_data, tmp_path_factory):
-    """The archived deliveries, written out as the files that they were."""
+def landing_folder(spark, tiny_data, tmp_path_factory):
+    """The archived deliveries, written out as the files that they were, beside the monthly history."""
     folder, files = tmp_path_factory.mktemp("landing"), defaultdict(list)
     for row in sorted(source_rows(tiny_data, "file_lines"), key=lambda row: row["line_no"]):
         files[row["file_path"]].append(row)
@@ -25,7 +25,8 @@ def landing_folder(tiny_data, tmp_path_factory):
         path.parent.mkdir(exist_ok=True)
         path.write_text("".join(f"{row['line']}\n" for row in rows), encoding="utf-8")
         os.utime(path, (rows[0]["delivered_at"].timestamp(),) * 2)
-    return str(folder)
+    histories = {name: source_rows(tiny_data, name) for name in ("fannie_performance", "freddie_performance")}
+    return add_rows(folder, **histories)
 
 
 @pytest.mark.parametrize(
@@ -36,6 +37,8 @@ def landing_folder(tiny_data, tmp_path_factory):
         ingest.read_applicant_csv,
         ingest.audit_delivered_files,
         training_table.build_training_table_from_files,
+        maintenance.refresh_default_set,
+        maintenance.upsert_performance_months,
     ],
 )
 def test_files_give_the_same_rows_as_their_archive(spark, tiny_data, landing_folder, job):

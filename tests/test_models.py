@@ -27,8 +27,8 @@ def credit_score_area(loans):
 
 
 @pytest.fixture(scope="module")
-def baseline(spark, small_data):
-    return credit_score_area(sampling.split(complete_loans(spark, small_data))[1])
+def baseline(spark, planted_data):
+    return credit_score_area(sampling.split(complete_loans(spark, planted_data))[1])
 
 
 @pytest.mark.parametrize(
@@ -39,19 +39,25 @@ def baseline(spark, small_data):
         (training.train_logistic_regression, "logistic_regression", "default_probability", 0.5),
     ],
 )
-def test_classifiers_rank_held_out_loans_well(spark, small_data, tmp_path, baseline, job, folder, score, threshold):
-    rows = job(spark, small_data, str(tmp_path)).collect()
+def test_classifiers_rank_held_out_loans_well(spark, planted_data, tmp_path, baseline, job, folder, score, threshold):
+    rows = job(spark, planted_data, str(tmp_path)).collect()
     held_out = [(row.label, row[score]) for row in rows if row.split == "test"]
-    assert len(rows) == complete_loans(spark, small_data).count()
+    assert len(rows) == complete_loans(spark, planted_data).count()
     assert roc_area(*zip(*held_out)) > baseline - SLACK
     assert all(row.prediction == (row[score] > threshold) for row in rows)
     assert ModelStore(spark, str(tmp_path / folder)).exists()
 
 
-def test_neither_test_labels_nor_row_order_affect_a_forest(spark, tiny_data, tmp_path):
+def test_a_forest_also_learns_from_the_sample_data(spark, small_data):
+    held_out = training.train_random_forest(spark, small_data).where("split = 'test'")
+    baseline = credit_score_area(sampling.split(complete_loans(spark, small_data))[1])
+    assert roc_area(*zip(*held_out.select("label", "default_probability").collect())) > baseline - SLACK
+
+
+def test_neither_test_labels_nor_row_order_affect_a_forest(spark, planted_data, tmp_path):
     flipped = F.when(sampling.side_of() == "test", F.translate(LABEL, "YN", "NY")).otherwise(F.col(LABEL))
-    altered = dicts(complete_loans(spark, tiny_data).withColumn(LABEL, flipped))[::-1]
-    before = training.train_random_forest(spark, tiny_data)
+    altered = dicts(complete_loans(spark, planted_data).withColumn(LABEL, flipped))[::-1]
+    before = training.train_random_forest(spark, planted_data)
     after = training.train_random_forest(spark, add_rows(tmp_path, training_loans=altered))
     assert tuples(before.drop("label")) == tuples(after.drop("label"))
 
@@ -62,18 +68,18 @@ def test_saved_models_score_exactly_as_before(spark, corrupted_data):
     assert all(np.isfinite(row.trained_score) and row.trained_score == row.reloaded_score for row in rows)
 
 
-def test_importances_are_named_and_find_the_credit_score(spark, small_data):
-    slots = training.forest_feature_importances(spark, small_data).collect()
-    vocabulary = encoding.category_index(complete_loans(spark, small_data), LOAN_FEATURES).collect()
+def test_importances_are_named_and_find_the_credit_score(spark, planted_data):
+    slots = training.forest_feature_importances(spark, planted_data).collect()
+    vocabulary = encoding.category_index(complete_loans(spark, planted_data), LOAN_FEATURES).collect()
     vocabulary.sort(key=lambda row: (LOAN_FEATURES.categorical.index(row.feature_name), row.category_index))
     assert [row[1:3] for row in slots] == [(name, None) for name in NUMERIC_FEATURES] + [row[:2] for row in vocabulary]
     assert sum(row.importance for row in slots) == pytest.approx(1)
     assert max(slots, key=lambda row: row.importance).feature_name == "credit_score"
 
 
-def test_parts_of_a_forest_score_like_forests_fitted_at_that_size(spark, tiny_data):
+def test_parts_of_a_forest_score_like_forests_fitted_at_that_size(spark, planted_data):
     """Without feature sampling the trees depend only on the bootstrap, so both ways must agree exactly."""
-    loans = complete_loans(spark, tiny_data)
+    loans = complete_loans(spark, planted_data)
     vectors = TrainingSet.of(sampling.upsample(loans), Encoder.fit(loans, LOAN_FEATURES)).vectors()
 
     def forest(depth):
@@ -90,23 +96,23 @@ def test_parts_of_a_forest_score_like_forests_fitted_at_that_size(spark, tiny_da
             assert [row.score for row in nested if (row.depth, row.trees) == (depth, size)] == pytest.approx(scores)
 
 
-def test_tuning_covers_the_grid_and_saves_the_best_forest(spark, small_data, tmp_path):
-    rows = training.tune_random_forest(spark, small_data, str(tmp_path)).collect()
+def test_tuning_covers_the_grid_and_saves_the_best_forest(spark, planted_data, tmp_path):
+    rows = training.tune_random_forest(spark, planted_data, str(tmp_path)).collect()
     assert [row[:3] for row in rows] == list(product((2, 5, 10), (5, 10, 20), (5, 20, 50)))
     assert all(row.mean_roc_area == pytest.approx(sum(row.fold_roc_areas) / 5) for row in rows)
 
     (best,) = [row for row in rows if row.is_best]
-    train, _ = sampling.split(complete_loans(spark, small_data))
+    train, _ = sampling.split(complete_loans(spark, planted_data))
     assert best.mean_roc_area == max(row.mean_roc_area for row in rows)
     assert best.mean_roc_area > credit_score_area(sampling.downsample(train)) - SLACK
     forest = ModelStore(spark, str(tmp_path / "tuned_forest")).load().stages[-1]
     assert (forest.getMaxDepth(), forest.getMaxBins(), forest.getNumTrees) == best[:3]
 
 
-def test_the_comparison_reports_its_stored_predictions(spark, small_data, tmp_path):
-    figures = training.train_and_compare_models(spark, small_data, str(tmp_path)).collect()
+def test_the_comparison_reports_its_stored_predictions(spark, planted_data, tmp_path):
+    figures = training.train_and_compare_models(spark, planted_data, str(tmp_path)).collect()
     predictions = StoredTable(spark, str(tmp_path / "held_out_predictions")).read().collect()
-    balanced = sampling.expand(sampling.downsample(complete_loans(spark, small_data)))
+    balanced = sampling.expand(sampling.downsample(complete_loans(spark, planted_data)))
 
     assert sorted(row.model_name for row in figures) == ["linear_svm", "random_forest"]
     for model in figures:
@@ -118,22 +124,22 @@ def test_the_comparison_reports_its_stored_predictions(spark, small_data, tmp_pa
         assert ModelStore(spark, str(tmp_path / model.model_name)).exists()
 
 
-def test_training_fails_clearly_without_defaults(spark, tiny_data, tmp_path):
-    healthy = dicts(complete_loans(spark, tiny_data).where(F.col(LABEL) == "N"))
+def test_training_fails_clearly_without_defaults(spark, planted_data, tmp_path):
+    healthy = dicts(complete_loans(spark, planted_data).where(F.col(LABEL) == "N"))
     with pytest.raises(ValueError, match="both classes"):
         training.train_and_compare_models(spark, add_rows(tmp_path, training_loans=healthy))
 
 
-def test_the_backtest_scores_every_later_year_and_skips_cutoffs_without_history(spark, small_data):
-    rows = training.backtest_by_vintage(spark, small_data, cutoff_years=(1990, 2009))
-    later = complete_loans(spark, small_data).where("originate_year >= 2009").withColumn("cutoff", F.lit(2009))
+def test_the_backtest_scores_every_later_year_and_skips_cutoffs_without_history(spark, planted_data):
+    rows = training.backtest_by_vintage(spark, planted_data, cutoff_years=(1990, 2009))
+    later = complete_loans(spark, planted_data).where("originate_year >= 2009").withColumn("cutoff", F.lit(2009))
     years = later.groupBy("cutoff", "originate_year").agg(F.count("*"), F.count_if(F.col(LABEL) == "Y"))
     assert tuples(rows.drop("roc_area")) == tuples(years)
     assert rows.agg(F.avg("roc_area")).first()[0] > 0.6
 
 
-def test_balancing_methods_share_their_test_rows(spark, small_data, baseline):
-    methods = {row.method: row for row in training.compare_balancing_methods(spark, small_data).collect()}
+def test_balancing_methods_share_their_test_rows(spark, planted_data, baseline):
+    methods = {row.method: row for row in training.compare_balancing_methods(spark, planted_data).collect()}
     none, down, up = methods["none"], methods["downsample"], methods["upsample"]
     assert none.test_rows == down.test_rows == up.test_rows == none.complete_rows - none.fit_rows
     assert down.fit_defaults == none.fit_defaults
@@ -156,8 +162,8 @@ def test_a_column_that_is_not_categorical_is_refused(spark, tiny_data, monkeypat
         Encoder.fit(complete_loans(spark, tiny_data), APPLICANT_FEATURES)
 
 
-def test_odds_ratios_match_newtons_method(spark, small_data):
-    loans = complete_loans(spark, small_data).toPandas()
+def test_odds_ratios_match_newtons_method(spark, planted_data):
+    loans = complete_loans(spark, planted_data).toPandas()
     values, labels = loans[list(NUMERIC_FEATURES)].to_numpy(float), (loans[LABEL] == "Y").to_numpy(float)
     design = np.c_[(values - values.mean(0)) / values.std(0), np.ones(len(values))]
     weights = np.zeros(design.shape[1])
@@ -165,7 +171,7 @@ def test_odds_ratios_match_newtons_method(spark, small_data):
         chances = 1 / (1 + np.exp(-design @ weights))
         weights += np.linalg.solve(design.T * (chances * (1 - chances)) @ design, design.T @ (labels - chances))
 
-    actual = [row[1:] for row in training.default_odds_ratios(spark, small_data).collect()]
+    actual = [row[1:] for row in training.default_odds_ratios(spark, planted_data).collect()]
     assert np.array(actual) == pytest.approx(np.c_[values.mean(0), values.std(0), np.exp(weights[:-1])], rel=1e-8)
 
 

@@ -156,3 +156,22 @@ def test_estimated_servicer_portfolios_keep_their_error_bounds(spark, any_data):
             assert_is_quantile(p95, balances, 0.95, 0.01)
         else:
             assert (median, p95) == (None, None)
+
+
+def test_sketches_of_a_few_odd_rows(spark, tmp_path):
+    month = {"report_period": "01/01/2010", "loan_seq_no": "a", "cur_actual_upb": "5"}
+    data_dir = add_rows(
+        tmp_path,
+        fannie_performance=[
+            *[month, month, month | {"cur_actual_upb": " 9 "}, month | {"report_period": "13/01/2010"}],
+            month | {"servicer_name": "empty", "loan_seq_no": None, "cur_actual_upb": "1,000"},
+        ],
+        fannie_acquisition=[{"credit_score": text} for text in ("700.9", "n/a", None)],
+        freddie_origination=[{"credit_score": "9999"}],
+        training_loans=[{"serious_delinquency": "y", "original_interest_rate": rate} for rate in (4.5, np.nan, np.inf)],
+    )
+    portfolios = portfolio.approx_servicer_portfolio(spark, data_dir)
+    assert tuples(portfolios) == [(None, 2010, 3, 1, 5, 9), ("empty", 2010, 1, 0, None, None)]
+    assert {row[1:] for row in tuples(quality.approx_median_credit_score(spark, data_dir))} == {(1, 700)}
+    percentiles = quality.approx_feature_quantiles(spark, data_dir).drop("percentile")
+    assert tuples(percentiles) == [("y", "original_interest_rate", 1, 4.5)] * 7

@@ -17,9 +17,9 @@ def by_class(rows):
     return Counter(row for row in rows if row[-1] == "Y"), Counter(row for row in rows if row[-1] == "N")
 
 
-def test_downsampling_keeps_every_default_and_a_fair_share_of_the_rest(spark, small_data):
-    defaults, healthy = by_class(complete_loans(spark, small_data))
-    kept_defaults, kept_healthy = by_class(features.downsample_non_defaults(spark, small_data))
+def test_downsampling_keeps_every_default_and_a_fair_share_of_the_rest(spark, planted_data):
+    defaults, healthy = by_class(complete_loans(spark, planted_data))
+    kept_defaults, kept_healthy = by_class(features.downsample_non_defaults(spark, planted_data))
     assert kept_defaults == defaults
     assert kept_healthy <= healthy
     for agency in ("fannie", "freddie"):
@@ -28,9 +28,9 @@ def test_downsampling_keeps_every_default_and_a_fair_share_of_the_rest(spark, sm
         assert abs(kept - expected) < 4 * math.sqrt(expected)
 
 
-def test_upsampling_keeps_every_healthy_loan_and_evens_the_classes(spark, small_data):
-    defaults, healthy = by_class(complete_loans(spark, small_data))
-    drawn, kept_healthy = by_class(features.upsample_defaults(spark, small_data))
+def test_upsampling_keeps_every_healthy_loan_and_evens_the_classes(spark, planted_data):
+    defaults, healthy = by_class(complete_loans(spark, planted_data))
+    drawn, kept_healthy = by_class(features.upsample_defaults(spark, planted_data))
     rate = healthy.total() / defaults.total()
     assert kept_healthy == healthy
     assert drawn.keys() == defaults.keys()
@@ -39,8 +39,8 @@ def test_upsampling_keeps_every_healthy_loan_and_evens_the_classes(spark, small_
 
 
 @pytest.mark.parametrize("balance", [sampling.downsample, sampling.upsample])
-def test_samples_depend_on_the_seed_but_not_on_the_partitioning(spark, tiny_data, balance):
-    loans = complete_loans(spark, tiny_data)
+def test_samples_depend_on_the_seed_but_not_on_the_partitioning(spark, planted_data, balance):
+    loans = complete_loans(spark, planted_data)
     assert tuples(balance(loans)) == tuples(balance(loans.repartition(5))) != tuples(balance(loans, seed=1))
 
 
@@ -59,8 +59,8 @@ def test_a_huge_group_of_copies_is_thinned_and_spread_over_tasks(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
-def test_the_split_keeps_each_loan_together_and_has_the_stated_shares(spark, small_data):
-    rows = features.train_test_split(spark, small_data).drop(LABEL).distinct().collect()
+def test_the_split_keeps_each_loan_together_and_has_the_stated_shares(spark, planted_data):
+    rows = features.train_test_split(spark, planted_data).drop(LABEL).distinct().collect()
     loans = len({(row.agency_name, row.loan_seq_no) for row in rows})
     assert len(rows) == loans
     sizes = Counter((row.split, row.fold) for row in rows)
