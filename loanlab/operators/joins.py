@@ -19,6 +19,8 @@ def lookup_join(
     already partitioned by the keys does not. Joining on a hash of the keys as well gives the aggregate a shuffle of its
     own, which keeps the split available.
     """
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides, or their hashes differ")
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     added = [name for name in lookup.columns if name not in keys] if how == "left" else []

@@ -29,14 +29,17 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def random_forest(trees: int = 100, depth: int = 5, bins: int = 32) -> RandomForestClassifier:
+    """A seeded forest over weighted rows."""
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, weightCol=WEIGHT, seed=MODEL_SEED)
 
 
 def linear_svm(iterations: int = 10, regularization: float = 0.1) -> LinearSVC:
+    """A linear support vector classifier over weighted rows. It gives a margin, not a probability."""
     return LinearSVC(maxIter=iterations, regParam=regularization, weightCol=WEIGHT)
 
 
 def logistic_regression(iterations: int = 100) -> LogisticRegression:
+    """An unpenalised logistic regression over weighted rows."""
     return LogisticRegression(maxIter=iterations, weightCol=WEIGHT)
 
 

@@ -1,13 +1,13 @@
 """How each numeric feature changes the odds of default when the others are held equal."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanlab.frames import named, small_table
@@ -15,39 +15,58 @@ from loanlab.operators.encoding import FEATURES, label_value
 
 # Near a finite maximum Newton's method gains digits quadratically. If the features separate the classes there is no
 # such maximum and the steps never shrink, so running out of iterations is the sign of separation.
-_MAX_ITERATIONS = 25
+_MAX_ITERATIONS = 50
 _STEP_TOLERANCE = 1e-7
 
 # Features are collinear if their correlation matrix has an eigenvalue below this.
 _COLLINEARITY_TOLERANCE = 1e-11
 
 
+@dataclass(frozen=True)
+class _Moments:
+    """Summary figures of the features, by name, from one pass."""
+
+    mean: Row
+    median: Row
+    deviation: Row
+    covariance: Row
+    has_both_classes: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str]) -> "_Moments":
+        def per_feature(aggregate: Callable[[Column], Column]) -> Column:
+            return F.struct(*named({name: aggregate(F.col(name).cast("double")) for name in features}))
+
+        figures = rows.agg(
+            per_feature(F.avg),
+            per_feature(lambda value: F.percentile_approx(value, 0.5, accuracy=20)),
+            per_feature(F.stddev_pop),
+            F.struct(*named({f"{a} {b}": F.covar_pop(a, b) for a, b in combinations(features, 2)})),
+            F.min(label_value()) < F.max(label_value()),
+        )
+        return cls(*figures.first())
+
+    def are_collinear(self, features: Sequence[str]) -> bool:
+        matrix = np.identity(len(features))
+        for (i, a), (j, b) in combinations(enumerate(features), 2):
+            matrix[i, j] = matrix[j, i] = self.covariance[f"{a} {b}"] / (self.deviation[a] * self.deviation[b])
+        return np.linalg.eigvalsh(matrix).min() < _COLLINEARITY_TOLERANCE
+
+
 def odds_ratios(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's ``mean``, population ``std_dev`` and ``odds_ratio`` per standard deviation.
 
     The ratios come from an unpenalised logistic regression on complete rows. A constant feature has none, and if the
     likelihood has no unique finite maximum no feature has one.
     """
-    pairs = list(combinations(features, 2))
-    means, deviations, covariances, label_deviation = rows.agg(
-        F.array(*map(F.avg, features)),
-        F.array(*map(F.stddev_pop, features)),
-        F.array(*(F.covar_pop(*pair) for pair in pairs)),
-        F.stddev_pop(label_value()),
-    ).first()
-    mean, deviation = dict(zip(features, means)), dict(zip(features, deviations))
-    covariance = dict(zip(pairs, covariances))
-
-    varying = [name for name in features if deviation[name]]
-    correlations = np.identity(len(varying))
-    for (i, first), (j, second) in combinations(enumerate(varying), 2):
-        correlations[i, j] = correlations[j, i] = covariance[first, second] / (deviation[first] * deviation[second])
-
+    moments = _Moments.of(rows, features)
+    varying = [name for name in features if moments.deviation[name]]
     ratios = {}
-    if varying and label_deviation and np.linalg.eigvalsh(correlations).min() > _COLLINEARITY_TOLERANCE:
-        standardized = {name: (F.col(name) - mean[name]) / deviation[name] for name in varying}
-        ratios = _fit_odds_ratios(rows.select(label_value(), *named(standardized)), varying)
-    result = [(name, mean[name], deviation[name], ratios.get(name)) for name in features]
+    if varying and moments.has_both_classes and not moments.are_collinear(varying):
+        # The centre changes only the intercept. Unlike the mean, the median keeps the fit stable next to wild values.
+        scaled = {name: (F.col(name) - moments.median[name]) / moments.deviation[name] for name in varying}
+        ratios = _fit_odds_ratios(rows.select(label_value(), *named(scaled)), varying)
+    result = [(name, moments.mean[name], moments.deviation[name], ratios.get(name)) for name in features]
     return small_table(rows.sparkSession, result, "feature_name string, mean double, std_dev double, odds_ratio double")
 
 
@@ -60,4 +79,5 @@ def _fit_odds_ratios(rows: DataFrame, features: list[str]) -> dict[str, float]:
         vectors.unpersist()
     if model.summary.numIterations >= _MAX_ITERATIONS:
         return {}
-    return {name: math.exp(coefficient) for name, coefficient in zip(features, model.coefficients)}
+    with np.errstate(over="ignore"):
+        return dict(zip(features, np.exp(model.coefficients.toArray()).tolist()))

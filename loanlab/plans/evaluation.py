@@ -5,13 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlab.columns import VINTAGE
+from loanlab.columns import MODEL_NAME, VINTAGE
 from loanlab.operators import calibration, metrics
 from loanlab.sources.storage import Outputs
 from loanlab.sources.tables import read_table
 
-MODEL_NAME = "model_name"
-
 
 def _logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.usable_scores(read_table(spark, data_dir, "model_scores"))

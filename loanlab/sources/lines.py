@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanlab.sources.filesystem import SharedPath
 from loanlab.sources.layouts import DELIVERY_FOLDERS
 from loanlab.sources.scratch import materialize
-from loanlab.sources.tables import has_table, read_table
+from loanlab.sources.tables import file_stream, has_table, read_table, stream_table
 
 ARCHIVE = "file_lines"
 
@@ -23,6 +23,16 @@ def path_matches(glob: str) -> Column:
     return F.col("file_path").startswith(pieces[0]) & F.col("file_path").rlike(rf"\A{pattern}\z")
 
 
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+
+
 @dataclass(frozen=True)
 class ArchivedFiles:
     """Files kept as a table with one row per line. Their lines are always numbered."""
@@ -58,8 +68,7 @@ class TextFiles:
 
     def lines(self, since: datetime | None = None) -> DataFrame:
         """The lines of all files, or of those delivered ``since`` some time. ``line_no`` is null."""
-        unknown = F.lit(None).cast("bigint")
-        return self._scan(since).select("file_path", unknown.alias("line_no"), "delivered_at", "line")
+        return self._scan(since).drop("block")
 
     def numbered_lines(self, since: datetime | None = None) -> DataFrame:
         """Like :meth:`lines` with ``line_no``, at the cost of a scratch copy.
@@ -79,12 +88,7 @@ class TextFiles:
         return [] if self.optional and not SharedPath(self.spark, self.glob).has_matches() else [self.glob]
 
     def _scan(self, since: datetime | None) -> DataFrame:
-        lines = self.spark.read.text(self._paths()).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("delivered_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
+        lines = _with_origin(self.spark.read.text(self._paths()))
         return lines.where(F.col("delivered_at") >= since) if since else lines
 
 
@@ -104,6 +108,13 @@ def delivered_files(
     return TextFiles(spark, files or f"{data_dir}/{glob}", optional)
 
 
+def stream_lines(spark: SparkSession, data_dir: str, glob: str) -> DataFrame:
+    """The lines of :func:`delivered_files` as a stream. Only archived lines have a ``line_no``."""
+    if has_table(spark, data_dir, ARCHIVE):
+        return stream_table(spark, data_dir, ARCHIVE).where(path_matches(glob))
+    return _with_origin(file_stream(spark).text(f"{data_dir}/{glob}")).drop("block")
+
+
 def all_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every delivered file, with paths like ``folder/file``."""
     if has_table(spark, data_dir, ARCHIVE):

@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from loanlab.columns import VINTAGE
 from loanlab.sources.database import DatabaseTable
@@ -48,7 +51,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read what a job stored as ``name`` in ``data_dir``, or else the Parquet file or folder ``name.parquet``."""
     stored = StoredTable(spark, f"{data_dir}/{name}")
     if stored.exists():
-        return stored.read()
+        fields = StructType.fromDDL(SCHEMAS[name])
+        return stored.read().select([F.col(field.name).try_cast(field.dataType) for field in fields])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -57,8 +61,12 @@ def read_training_loans(spark: SparkSession, data_dir: str, database: DatabaseTa
     return database.read(spark, split_by=VINTAGE) if database else read_table(spark, data_dir, TRAINING_LOANS)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader for which no file is too old. By default Spark ignores those a week older than the newest one."""
+    return spark.readStream.options(maxBytesPerTrigger=MICRO_BATCH_BYTES, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``name.parquet`` as a stream. If it is a folder, files added later are new input."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     # The file source takes a single file only through a glob, hence the braces.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -14,7 +14,7 @@ from loanlab.operators.history import MONTH, dated_rows, report_month
 from loanlab.operators.labels import CLOSING_CODE, CURRENT_RULE, STATUS, default_rows, identified
 from loanlab.sources.delimited import ORIGIN, parse_layout
 from loanlab.sources.layouts import AGENCIES
-from loanlab.sources.lines import ARCHIVE, path_matches
+from loanlab.sources.lines import stream_lines
 from loanlab.sources.scratch import materialize
 from loanlab.sources.tables import stream_table
 from loanlab.streaming.runner import StreamRunner, first_arrivals
@@ -27,13 +27,12 @@ def _performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_performance_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Load both agencies' monthly files into one table as their lines arrive, each line exactly once.
+    """Load both agencies' monthly files into one table as they arrive, each line exactly once.
 
     Lines of the wrong width are appended to a quarantine table.
     """
-    lines = stream_table(spark, data_dir, ARCHIVE)
     parsed = {
-        agency: parse_layout(lines.where(path_matches(agency.performance.glob)), agency.performance, keep=ORIGIN)
+        agency: parse_layout(stream_lines(spark, data_dir, agency.performance.glob), agency.performance, keep=ORIGIN)
         for agency in AGENCIES
     }
     rows = union_common(tag_agency(part.rows, agency) for agency, part in parsed.items()).select(

@@ -7,7 +7,7 @@ from loanlab.catalog import jobs
 from loanlab.sources.database import embedded_table
 from loanlab.sources.storage import StoredTable
 from loanlab.statements import statement
-from tests.support import assert_same_rows, run_sql
+from tests.support import add_rows, assert_same_rows, run_sql, tuples
 
 
 def test_every_job_has_help(capsys):
@@ -38,3 +38,11 @@ def test_the_builder_hands_its_table_to_the_next_job_through_a_database(spark, t
 
     result = StoredTable(spark, str(tmp_path / "result")).read()
     assert_same_rows(result, run_sql(tiny_data, statement("build_training_table")))
+
+
+def test_applicant_files_can_be_saved_as_the_register(spark, tmp_path):
+    (tmp_path / "known.csv").write_text("applicant_id,mip\n7,25\n8,0\n")
+    data_dir = add_rows(tmp_path, lookup_requests=[{"applicant_id": 7}])
+    locations = ["--data-dir", data_dir, "--output-dir", data_dir, "--files", f"{data_dir}/*.csv"]
+    cli.main(["read_applicant_csv", *locations, "--save-as", f"{data_dir}/applicant_records"])
+    assert tuples(jobs()["lookup_applicants"](spark, data_dir).select("applicant_id", "mip")) == [(7, "25")]

@@ -174,3 +174,14 @@ def test_a_stream_with_an_interval_takes_in_new_files_until_it_is_stopped(spark,
             for query in spark.streams.active:
                 query.stop()
     assert tuples(run.result()) == [(JULY, 2, 2, 0, None)]
+
+
+def test_text_files_are_ingested_once_however_old_they_are(spark, tmp_path):
+    (tmp_path / "fannie").mkdir()
+    for loan, delivered_at in (("recent", JULY), ("years late", utc(2001, 1, 1))):
+        path = tmp_path / f"fannie/Performance{delivered_at.year}.txt"
+        path.write_text(line_of(FANNIE_PERFORMANCE, loan_seq_no=loan) + "\ncut|line\n")
+        os.utime(path, (delivered_at.timestamp(),) * 2)
+        rows = performance.stream_ingest_performance_files(spark, str(tmp_path), str(tmp_path / "out"))
+    assert tuples(rows.select("loan_seq_no", "delivered_at")) == [("recent", JULY), ("years late", utc(2001, 1, 1))]
+    assert spark.read.parquet(str(tmp_path / "out/ingested_performance_quarantine")).count() == 2

@@ -179,6 +179,7 @@ def test_odds_ratios_match_newtons_method(spark, planted_data):
     "second, labels, has_ratio",
     [
         pytest.param([0.1] * 6, "NYNNYY", [True, False], id="constant feature"),
+        pytest.param([1, 3, 2, 4, 3, 1e5], "NYNNYY", [True, True], id="wild outlier"),
         pytest.param([3, 5, 7, 9, 11, 13], "NYNNYY", [False, False], id="collinear"),
         pytest.param([1, 0, 0, 1, 0, 1], "NNNYYY", [False, False], id="separated"),
         pytest.param([0, 0, 0, 0, 0, 1], "NYNYYN", [False, False], id="partly separated"),

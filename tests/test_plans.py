@@ -30,6 +30,11 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, how
         assert len(joined.collect()) == expected_rows
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+
+
 @pytest.mark.parametrize(
     "job", [labeling.labeled_loans, default_rates.default_rate_by_agency_year, quality.training_row_attrition]
 )
