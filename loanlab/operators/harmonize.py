@@ -55,25 +55,28 @@ def add_vintage(records: DataFrame, agency: Agency) -> DataFrame:
     return records.withColumn(VINTAGE, agency.first_payment_format.year("first_payment_date"))
 
 
-def replace_values(records: DataFrame, *replacements: Replacements) -> DataFrame:
-    """Replace whole values, matched exactly against the original text.
+def _replaced(name: str, mapping: Mapping[str, str | None]) -> Column:
+    """One test of the original text per new value.
 
-    Chained ``DataFrame.replace`` calls would each test the result of the one before, so that their code grows
-    exponentially when Spark pushes a filter through them.
+    Over 26 columns the size of the generated code matters, since the JVM does not compile very long methods.
+    ``find_in_set`` takes less code than ``isin``, and chained ``DataFrame.replace`` calls would take far more.
     """
-    olds_by_new = defaultdict(lambda: defaultdict(list))
-    for by_column in replacements:
-        for name, mapping in by_column.items():
-            for old, new in mapping.items():
-                olds_by_new[name][new].append(old)
+    result = F.col(name)
+    for new in dict.fromkeys(mapping.values()):
+        olds = [old for old, target in mapping.items() if target == new]
+        if any("," in old for old in olds):
+            raise ValueError(f"values to replace in {name} must not hold a comma: {olds}")
+        result = F.when(F.find_in_set(name, F.lit(",".join(olds))) > 0, new).otherwise(result)
+    return result
 
-    def replaced(name: str) -> Column:
-        original = result = F.col(name)
-        for new, olds in olds_by_new[name].items():
-            result = F.when(original.isin(olds), new).otherwise(result)
-        return result
 
-    return records.withColumns({name: replaced(name) for name in olds_by_new if name in records.columns})
+def replace_values(records: DataFrame, *replacements: Replacements) -> DataFrame:
+    """Replace whole values, each matched exactly against the original text."""
+    merged = defaultdict(dict)
+    for by_column in replacements:
+        for name, mapping in by_column.items():
+            merged[name].update(mapping)
+    return records.withColumns({name: _replaced(name, merged[name]) for name in records.columns if name in merged})
 
 
 def recode_fannie(records: DataFrame) -> DataFrame:
