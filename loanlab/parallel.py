@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit the Spark jobs of ``action`` for several items at a time, under the caller's job group and pool."""
+    """Submit the Spark jobs of ``action`` for several items at a time, in the caller's job group and scratch scope."""
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

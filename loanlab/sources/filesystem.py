@@ -41,8 +41,16 @@ class SharedPath:
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not publish {self._path.toString()}")
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the Spark application ends."""
+
+class TemporaryFolder(SharedPath):
+    """A folder that is created here, and removed on request or when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         if self.exists() or not self._system.mkdirs(self._path):
-            raise OSError(f"could not create a new folder at {self._path.toString()}")
+            raise OSError(f"could not create a new folder at {path}")
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -2,36 +2,61 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlab.sources.filesystem import SharedPath
+from loanlab.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _new_folder(spark: SparkSession, parent: str) -> str:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving the block, the scratch folders made in it. Store or collect results before leaving.
+
+    Folders made outside any scope stay until the application ends.
+    """
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
+        yield
+
+
+def _local_parent(spark: SparkSession) -> str:
+    if not is_local(spark):
+        raise RuntimeError(f"executors cannot reach a local folder; set {SHARED_FOLDER_SETTING} to one that they share")
+    return f"file:{tempfile.gettempdir()}"
+
+
+def _shared_parent(spark: SparkSession) -> str:
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir() or _local_parent(spark)
+
+
+def _new_folder(spark: SparkSession, parent: str, scope: ExitStack | None = None) -> str:
     path = f"{parent.rstrip('/')}/loanlab-{uuid.uuid4().hex}"
-    SharedPath(spark, path).make_temporary_folder()
+    folder = TemporaryFolder(spark, path)
+    if scope is not None:
+        scope.callback(folder.remove)
     return path
 
 
 def local_scratch_folder(spark: SparkSession) -> str:
-    """Like :func:`scratch_folder`, on this machine's own disk. Refused on a cluster."""
-    if not is_local(spark):
-        raise RuntimeError(f"executors cannot reach a local folder; set {SHARED_FOLDER_SETTING} to one that they share")
-    return _new_folder(spark, f"file:{tempfile.gettempdir()}")
+    """Make a new folder on this machine's own disk, to last as long as the application. Refused on a cluster."""
+    return _new_folder(spark, _local_parent(spark))
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in the cluster's shared folder. The new one is removed when the application ends."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return _new_folder(spark, shared) if shared else local_scratch_folder(spark)
+    """Make a new, empty folder in the cluster's shared folder. It is removed with its :func:`scratch_scope`."""
+    return _new_folder(spark, _shared_parent(spark), _SCOPE.get())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,15 +65,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage without tying the rows to an executor. Later steps can prune the table's columns, and Spark
     knows its size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``build`` returns, and free the scratch tables that it made on the way."""
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows that must keep their partitions and their order."""
+    """Like :func:`materialize`, for rows that must keep their partitions and their order.
+
+    Spark owns these files. A checkpoint folder is set only for a session that has none.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+        spark.sparkContext.setCheckpointDir(_new_folder(spark, _shared_parent(spark)))
     return rows.checkpoint()
