@@ -18,9 +18,12 @@ _SEGMENT_SCHEMA = "name string, start int, values binary"
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Cut an array of strings or of lists, without nulls, into runs of bounded size. No single value is cut."""
-    is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
-    lengths = (pc.list_value_length(values) if is_list else pc.binary_length(values)).to_numpy()
+    """Cut an array of strings or lists, or of structs that begin with one, into runs of bounded size.
+
+    The values must not be null. No single value is cut.
+    """
+    bulk = values.field(0) if isinstance(values, pa.StructArray) else values
+    lengths = (pc.list_value_length(bulk) if isinstance(bulk, pa.ListArray) else pc.binary_length(bulk)).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _SLICE_BYTES)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(values)]):
         yield values[start:end]

@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.llm import secret_scan
+from loanlab.llm.compression_quality import CompressionClassifier
 from loanlab.llm.corpus import read_corpus
 from loanlab.llm.exact_dedup import find_copies
+from loanlab.llm.jaccard_join import near_duplicate_groups
+from loanlab.llm.language_id import LanguageModel
 from loanlab.llm.mixing import Mix, cyclic_weights, mix_sources
 from loanlab.llm.pieces import PieceModel
+from loanlab.llm.pii import PATTERN_KINDS, PiiModel
+from loanlab.llm.quality_rules import judge_quality, public_vocabularies
+from loanlab.llm.shingles import Similarity
 from loanlab.llm.spans import describe_spans, spans_of
 from loanlab.llm.tokenizing import encode_texts
 
@@ -28,6 +34,11 @@ WINDOW same_text AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id puts a document in this fold. One without id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def _span_report(base: Column, everything: Column, kinds: Sequence[str]) -> list[Column]:
     return [
         *(F.size(spans_of(base, kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
@@ -47,11 +58,43 @@ def secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -
     return scanned.select("doc_id", *_span_report(spans_of(found, *kinds), found, kinds))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest for the exact patterns, and all spans."""
+    docs = read_corpus(spark, data_dir)
+    found = PiiModel.fit_unlabelled(docs).find(docs)
+    return found.select("doc_id", *_span_report(F.col("pattern_spans"), F.col("pii_spans"), PATTERN_KINDS))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have its text and which of them stays."""
     return find_copies(read_corpus(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good. The labels of a quarter of them are held out of the fit."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(2, 4)
+    model = CompressionClassifier.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "margin")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document, and the proportions of all. A third of them are held out of the fit."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(1, 3)
+    identified = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where two documents are linked if 85% of their four-word shingles are common to both."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), Similarity(width=4, threshold=0.85))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's word statistics and tokeniser fertility, and whether the quality rules keep it."""
+    return judge_quality(read_corpus(spark, data_dir), public_vocabularies(tokenizer_dir))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
     encoded = encode_texts(read_corpus(spark, data_dir), PieceModel.load(tokenizer_dir), round_trip=True)
