@@ -11,9 +11,8 @@ import tiktoken
 
 from loanlab.llm.pieces import PieceModel, tokenizer_file
 
-# How the published byte-level vocabularies split a text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_WHITE_SPACE = b" \t\n\x0b\x0c\r"
+# How the published byte-level vocabularies split a text before merging, less their rule for runs of white space.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 _SYMBOLS = b"#*$%&|<>"
 _ENTROPY_WINDOW = 128
 
@@ -26,11 +25,11 @@ class Vocabulary(Protocol):
 
 
 class PieceVocabulary:
-    """A SentencePiece model. Line ends and tabs have only byte pieces, but are no sign of odd text."""
+    """A SentencePiece model. Its fallback tokens are the pieces for single bytes."""
 
     def __init__(self, folder: str | None = None, name: str = "piece_bpe_32k.model") -> None:
         self._model = PieceModel.load(folder, name)
-        self.is_fallback = self._model.is_byte & [not token.isspace() for token in self._model.surfaces.to_pylist()]
+        self.is_fallback = self._model.is_byte
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         return [ids.values.to_numpy() for ids in self._model.encode(texts)]
@@ -67,13 +66,15 @@ def fertility(ids: np.ndarray, characters: int, vocabulary: Vocabulary) -> tuple
     return characters / len(ids), vocabulary.is_fallback.take(ids).mean(), entropy
 
 
-def word_statistics(text: str) -> tuple[int, int, int, int, int]:
-    """The numbers of words, of characters in them, of symbols, of repeated lines and of words in repeated triples."""
-    content = text.encode()
-    words = content.split()
-    lines = [line for line in content.split(b"\n") if line.strip()]
-    spaces, symbols = (len(content) - len(content.translate(None, kind)) for kind in (_WHITE_SPACE, _SYMBOLS))
-    return len(words), len(text) - spaces, symbols, len(lines) - len(set(lines)), _repeated_words(words)
+def word_statistics(text: bytes) -> tuple[str, tuple[int, ...]]:
+    """The words with single spaces between them, so that layout does not sway the fertility, and five counts.
+
+    These are the words, the characters in them, the symbols, the repeated lines and the words in repeated triples.
+    """
+    words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
+    running_text = b" ".join(words).decode()
+    word_chars, symbols = len(running_text) - max(len(words) - 1, 0), len(text) - len(text.translate(None, _SYMBOLS))
+    return running_text, (len(words), word_chars, symbols, len(lines) - len(set(lines)), _repeated_words(words))
 
 
 def _repeated_words(words: list[bytes]) -> int:

@@ -112,19 +112,21 @@ def drop_low_quality(
 def _measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFrame:
     script_names, scripts = script_table()
 
-    def measure(text: str, *encodings: np.ndarray) -> tuple:
+    def measure(text: str, counts: tuple[int, ...], *encodings: np.ndarray) -> tuple:
         letters = np.bincount(look_up(scripts, text), minlength=1)
         letters[0] = 0
         fertilities = tuple(fertility(ids, len(text), own) for ids, own in zip(encodings, vocabularies.values()))
-        return *word_statistics(text), script_names[letters.argmax()], fertilities
+        return *counts, script_names[letters.argmax()], fertilities
 
     def measure_all(texts: pa.Array) -> list[tuple]:
-        return list(map(measure, texts.to_pylist(), *(own.encode(texts) for own in vocabularies.values())))
+        running_texts, counts = zip(*map(word_statistics, texts.to_pylist()))
+        encodings = [own.encode(pa.array(running_texts)) for own in vocabularies.values()]
+        return list(map(measure, running_texts, counts, *encodings))
 
     measures = ", ".join(f"{measure}: double" for measure in _MEASURES)
     fertilities = ", ".join(f"{name}: struct<{measures}>" for name in vocabularies)
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "script string", f"fertility struct<{fertilities}>"])
-    return with_computed(docs, text_or_empty("text"), fields, measure_all)
+    return with_computed(docs, text_or_empty("text").cast("binary"), fields, measure_all)
 
 
 def _with_quartiles(measured: DataFrame, values: Sequence[Column], min_peers: int) -> DataFrame:
