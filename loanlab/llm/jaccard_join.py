@@ -3,8 +3,8 @@
 Linked sets have two shingles in common within their prefixes (see :mod:`loanlab.llm.shingles`), so the task is an
 overlap join. It follows Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018): a small
 set lists its two-shingle subsets and meets the sets that share one, a large set scans the inverted lists of its
-shingles and counts, and the boundary between them is where the estimated cost is least. Candidates are then verified on
-their whole texts.
+shingles and counts, and the boundary between them is where the estimated cost is least. Candidates that a bitmap of
+each set cannot rule out are verified on their whole texts.
 
 The join runs twice, so that a large group costs about one comparison per member. First every set meets only the most
 central member of each list, and gathers around those that it is linked to. Then it meets all sets outside its own
@@ -42,10 +42,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         profiles = materialize(similarity.profiles(docs))
         linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
         firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("partner"))
-        copies = lookup_join(linkable.select("doc_id", "digest"), firsts, ["digest"]).drop("digest")
+        copies = lookup_join(linkable.select("doc_id", "digest"), firsts, ["digest"]).where("doc_id != partner")
+        copies, identity = materialize(copies), F.struct("doc_id", "digest")
 
-        links = copies.where(F.col("doc_id") != F.col("partner")).union(_links(docs, linkable, similarity))
-        roots = connected_components(materialize(links)).toDF("doc_id", "root")
+        sets = without_keys(linkable, identity, copies.select(identity))
+        links = copies.drop("digest").union(_links(docs, sets, similarity))
+        roots = connected_components(links).toDF("doc_id", "root")
         return profiles.join(roots, "doc_id", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
         )
@@ -59,17 +61,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without_keys(docs, F.col("doc_id"), groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
 
 
-def _links(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links between distinct sets to connect all that can be connected."""
-    entries = materialize(_shared_entries(profiles, similarity))
-    texts = materialize(_texts_of(docs, entries.select("doc_id")))
 
-    alone = entries.withColumn("group", F.col("doc_id"))
-    spokes = materialize(similarity.verified(_candidates(alone, _list_heads(alone), similarity), texts))
+    def join(lists: DataFrame) -> DataFrame:
+        pairs = materialize(similarity.plausible(_candidates(materialize(lists), similarity), sets))
+        return materialize(similarity.verified(pairs, _texts_in(pairs, docs)))
 
-    gathered = entries.join(_gatherings(spokes), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    gathered = materialize(gathered)
-    return spokes.union(similarity.verified(_candidates(gathered, gathered.where(_is_listed()), similarity), texts))
+    prefixes = materialize(_shared_prefixes(sets, similarity))
+    spokes = join(_lists_of_heads(_entries(prefixes, F.col("doc_id"))))
+    gathered = prefixes.join(_gatherings(spokes), "doc_id", "left")
+    return spokes.union(join(_open_lists(_entries(gathered, F.coalesce("group", "doc_id")))))
 
 
 def _is_listed() -> Column:
@@ -77,26 +79,48 @@ def _is_listed() -> Column:
     return F.col("limit") >= F.col("size")
 
 
-def _shared_entries(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The prefix shingles of each distinct set, less those that cannot lead to another set."""
-    sets = profiles.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
+def _sizes_fit() -> Column:
+    return (F.col("other_size") <= F.col("limit")) & (F.col("size") <= F.col("other_limit"))
+
+
+def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set with those of its prefix shingles that are in another prefix too, if there are enough of them."""
     entries = sets.select("doc_id", "size", F.posexplode("prefix").alias("position", "key"))
-    shared = entries.groupBy("key").count().where(F.col("count") > 1).select("key")
-    limit = similarity.largest_partner(F.col("size"), F.col("position"))
-    return lookup_join(entries, shared, ["key"], "semi").select("key", "doc_id", "size", limit.alias("limit"))
+    shared = materialize(entries.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    likely, _ = BloomFilter.of(shared, F.col("key")).split(entries, F.col("key"))
+    entry = F.struct("key", similarity.largest_partner(F.col("size"), F.col("position")).alias("limit"))
+    prefixes = likely.join(shared, "key", "semi").groupBy("doc_id", "size").agg(F.collect_set(entry).alias("entries"))
+    return prefixes.where(F.size("entries") >= _OVERLAP)
+
+
+def _entries(prefixes: DataFrame, group: Column) -> DataFrame:
+    return prefixes.select("doc_id", "size", group.alias("group"), F.inline("entries"))
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The distinct texts of these ids and of a few others. The rest of the corpus is not shuffled."""
+def _texts_in(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The distinct texts of these pairs and of a few other documents. The rest of the corpus is not shuffled."""
+    ids = pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))
     wanted, _ = BloomFilter.of(ids, F.col("doc_id")).split(docs.dropna(), F.col("doc_id"))
     return wanted.distinct()
 
 
-def _list_heads(entries: DataFrame) -> DataFrame:
-    """The entry of each list that has the least of its own before it, and so the best chance of being linked."""
-    centrality = F.struct(-F.col("limit") / F.col("size"), "doc_id")
-    heads = entries.where(_is_listed()).groupBy("key").agg(F.min_by(F.struct(*_ENTRY), centrality).alias("head"))
-    return heads.select("head.*")
+def _lists_of_heads(entries: DataFrame) -> DataFrame:
+    """Lists in which only one entry is findable: that with least before it, and so the best chance of being linked."""
+    head = F.min_by("doc_id", F.struct(-F.col("limit") / F.col("size"), "doc_id")).alias("head")
+    headed = lookup_join(entries, entries.where(_is_listed()).groupBy("key").agg(head), ["key"]).dropna()
+    is_head = F.col("doc_id") == F.col("head")
+    return headed.select(*_ENTRY, is_head.alias("findable"), (~is_head).cast("long").alias("length"))
+
+
+def _open_lists(entries: DataFrame) -> DataFrame:
+    """The lists that hold more than one group."""
+    parts = entries.groupBy("key", "group").agg(F.count_if(_is_listed()).alias("listed"))
+    lists = parts.groupBy("key").agg(
+        F.count("*").alias("groups"), F.sum("listed").alias("listed"), F.max(F.struct("listed", "group")).alias("main")
+    )
+    opened = lookup_join(entries, lists.where("groups > 1 AND listed > 0"), ["key"]).dropna()
+    own = F.when(F.col("group") == F.col("main.group"), F.col("main.listed")).otherwise(0)
+    return opened.select(*_ENTRY, _is_listed().alias("findable"), (F.col("listed") - own).alias("length"))
 
 
 def _gatherings(spokes: DataFrame) -> DataFrame:
@@ -106,9 +130,12 @@ def _gatherings(spokes: DataFrame) -> DataFrame:
     return choices.groupBy("doc_id").agg(F.max_by("partner", F.struct("count", "partner")).alias("group"))
 
 
-def _candidates(probes: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of a probing and an indexed set, in different groups, that have two admissible shingles in common."""
-    probes, index = materialize(_with_list_lengths(probes, index)), index.select(*_ENTRY)
+def _candidates(lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of sets in different groups that have two admissible shingles in common.
+
+    Each entry of ``lists`` says whether it is ``findable``, and bounds the ``length`` of list that it has to scan.
+    """
+    probes, index = lists.where(F.col("length") > 0), lists.where("findable").select(*_ENTRY)
     boundary = size_boundary(probes)
     small, large = probes.where(F.col("size") <= boundary), probes.where(F.col("size") > boundary)
 
@@ -122,30 +149,6 @@ def _candidates(probes: DataFrame, index: DataFrame, similarity: Similarity) ->
     return pairs.drop("votes")
 
 
-def _parts(index: DataFrame) -> DataFrame:
-    """One row for all entries that a group has in a list."""
-    return index.groupBy("key", F.col("group").alias("other_group")).agg(
-        F.count("*").alias("entries"), F.min("size").alias("other_size"), F.max("limit").alias("other_limit")
-    )
-
-
-def _sizes_fit() -> Column:
-    return (F.col("other_size") <= F.col("limit")) & (F.col("size") <= F.col("other_limit"))
-
-
-def _with_list_lengths(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """The probes that may meet anything, each with an upper bound on the ``length`` of list that it would scan."""
-    lists = _parts(index).groupBy("key").agg(
-        F.sum("entries").alias("entries"),
-        F.max(F.struct("entries", "other_group")).alias("largest"),
-        F.min("other_size").alias("other_size"),
-        F.max("other_limit").alias("other_limit"),
-    )
-    own = F.when(F.col("group") == F.col("largest.other_group"), F.col("largest.entries")).otherwise(0)
-    measured = lookup_join(probes, lists, ["key"]).withColumn("length", F.col("entries") - own)
-    return measured.where((F.col("length") > 0) & _sizes_fit()).select(*_ENTRY, "length")
-
-
 def size_boundary(probes: DataFrame) -> int:
     """The size up to which sets should list their subsets, for the least estimated number of rows in all.
 
@@ -173,7 +176,10 @@ def _subsets(entries: DataFrame) -> DataFrame:
 
 def _meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
     """Each probe beside each ``partner`` in its list. Its own group, and any out of reach, is passed over in one step."""
-    reachable = probes.join(_parts(index), "key").where((F.col("group") != F.col("other_group")) & _sizes_fit())
+    parts = index.groupBy("key", F.col("group").alias("other_group")).agg(
+        F.min("size").alias("other_size"), F.max("limit").alias("other_limit")
+    )
+    reachable = probes.join(parts, "key").where((F.col("group") != F.col("other_group")) & _sizes_fit())
     partners = index.toDF("key", "partner", "other_group", "other_size", "other_limit")
     opened = reachable.select("key", "other_group", "doc_id", "size", "limit", "votes")
     return opened.join(partners, ["key", "other_group"]).where(_sizes_fit())

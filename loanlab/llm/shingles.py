@@ -1,4 +1,4 @@
-"""Sets of word shingles, and the three passes over texts that a Jaccard join needs.
+"""Sets of word shingles, and the summaries and comparisons of them that a Jaccard join needs.
 
 A text's words are the runs between ASCII white space, with A to Z in lower case. Its set holds the distinct runs of
 ``width`` words; a shorter text is one shingle, and a text without words has none. Shingles are held as 64-bit hashes.
@@ -51,7 +51,7 @@ class Similarity:
         return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
     def profiles(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` with its set's ``size``, ``digest`` and ``prefix``.
+        """Replace ``text`` with its set's ``size``, ``digest``, ``parities`` and ``prefix``.
 
         All sets are put in one order, rarest shingle first. The prefix is just long enough to hold the first two
         shingles that the set has in common with any linked set. A filler after the last shingle stands in for the
@@ -68,13 +68,14 @@ class Similarity:
         frequencies = sum_arrays(docs.select(content), count, counters).get("all", np.zeros(counters, np.uint8))
         frequencies = frequencies.astype(np.min_scalar_type(frequencies.max()))
 
-        def profile(text: bytes) -> tuple[int, bytes, np.ndarray]:
+        def profile(text: bytes) -> tuple[int, bytes, np.ndarray, np.ndarray]:
             shingles = self.shingle_set(text)
             ordered = shingles[np.argsort(frequencies[shingles % counters], kind="stable")].view(np.int64)
             length = len(shingles) - math.ceil(ratio * len(shingles)) + 2
-            return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), np.append(ordered[:length], 0)[:length]
+            prefix = np.append(ordered[:length], 0)[:length]
+            return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), _parities(shingles), prefix
 
-        fields = "size long, digest binary, prefix array<long>"
+        fields = "size long, digest binary, parities array<long>, prefix array<long>"
         return with_computed(docs, content, fields, per_value(profile)).drop("text")
 
     def largest_partner(self, size: Column, position: Column) -> Column:
@@ -83,6 +84,25 @@ class Similarity:
         most_in_common = size - F.greatest(position - 1, F.lit(0))
         return F.call_function("div", most_in_common * (whole + part), F.lit(part)) - size
 
+    def plausible(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Those pairs of ``doc_id`` and ``partner`` that their parities do not rule out.
+
+        Each parity that differs takes a shingle that only one of the sets has, so no linked pair is lost.
+        """
+        part, whole = self.ratio.as_integer_ratio()
+        outlines = profiles.select("doc_id", F.struct("size", "parities").alias("one"))
+        both = pairs.join(outlines, "doc_id").join(outlines.toDF("partner", "other"), "partner")
+        both = both.withColumns({"smaller": F.least("one", "other"), "larger": F.greatest("one", "other")})
+        short, long = F.col("smaller.parities"), F.col("larger.parities")
+
+        def differing_bits(word: Column, index: Column) -> Column:
+            folded_in = F.sequence(index, F.size(long) - 1, F.size(short))
+            return F.bit_count(F.aggregate(folded_in, word, lambda bits, other: bits.bitwiseXOR(long[other])))
+
+        unshared = F.aggregate(F.transform(short, differing_bits), F.lit(0).cast("long"), lambda total, n: total + n)
+        sizes = F.col("smaller.size") + F.col("larger.size")
+        return both.where(unshared * (whole + part) <= sizes * (whole - part)).select("doc_id", "partner")
+
     def verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Those pairs of ``doc_id`` and ``partner`` whose whole ``texts`` are linked."""
         part, whole = self.ratio.as_integer_ratio()
@@ -103,3 +123,9 @@ class Similarity:
         texts = texts.select("doc_id", F.col("text").cast("binary"))
         both = pairs.join(texts, "doc_id").join(texts.toDF("partner", "partner_text"), "partner")
         return both.mapInArrow(keep_linked, pairs.select("doc_id", "partner").schema)
+
+
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether each bucket holds an odd number of shingles, in 64-bit words. There are two to four buckets a shingle."""
+    buckets = max(2 << len(shingles).bit_length(), 64)
+    return np.packbits(np.bincount(shingles.view(np.int64) & (buckets - 1), minlength=buckets) & 1).view(np.int64)
