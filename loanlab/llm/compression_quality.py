@@ -1,18 +1,19 @@
-"""A quality classifier made of two Zstandard dictionaries.
+"""A quality classifier made of Zstandard dictionaries.
 
 One dictionary is built from good text and one from bad. A text that resembles the good ones compresses better with the
 first. The difference of the two compressed sizes, per byte of text, is its *margin*, and a logistic curve turns the
-margin into a probability.
+margin into a probability. The curve must be fitted on texts that the dictionaries have not seen, so there are two such
+scorers: each is built from one half of the examples and calibrated on the other, and their log odds are averaged.
 """
 
-import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.frames import union_all
@@ -22,26 +23,42 @@ from loanlab.sources.scratch import materialize, scratch_scope
 
 # A dictionary helps only until a text can refer to itself. Compressing in short chunks makes margins of long and short
 # texts comparable.
-_CHUNK_BYTES = 1024
-_DICTIONARY_BYTES = 16 * 1024
+_CHUNK_BYTES = 256
+_EXCERPT_BYTES = 1024
+_DICTIONARY_BYTES = 64 * 1024
 _LEVEL = 3
 _CLASSES = (0, 1)
 
 
 @dataclass(frozen=True)
-class CompressionClassifier:
+class _Scorer:
     bad_dictionary: bytes
     good_dictionary: bytes
     slope: float = 0.0
     intercept: float = 0.0
 
+    def margins(self, texts: pa.Array) -> list[float]:
+        bad, good = (
+            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
+            for dictionary in (self.bad_dictionary, self.good_dictionary)
+        )
+        return [
+            sum(len(bad(chunk)) - len(good(chunk)) for chunk in _chunks(text)) / len(text) if text else 0.0
+            for text in texts.to_pylist()
+        ]
+
+
+@dataclass(frozen=True)
+class CompressionClassifier:
+    scorers: tuple[_Scorer, ...]
+
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_per_class: int = 4000) -> "CompressionClassifier":
         """Learn from the ``text`` of at most ``max_per_class`` documents of each ``quality``, matched by ``doc_id``.
 
-        Half of the sampled texts give one chunk each to a dictionary. The others calibrate the score, weighted to the
-        class sizes of all labels. Null ids, empty texts, labels other than 0 or 1 and ids with both labels teach
-        nothing, and repeated rows count once. Without examples of both classes, every text gets the same score.
+        Each sampled text gives an excerpt to a dictionary, and calibrates as a whole, weighted to the class sizes of all
+        labels. Null ids, empty texts, labels other than 0 or 1 and ids with both labels teach nothing, and repeated rows
+        count once. Without examples of both classes, every text gets the same score.
         """
         known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(*_CLASSES))
         agreed = known.groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("highest"))
@@ -49,28 +66,23 @@ class CompressionClassifier:
             agreed = materialize(agreed.where(F.col("label") == F.col("highest")).drop("highest"))
             totals = dict.fromkeys(_CLASSES, 0) | dict(agreed.groupBy("label").count().collect())
             examples = materialize(_sample_texts(docs, agreed, totals, max_per_class))
-
-            # Sides go by the text, so that no text is calibrated against a dictionary that holds its copy.
-            builds = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-            chunks = examples.where(builds).select("label", _one_chunk(F.col("text")).alias("chunk")).collect()
-            model = cls(*(_dictionary({row.chunk for row in chunks if row.label == label}) for label in _CLASSES))
-            margins = model._with_margin(examples.where(~builds), "text").select("label", "margin").collect()
-        by_class = [sorted(row.margin for row in margins if row.label == label) for label in _CLASSES]
-        slope, intercept = _calibrate(by_class, [totals[label] for label in _CLASSES])
-        return replace(model, slope=slope, intercept=intercept)
+            # Halves go by the text, so that no text is calibrated against a dictionary that holds its copy.
+            halves = [examples.where(F.pmod(F.xxhash64("text"), F.lit(2)) == half) for half in (0, 1)]
+            return cls((_fit_scorer(*halves, totals), _fit_scorer(*reversed(halves), totals)))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add each whole text's ``margin`` and its ``score``, the probability that it is good. Shuffles nothing.
 
         A null or empty text has margin 0. Equal texts get equal scores, whatever the other columns hold.
         """
-        log_odds = F.col("margin") * self.slope + self.intercept
-        return self._with_margin(docs, text).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        scorers = self.scorers
+
+        def score(texts: pa.Array) -> pa.StructArray:
+            margins = [np.array(scorer.margins(texts)) for scorer in scorers]
+            log_odds = np.mean([own * scorer.slope + scorer.intercept for own, scorer in zip(margins, scorers)], axis=0)
+            return pa.StructArray.from_arrays([np.mean(margins, axis=0), _probability(log_odds)], ["margin", "score"])
 
-    def _with_margin(self, docs: DataFrame, text: str) -> DataFrame:
-        dictionaries = self.bad_dictionary, self.good_dictionary
-        content = text_or_empty(text).cast("binary")
-        return with_computed(docs, content, "margin double", lambda texts: _margins(texts, *dictionaries))
+        return with_computed(docs, text_or_empty(text).cast("binary"), "margin double, score double", score)
 
 
 def _sample_texts(docs: DataFrame, labels: DataFrame, totals: dict[int, int], limit: int) -> DataFrame:
@@ -80,35 +92,37 @@ def _sample_texts(docs: DataFrame, labels: DataFrame, totals: dict[int, int], li
     )
     # At most ``limit`` ids per class are broadcast, so the corpus is scanned but not shuffled.
     texts = docs.select("doc_id", "text").where(F.col("text") != "").join(F.broadcast(drawn), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return texts.groupBy("doc_id", "label").agg(F.min("text").cast("binary").alias("text"))
 
 
-def _one_chunk(text: Column) -> Column:
-    """A chunk from anywhere in the text; openings are mostly boilerplate."""
-    start = F.pmod(F.xxhash64(text), F.greatest(F.octet_length(text) - _CHUNK_BYTES + 1, F.lit(1)))
-    return F.substring(text.cast("binary"), start.cast("int") + 1, _CHUNK_BYTES)
+def _fit_scorer(building: DataFrame, calibrating: DataFrame, totals: dict[int, int]) -> _Scorer:
+    # The excerpt may lie anywhere in the text; openings are mostly boilerplate.
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _EXCERPT_BYTES + 1, F.lit(1))).cast("int")
+    excerpts = building.select("label", F.substring("text", start + 1, _EXCERPT_BYTES)).collect()
+    scorer = _Scorer(*(_dictionary([excerpt for own, excerpt in excerpts if own == label]) for label in _CLASSES))
 
+    measured = with_computed(calibrating, F.col("text"), "margin double", lambda texts: list(zip(scorer.margins(texts))))
+    margins = measured.select("label", "margin").collect()
+    by_class = [sorted(margin for own, margin in margins if own == label) for label in _CLASSES]
+    slope, intercept = _calibrate(by_class, [totals[label] for label in _CLASSES])
+    return replace(scorer, slope=slope, intercept=intercept)
 
-def _dictionary(distinct_chunks: set[bytes]) -> bytes:
-    """A trained dictionary, or the chunks themselves if they are too little for Zstandard to train on."""
-    chunks = sorted(distinct_chunks, key=zlib.crc32)
-    if len(chunks) < 8 or sum(map(len, chunks)) < _CHUNK_BYTES:
-        return b"".join(chunks)
-    return zstandard.train_dictionary(_DICTIONARY_BYTES, chunks, k=256, d=8, split_point=1.0, level=_LEVEL).as_bytes()
 
+def _chunks(text: bytes) -> Iterator[bytes]:
+    count = max(round(len(text) / _CHUNK_BYTES), 1)
+    return (text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count))
 
-def _margins(texts: pa.Array, bad_dictionary: bytes, good_dictionary: bytes) -> list[tuple[float]]:
-    bad, good = (
-        zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
-        for dictionary in (bad_dictionary, good_dictionary)
-    )
 
-    def margin(text: bytes) -> float:
-        count = max(round(len(text) / _CHUNK_BYTES), 1)
-        chunks = (text[len(text) * n // count : len(text) * (n + 1) // count] for n in range(count))
-        return sum(len(bad(chunk)) - len(good(chunk)) for chunk in chunks) / len(text) if text else 0.0
+def _dictionary(excerpts: Sequence[bytes]) -> bytes:
+    """A trained dictionary, or the excerpts themselves if they are too little for Zstandard to train on."""
+    chunks = sorted({chunk for excerpt in excerpts for chunk in _chunks(excerpt)}, key=xxhash.xxh3_128_digest)
+    if len(chunks) < 8 or sum(map(len, chunks)) < _EXCERPT_BYTES:
+        return b"".join(chunks)
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, chunks, k=64, d=6, split_point=1.0, level=_LEVEL).as_bytes()
+
 
-    return [(margin(text),) for text in texts.to_pylist()]
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _calibrate(margins: Sequence[Sequence[float]], totals: Sequence[int]) -> tuple[float, float]:
@@ -128,7 +142,7 @@ def _calibrate(margins: Sequence[Sequence[float]], totals: Sequence[int]) -> tup
         return weights @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
 
     for _ in range(100):
-        chances = np.exp(-np.logaddexp(0, -inputs @ line))
+        chances = _probability(inputs @ line)
         curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs
         step = np.linalg.lstsq(curvature, inputs.T @ (weights * (targets - chances)))[0]
         while loss(line + step) > loss(line):
