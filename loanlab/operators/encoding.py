@@ -1,6 +1,7 @@
 """Turning loans and applicants into feature vectors."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -14,9 +15,6 @@ from loanlab.functions.fields import none_is_null
 
 FEATURES = "features"
 
-# The vocabulary travels with the model to every task. One beyond this size means that a column is not categorical.
-MAX_CATEGORIES = 100_000
-
 # Categories compare as text, whatever their type. A prefix lets the empty string be one, which Spark ML would refuse.
 _PREFIX = "="
 
@@ -75,19 +73,18 @@ class Encoder:
     @classmethod
     def fit(cls, rows: DataFrame, spec: FeatureSpec) -> "Encoder":
         """Learn the vocabulary of ``rows``, ordered as in :func:`category_index`. Labels are not looked at."""
-        if 0 in _checked_vocabulary_sizes(rows, spec):
-            # Spark ML refuses a block without any slot.
-            spec = replace(spec, unseen_slot=True)
-        texts, indexes, blocks = ([f"{name}_{use}" for name in spec.categorical] for use in ("text", "index", "block"))
+        texts, indexes = _derived(spec.categorical, "text"), _derived(spec.categorical, "index")
         as_text = (f"concat('{_PREFIX}', string({name})) AS {text}" for name, text in zip(spec.categorical, texts))
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {', '.join(as_text)} FROM __THIS__"),
-            StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep"),
-            # The indexer gives unseen values the last index, so dropping the last slot drops theirs.
-            OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=not spec.unseen_slot),
-            VectorAssembler(inputCols=[*spec.numeric, *blocks], outputCol=FEATURES, handleInvalid="keep"),
-        ]
-        return cls(spec, Pipeline(stages=stages).fit(rows))
+        to_text = SQLTransformer(statement=f"SELECT *, {', '.join(as_text)} FROM __THIS__")
+        indexer = StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep").fit(to_text.transform(rows))
+
+        # A block without any slot adds nothing to the vector, and Spark ML refuses to build it.
+        slotted = [name for name, known in zip(spec.categorical, indexer.labelsArray) if known or spec.unseen_slot]
+        blocks = _derived(slotted, "block")
+        # The indexer gives unseen values the last index, so dropping the last slot drops theirs.
+        one_hot = OneHotEncoder(inputCols=_derived(slotted, "index"), outputCols=blocks, dropLast=not spec.unseen_slot)
+        assembler = VectorAssembler(inputCols=[*spec.numeric, *blocks], outputCol=FEATURES, handleInvalid="keep")
+        return cls(spec, Pipeline(stages=[to_text, indexer, *([one_hot] if blocks else []), assembler]).fit(rows))
 
     def slots(self) -> list[tuple[str, str | None]]:
         """The feature and category of each position in the vector."""
@@ -105,10 +102,12 @@ def encode(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
     return pipeline.transform(rows).select(*rows.columns, features.alias(FEATURES))
 
 
-def _checked_vocabulary_sizes(rows: DataFrame, spec: FeatureSpec) -> list[int]:
-    """Estimate the sizes with sketches, before the indexer gathers the values in one place."""
-    sizes = rows.agg(*(F.approx_count_distinct(name, rsd=0.2) for name in spec.categorical)).first()
-    for name, size in zip(spec.categorical, sizes):
-        if size > MAX_CATEGORIES:
-            raise ValueError(f"{name} has about {size} distinct values, too many for a categorical feature")
-    return list(sizes)
+def input_columns(pipeline: PipelineModel) -> list[str]:
+    """The features that an encoder, or a model that begins with one, reads."""
+    (assembler,) = (stage for stage in pipeline.stages if isinstance(stage, VectorAssembler))
+    categorical = [name.removesuffix("_text") for name in pipeline.stages[1].getInputCols()]
+    return [name for name in assembler.getInputCols() if name not in _derived(categorical, "block")] + categorical
+
+
+def _derived(features: Sequence[str], use: str) -> list[str]:
+    return [f"{name}_{use}" for name in features]

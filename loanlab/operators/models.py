@@ -1,7 +1,7 @@
 """Training, applying and storing classifiers. A model is one ``PipelineModel``: its encoder, then its classifier."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import LABEL, WEIGHT
 from loanlab.frames import small_table
-from loanlab.operators.encoding import FEATURES, Encoder, label_value
+from loanlab.operators.encoding import FEATURES, Encoder, input_columns, label_value
 from loanlab.operators.metrics import PROBABILITY_THRESHOLD
-from loanlab.operators.sampling import ClassCounts, weight_of
-from loanlab.sources.scratch import checkpoint
+from loanlab.operators.sampling import ClassCounts, numbered_copies, weight_of
+from loanlab.sources.scratch import checkpoint, scratch_scope
 from loanlab.sources.storage import VersionedFolder
 
 MODEL_SEED = 7
 
-# Every task of a fit sends back statistics of a fixed size, so tasks should be neither tiny nor too large to cache.
-_MIN_ROWS_PER_TASK = 2_500
 _MAX_ROWS_PER_TASK = 500_000
 
 # Tells Spark ML the number of classes, which it would otherwise take a pass to find.
@@ -29,75 +27,69 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def random_forest(trees: int = 100, depth: int = 5, bins: int = 32) -> RandomForestClassifier:
-    """A seeded forest over weighted rows."""
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, weightCol=WEIGHT, seed=MODEL_SEED)
+    """A seeded forest."""
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, seed=MODEL_SEED)
 
 
 def linear_svm(iterations: int = 10, regularization: float = 0.1) -> LinearSVC:
-    """A linear support vector classifier over weighted rows. It gives a margin, not a probability."""
-    return LinearSVC(maxIter=iterations, regParam=regularization, weightCol=WEIGHT)
+    """A linear support vector classifier. It gives a margin, not a probability."""
+    return LinearSVC(maxIter=iterations, regParam=regularization)
 
 
 def logistic_regression(iterations: int = 100) -> LogisticRegression:
-    """An unpenalised logistic regression over weighted rows."""
-    return LogisticRegression(maxIter=iterations, weightCol=WEIGHT)
+    """An unpenalised logistic regression."""
+    return LogisticRegression(maxIter=iterations)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows to fit on, with equal rows merged into one weighted row.
+    """Encoded rows to fit on, checkpointed so that a lost executor costs a re-read, not the sampling that led here.
 
-    Storing them means that a lost executor costs a re-read, not the sampling that led here. Merging them means that a
-    large group of copies is one row and not one overloaded task.
+    Every copy of a row is a row of its own, so a forest's bootstrap draws each separately. The bootstrap also depends
+    on where a row lies. Rows are therefore placed and ordered by content and copy number: a large group of copies
+    spreads over all tasks, and a fit depends neither on the order of its input nor on the cluster.
     """
 
-    rows: DataFrame
+    vectors: DataFrame
     encoder: Encoder
     counts: ClassCounts
 
     @classmethod
     def of(cls, rows: DataFrame, encoder: Encoder, keep: Sequence[str] = ()) -> "TrainingSet":
         """Take complete rows, weighted or not, and the further columns in ``keep``. Fails if a class is absent."""
-        merged = rows.groupBy(*encoder.spec.columns, LABEL, *keep).agg(F.sum(weight_of(rows)).alias(WEIGHT))
-        stored = checkpoint(merged)
-        counts = ClassCounts.of(stored)
+        counts = ClassCounts.of(rows)
         counts.require_both()
-        return cls(stored, encoder, counts)
-
-    def vectors(self, fits_at_once: int = 1) -> DataFrame:
-        """The encoded rows, checkpointed in as many partitions as keep the cluster busy.
-
-        A forest's bootstrap depends on where each row lies, so rows are placed and ordered by their content. A fit then
-        does not depend on the order of its input.
-        """
-        columns = self.rows.columns
-        placed = self.rows.repartition(self._tasks(fits_at_once), *columns).sortWithinPartitions(*columns)
-        kept = [name for name in columns if name not in (*self.encoder.spec.columns, LABEL)]
+        merged = rows.groupBy(*encoder.spec.columns, LABEL, *keep).agg(F.sum(weight_of(rows)).alias(WEIGHT))
+        copies = numbered_copies(merged)
+        placed = copies.repartition(_tasks(counts.total), *copies.columns).sortWithinPartitions(*copies.columns)
         label = label_value().alias("label", metadata=_TWO_CLASSES)
-        return checkpoint(self.encoder.pipeline.transform(placed).select(FEATURES, label, *kept))
+        return cls(checkpoint(encoder.pipeline.transform(placed).select(FEATURES, label, *keep)), encoder, counts)
 
     def fit(self, classifier: Classifier) -> PipelineModel:
         """Train a classifier and put the encoder in front of it."""
-        return PipelineModel([*self.encoder.pipeline.stages, classifier.fit(self.vectors())])
+        return PipelineModel([*self.encoder.pipeline.stages, classifier.fit(self.vectors)])
 
-    def _tasks(self, fits_at_once: int) -> int:
-        cores = math.ceil(self.rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
-        rows = self.counts.total
-        return max(math.ceil(rows / _MAX_ROWS_PER_TASK), min(cores, math.ceil(rows / _MIN_ROWS_PER_TASK)))
 
+def _tasks(rows: int) -> int:
+    """Each task of a fit works through its rows and sends back statistics of a fixed size; a root balances the two."""
+    return max(math.isqrt(rows // 1000) + 1, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
-def _gives_probability(model: PipelineModel) -> bool:
+
+def gives_probability(model: PipelineModel) -> bool:
+    """Whether a model's score is a probability rather than a margin."""
     return model.stages[-1].hasParam("probabilityCol")
 
 
 def threshold_of(model: PipelineModel) -> float:
     """The score above which a model predicts a default."""
-    return PROBABILITY_THRESHOLD if _gives_probability(model) else 0.0
+    return PROBABILITY_THRESHOLD if gives_probability(model) else 0.0
 
 
 def add_score(model: PipelineModel, rows: DataFrame, output: str = "score") -> DataFrame:
     """Add the default probability, or the margin if the model has no probabilities. Higher is riskier."""
-    per_class = F.col("probability" if _gives_probability(model) else "rawPrediction")
+    if missing := [name for name in input_columns(model) if name not in rows.columns]:
+        raise ValueError(f"the model needs {', '.join(missing)}, which these rows lack; train it on other features")
+    per_class = F.col("probability" if gives_probability(model) else "rawPrediction")
     return model.transform(rows).select(*rows.columns, vector_to_array(per_class)[1].alias(output))
 
 
@@ -123,10 +115,19 @@ class ModelStore:
     def exists(self) -> bool:
         return self._folder.current() is not None
 
-    def save(self, model: PipelineModel) -> None:
+    def save(self, model: PipelineModel, inputs: str = "") -> None:
+        """Store a model, with a fingerprint of the ``inputs`` that it was trained on."""
         version = self._folder.next_version()
         model.save(self._folder.folder(version))
-        self._folder.commit(version)
+        self._folder.commit(version, inputs)
+
+    def load_or_train(self, train: Callable[[], PipelineModel], inputs: str | None = None) -> PipelineModel:
+        """Load the model, training and saving it first if it is absent or was made of other ``inputs`` than these."""
+        version = self._folder.current()
+        if version is None or inputs not in (None, self._folder.note(version)):
+            with scratch_scope():
+                self.save(train(), inputs or "")
+        return self.load()
 
     def load(self) -> PipelineModel:
         version = self._folder.current()

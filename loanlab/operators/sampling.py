@@ -1,7 +1,7 @@
 """Repeatable splitting and class balancing.
 
 Every draw is a hash of the row's content, so results do not depend on partitioning, row order or task retries.
-Balancing returns *weighted* rows, which trainers take as they are; :func:`expand` writes the copies out.
+Balancing returns *weighted* rows; :func:`expand` writes the copies out.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loanlab.columns import DEFAULTED, HEALTHY, LABEL, LOAN_KEY, WEIGHT
 from loanlab.functions.draws import uniform_draw
 from loanlab.parallel import shuffle_partitions
+from loanlab.sources.scratch import materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -23,6 +24,8 @@ SPLIT_SEED = 0
 HEALTHY_PER_DEFAULT = 1.2
 BALANCE_SEED = 42
 
+_COPY = "copy_number"
+_DRAW = "balance_draw"
 _COPIES_PER_PIECE = 10_000
 
 
@@ -99,21 +102,31 @@ def _resample_class(rows: DataFrame, label: str, value: str, rate: float, seed:
     Equal rows share their random number, so they are counted and drawn together: ``n`` copies give ``n * rate`` draws,
     with the fraction settled at random. Even a huge group of copies is thus thinned, rather than kept or lost whole.
     """
-    copies = rows.where(F.col(label) == value).groupBy(*rows.columns).agg(F.count("*").alias(WEIGHT))
-    draws = F.floor(F.col(WEIGHT) * rate + uniform_draw(rows.columns, "balance", seed))
+    drawn = rows.where(F.col(label) == value).withColumn(_DRAW, uniform_draw(rows.columns, "balance", seed))
+    draws = F.floor(F.count("*") * rate + F.col(_DRAW)).alias(WEIGHT)
+    if rate < 1:
+        # Most rows are settled in the scan. Counting the random numbers finds those that only their copies bring in.
+        is_drawn_alone = rate + F.col(_DRAW) >= 1
+        rest = drawn.where(~is_drawn_alone)
+        drawn_together = materialize(rest.groupBy(_DRAW).agg(draws).where(F.col(WEIGHT) > 0).select(_DRAW))
+        drawn = drawn.where(is_drawn_alone).unionByName(rest.join(drawn_together, _DRAW, "semi"))
     others = rows.where(F.col(label) != value).withColumn(WEIGHT, weight_of(rows))
-    return others.unionByName(copies.withColumn(WEIGHT, draws).where(F.col(WEIGHT) > 0))
+    return others.unionByName(drawn.groupBy(*drawn.columns).agg(draws).drop(_DRAW))
 
 
-def expand(weighted: DataFrame) -> DataFrame:
-    """Repeat each row as often as its weight says. Very heavy rows are first cut into pieces for many tasks."""
+def numbered_copies(weighted: DataFrame) -> DataFrame:
+    """Repeat each row as often as its weight says, with a ``copy_number``. Heavy rows are cut up for many tasks."""
     weight = F.col(WEIGHT)
     light = weighted.where(weight <= _COPIES_PER_PIECE)
     pieces = (
         weighted.where(weight > _COPIES_PER_PIECE)
         .withColumn(WEIGHT, F.explode(F.sequence(weight, F.lit(1), F.lit(-_COPIES_PER_PIECE))))
-        .withColumn(WEIGHT, F.least(weight, F.lit(_COPIES_PER_PIECE)))
         .repartition(shuffle_partitions(weighted.sparkSession))
     )
-    copy = F.explode(F.array_repeat(F.lit(True), weight.cast("int")))
-    return light.unionByName(pieces).withColumn(WEIGHT, copy).drop(WEIGHT)
+    numbers = F.sequence(F.greatest(weight - _COPIES_PER_PIECE + 1, F.lit(1)), weight)
+    return light.unionByName(pieces).withColumn(_COPY, F.explode(numbers)).drop(WEIGHT)
+
+
+def expand(weighted: DataFrame) -> DataFrame:
+    """Repeat each row as often as its weight says."""
+    return numbered_copies(weighted).drop(_COPY)

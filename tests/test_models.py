@@ -2,21 +2,21 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from loanlab.columns import LABEL, NUMERIC_FEATURES
 from loanlab.frames import small_table
 from loanlab.operators import encoding, models, sampling
-from loanlab.operators.encoding import APPLICANT_FEATURES, LOAN_FEATURES, Encoder, FeatureSpec, encode
+from loanlab.operators.encoding import LOAN_FEATURES, Encoder, FeatureSpec, encode
 from loanlab.operators.models import ModelStore, TrainingSet
 from loanlab.operators.odds import odds_ratios
-from loanlab.operators.tuning import nested_scores
 from loanlab.plans import features, training
 from loanlab.plans.training_table import complete_loans
 from loanlab.sources.storage import StoredTable
-from tests.support import add_rows, dicts, roc_area, tuples
+from tests.planted import planted_loans
+from tests.support import add_rows, dicts, roc_area, settings, tuples
 
 # How far a model's held-out ROC area may trail that of simply ranking by low credit score.
 SLACK = 0.02
@@ -54,11 +54,13 @@ def test_a_forest_also_learns_from_the_sample_data(spark, small_data):
     assert roc_area(*zip(*held_out.select("label", "default_probability").collect())) > baseline - SLACK
 
 
-def test_neither_test_labels_nor_row_order_affect_a_forest(spark, planted_data, tmp_path):
+def test_neither_test_labels_nor_row_order_nor_the_cluster_affect_a_forest(spark, planted_data, tmp_path, monkeypatch):
     flipped = F.when(sampling.side_of() == "test", F.translate(LABEL, "YN", "NY")).otherwise(F.col(LABEL))
     altered = dicts(complete_loans(spark, planted_data).withColumn(LABEL, flipped))[::-1]
     before = training.train_random_forest(spark, planted_data)
-    after = training.train_random_forest(spark, add_rows(tmp_path, training_loans=altered))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", property(lambda _: pytest.fail("the core count was read")))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        after = training.train_random_forest(spark, add_rows(tmp_path, training_loans=altered))
     assert tuples(before.drop("label")) == tuples(after.drop("label"))
 
 
@@ -77,23 +79,14 @@ def test_importances_are_named_and_find_the_credit_score(spark, planted_data):
     assert max(slots, key=lambda row: row.importance).feature_name == "credit_score"
 
 
-def test_parts_of_a_forest_score_like_forests_fitted_at_that_size(spark, planted_data):
-    """Without feature sampling the trees depend only on the bootstrap, so both ways must agree exactly."""
-    loans = complete_loans(spark, planted_data)
-    vectors = TrainingSet.of(sampling.upsample(loans), Encoder.fit(loans, LOAN_FEATURES)).vectors()
-
-    def forest(depth):
-        return models.random_forest(trees=3, depth=depth).setFeatureSubsetStrategy("all").fit(vectors)
-
-    def probabilities(model):
-        return [row[0] for row in model.transform(vectors).select(vector_to_array(F.col("probability"))[1]).collect()]
-
-    nested = nested_scores(forest(6), vectors, depths=(2, 4, 6), sizes=(2, 3)).collect()
-    for depth in (2, 4, 6):
-        model = forest(depth)
-        expected = {2: np.mean([probabilities(tree) for tree in model.trees[:2]], axis=0), 3: probabilities(model)}
-        for size, scores in expected.items():
-            assert [row.score for row in nested if (row.depth, row.trees) == (depth, size)] == pytest.approx(scores)
+def test_a_forest_is_given_every_copy_spread_over_its_tasks_in_one_checkpoint(spark, planted_data, monkeypatch):
+    loans, checkpoints = complete_loans(spark, planted_data), []
+    monkeypatch.setattr(models, "checkpoint", lambda rows: checkpoints.append(rows) or rows)
+    weighted = loans.withColumn("weight", F.when(F.col("loan_seq_no") == "L100", 25_000).otherwise(2))
+    training_set = TrainingSet.of(weighted, Encoder.fit(loans, LOAN_FEATURES))
+    sizes = [size for _, size in training_set.vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == training_set.counts.total == 25_000 + 2 * (loans.count() - 1)
+    assert len(sizes) > 1 and max(sizes) < 1.2 * min(sizes) and len(checkpoints) == 1
 
 
 def test_tuning_covers_the_grid_and_saves_the_best_forest(spark, planted_data, tmp_path):
@@ -108,6 +101,14 @@ def test_tuning_covers_the_grid_and_saves_the_best_forest(spark, planted_data, t
     forest = ModelStore(spark, str(tmp_path / "tuned_forest")).load().stages[-1]
     assert (forest.getMaxDepth(), forest.getMaxBins(), forest.getNumTrees) == best[:3]
 
+    experiment = training.Experiment.read(spark, planted_data)
+    folded = experiment.balanced_train_rows().withColumn("fold", sampling.fold_of())
+    vectors = TrainingSet.of(folded, experiment.encoder, keep=["fold"]).vectors
+    alone = models.random_forest(trees=5, depth=5, bins=10).fit(vectors.where("fold != 3"))
+    held_out = [(row.label, row.probability[1]) for row in alone.transform(vectors.where("fold = 3")).collect()]
+    (reported,) = [row.fold_roc_areas[3] for row in rows if row[:3] == (5, 10, 5)]
+    assert reported == pytest.approx(roc_area(*zip(*held_out)))
+
 
 def test_the_comparison_reports_its_stored_predictions(spark, planted_data, tmp_path):
     figures = training.train_and_compare_models(spark, planted_data, str(tmp_path)).collect()
@@ -138,6 +139,21 @@ def test_the_backtest_scores_every_later_year_and_skips_cutoffs_without_history(
     assert rows.agg(F.avg("roc_area")).first()[0] > 0.6
 
 
+def test_later_labels_never_affect_a_backtest_and_its_forest_keeps_up_with_the_credit_score(spark, tmp_path):
+    def area(name, later_loans):
+        data_dir = add_rows(tmp_path / name, training_loans=earlier + later_loans)
+        return training.backtest_by_vintage(spark, data_dir, cutoff_years=(2009,)).first().roc_area
+
+    loans = list(planted_loans(8000))
+    earlier, later = ([loan | {"originate_year": year} for loan in loans[half::2]] for half, year in enumerate((2008, 2009)))
+    labels = [loan[LABEL] == "Y" for loan in later]
+    true_area = area("true", later)
+    assert sum(labels) >= 500 and true_area >= roc_area(labels, [-loan["credit_score"] for loan in later]) - 0.05
+    # With the same scores, opposite labels give the complementary area.
+    flipped = [loan | {LABEL: "N" if label else "Y"} for loan, label in zip(later, labels)]
+    assert area("flipped", flipped) == pytest.approx(1 - true_area, abs=1e-12)
+
+
 def test_balancing_methods_share_their_test_rows(spark, planted_data, baseline):
     methods = {row.method: row for row in training.compare_balancing_methods(spark, planted_data).collect()}
     none, down, up = methods["none"], methods["downsample"], methods["upsample"]
@@ -156,10 +172,17 @@ def test_odd_categories_get_slots_and_the_encoder_loads_in_plain_spark(spark, tm
     assert [vector and vector[1:].index(1) for vector in vectors] == [3, 2, 1, 0, 0, 4, 4, None]
 
 
-def test_a_column_that_is_not_categorical_is_refused(spark, tiny_data, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 20)
-    with pytest.raises(ValueError, match="property_state"):
-        Encoder.fit(complete_loans(spark, tiny_data), APPLICANT_FEATURES)
+def test_a_feature_of_very_many_values_gets_a_slot_for_each(spark):
+    rows = spark.range(150_000).select(F.lit(7).alias("n"), F.col("id").alias("c"))
+    encoder = Encoder.fit(rows, FeatureSpec(("n",), ("c",), unseen_slot=False))
+    vector = encode(encoder.pipeline, rows.where("c = 99999")).first().features
+    assert len(vector) == 150_001 and encoder.slots()[vector.index(1)] == ("c", "99999")
+
+
+def test_an_empty_vocabulary_leaves_the_other_blocks_as_they_are(spark):
+    rows = small_table(spark, [(7, None, "x"), (8, None, "y")], "n int, void string, c string")
+    encoder = Encoder.fit(rows, FeatureSpec(("n",), ("void", "c"), unseen_slot=False))
+    assert [row.features for row in encode(encoder.pipeline, rows).collect()] == [[7, 1, 0], [8, 0, 1]]
 
 
 def test_odds_ratios_match_newtons_method(spark, planted_data):
