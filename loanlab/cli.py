@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 
 from loanlab.catalog import jobs
 from loanlab.sources.database import DatabaseTable
+from loanlab.sources.filesystem import SharedPath
 from loanlab.sources.layouts import AGENCY_LAYOUTS
+from loanlab.sources.scratch import scratch_scope
 from loanlab.sources.storage import StoredTable
 
 _HELP = {
     "output_dir": "folder for the tables, models and progress that the job stores",
-    "model_dir": "folder of the saved applicant model (default: scoring_model in the output folder)",
+    "model_dir": "folder of the saved model to use; one is trained and saved there if it is absent",
+    "header": "skip the first line of every delivered file",
+    "for_applicants": "train without the agency, so that the model can score applicants",
+    "applicant_ids": "ids to look up instead of those in the table of requests",
     "files": "glob of text files to read instead of the usual ones in the data folder",
     "compact": "rewrite the table with its changes folded in, so that readers need not merge them (the default)",
     "interval": "keep running, and look for new input this often, such as '1 minute'",
@@ -29,10 +34,12 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
         parser.add_argument("--database-url", help="JDBC address of the database that holds the training table")
         parser.add_argument("--database-table", default="training_loans", help="default: %(default)s")
         parser.add_argument("--database-properties", type=Path, help="JSON file of credentials and other JDBC options")
+        connections = DatabaseTable.connections
+        parser.add_argument("--database-connections", type=int, default=connections, help="default: %(default)s")
     elif isinstance(default, bool):
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=_HELP.get(name))
     elif isinstance(default, tuple):
-        parser.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
+        parser.add_argument(flag, type=int, nargs="+", default=default, help=_HELP.get(name, "default: %(default)s"))
     elif default is None:
         # Scratch folders vanish with the application, so on the command line outputs need a home.
         parser.add_argument(flag, required=name == "output_dir", help=_HELP.get(name))
@@ -60,8 +67,18 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _take_database(options: dict) -> DatabaseTable | None:
-    url, table, properties = (options.pop(f"database_{part}") for part in ("url", "table", "properties"))
-    return DatabaseTable(url, table, json.loads(properties.read_text()) if properties else {}) if url else None
+    url, table, file, limit = (options.pop(f"database_{part}") for part in ("url", "table", "properties", "connections"))
+    return DatabaseTable(url, table, json.loads(file.read_text()) if file else {}, limit) if url else None
+
+
+def _report_tables(spark: SparkSession, output_dir: str | None, save_as: str | None) -> None:
+    """Say which folders now hold each stored table, and which older ones are no longer needed."""
+    paths = [f"{output_dir}/{name}" for name in SharedPath(spark, output_dir).children()] if output_dir else []
+    for table in (StoredTable(spark, path) for path in sorted({*paths, save_as} - {None})):
+        if table.exists():
+            print(f"{table.path}\n  current: {' '.join(table.current_versions())}")
+            if superseded := table.superseded():
+                print(f"  superseded, safe to remove: {' '.join(superseded)}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -72,8 +89,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["database"] = _take_database(options)
 
     spark = SparkSession.builder.appName(f"loanlab {job.__name__}").getOrCreate()
-    result = job(spark, **options)
-    if save_as:
-        StoredTable(spark, save_as).overwrite(result)
-    else:
-        result.show()
+    with scratch_scope():
+        result = job(spark, **options)
+        if save_as:
+            StoredTable(spark, save_as).overwrite(result)
+        else:
+            result.show()
+    _report_tables(spark, options.get("output_dir"), save_as)

@@ -37,8 +37,8 @@ def melt(rows: DataFrame, keep: Sequence[str], values: Mapping[str, Column], nam
     return wide.unpivot(list(keep), [F.col("melted")[key].alias(key) for key in values], name, value)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A few summary rows as a DataFrame. Going through Arrow keeps them in the plan, so reading them starts no task."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)

@@ -7,8 +7,7 @@ casts also take ``2e5``, ``NaN`` and ``1d``, which in loan data are typing error
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to 308 significant digits before the point always fit a double.
-_PLAIN_DECIMAL = r"\A *[+-]?0*[0-9]{1,308}(?:\.[0-9]+)? *\z"
+_PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
 
 def _if_decimal(text: Column | str, number: Column) -> Column:
@@ -16,8 +15,10 @@ def _if_decimal(text: Column | str, number: Column) -> Column:
 
 
 def to_double(text: Column | str) -> Column:
-    """The value of a plain decimal; null for any other text."""
-    return _if_decimal(text, F.trim(text).try_cast("double"))
+    """The value of a plain decimal; null for any other text or on overflow."""
+    number = F.trim(text).try_cast("double")
+    # A shorter text cannot overflow, and so is parsed only once.
+    return _if_decimal(text, F.when((F.octet_length(text) <= 308) | is_finite(number), number))
 
 
 def to_int(text: Column | str) -> Column:

@@ -9,7 +9,7 @@ from loanlab.columns import AGENCY, INTEREST_RATE, LOAN_ID, LOAN_KEY, LOAN_NUMBE
 from loanlab.frames import first_match, melt, named, union_all
 from loanlab.functions.numbers import has_fraction
 from loanlab.operators.book import LoanBook
-from loanlab.operators.domains import RESTRICTED_COLUMNS, add_region, in_domain
+from loanlab.operators.domains import RESTRICTED_COLUMNS, ROUNDING, add_region, in_domain
 from loanlab.operators.harmonize import UNKNOWN_CODES, UNKNOWN_NUMBERS, number_in, tag_agency
 from loanlab.operators.labels import identified
 from loanlab.sources.delimited import width_fault
@@ -88,7 +88,8 @@ def domain_violations(loans: DataFrame, state_codes: DataFrame) -> DataFrame:
 
     def finding(name: str) -> Column:
         value = F.col(name)
-        invalid = F.when(~in_domain(name, value), value.cast("string"))
+        is_valid = value % ROUNDING[name] == 0 if name in ROUNDING else in_domain(name, value)
+        invalid = F.when(~is_valid, value.cast("string"))
         return F.struct(value.isNull().alias("is_null"), invalid.alias("invalid"))
 
     findings = {name: finding(name) for name in RESTRICTED_COLUMNS}
@@ -114,11 +115,12 @@ def agency_line_fault() -> Column:
 def file_report(lines: DataFrame) -> DataFrame:
     """Each file's layout and its numbers of empty, good, short, long and repeated lines.
 
-    Lines are grouped by file and text, so a large file spreads over all tasks and a much-repeated line is combined
-    before the shuffle.
+    Lines are grouped by file and SHA-256, so no text is shuffled, a large file spreads over all tasks, and a
+    much-repeated line is combined first.
     """
-    distinct = lines.groupBy("file_path", "line").count().withColumn("fault", agency_line_fault())
-    has_text, fault = F.col("line") != "", F.col("fault")
+    facts = {"digest": F.unhex(F.sha2("line", 256)), "has_text": F.col("line") != "", "fault": agency_line_fault()}
+    distinct = lines.groupBy("file_path", *named(facts)).count()
+    has_text, fault = F.col("has_text"), F.col("fault")
     layout = first_match({layout.name: path_matches(layout.glob) for layout in AGENCY_LAYOUTS})
     by_width = {"good_lines": has_text & fault.isNull(), "short_lines": fault == "short", "long_lines": fault == "long"}
     return distinct.groupBy("file_path").agg(

@@ -6,9 +6,11 @@ are pooled again with those of the neighbouring ranges, until one range is left.
 """
 
 import math
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlab.functions.numbers import is_finite, whole_quotient
@@ -21,6 +23,10 @@ PROBABILITY = "calibrated_probability"
 _RANGES_PER_MERGE = 64
 
 
+def _rate() -> Column:
+    return F.col("positives") / (F.col("positives") + F.col("negatives"))
+
+
 def fit_calibration(scored: DataFrame, group: str) -> DataFrame:
     """The non-decreasing step function of ``score`` that is closest to ``label``, per group.
 
@@ -39,25 +45,45 @@ def fit_calibration(scored: DataFrame, group: str) -> DataFrame:
         group,
         F.when(F.row_number().over(in_order) > 1, F.col("score")).otherwise(-math.inf).alias("from_score"),
         F.lead("score", default=math.inf).over(in_order).alias("until_score"),
-        (F.col("positives") / (F.col("positives") + F.col("negatives"))).alias(PROBABILITY),
+        _rate().alias(PROBABILITY),
     )
 
 
 def _pool_each_range(blocks: DataFrame, group: str) -> DataFrame:
-    """Pool blocks, each known by its lowest ``score``, until the default rate rises strictly within every range."""
-
-    def pool(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("score")
-        pooled = []
-        for start, (positives, negatives) in enumerate(zip(part.positives.tolist(), part.negatives.tolist())):
-            while pooled and pooled[-1][1] * negatives >= positives * pooled[-1][2]:
-                start, earlier_positives, earlier_negatives = pooled.pop()
-                positives, negatives = positives + earlier_positives, negatives + earlier_negatives
-            pooled.append((start, positives, negatives))
-        starts, positives, negatives = map(list, zip(*pooled))
-        return part.iloc[starts].assign(positives=positives, negatives=negatives)
-
-    return blocks.groupBy(group, RANGE).applyInPandas(pool, blocks.schema)
+    """Pool blocks, each known by its lowest ``score``, until the default rate rises strictly within every range.
+
+    Spark first pools every run in which the rate does not rise, which leaves about one block per default. The rest is
+    pooled batch by batch, so a task holds one batch and the blocks that survived those before it, never a whole range.
+    """
+
+    def pool(table: pa.Table) -> pa.Table:
+        opens, positives, negatives = (table[name].to_numpy() for name in ("opens_range", "positives", "negatives"))
+        starts = np.arange(len(table))
+        while not (stays := opens[starts] | (np.diff(positives / (positives + negatives), prepend=0) > 0)).all():
+            runs = np.flatnonzero(stays)
+            starts, positives, negatives = starts[runs], *np.add.reduceat([positives, negatives], runs, axis=1)
+        kept = table.take(starts).drop_columns(["positives", "negatives"])
+        return pa.table([*kept.columns, positives, negatives], schema=table.schema)
+
+    def pool_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            pooled = pool(pa.Table.from_batches([*unfinished, batch]))
+            last_range = np.flatnonzero(pooled["opens_range"].to_numpy())[-1]
+            yield from pooled[:last_range].to_batches()
+            unfinished = pooled[last_range:].to_batches()
+        yield from unfinished
+
+    in_order = Window.partitionBy(group, RANGE).orderBy("score")
+    rises = blocks.withColumn("rises", _rate() > F.lag(_rate()).over(in_order))
+    runs = (
+        rises.withColumn("run", F.count_if("rises").over(in_order))
+        .groupBy(group, RANGE, "run")
+        .agg(F.min("score").alias("score"), *(F.sum(name).alias(name) for name in ("positives", "negatives")))
+    )
+    opens_range = (F.row_number().over(in_order) == 1).alias("opens_range")
+    marked = runs.select(group, RANGE, "score", opens_range, "positives", "negatives")
+    return marked.sortWithinPartitions(group, RANGE, "score").mapInArrow(pool_batches, marked.schema).drop("opens_range")
 
 
 def calibration_table(scored: DataFrame, steps: DataFrame, group: str) -> DataFrame:

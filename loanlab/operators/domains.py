@@ -21,12 +21,14 @@ CODES = {
     "occupancy_status": ("P", "I", "S"),
     "first_time_homebuyer_flag": ("Y", "N"),
 }
-RESTRICTED_COLUMNS = (*RANGES, *CODES, STATE)
+# The agencies round the principal that they report. An applicant need not.
+ROUNDING = {"original_upb": 1000}
+RESTRICTED_COLUMNS = (*RANGES, *ROUNDING, *CODES, STATE)
 
 
 def add_region(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Add the region of each row's state; null if the state is not listed."""
-    return rows.join(state_codes, STATE, "left").select(*rows.columns, REGION)
+    """Add the region of each row's state; null if the state is not listed. There are only some fifty states."""
+    return rows.join(F.broadcast(state_codes), STATE, "left").select(*rows.columns, REGION)
 
 
 def in_domain(column: str, value: Column) -> Column:

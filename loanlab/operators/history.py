@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlab.columns import AGENCY, LOAN_ID, LOAN_KEY, VINTAGE
-from loanlab.frames import named
+from loanlab.columns import AGENCY, DEFAULTED, HEALTHY, LOAN_ID, LOAN_KEY, VINTAGE
+from loanlab.frames import first_match, named
 from loanlab.functions.months import first_day, year_of
 from loanlab.functions.numbers import to_bigint, to_double
 from loanlab.operators.labels import (
@@ -146,6 +146,73 @@ def portfolio_by_month(performance: DataFrame) -> DataFrame:
     )
 
 
+def warning_signals(performance: DataFrame) -> DataFrame:
+    """Each month before a loan's first default or closing, with its last year's payments and its next year's outcome.
+
+    The signals look only backwards. ``default_next_12m`` is null while the loan is open and the year has not passed.
+    """
+    months = _per_loan_month(
+        performance,
+        delinquency_months=F.max(to_bigint(STATUS)),
+        balance=F.max(to_double("cur_actual_upb")),
+        in_default=F.max(CURRENT_RULE.matches()),
+        closed=F.max(F.col(CLOSING_CODE).isNotNull()),
+    )
+    month, is_late = F.col(MONTH), F.col("delinquency_months") >= 1
+    so_far = Window.partitionBy(LOAN_ID, AGENCY).orderBy(MONTH)
+    last_year, life = so_far.rangeBetween(-11, 0), so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    signals = {
+        "reported_months": F.count("*").over(last_year).cast("int"),
+        "late_months": F.count_if(is_late).over(last_year).cast("int"),
+        "worst_delinquency": F.max("delinquency_months").over(last_year),
+        "months_since_late": month - F.max(F.when(is_late, month)).over(so_far),
+    }
+    months_until = {
+        "to_default": F.min(F.when(F.col("in_default"), month)).over(life) - month,
+        "to_closing": F.min(F.when(F.col("closed"), month)).over(life) - month,
+        "to_last_report": F.max(month).over(life) - month,
+    }
+    to_default, to_closing, to_last_report = map(F.col, months_until)
+    outcome = F.when(to_default <= 12, DEFAULTED).when((to_closing <= 12) | (to_last_report >= 12), HEALTHY)
+    healthy = months.withColumns(signals | months_until).where(F.least(to_default, to_closing, F.lit(1)) > 0)
+    return healthy.select(
+        *LOAN_KEY,
+        first_day(month).alias("report_month"),
+        "delinquency_months",
+        "balance",
+        *signals,
+        outcome.alias("default_next_12m"),
+    )
+
+
+def modification_results(performance: DataFrame) -> DataFrame:
+    """Modified loans per agency and year of their first modification, by what became of them within twelve months.
+
+    A loan has the first outcome that fits: ``redefaulted``, ``closed``, ``survived`` or, if too recent, ``pending``.
+    """
+    month, modified = F.col(MONTH), F.col("modified")
+    facts = {
+        "modified": F.min(F.when(F.col("modification") == "Y", month)),
+        "defaults": F.collect_set(F.when(CURRENT_RULE.matches(), month)),
+        "closings": F.collect_set(F.when(F.col(CLOSING_CODE).isNotNull(), month)),
+        "last": F.max(month),
+    }
+    loans = dated_rows(performance).groupBy(LOAN_ID, AGENCY).agg(*named(facts)).where(modified.isNotNull())
+    outcomes = {
+        "redefaulted": F.exists("defaults", lambda when: (when - modified).between(1, 12)),
+        "closed": F.exists("closings", lambda when: (when - modified).between(0, 12)),
+        "survived": F.col("last") - modified >= 12,
+        "pending": F.lit(True),
+    }
+    counts = {"modified_loans": F.count("*")} | {name: F.count_if(F.col("outcome") == name) for name in outcomes}
+    return (
+        loans.withColumn("outcome", first_match(outcomes))
+        .groupBy(AGENCY, year_of(modified).alias("modification_year"))
+        .agg(*named(counts))
+        .withColumn("redefault_rate", F.col("redefaulted") / F.col("modified_loans"))
+    )
+
+
 def gaps(performance: DataFrame) -> DataFrame:
     """One row per run of unreported months between two reported months of a loan."""
     first, last = F.col(MONTH) + 1, F.col("next_month") - 1

@@ -6,15 +6,17 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.columns import LOAN_ID, LOAN_KEY, VINTAGE
+from loanlab.columns import AGENCY, LOAN_ID, LOAN_KEY, VINTAGE
 from loanlab.frames import named
 from loanlab.functions.months import first_day, latest
 from loanlab.functions.numbers import to_double
 from loanlab.operators.book import LoanBook
+from loanlab.operators.domains import STATE
 from loanlab.operators.harmonize import tag_agency
-from loanlab.operators.history import MONTH, loan_terms, report_month
+from loanlab.operators.history import MONTH, dated_rows, loan_terms, report_month
 from loanlab.operators.labels import CLOSING_CODE, LIQUIDATION_CODES, identified
 from loanlab.sources.layouts import FANNIE, FREDDIE, Agency
+from loanlab.sources.scratch import materialize
 
 # What Freddie writes as sale proceeds when they covered the whole debt.
 _COVERED = "C"
@@ -109,11 +111,10 @@ def loss_severity(book: LoanBook) -> DataFrame:
     debt. ``reported_loss`` is the agency's own figure, where it gives one.
     """
     keys = list(LOAN_KEY)
-    loans = (
-        _liquidations(book)
-        .join(_last_balances(book.performance), keys, "left")
-        .join(loan_terms(book.records), keys, "left")
-    )
+    # Few loans are liquidated. Stored, their keys have a known size, and Spark broadcasts them if it allows.
+    liquidated = materialize(_liquidations(book))
+    performance, records = (rows.join(liquidated, keys, "semi") for rows in (book.performance, book.records))
+    loans = liquidated.join(_last_balances(performance), keys, "left").join(loan_terms(records), keys, "left")
     exposure = F.coalesce("last_balance", "principal")
     unpaid_months = F.greatest(F.col(MONTH) - F.col("last_paid_month"), F.lit(0))
     lost_interest = exposure * F.coalesce("rate", "note_rate", F.lit(0.0)) / 1200 * unpaid_months
@@ -134,3 +135,27 @@ def loss_severity(book: LoanBook) -> DataFrame:
         F.try_divide(net_loss, exposure).alias("loss_severity"),
         "reported_loss",
     )
+
+
+def expected_losses(loans: DataFrame, book: LoanBook) -> DataFrame:
+    """Default probability times loss severity times balance, per agency and state.
+
+    ``loans`` has one row per loan with its state, ``original_upb`` and ``probability``. A loan's balance is the latest
+    that it reported and that is not negative, or else its original principal. The probability is weighted by balance.
+    The severity is that of all the agency's liquidations with a known loss, and null if there are none.
+    """
+    reported = dated_rows(book.performance).select(*LOAN_KEY, MONTH, to_double("cur_actual_upb").alias("balance"))
+    last = F.max(F.struct(MONTH, "balance"))["balance"].alias("balance")
+    balances = reported.where(F.col("balance") >= 0).groupBy(*LOAN_KEY).agg(last)
+
+    balance = F.coalesce("balance", F.greatest("original_upb", F.lit(0)).cast("double"))
+    probability = F.coalesce(F.try_divide(F.sum(balance * F.col("probability")), F.sum(balance)), F.lit(0.0))
+    places = (
+        loans.join(balances, list(LOAN_KEY), "left")
+        .groupBy(AGENCY, STATE)
+        .agg(F.count("*").alias("loans"), F.sum(balance).alias("balance"), probability.alias("default_probability"))
+    )
+    settled = loss_severity(book).where(F.col("net_loss").isNotNull())
+    severities = settled.groupBy(AGENCY).agg(F.try_divide(F.sum("net_loss"), F.sum("exposure")).alias("severity"))
+    expected = F.col("default_probability") * F.col("severity") * F.col("balance")
+    return places.join(severities, AGENCY, "left").withColumn("expected_loss", expected)

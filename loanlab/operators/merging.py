@@ -1,16 +1,37 @@
-"""What appended changes mean for a stored table. Each merge gives the same result if a change is applied twice."""
+"""What appended changes mean for a stored table, and how such tables are cut into parts."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.columns import LOAN_KEY
+from loanlab.columns import LOAN_ID, LOAN_KEY
 from loanlab.operators.joins import lookup_join
 from loanlab.sources.delimited import ORIGIN
+from loanlab.sources.layouts import AGENCIES, Layout
 
 ACTION = "merge_action"
 
+_LOAN_PARTS = 32
+
+
+def loan_part() -> Column:
+    """A part by the start of the loan id. Where ids begin with their quarter, a release's new loans share a part."""
+    return F.pmod(F.xxhash64(F.substring(LOAN_ID, 1, 6)), F.lit(_LOAN_PARTS))
+
+
+def day_part(time: str) -> Column:
+    """A part per UTC day."""
+    return F.coalesce(F.floor(F.unix_seconds(time) / 86_400), F.lit(0))
+
+
+def part_of(layout: Layout) -> Column:
+    """Monthly rows go by calendar quarter, as releases do, with one part for bad periods. Loan records go by id."""
+    for agency in AGENCIES:
+        if layout == agency.performance:
+            return F.coalesce(F.floor(agency.period_format.month_number("report_period") / 3), F.lit(-1))
+    return loan_part()
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``. Unlike a window, an aggregate thins hot keys before the shuffle."""
@@ -49,6 +70,17 @@ def earliest_default(stored: DataFrame, found: DataFrame) -> DataFrame:
     return stored.unionByName(found).groupBy(*LOAN_KEY).agg(F.when(~from_start, F.min("added_at")).alias("added_at"))
 
 
+def all_rows(stored: DataFrame, more: DataFrame) -> DataFrame:
+    """Changes are further rows."""
+    return stored.unionByName(more)
+
+
+def added_up(stored: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Changes are amounts to add to those of their key."""
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+    return stored.unionByName(more).groupBy(*keys).agg(*sums)
+
+
 def distinct_rows(stored: DataFrame, more: DataFrame) -> DataFrame:
     """Every row once."""
     return stored.unionByName(more).distinct()

@@ -27,8 +27,12 @@ def _rate_of_rows() -> list[Column]:
     return _rate_of(F.count("*"), F.count_if(_is_default()))
 
 
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0))
+
+
 def _rate_of_subtotals() -> list[Column]:
-    return _rate_of(F.sum("loans"), F.sum("defaults"))
+    return _rate_of(_total("loans"), _total("defaults"))
 
 
 def default_rates(labeled: DataFrame, *by: str | Column) -> DataFrame:
@@ -81,11 +85,14 @@ def by_region(labeled: DataFrame, state_codes: DataFrame) -> DataFrame:
     placed = add_region(states, state_codes).withColumns(
         {name: F.when(listed, F.col(name)).otherwise("unknown") for name in (REGION, STATE)}
     )
-    rolled = placed.rollup(REGION, STATE).agg(
+    figures = [
         *_rate_of_subtotals(),
-        F.sum("principal").alias("principal"),
+        _total("principal").alias("principal"),
         F.try_divide(F.sum("defaulted_principal"), F.sum("principal")).alias("principal_default_rate"),
-    )
+    ]
+    # A rollup of no rows has no total, so the total is an aggregate of its own.
+    parts = placed.groupingSets([[REGION, STATE], [REGION]], REGION, STATE).agg(*figures)
+    rolled = parts.unionByName(placed.agg(*figures), allowMissingColumns=True)
     level = F.when(F.col(REGION).isNull(), "total").when(F.col(STATE).isNull(), "region").otherwise("state")
     return rolled.select(level.alias("level"), "*")
 

@@ -8,6 +8,7 @@ from loanlab.functions.numbers import to_double
 from loanlab.operators.labels import CURRENT_RULE, default_rows
 from loanlab.operators.ordering import lower_medians
 from loanlab.sources.layouts import FANNIE
+from loanlab.sources.scratch import materialize
 
 SERVICER = "servicer_name"
 
@@ -22,16 +23,18 @@ def _balance() -> Column:
 
 
 def scorecard(performance: DataFrame) -> DataFrame:
-    """Rows, loans, loans that defaulted in its care and the exact median balance of each servicer."""
-    loans = performance.groupBy(SERVICER, LOAN_ID).agg(
-        F.count("*").alias("rows"), F.max(CURRENT_RULE.matches()).alias("defaulted")
-    )
+    """Rows, loans, loans that defaulted in its care and the exact median balance of each servicer.
+
+    The raw rows are read and parsed once, into a narrow table that serves the totals and the passes of the median.
+    """
+    typed = materialize(performance.select(SERVICER, LOAN_ID, CURRENT_RULE.matches().alias("defaulted"), _balance()))
+    loans = typed.groupBy(SERVICER, LOAN_ID).agg(F.count("*").alias("rows"), F.max("defaulted").alias("defaulted"))
     totals = loans.groupBy(SERVICER).agg(
         F.sum("rows").alias("report_rows"),
         F.count(LOAN_ID).alias("loans"),
         F.count_if(F.col("defaulted") & F.col(LOAN_ID).isNotNull()).alias("defaults"),
     )
-    medians = lower_medians(performance.select(SERVICER, _balance()), SERVICER, "balance")
+    medians = lower_medians(typed, SERVICER, "balance")
     return (
         totals.withColumn("default_rate", F.try_divide("defaults", "loans"))
         .join(medians.toDF("name", "median_balance"), F.col(SERVICER).eqNullSafe(F.col("name")), "left")

@@ -1,7 +1,8 @@
 """Reading and checking delivered text files.
 
-``data_dir`` holds the files under their usual names or their archive table; ``files`` is a glob to read instead. Lines
-of the wrong width are stored, with their file and a reason, in a quarantine table under ``output_dir``.
+``data_dir`` holds the files under their usual names or their archive table; ``files`` is a glob to read instead, and
+``header`` skips the first line of each. Lines of the wrong width are stored, with their file and a reason, in a
+quarantine table under ``output_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlab.operators.audits import agency_line_fault, file_report
 from loanlab.sources import layouts
 from loanlab.sources.delimited import parse_headed_csv, parse_layout, rejected_lines
-from loanlab.sources.lines import all_delivered_lines, delivered_files
+from loanlab.sources.lines import all_delivered_files, delivered_files
+from loanlab.sources.scratch import scratch_scope
 from loanlab.sources.storage import Outputs
 
 
@@ -21,42 +23,41 @@ def read_layout(
     files: str | None = None,
     header: bool = False,
 ) -> DataFrame:
-    """Read the files of any positional layout as exact text. ``header`` skips the first line of each file."""
-    source = delivered_files(spark, data_dir, layout.glob, files)
-    parsed = parse_layout(source.numbered_lines() if header else source.lines(), layout, header=header)
+    """Read the files of any positional layout as exact text."""
+    parsed = parse_layout(delivered_files(spark, data_dir, layout.glob, files, header=header).lines(), layout)
     Outputs(spark, output_dir).table(f"{layout.name}_quarantine").overwrite(parsed.rejected)
     return parsed.rows
 
 
 def read_fannie_acquisition(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None, header: bool = False
 ) -> DataFrame:
     """Read Fannie's pipe-delimited loan files under their 25 column names."""
-    return read_layout(spark, data_dir, layouts.FANNIE_ACQUISITION, output_dir, files)
+    return read_layout(spark, data_dir, layouts.FANNIE_ACQUISITION, output_dir, files, header)
 
 
 def read_fannie_performance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None, header: bool = False
 ) -> DataFrame:
     """Read Fannie's pipe-delimited monthly files under their 31 column names."""
-    return read_layout(spark, data_dir, layouts.FANNIE_PERFORMANCE, output_dir, files)
+    return read_layout(spark, data_dir, layouts.FANNIE_PERFORMANCE, output_dir, files, header)
 
 
 def read_freddie_origination(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None, header: bool = False
 ) -> DataFrame:
     """Read Freddie's pipe-delimited loan files under their 26 column names."""
-    return read_layout(spark, data_dir, layouts.FREDDIE_ORIGINATION, output_dir, files)
+    return read_layout(spark, data_dir, layouts.FREDDIE_ORIGINATION, output_dir, files, header)
 
 
 def read_freddie_performance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None, header: bool = False
 ) -> DataFrame:
     """Read Freddie's pipe-delimited monthly files under their 26 column names.
 
     They share a folder and a width with the loan files, so only the file name tells the two apart.
     """
-    return read_layout(spark, data_dir, layouts.FREDDIE_PERFORMANCE, output_dir, files)
+    return read_layout(spark, data_dir, layouts.FREDDIE_PERFORMANCE, output_dir, files, header)
 
 
 def read_training_csv(
@@ -77,7 +78,12 @@ def read_applicant_csv(
 
 
 def audit_delivered_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report, before loading, each delivered file's layout and how many of its lines are malformed or repeated."""
-    lines = all_delivered_lines(spark, data_dir)
-    Outputs(spark, output_dir).table("delivery_quarantine").overwrite(rejected_lines(lines, agency_line_fault()))
-    return file_report(lines)
+    """Report, before loading, each delivered file's layout and how many of its lines are malformed or repeated.
+
+    Without an archive, these are all files with content at any depth of the data folder, except hidden ones and tables.
+    """
+    files, quarantine = all_delivered_files(spark, data_dir), Outputs(spark, output_dir).table("delivery_quarantine")
+    with scratch_scope():
+        fault = agency_line_fault()
+        quarantine.overwrite(rejected_lines(files.numbered_lines(only=fault.isNotNull()), fault))
+    return file_report(files.lines())

@@ -36,6 +36,16 @@ def projected_default_probability(
     return history.project_defaults(history.transitions(LoanBook.read(spark, data_dir).performance), horizon_months)
 
 
+def early_warning_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each open, so far healthy loan's recent payments month by month, and whether default followed in a year."""
+    return history.warning_signals(LoanBook.read(spark, data_dir).performance)
+
+
+def modification_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how many modified loans default again within a year, by agency and year of modification."""
+    return history.modification_results(LoanBook.read(spark, data_dir).performance)
+
+
 def servicer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare Fannie's servicers by size, median balance and the share of loans that defaulted in their care."""
     return servicers.scorecard(read_table(spark, data_dir, "fannie_performance"))

@@ -1,6 +1,7 @@
 -- The monthly rows of both agencies, with their numbers and month parsed.
 SELECT
     agency_name, loan_seq_no, servicer_name, report_period, report_month, cur_delinquency, zero_balance_code,
+    modification,
     TRY_CAST(regexp_extract(cur_delinquency, '^ *([+-]?\d+(\.\d+)?) *$', 1) AS DOUBLE) AS behind,
     TRY_CAST(regexp_extract(loan_age, '^ *([+-]?\d+(\.\d+)?) *$', 1) AS DOUBLE) AS age,
     TRY_CAST(regexp_extract(cur_actual_upb, '^ *([+-]?\d+(\.\d+)?) *$', 1) AS DOUBLE) AS balance,

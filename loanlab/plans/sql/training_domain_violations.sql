@@ -6,6 +6,7 @@ WITH cells AS (
         WHEN 'mip' THEN number BETWEEN 0 AND 55
         WHEN 'number_of_units' THEN number BETWEEN 1 AND 4
         WHEN 'number_of_borrowers' THEN number BETWEEN 1 AND 2
+        WHEN 'original_upb' THEN number % 1000 = 0
         WHEN 'property_type' THEN text IN ('SF', 'CO', 'CP', 'MH', 'PU')
         WHEN 'occupancy_status' THEN text IN ('P', 'I', 'S')
         WHEN 'first_time_homebuyer_flag' THEN text IN ('Y', 'N')
@@ -13,8 +14,8 @@ WITH cells AS (
     END AS invalid
     FROM (SELECT COLUMNS(*)::VARCHAR FROM training_loans)
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (
-        credit_score, original_ltv, original_dti, mip, number_of_units, number_of_borrowers, property_type,
-        occupancy_status, first_time_homebuyer_flag, property_state
+        credit_score, original_ltv, original_dti, mip, number_of_units, number_of_borrowers, original_upb,
+        property_type, occupancy_status, first_time_homebuyer_flag, property_state
     ))
 )
 SELECT

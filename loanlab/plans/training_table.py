@@ -6,7 +6,7 @@ The builders store it as ``training_loans`` under ``output_dir``, so that folder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlab.columns import DESCRIPTIVE_COLUMNS, EXPORT_LABEL, LOAN_ID, MODEL_COLUMNS, VINTAGE
+from loanlab.columns import DESCRIPTIVE_COLUMNS, EXPORT_LABEL, LOAN_ID, MODEL_COLUMNS
 from loanlab.frames import union_all
 from loanlab.operators import cleaning, labels, sampling
 from loanlab.operators.book import LoanBook
@@ -15,7 +15,7 @@ from loanlab.sources.database import DatabaseTable, embedded_table
 from loanlab.sources.delimited import malformed_or, parse_layout, write_training_export
 from loanlab.sources.layouts import AGENCY_LAYOUTS, TRAINING_EXPORT, Layout
 from loanlab.sources.lines import delivered_files
-from loanlab.sources.scratch import materialize
+from loanlab.sources.scratch import materialize, scratch_scope
 from loanlab.sources.storage import Outputs
 from loanlab.sources.tables import TRAINING_LOANS, read_training_loans
 
@@ -29,7 +29,7 @@ def _store(rows: DataFrame, outputs: Outputs, database: DatabaseTable | None) ->
     if database is None:
         return outputs.store(TRAINING_LOANS, rows)
     database.overwrite(rows)
-    return database.read(rows.sparkSession, split_by=VINTAGE)
+    return database.read(rows.sparkSession)
 
 
 def build_training_table(
@@ -60,24 +60,28 @@ def build_training_table_from_files(
     fannie_performance: str | None = None,
     freddie_origination: str | None = None,
     freddie_performance: str | None = None,
+    header: bool = False,
 ) -> DataFrame:
     """Build and store the training table straight from the delivered files, quarantining malformed lines.
 
-    Each layout can be given a glob to read instead of its usual files in ``data_dir``. The text is read only once:
-    that pass keeps the loan records, the malformed lines and the few monthly lines that show a default.
+    Each layout can be given a glob to read instead of its usual files in ``data_dir``, and ``header`` skips the first
+    line of every file. The text is read only once: that pass keeps the loan records, the malformed lines and the few
+    monthly lines that show a default.
     """
     globs = (fannie_acquisition, fannie_performance, freddie_origination, freddie_performance)
 
     def needed_lines(layout: Layout, files: str | None) -> DataFrame:
-        lines = delivered_files(spark, data_dir, layout.glob, files).lines().withColumn("layout", F.lit(layout.name))
+        lines = delivered_files(spark, data_dir, layout.glob, files, header=header).lines()
+        lines = lines.withColumn("layout", F.lit(layout.name))
         is_monthly = labels.STATUS in layout.fields
         return malformed_or(lines, layout, labels.CURRENT_RULE.matches()) if is_monthly else lines
 
-    needed = materialize(union_all(map(needed_lines, AGENCY_LAYOUTS, globs)))
-    parsed = {layout: parse_layout(needed.where(F.col("layout") == layout.name), layout) for layout in AGENCY_LAYOUTS}
     outputs = Outputs(spark, output_dir)
-    outputs.table("delivery_quarantine").overwrite(union_all(part.rejected for part in parsed.values()))
-    return _store(cleaning.training_table(LoanBook(lambda layout: parsed[layout].rows)), outputs, database)
+    with scratch_scope():
+        needed = materialize(union_all(map(needed_lines, AGENCY_LAYOUTS, globs)))
+        parsed = {each: parse_layout(needed.where(F.col("layout") == each.name), each) for each in AGENCY_LAYOUTS}
+        outputs.table("delivery_quarantine").overwrite(union_all(part.rejected for part in parsed.values()))
+        return _store(cleaning.training_table(LoanBook(lambda layout: parsed[layout].rows)), outputs, database)
 
 
 def export_upsampled_training_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

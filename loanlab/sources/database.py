@@ -1,15 +1,19 @@
 """A table in a relational database, reached over JDBC."""
 
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 from loanlab.functions.numbers import finite_or_null
-from loanlab.sources.scratch import is_local, local_scratch_folder, materialize
+from loanlab.sources.scratch import is_local, local_scratch_folder, materialize, scratch_scope
 
 _ROWS_PER_REQUEST = "10000"
 _WRITE_ATTEMPTS = 3
+# Remainders by a prime vary even for round numbers, and their sum cannot overflow.
+_SPREADING_PRIME = 9973
 
 
 @dataclass(frozen=True)
@@ -24,32 +28,75 @@ class DatabaseTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the table. NaN and the infinities are stored as null, as not every database has them.
 
-        Each task commits its own rows, so one that is lost just after committing would insert them twice. The stored
-        rows are therefore counted, and the table is written again if the count is off.
+        The rows go to a staging table, which takes the table's place in one transaction, so a stop leaves the old table
+        whole. Each task commits its own rows, and one that is lost just after committing would insert them twice. The
+        staged rows are therefore counted first, and written again if the count is off.
         """
+        spark, staging = rows.sparkSession, replace(self, name=f"{self.name}_{uuid.uuid4().hex[:8]}")
         doubles = [name for name, kind in rows.dtypes if kind == "double"]
-        rows = materialize(rows.withColumns({name: finite_or_null(name) for name in doubles}))
-        expected = rows.count()
-        options = {"batchsize": _ROWS_PER_REQUEST, **self.properties}
+        try:
+            with scratch_scope():
+                staging._fill(materialize(rows.withColumns({name: finite_or_null(name) for name in doubles})))
+            rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
+            self._execute(spark, *self._dropping(spark), rename.format(staging.name, self.name.rpartition(".")[2]))
+        finally:
+            self._execute(spark, *staging._dropping(spark))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Read the whole table over several connections, with the schema that the database reports.
+
+        Rows are dealt out by the sum of all their whole numbers, so no frequent value of one column overloads a task.
+        """
+        options = {"fetchsize": _ROWS_PER_REQUEST, **self.properties}
+        whole = spark.read.jdbc(self.url, self.name, properties=options)
+        quote = self._dialect(spark).quoteIdentifier
+        numbers = [quote(column.name) for column in whole.schema if isinstance(column.dataType, IntegralType)]
+        if not numbers:
+            return whole
+        mixed = " + ".join(f"COALESCE(MOD({number}, {_SPREADING_PRIME}), 0)" for number in numbers)
+        shares = [f"MOD(ABS({mixed}), {self.connections}) = {share}" for share in range(self.connections)]
+        return spark.read.jdbc(self.url, self.name, predicates=shares, properties=options)
+
+    def _fill(self, rows: DataFrame) -> None:
+        options, expected = {"batchsize": _ROWS_PER_REQUEST, **self.properties}, rows.count()
+        counting = f"(SELECT COUNT(*) AS n FROM {self.name}) totals"
         for _ in range(_WRITE_ATTEMPTS):
             rows.repartition(self.connections).write.jdbc(self.url, self.name, "overwrite", options)
-            if self._aggregate(rows.sparkSession, "COUNT(*) AS n")[0] == expected:
+            if rows.sparkSession.read.jdbc(self.url, counting, properties=options).first()[0] == expected:
                 return
         raise RuntimeError(f"{self.name} does not hold the {expected} rows that were written to it")
 
-    def read(self, spark: SparkSession, split_by: str) -> DataFrame:
-        """Read the whole table, with the schema that the database reports, in ranges of an integer column."""
-        options = {"fetchsize": _ROWS_PER_REQUEST, **self.properties}
-        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
-        least, greatest = self._aggregate(spark, f"MIN({column}) AS lo, MAX({column}) AS hi")
-        if least is None:
-            return spark.read.jdbc(self.url, self.name, properties=options)
-        bounds = int(least), int(greatest) + 1
-        return spark.read.jdbc(self.url, self.name, split_by, *bounds, self.connections, properties=options)
-
-    def _aggregate(self, spark: SparkSession, expressions: str) -> Row:
-        query = f"(SELECT {expressions} FROM {self.name}) totals"
-        return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()
+    def _dropping(self, spark: SparkSession) -> list[str]:
+        """The statement that drops the table, if it exists."""
+        connection, options = self._connect(spark)
+        try:
+            return [f"DROP TABLE {self.name}"] if _jdbc(spark).JdbcUtils.tableExists(connection, options) else []
+        finally:
+            connection.close()
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction."""
+        connection, _ = self._connect(spark)
+        try:
+            connection.setAutoCommit(False)
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _connect(self, spark: SparkSession) -> tuple:
+        properties = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = _jdbc(spark).JdbcOptionsInWrite(self.url, self.name, properties)
+        return self._dialect(spark).createConnectionFactory(options).apply(-1), options
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+
+def _jdbc(spark: SparkSession):
+    return spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
 
 
 def embedded_table(spark: SparkSession, name: str) -> DatabaseTable:

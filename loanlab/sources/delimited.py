@@ -48,23 +48,27 @@ def malformed_or(lines: DataFrame, layout: Layout, condition: Column) -> DataFra
     return _with_fields(lines, layout).where(width_fault(layout).isNotNull() | condition).select(*lines.columns)
 
 
-def parse_layout(lines: DataFrame, layout: Layout, keep: Sequence[str] = (), header: bool = False) -> Parsed:
+def parse_layout(lines: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> Parsed:
     """Name the fields of each line by position. Empty fields become null; all other text stays exactly as it is.
 
-    ``keep`` names columns of ``lines`` to carry along. ``header`` skips line 1 of each file and needs numbered lines.
+    ``keep`` names columns of ``lines`` to carry along.
     """
-    if header:
-        lines = lines.where(F.col("line_no") > 1)
     fitting = lines.where(layout.width(F.col("line")) == len(layout.fields))
     rows = _with_fields(fitting, layout).select(*layout.fields, *keep)
     return Parsed(rows, rejected_lines(lines, width_fault(layout)))
 
 
-def parse_keyed(lines: DataFrame, layout: Layout) -> Parsed:
-    """Like :func:`parse_layout` for updates: rows keep their origin, and lines without a key are rejected too."""
+def parse_keyed(lines: DataFrame, layout: Layout, keys: Sequence[str]) -> Parsed:
+    """Like :func:`parse_layout` for updates: rows keep their origin, and lines without all ``keys`` are rejected too.
+
+    The lines are parsed once, into a scratch table.
+    """
     fields = _with_fields(lines.where(F.col("line") != ""), layout)
-    fault = F.coalesce(width_fault(layout), F.when(~none_is_null(layout.keys), "no_key"))
-    return Parsed(fields.where(fault.isNull()).select(*layout.fields, *ORIGIN), rejected_lines(fields, fault))
+    fault = F.coalesce(width_fault(layout), F.when(~none_is_null(keys), "no_key"))
+    faulty_line = F.when(fault.isNotNull(), F.col("line"))
+    parsed = materialize(fields.select(*layout.fields, *ORIGIN, faulty_line.alias("line"), fault.alias("fault")))
+    rows = parsed.where(F.col("fault").isNull()).select(*layout.fields, *ORIGIN)
+    return Parsed(rows, rejected_lines(parsed, F.col("fault")))
 
 
 def parse_headed_csv(lines: DataFrame, columns: Sequence[str]) -> Parsed:

@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,10 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._system.makeQualified(self._path).depth()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -32,7 +38,7 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Create the file so that it appears whole or not at all."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
@@ -41,6 +47,10 @@ class SharedPath:
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not publish {self._path.toString()}")
 
+    def remove(self) -> None:
+        """Remove a folder that the caller has made itself in this run."""
+        self._system.delete(self._path, True)
+
 
 class TemporaryFolder(SharedPath):
     """A folder that is created here, and removed on request or when the Spark application ends."""
@@ -52,5 +62,5 @@ class TemporaryFolder(SharedPath):
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._system.delete(self._path, True)
+        super().remove()
         self._system.cancelDeleteOnExit(self._path)

@@ -117,9 +117,6 @@ FREDDIE = Agency("freddie", FREDDIE_ORIGINATION, FREDDIE_PERFORMANCE, MonthForma
 AGENCIES = (FANNIE, FREDDIE)
 AGENCY_LAYOUTS = (FANNIE_ACQUISITION, FANNIE_PERFORMANCE, FREDDIE_ORIGINATION, FREDDIE_PERFORMANCE)
 
-# The subfolders of a data folder into which files are delivered.
-DELIVERY_FOLDERS = ("fannie", "freddie", "training", "applicants")
-
 
 def per_agency(expression: Callable[[Agency], Column]) -> Column:
     """Evaluate, for each row, the expression of the agency that it names.

@@ -1,31 +1,40 @@
 """Delivered text files as a table of lines: ``file_path``, ``line_no``, ``delivered_at`` and ``line``."""
 
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlab.frames import union_all
 from loanlab.sources.filesystem import SharedPath
-from loanlab.sources.layouts import DELIVERY_FOLDERS
 from loanlab.sources.scratch import materialize
 from loanlab.sources.tables import file_stream, has_table, read_table, stream_table
 
 ARCHIVE = "file_lines"
 
+_LINE = ("file_path", "line_no", "delivered_at", "line")
+# Paths within a data folder that belong to Parquet tables, stored results or the progress of streams.
+_NOT_DELIVERED = r"(^|/)([^/]*\.parquet(/|$)|v[0-9]{6,}/|[^/]*_progress/)"
 
-def path_matches(glob: str) -> Column:
-    """Whether the whole ``file_path`` matches a glob in which ``*`` is any text without ``/``."""
-    pieces = glob.split("*")
+
+def path_matches(glob: str, whole: bool = True) -> Column:
+    """Whether the ``whole`` ``file_path``, or else its end, matches a glob in which ``*`` is any text without ``/``."""
+    pieces, path = glob.split("*"), F.col("file_path")
     pattern = "[^/]*".join(map(re.escape, pieces))
     # The prefix test is redundant, but Parquet can skip row groups by it.
-    return F.col("file_path").startswith(pieces[0]) & F.col("file_path").rlike(rf"\A{pattern}\z")
+    return path.startswith(pieces[0]) & path.rlike(rf"\A{pattern}\z") if whole else path.rlike(rf"(\A|/){pattern}\z")
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, path: Column | None = None) -> DataFrame:
     return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        (F.col("_metadata.file_path") if path is None else path).alias("file_path"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         F.col("value").alias("line"),
@@ -33,6 +42,52 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def numbered(lines: DataFrame, only: Column | None = None) -> DataFrame:
+    """Give freshly scanned lines, or ``only`` those that meet a condition, their ``line_no``.
+
+    Each block of a file is numbered by the task that reads it and then shifted by the lines before it, so a large file
+    is never read by one task. The returned lines pass through scratch space. Archived lines have their numbers already.
+    """
+    if "block" not in lines.columns:
+        return lines if only is None else lines.where(only)
+    placed = lines.withColumn("position", F.monotonically_increasing_id())
+    if only is None:
+        kept = materialize(placed.withColumn("lines", F.lit(1)))
+    else:
+        # The other lines of a block shrink to a single row that counts them.
+        wanted = F.when(only, F.col("position")).alias("wanted"), F.when(only, F.col("line")).alias("line")
+        counted = F.count("*").alias("lines"), F.max("position").alias("position")
+        kept = materialize(placed.groupBy("file_path", "delivered_at", "block", *wanted).agg(*counted))
+    blocks = kept.groupBy("file_path", "block").agg(F.sum("lines").alias("lines"), F.max("position").alias("last"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
+    shifts = materialize(blocks.select("file_path", "block", (last_line_no - F.col("last")).alias("shift")))
+    shifted = kept.where(F.col("line").isNotNull()).join(shifts, ["file_path", "block"])
+    return shifted.withColumn("line_no", F.col("position") + F.col("shift")).select(*_LINE)
+
+
+def _without_first_lines(lines: DataFrame) -> DataFrame:
+    """Drop the first line of each file within the scan, with neither a shuffle nor a copy.
+
+    A task meets a file's lines in order, so that is the line at which the file's first block begins. No built-in
+    function sees the previous row of a scan, so one number per line, but no text, passes through Arrow.
+    """
+
+    @F.arrow_udf("boolean")
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = pa.array([0], pa.int64())
+        for files in batches:
+            before = pa.concat_arrays([previous, files])
+            yield pc.and_(pc.not_equal(files, 0), pc.not_equal(files, before[:-1]))
+            previous = before[-1:]
+
+    file = F.when(F.col("block") == 0, F.xxhash64("file_path").bitwiseOR(1)).otherwise(0)
+    return lines.withColumn("is_first", opens_file.asNondeterministic()(file)).where("NOT is_first").drop("is_first")
+
+
+def _since(lines: DataFrame, start: datetime | None) -> DataFrame:
+    return lines.where(F.col("delivered_at") >= start) if start else lines
+
+
 @dataclass(frozen=True)
 class ArchivedFiles:
     """Files kept as a table with one row per line. Their lines are always numbered."""
@@ -45,79 +100,86 @@ class ArchivedFiles:
 
     def lines(self, since: datetime | None = None) -> DataFrame:
         """The lines of all files, or of those delivered ``since`` some time."""
-        return self.table.where(F.col("delivered_at") >= since) if since else self.table
+        return _since(self.table, since)
 
-    numbered_lines = lines
+    def numbered_lines(self, since: datetime | None = None, only: Column | None = None) -> DataFrame:
+        return numbered(self.lines(since), only)
 
 
 @dataclass(frozen=True)
 class TextFiles:
     """The text files that match a glob. A file counts as delivered when it was last modified.
 
-    A glob that matches nothing is an error, unless the files are ``optional``.
+    A glob that matches nothing is an error, unless the files are ``optional``. With ``header``, the first line of each
+    file is left out. With ``whole_folder``, the glob names a folder, and stands for the delivered files at any depth in
+    it, under their relative paths.
     """
 
     spark: SparkSession
     glob: str
     optional: bool = False
+    header: bool = False
+    whole_folder: bool = False
 
     def listing(self) -> DataFrame:
         """Each ``file_path`` and ``delivered_at`` with its ``size`` in bytes. No file is opened."""
-        files = self.spark.read.format("binaryFile").load(self._paths())
-        return files.select("path", "modificationTime", "length").toDF("file_path", "delivered_at", "size")
+        files = self._load("binaryFile").select(self._path(), "modificationTime", "length")
+        return files.toDF("file_path", "delivered_at", "size")
 
     def lines(self, since: datetime | None = None) -> DataFrame:
         """The lines of all files, or of those delivered ``since`` some time. ``line_no`` is null."""
-        return self._scan(since).drop("block")
+        return (_without_first_lines(self._scan(since)) if self.header else self._scan(since)).select(*_LINE)
 
-    def numbered_lines(self, since: datetime | None = None) -> DataFrame:
-        """Like :meth:`lines` with ``line_no``, at the cost of a scratch copy.
+    def numbered_lines(self, since: datetime | None = None, only: Column | None = None) -> DataFrame:
+        """Like :meth:`lines`, but :func:`numbered`."""
+        lines = numbered(self._scan(since), only)
+        return lines.where(F.col("line_no") > 1) if self.header else lines
 
-        Each block of a file is numbered by the task that reads it and then shifted by the lines before it, so a large
-        file is never read by one task.
-        """
-        lines = materialize(self._scan(since).withColumn("position", F.monotonically_increasing_id()))
-        blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
-        shifts = materialize(blocks.select("file_path", "block", (last_line_no - F.col("last")).alias("shift")))
-        return lines.join(shifts, ["file_path", "block"]).select(
-            "file_path", (F.col("position") + F.col("shift")).alias("line_no"), "delivered_at", "line"
-        )
+    def _path(self) -> Column:
+        if not self.whole_folder:
+            return F.col("_metadata.file_path")
+        depth = SharedPath(self.spark, self.glob).depth()
+        relative = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?/([^/]+/){{{depth}}}", "")
+        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
-    def _paths(self) -> list[str]:
-        return [] if self.optional and not SharedPath(self.spark, self.glob).has_matches() else [self.glob]
+    def _load(self, file_format: str) -> DataFrame:
+        paths = [] if self.optional and not SharedPath(self.spark, self.glob).has_matches() else [self.glob]
+        files = self.spark.read.load(paths, file_format, recursiveFileLookup=self.whole_folder)
+        return files.where(~self._path().rlike(_NOT_DELIVERED)) if self.whole_folder else files
 
     def _scan(self, since: datetime | None) -> DataFrame:
-        lines = _with_origin(self.spark.read.text(self._paths()))
-        return lines.where(F.col("delivered_at") >= since) if since else lines
+        return _since(_with_origin(self._load("text"), self._path()), since)
 
 
 DeliveredFiles = ArchivedFiles | TextFiles
 
 
 def delivered_files(
-    spark: SparkSession, data_dir: str, glob: str, files: str | None = None, optional: bool = False
+    spark: SparkSession, data_dir: str, glob: str, files: str | None = None, optional: bool = False, header: bool = False
 ) -> DeliveredFiles:
-    """The delivered files whose path within ``data_dir`` matches ``glob``.
+    """The delivered files whose path within ``data_dir`` matches ``glob``, less their first lines if that is a ``header``.
 
     ``data_dir`` holds either the files themselves or their archive, the table ``file_lines``. ``files`` is a glob of
     text files anywhere else to read instead.
     """
     if files is None and has_table(spark, data_dir, ARCHIVE):
-        return ArchivedFiles(read_table(spark, data_dir, ARCHIVE).where(path_matches(glob)))
-    return TextFiles(spark, files or f"{data_dir}/{glob}", optional)
+        lines = read_table(spark, data_dir, ARCHIVE).where(path_matches(glob))
+        return ArchivedFiles(lines.where(F.col("line_no") > 1) if header else lines)
+    return TextFiles(spark, files or f"{data_dir}/{glob}", optional, header)
 
 
-def stream_lines(spark: SparkSession, data_dir: str, glob: str) -> DataFrame:
-    """The lines of :func:`delivered_files` as a stream. Only archived lines have a ``line_no``."""
+def all_delivered_files(spark: SparkSession, data_dir: str) -> DeliveredFiles:
+    """Every delivered file, under its path within ``data_dir``."""
     if has_table(spark, data_dir, ARCHIVE):
-        return stream_table(spark, data_dir, ARCHIVE).where(path_matches(glob))
-    return _with_origin(file_stream(spark).text(f"{data_dir}/{glob}")).drop("block")
+        return ArchivedFiles(read_table(spark, data_dir, ARCHIVE))
+    return TextFiles(spark, data_dir, whole_folder=True)
 
 
-def all_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered lines of every delivered file, with paths like ``folder/file``."""
+def stream_lines(spark: SparkSession, data_dir: str, globs: Sequence[str]) -> DataFrame:
+    """The lines of :func:`delivered_files` as a stream, whose batches are to be :func:`numbered`."""
     if has_table(spark, data_dir, ARCHIVE):
-        return read_table(spark, data_dir, ARCHIVE)
-    lines = TextFiles(spark, f"{data_dir}/{{{','.join(DELIVERY_FOLDERS)}}}/*").numbered_lines()
-    return lines.withColumn("file_path", F.substring_index("file_path", "/", -2))
+        return stream_table(spark, data_dir, ARCHIVE).where(reduce(or_, map(path_matches, globs)))
+    folders = [glob.rpartition("/")[0] for glob in globs]
+    if not any(SharedPath(spark, f"{data_dir}/{folder}").exists() for folder in folders):
+        raise FileNotFoundError(f"{data_dir} has no table {ARCHIVE} and none of the folders {', '.join(folders)}")
+    return union_all(_with_origin(file_stream(spark).text(f"{data_dir}/{glob}")) for glob in globs)

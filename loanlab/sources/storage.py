@@ -2,31 +2,43 @@
 
 Spark's ``overwrite`` mode deletes a folder before it writes the new one, so a stop in between leaves nothing. Here each
 write goes to a new numbered subfolder and counts only once its marker file exists. Readers see the old result or the
-new one, never a part or both. Nothing is deleted; :meth:`StoredTable.superseded` lists what can be expired.
+new one, never a part or both. What earlier runs wrote is never deleted; :meth:`StoredTable.superseded` lists what can
+be expired.
 
 A folder must have only one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanlab.frames import small_table
 from loanlab.sources.filesystem import SharedPath
-from loanlab.sources.scratch import scratch_folder
+from loanlab.sources.scratch import scratch_folder, scratch_scope
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 Build = Callable[[], DataFrame]
 
+_PART = "table_part"
+
+
+def _following(version: str) -> str:
+    return f"v{int(version[1:]) + 1:06d}"
+
 
 class VersionedFolder:
-    """A folder of write-once subfolders ``v000001``, ``v000002``, ... of which the last committed one is current."""
+    """A folder of write-once subfolders ``v000001``, ``v000002``, ... of which the last committed one is current.
+
+    A writer remembers its last commit, so that further writes need not list the folder, however long its past.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
+        self._own_versions: list[str] = []
         self.path = path.rstrip("/")
 
     def versions(self) -> list[str]:
@@ -35,35 +47,54 @@ class VersionedFolder:
         return sorted(names, key=lambda name: int(name[1:]))
 
     def current(self) -> str | None:
-        return next((version for version in reversed(self.versions()) if self._marker(version).exists()), None)
+        return next((version for version in reversed(self._last_versions()) if self._marker(version).exists()), None)
 
     def next_version(self) -> str:
-        versions = self.versions()
-        return f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
+        return _following(["v0", *self._last_versions()][-1])
 
     def folder(self, version: str) -> str:
         return f"{self.path}/{version}"
 
     def commit(self, version: str, note: str = "") -> None:
-        """Make a fully written version the current one."""
+        """Make a version that the caller has just written in full the current one."""
         self._marker(version).publish_text(note)
+        self._own_versions.append(version)
+
+    def retire_own(self, needed: Iterable[str]) -> None:
+        """Remove the versions that were written through this very object, but for the last and the ``needed`` ones."""
+        for version in set(self._own_versions[:-1]).difference(needed):
+            SharedPath(self._spark, self.folder(version)).remove()
+            self._own_versions.remove(version)
 
     def note(self, version: str) -> str:
         return self._marker(version).read_text()
 
+    def _last_versions(self) -> list[str]:
+        last = self._own_versions[-1:]
+        is_still_last = last and not SharedPath(self._spark, self.folder(_following(*last))).exists()
+        return last if is_still_last else self.versions()
+
     def _marker(self, version: str) -> SharedPath:
         return SharedPath(self._spark, f"{self.folder(version)}/_COMMITTED")
 
 
 @dataclass(frozen=True)
 class _Contents:
-    """Which versions make up a table, and which batches of input it has taken in."""
+    """Which versions make up a table, and which batches of input it has taken in.
+
+    A snapshot lies in one version, or in ``parts``, each of which lies in the version that last rewrote it.
+    """
 
     snapshot: str | None = None
     snapshot_schema: str | None = None
+    parts: dict[str, str] | None = None
     changes: list[str] = field(default_factory=list)
     changes_schema: str | None = None
     batches: list[str] = field(default_factory=list)
+    position: int = -1
+
+    def needed(self) -> set[str]:
+        return {self.snapshot, *(self.parts or {}).values(), *self.changes} - {None}
 
 
 class StoredTable:
@@ -72,23 +103,43 @@ class StoredTable:
     ``merge(snapshot, changes)`` says what the changes mean. Appending costs only as much as the change itself, and
     :meth:`compact` folds any number of changes into the snapshot in one pass. ``initial()`` stands in for the snapshot
     until there is one, which saves copying a large starting table only to rewrite it.
+
+    ``part`` is an integer with a bounded number of values, never null, on which a change agrees with every row that it
+    affects. The snapshot is then kept in parts, and only those that changes touch are ever merged or rewritten. A table
+    must always be opened with the same ``part``, or with none.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Merge | None = None, initial: Build | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge | None = None,
+        initial: Build | None = None,
+        part: Column | None = None,
     ) -> None:
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._merge = merge
         self._initial = initial
+        self._part = part
+
+    @property
+    def path(self) -> str:
+        return self._folder.path
 
     def exists(self) -> bool:
-        return self._folder.current() is not None
+        """Whether a table, rather than nothing or a model, has been committed here."""
+        version = self._folder.current()
+        return version is not None and self._folder.note(version).startswith("{")
 
     def batches(self) -> set[str]:
-        """The names under which changes were appended."""
+        """The names under which rows were written."""
         return set(self._contents().batches)
 
+    def position(self) -> int:
+        """The last position of a stream that was appended; -1 before the first."""
+        return self._contents().position
+
     def pending_changes(self) -> int:
         """The number of changes not yet folded into the snapshot."""
         return len(self._contents().changes)
@@ -96,58 +147,104 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned rows."""
         contents = self._contents()
-        snapshot = self._snapshot(contents)
-        if contents.changes:
-            if self._merge is None:
-                raise ValueError(f"{self._folder.path} has unmerged changes; open it with its merge, or finish its job")
-            changes = self._load(contents.changes, contents.changes_schema)
-            return self._merge(changes.limit(0) if snapshot is None else snapshot, changes)
-        if snapshot is None:
-            raise FileNotFoundError(f"no finished table at {self._folder.path}")
-        return snapshot
-
-    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        if not contents.changes:
+            return self._snapshot(contents)
+        merged, untouched = self._merged(contents)
+        return self._snapshot(replace(contents, parts=untouched)).unionByName(merged) if untouched else merged
+
+    def folders(self) -> list[str]:
+        """The plain Parquet folders that hold the table, for other programs to read."""
+        contents = self._contents()
+        if contents.changes or not contents.snapshot:
+            raise ValueError(f"{self.path} is unfinished or has unmerged changes; finish its job, or compact it")
+        return self._snapshot_folders(contents)
+
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: str | None = None) -> None:
         """Replace everything that the table holds."""
-        self._write_snapshot(rows, partition_by, batches=[])
+        version = self._write(rows, partition_by)
+        self._commit(version, _Contents(version, rows.schema.json(), batches=[batch] if batch else []))
 
-    def append(self, change: DataFrame, batch: str | None = None) -> None:
-        """Add a change. A named one is added only once, however often it is offered."""
+    def append(self, change: DataFrame, batch: str | None = None, position: int | None = None) -> None:
+        """Add a change, but not again under a ``batch`` name, or up to a ``position`` of a stream, that is already in."""
         contents = self._contents()
-        if batch in contents.batches:
+        if batch in contents.batches or (position is not None and position <= contents.position):
             return
         version = self._write(change)
-        batches = [*contents.batches, batch] if batch else contents.batches
-        changes = [*contents.changes, version]
-        self._commit(version, replace(contents, changes=changes, changes_schema=change.schema.json(), batches=batches))
+        extended = replace(
+            contents,
+            changes=[*contents.changes, version],
+            changes_schema=change.schema.json(),
+            batches=[*contents.batches, batch] if batch else contents.batches,
+            position=contents.position if position is None else position,
+        )
+        self._commit(version, extended)
 
     def merge_in(self, change: DataFrame) -> None:
         """Rewrite the table with a change applied, which suits small tables."""
         self.overwrite(self._merge(self.read(), change) if self.exists() else change)
 
     def compact(self) -> None:
-        """Store the merged rows as the new snapshot, so that readers need not merge them."""
+        """Store the merged rows in the snapshot, so that readers need not merge them."""
         contents = self._contents()
-        if contents.changes or (self._initial and not contents.snapshot):
-            self._write_snapshot(self.read(), (), contents.batches)
+        if not contents.changes and (contents.snapshot or not self._initial):
+            return
+        rows, untouched = self._merged(contents) if contents.changes else (self._initial(), {})
+        if self._part is None:
+            version, parts = self._write(rows), None
+        else:
+            version = self._write(rows.withColumn(_PART, self._part), [_PART])
+            written = SharedPath(self._spark, self._folder.folder(version)).children()
+            parts = untouched | {name: version for name in written if name.startswith(f"{_PART}=")}
+        compacted = replace(contents, snapshot=version, snapshot_schema=rows.schema.json(), parts=parts, changes=[])
+        self._commit(version, compacted)
+
+    def current_versions(self) -> list[str]:
+        """The version folders that the table reads."""
+        return sorted(map(self._folder.folder, self._contents().needed()))
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs, including those of writes that never finished."""
-        contents, current, versions = self._contents(), self._folder.current(), self._folder.versions()
+        needed, current, versions = self._contents().needed(), self._folder.current(), self._folder.versions()
         earlier = versions[: versions.index(current)] if current else []
-        return [self._folder.folder(name) for name in earlier if name not in (contents.snapshot, *contents.changes)]
+        return [self._folder.folder(name) for name in earlier if name not in needed]
+
+    def retire_own(self) -> None:
+        """Remove those of the :meth:`superseded` folders that this very object wrote."""
+        self._folder.retire_own(self._contents().needed())
 
     def _contents(self) -> _Contents:
         version = self._folder.current()
         return _Contents(**json.loads(self._folder.note(version))) if version else _Contents()
 
-    def _snapshot(self, contents: _Contents) -> DataFrame | None:
+    def _merged(self, contents: _Contents) -> tuple[DataFrame, dict[str, str]]:
+        """The changes merged with all that they touch, and the parts that they leave alone."""
+        if self._merge is None:
+            raise ValueError(f"{self.path} has unmerged changes; open it with its merge, or finish its job")
+        changes = self._load(map(self._folder.folder, contents.changes), contents.changes_schema)
+        if not (contents.snapshot or self._initial):
+            return self._merge(changes.limit(0), changes), {}
+        if not contents.parts or self._part is None:
+            return self._merge(self._snapshot(contents), changes), {}
+        names = {f"{_PART}={number}" for (number,) in changes.select(self._part).distinct().collect()}
+        touched = {name: version for name, version in contents.parts.items() if name in names}
+        untouched = {name: version for name, version in contents.parts.items() if name not in names}
+        return self._merge(self._snapshot(replace(contents, parts=touched)), changes), untouched
+
+    def _snapshot(self, contents: _Contents) -> DataFrame:
         if contents.snapshot:
-            return self._load([contents.snapshot], contents.snapshot_schema)
-        return self._initial() if self._initial else None
+            return self._load(self._snapshot_folders(contents), contents.snapshot_schema)
+        if self._initial is None:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        return self._initial()
+
+    def _snapshot_folders(self, contents: _Contents) -> list[str]:
+        if contents.parts is None:
+            return [self._folder.folder(contents.snapshot)]
+        return [f"{self._folder.folder(version)}/{name}" for name, version in contents.parts.items()]
 
-    def _load(self, versions: Sequence[str], schema: str) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(json.loads(schema)))
-        return reader.parquet(*map(self._folder.folder, versions))
+    def _load(self, folders: Iterable[str], schema: str) -> DataFrame:
+        folders, fields = list(folders), StructType.fromJson(json.loads(schema))
+        return self._spark.read.schema(fields).parquet(*folders) if folders else small_table(self._spark, [], fields)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         version = self._folder.next_version()
@@ -156,10 +253,6 @@ class StoredTable:
         writer.parquet(self._folder.folder(version))
         return version
 
-    def _write_snapshot(self, rows: DataFrame, partition_by: Sequence[str], batches: list[str]) -> None:
-        version = self._write(rows, partition_by)
-        self._commit(version, _Contents(version, rows.schema.json(), batches=batches))
-
     def _commit(self, version: str, contents: _Contents) -> None:
         self._folder.commit(version, json.dumps(asdict(contents)))
 
@@ -169,10 +262,10 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, output_dir: str | None) -> None:
         self._spark = spark
-        self._root = (output_dir or scratch_folder(spark)).rstrip("/")
+        self.root = (output_dir or scratch_folder(spark)).rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self._root}/{name}"
+        return f"{self.root}/{name}"
 
     def new_path(self, name: str) -> str:
         """Like :meth:`path`, but fails if something is there already."""
@@ -180,8 +273,10 @@ class Outputs:
             raise FileExistsError(f"{self.path(name)} already exists")
         return self.path(name)
 
-    def table(self, name: str, merge: Merge | None = None, initial: Build | None = None) -> StoredTable:
-        return StoredTable(self._spark, self.path(name), merge, initial)
+    def table(
+        self, name: str, merge: Merge | None = None, initial: Build | None = None, part: Column | None = None
+    ) -> StoredTable:
+        return StoredTable(self._spark, self.path(name), merge, initial, part)
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a table and return the rows as stored."""
@@ -189,7 +284,10 @@ class Outputs:
         table.overwrite(rows, partition_by)
         return table.read().select(*rows.columns)
 
-    def store_once(self, name: str, build: Build) -> DataFrame:
-        """Return a table, building and storing it first unless an earlier run finished it."""
+    def store_once(self, name: str, build: Build, inputs: str) -> DataFrame:
+        """Return a table, building and storing it first unless a run finished it from ``inputs`` of this fingerprint."""
         table = self.table(name)
-        return table.read() if table.exists() else self.store(name, build())
+        if inputs not in table.batches():
+            with scratch_scope():
+                table.overwrite(build(), batch=inputs)
+        return table.read()

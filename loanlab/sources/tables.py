@@ -1,17 +1,18 @@
 """The input tables of a data folder, each read with its explicit schema."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from loanlab.columns import VINTAGE
 from loanlab.sources.database import DatabaseTable
 from loanlab.sources.filesystem import SharedPath
 from loanlab.sources.layouts import AGENCY_LAYOUTS, APPLICANT_COLUMNS, FORM_FIELDS
-from loanlab.sources.storage import StoredTable
+from loanlab.sources.storage import StoredTable, VersionedFolder
 
 TRAINING_LOANS = "training_loans"
 
@@ -51,14 +52,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read what a job stored as ``name`` in ``data_dir``, or else the Parquet file or folder ``name.parquet``."""
     stored = StoredTable(spark, f"{data_dir}/{name}")
     if stored.exists():
-        fields = StructType.fromDDL(SCHEMAS[name])
-        return stored.read().select([F.col(field.name).try_cast(field.dataType) for field in fields])
+        return _typed(stored.read(), name)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def _typed(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select([F.col(field.name).try_cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])])
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A short text that changes when a file of these tables is added, removed or rewritten. No file is opened."""
+    files = sorted({file for table in tables for file in table.inputFiles()})
+    literal_paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(file)) for file in files]
+    listing = tables[0].sparkSession.read.format("binaryFile").load(literal_paths)
+    return str(listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "modificationTime", "length")))).first()[0])
+
+
 def read_training_loans(spark: SparkSession, data_dir: str, database: DatabaseTable | None = None) -> DataFrame:
     """The training table of a data folder, or the one in a database."""
-    return database.read(spark, split_by=VINTAGE) if database else read_table(spark, data_dir, TRAINING_LOANS)
+    return database.read(spark) if database else read_table(spark, data_dir, TRAINING_LOANS)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -67,6 +79,20 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``name.parquet`` as a stream. If it is a folder, files added later are new input."""
-    # The file source takes a single file only through a glob, hence the braces.
+    """Read the table that :func:`read_table` finds as a stream.
+
+    Files added later to a folder ``name.parquet`` are new input. Of a stored table, the rows committed now are read.
+    """
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    # The file source takes a single file, or several folders, only through a glob, hence the braces.
+    stored = StoredTable(spark, f"{data_dir}/{name}")
+    if stored.exists():
+        folders = ",".join(folder.removeprefix(f"{stored.path}/") for folder in stored.folders())
+        return _typed(file_stream(spark).schema(stored.read().schema).parquet(f"{stored.path}/{{{folders}}}"), name)
     return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stored_versions(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes when a job replaces one of these tables, but not when files are added to a Parquet folder."""
+    return " ".join(VersionedFolder(spark, f"{data_dir}/{name}").current() or "files" for name in names)

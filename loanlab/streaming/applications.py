@@ -8,12 +8,32 @@ from pyspark.sql import functions as F
 
 from loanlab.functions.fields import is_blank
 from loanlab.functions.numbers import to_int
+from loanlab.operators import merging
 from loanlab.operators.applicants import PROBABILITY, REQUEST_ID, score_forms
 from loanlab.operators.domains import in_domain
 from loanlab.plans.scoring import load_scoring_model
 from loanlab.sources.layouts import FORM_FIELDS
+from loanlab.sources.storage import Outputs, StoredTable
 from loanlab.sources.tables import read_table, stream_table
-from loanlab.streaming.runner import StreamRunner, first_arrivals
+from loanlab.streaming.runner import first_arrivals, run_stream
+
+
+def decisions_table(outputs: Outputs) -> StoredTable:
+    """The table of :func:`stream_score_applicants`."""
+    return outputs.table("streamed_decisions", merging.all_rows, part=merging.day_part("submitted_at"))
+
+
+def form_traffic_table(outputs: Outputs) -> StoredTable:
+    """The table of :func:`stream_form_traffic`, with the sum and number of the scores behind each mean."""
+
+    def add_hours(stored: DataFrame, more: DataFrame) -> DataFrame:
+        return _with_mean_score(merging.added_up(stored, more, ["hour_start"]))
+
+    return outputs.table("form_traffic", add_hours, part=merging.day_part("hour_start"))
+
+
+def _with_mean_score(hours: DataFrame) -> DataFrame:
+    return hours.withColumn("mean_credit_score", F.try_divide("score_sum", "scores"))
 
 
 def stream_score_applicants(
@@ -24,11 +44,15 @@ def stream_score_applicants(
     interval: str | None = None,
 ) -> DataFrame:
     """Score forms as they arrive with the saved applicant model, appending exactly one decision per request."""
-    model = load_scoring_model(spark, data_dir, output_dir, model_dir)
     forms = first_arrivals(stream_table(spark, data_dir, "applicant_forms"), [REQUEST_ID])
-    decided = score_forms(forms, read_table(spark, data_dir, "state_codes"), model)
-    decisions = decided.select(REQUEST_ID, "submitted_at", "is_valid", PROBABILITY, "decision")
-    return StreamRunner(spark, output_dir, interval).append_rows("streamed_decisions", decisions)
+    model = load_scoring_model(spark, data_dir, output_dir, model_dir)
+    state_codes = read_table(spark, data_dir, "state_codes")
+
+    def decide(batch: DataFrame) -> list[DataFrame]:
+        decided = score_forms(batch, state_codes, model)
+        return [decided.select(REQUEST_ID, "submitted_at", "is_valid", PROBABILITY, "decision")]
+
+    return run_stream(forms, [decisions_table(Outputs(spark, output_dir))], decide, interval)
 
 
 def stream_form_traffic(
@@ -43,14 +67,16 @@ def stream_form_traffic(
         to_int("upb").alias("upb"),
         F.when(in_domain("credit_score", score), score).alias("score"),
     )
-    hours = (
-        first_arrivals(requests, [REQUEST_ID])
-        .groupBy("hour_start")
-        .agg(
+
+    def total(batch: DataFrame) -> list[DataFrame]:
+        hours = batch.groupBy("hour_start").agg(
             F.count("*").alias("requests"),
             F.count_if("incomplete").alias("incomplete_forms"),
             F.coalesce(F.sum("upb"), F.lit(0)).alias("requested_upb"),
-            F.avg("score").alias("mean_credit_score"),
+            F.sum("score").alias("score_sum"),
+            F.count("score").alias("scores"),
         )
-    )
-    return StreamRunner(spark, output_dir, interval).keep_current("form_traffic", hours, ["hour_start"])
+        return [_with_mean_score(hours)]
+
+    table = form_traffic_table(Outputs(spark, output_dir))
+    return run_stream(first_arrivals(requests, [REQUEST_ID]), [table], total, interval).drop("score_sum", "scores")

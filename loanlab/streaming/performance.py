@@ -1,5 +1,7 @@
 """Streams of monthly performance rows. Results do not depend on the order of arrival or on batch boundaries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from loanlab.columns import AGENCY, DEFAULTED, HEALTHY, LABEL, LOAN_ID, LOAN_KEY
 from loanlab.frames import named, union_all, union_common
 from loanlab.functions.months import first_day, latest
 from loanlab.functions.numbers import to_bigint
+from loanlab.operators import merging
 from loanlab.operators.book import LoanBook
 from loanlab.operators.domains import STATE
 from loanlab.operators.harmonize import tag_agency
@@ -14,10 +17,33 @@ from loanlab.operators.history import MONTH, dated_rows, report_month
 from loanlab.operators.labels import CLOSING_CODE, CURRENT_RULE, STATUS, default_rows, identified
 from loanlab.sources.delimited import ORIGIN, parse_layout
 from loanlab.sources.layouts import AGENCIES
-from loanlab.sources.lines import stream_lines
+from loanlab.sources.lines import ARCHIVE, numbered, path_matches, stream_lines
 from loanlab.sources.scratch import materialize
-from loanlab.sources.tables import stream_table
-from loanlab.streaming.runner import StreamRunner, first_arrivals
+from loanlab.sources.storage import Outputs, StoredTable
+from loanlab.sources.tables import stored_versions, stream_table
+from loanlab.streaming.runner import first_arrivals, run_stream
+
+_STATE_MONTH = (AGENCY, STATE, "report_month")
+
+
+def ingested_table(outputs: Outputs, quarantine: bool = False) -> StoredTable:
+    """The lines that :func:`stream_ingest_performance_files` has loaded, or those that it has set aside."""
+    name = "ingested_performance_quarantine" if quarantine else "ingested_performance"
+    return outputs.table(name, merging.all_rows, part=merging.day_part("delivered_at"))
+
+
+def loan_states_table(outputs: Outputs) -> StoredTable:
+    """The table of :func:`stream_loan_default_state`. Of a loan's states, the one that has seen most rows counts."""
+
+    def latest_states(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return merging.latest_per_key(stored.unionByName(changed), [LOAN_ID, AGENCY], ["rows_seen"])
+
+    return outputs.table("loan_states", latest_states, part=merging.loan_part())
+
+
+def defaults_by_state_table(outputs: Outputs) -> StoredTable:
+    """The table of :func:`stream_defaults_by_state`."""
+    return outputs.table("defaults_by_state", partial(merging.added_up, keys=_STATE_MONTH), part=F.year("report_month"))
 
 
 def _performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,15 +57,19 @@ def stream_ingest_performance_files(
 
     Lines of the wrong width are appended to a quarantine table.
     """
-    parsed = {
-        agency: parse_layout(stream_lines(spark, data_dir, agency.performance.glob), agency.performance, keep=ORIGIN)
-        for agency in AGENCIES
-    }
-    rows = union_common(tag_agency(part.rows, agency) for agency, part in parsed.items()).select(
-        "file_path", "line_no", "delivered_at", *LOAN_KEY, "report_period", "cur_actual_upb", STATUS, CLOSING_CODE
-    )
-    rejected = union_all(part.rejected for part in parsed.values())
-    return StreamRunner(spark, output_dir, interval).append_rows("ingested_performance", rows, rejected)
+
+    def parse(batch: DataFrame) -> list[DataFrame]:
+        lines, layouts = numbered(batch), [agency.performance for agency in AGENCIES]
+        parsed = [parse_layout(lines.where(path_matches(each.glob, whole=False)), each, keep=ORIGIN) for each in layouts]
+        rows = union_common(tag_agency(part.rows, agency) for part, agency in zip(parsed, AGENCIES)).select(
+            "file_path", "line_no", "delivered_at", *LOAN_KEY, "report_period", "cur_actual_upb", STATUS, CLOSING_CODE
+        )
+        return [rows, union_all(part.rejected for part in parsed)]
+
+    outputs = Outputs(spark, output_dir)
+    stream = stream_lines(spark, data_dir, [agency.performance.glob for agency in AGENCIES])
+    tables = [ingested_table(outputs), ingested_table(outputs, quarantine=True)]
+    return run_stream(stream, tables, parse, interval, stored_versions(spark, data_dir, ARCHIVE))
 
 
 def stream_loan_default_state(
@@ -57,7 +87,8 @@ def stream_loan_default_state(
         "last_delinquency": latest(F.col("behind"), F.col(MONTH)),
     }
     states = rows.groupBy(LOAN_ID, AGENCY).agg(*named(facts)).select(*LOAN_KEY, *facts)
-    return StreamRunner(spark, output_dir, interval).keep_current("loan_states", states, [LOAN_ID, AGENCY])
+    inputs = stored_versions(spark, data_dir, *(agency.performance.name for agency in AGENCIES))
+    return run_stream(states, [loan_states_table(Outputs(spark, output_dir))], lambda batch: [batch], interval, inputs)
 
 
 def stream_defaults_by_state(
@@ -68,10 +99,14 @@ def stream_defaults_by_state(
     A loan month is counted when its first default row arrives, under the state known at that time.
     """
     records = identified(LoanBook.read(spark, data_dir).records)
-    states = materialize(records.groupBy(LOAN_ID, AGENCY).agg(F.min(STATE).alias(STATE)))
     defaults = dated_rows(default_rows(_performance_stream(spark, data_dir))).select(*LOAN_KEY, MONTH)
-    placed = first_arrivals(defaults, defaults.columns).join(states, list(LOAN_KEY), "left")
-    groups = [AGENCY, STATE, "report_month"]
-    months = placed.withColumn("report_month", first_day(F.col(MONTH)))
-    counts = months.groupBy(*groups).agg(F.count("*").alias("loans_in_default"))
-    return StreamRunner(spark, output_dir, interval).keep_current("defaults_by_state", counts, groups)
+    table, keys = defaults_by_state_table(Outputs(spark, output_dir)), list(LOAN_KEY)
+
+    def count(batch: DataFrame) -> list[DataFrame]:
+        # Stored, a batch has a known size. A small one is broadcast, and no other loan's state leaves the scan.
+        arrived = materialize(batch).withColumn("report_month", first_day(F.col(MONTH)))
+        placed = arrived.join(states.join(arrived, keys, "semi"), keys, "left")
+        return [placed.groupBy(*_STATE_MONTH).agg(F.count("*").alias("loans_in_default"))]
+
+    states = materialize(records.groupBy(LOAN_ID, AGENCY).agg(F.min(STATE).alias(STATE)))
+    return run_stream(first_arrivals(defaults, defaults.columns), [table], count, interval)

@@ -1,16 +1,15 @@
 """Running streams into stored tables, exactly once."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from loanlab.operators.merging import latest_per_key
-from loanlab.parallel import shuffle_partitions
-from loanlab.sources.scratch import is_local
-from loanlab.sources.storage import Outputs, StoredTable
+from loanlab.frames import small_table
+from loanlab.sources.filesystem import SharedPath
+from loanlab.sources.scratch import is_local, scratch_scope
+from loanlab.sources.storage import StoredTable
 
 # No input is ever too late, so state is never dropped. RocksDB keeps it off the heap and uploads only what changed.
 _STATE_DEFAULTS = {
@@ -20,95 +19,81 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SALTS_PER_TASK = 8
-
-_BATCH_ID = "batch_id"
 _BATCHES_PER_COMPACTION = 32
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on each key once, however often and however late it comes again.
+    """Pass on each key once, however often and however late it comes again. The state is one row per key.
 
-    A stream's ``dropDuplicates`` shuffles every row to the task of its key. A salted first pass spreads a flood of
-    copies over all tasks, so that the second pass gets at most one copy per salt.
+    ``dropDuplicates`` would shuffle every copy to the task of its key; an aggregate combines them first. A key is new
+    if the first and the last batch that held it are the same.
     """
-    salted = stream.withColumn("salt", F.floor(F.rand() * _SALTS_PER_TASK * shuffle_partitions(stream.sparkSession)))
-    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
-
-
-def aggregate_table(spark: SparkSession, path: str, keys: Sequence[str]) -> StoredTable:
-    """Open a table that :meth:`StreamRunner.keep_current` maintains. It can be read while the stream runs."""
-    return StoredTable(spark, path, lambda rows, changed: latest_per_key(rows.unionByName(changed), keys, [_BATCH_ID]))
-
-
-class StreamRunner:
-    """Runs streams into tables under ``output_dir``, and keeps each one's progress beside its table.
-
-    Without an ``interval`` a stream works off the input that has arrived and ends. With one, such as ``1 minute``, it
-    looks for new input that often until it is stopped.
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    values = [F.first(name).alias(name) for name in stream.columns if name not in keys]
+    arrivals = stamped.groupBy(*keys).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *values)
+    return arrivals.where("is_new").select(*stream.columns)
+
+
+def run_stream(
+    stream: DataFrame,
+    tables: Sequence[StoredTable],
+    changes: Callable[[DataFrame], Sequence[DataFrame]],
+    interval: str | None,
+    inputs: str = "",
+) -> DataFrame:
+    """Append the ``changes`` of each micro-batch to ``tables``, one to each, and return what the first then holds.
+
+    Without an ``interval`` the stream works off the input that has arrived and ends. With one, such as ``1 minute``, it
+    looks for new input that often until it is stopped. Its progress is kept beside the first table. Each table records
+    the last batch that it took, so a batch that is run twice counts once.
+
+    A stream that would count a row again if it were read again names its ``inputs``, and does not resume on others.
     """
-
-    def __init__(self, spark: SparkSession, output_dir: str | None, interval: str | None) -> None:
-        self._spark = spark
-        self._outputs = Outputs(spark, output_dir)
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-
-    def append_rows(self, name: str, stream: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-        """Append a stream's rows to a Parquet folder and return all that it holds. ``rejected`` goes to a quarantine.
-
-        The file sink lists finished files in its own log, so a batch that is run twice is read once.
-        """
-        streams = {name: stream} if rejected is None else {name: stream, f"{name}_quarantine": rejected}
-        self._run({table: self._file_sink(table, rows) for table, rows in streams.items()})
-        return self._spark.read.schema(stream.schema).parquet(self._outputs.path(name))
-
-    def keep_current(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep a stored table equal to a streaming aggregate, and return it.
-
-        Each batch appends only the groups that it changed, and the latest row of a group counts. A batch that is run
-        twice appends the same rows, which changes nothing.
-        """
-        table = aggregate_table(self._spark, self._outputs.path(name), keys)
-
-        def store_changes(changed: DataFrame, batch_id: int) -> None:
-            write = table.append if table.exists() else table.overwrite
-            write(changed.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")))
-            if table.pending_changes() >= _BATCHES_PER_COMPACTION:
-                table.compact()
-
-        self._run({name: aggregate.writeStream.outputMode("update").foreachBatch(store_changes)})
-        return table.read().drop(_BATCH_ID) if table.exists() else self._spark.createDataFrame([], aggregate.schema)
-
-    def _file_sink(self, name: str, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format("parquet").option("path", self._outputs.path(name))
-
-    def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:
-        """Run streams side by side until all have ended. If one fails, the others are stopped."""
-        queries = []
-        try:
-            with self._state_defaults():
-                for name, writer in writers.items():
-                    progress = self._outputs.path(f"{name}_progress")
-                    queries.append(writer.option("checkpointLocation", progress).trigger(**self._trigger).start())
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
-        finally:
-            for query in queries:
-                query.stop()
-
-    @contextmanager
-    def _state_defaults(self) -> Iterator[None]:
-        """Apply the defaults that the session does not override. A stream copies the settings when it starts."""
-        conf, defaults = self._spark.conf, dict(_STATE_DEFAULTS)
-        if is_local(self._spark):
-            # Every partition is a database of its own, and Spark's default of 200 is too many for one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(self._spark.sparkContext.defaultParallelism)
-        unset = [key for key in defaults if conf.get(key, None) is None]
+    spark, progress = stream.sparkSession, f"{tables[0].path}_progress"
+    _require_same_inputs(SharedPath(spark, f"{progress}/inputs"), inputs)
+
+    def store(batch: DataFrame, position: int) -> None:
+        with scratch_scope():
+            if position <= tables[0].position():
+                # The tables may need nothing of a repeated batch, but Spark's state does.
+                batch.write.format("noop").mode("append").save()
+            for table, change in zip(tables, changes(batch), strict=True):
+                table.append(change, position=position)
+                if table.pending_changes() >= _BATCHES_PER_COMPACTION:
+                    # What the last compaction superseded has had a whole period for its readers to finish.
+                    table.retire_own()
+                    table.compact()
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", progress)
+    with _state_defaults(spark):
+        query = writer.trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return tables[0].read() if tables[0].exists() else changes(small_table(spark, [], stream.schema))[0]
+
+
+def _require_same_inputs(record: SharedPath, inputs: str) -> None:
+    if not record.exists():
+        record.publish_text(inputs)
+    elif record.read_text() != inputs:
+        raise ValueError("an input table was replaced since this stream began; give it a new output folder")
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults that the session does not override. A stream copies the settings when it starts."""
+    conf, defaults = spark.conf, dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every partition is a database of its own, and Spark's default of 200 is too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
         for key in unset:
-            conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                conf.unset(key)
+            conf.unset(key)

@@ -32,6 +32,7 @@ def test_the_builder_hands_its_table_to_the_next_job_through_a_database(spark, t
     target = embedded_table(spark, "loans")
     (tmp_path / "jdbc.json").write_text(json.dumps(target.properties))
     database = ["--database-url", target.url, "--database-properties", str(tmp_path / "jdbc.json")]
+    database += ["--database-connections", "2"]
 
     cli.main(["build_training_table", "--data-dir", tiny_data, "--output-dir", str(tmp_path), *database])
     cli.main(["complete_loans", "--data-dir", str(tmp_path), "--save-as", str(tmp_path / "result"), *database])
@@ -46,3 +47,12 @@ def test_applicant_files_can_be_saved_as_the_register(spark, tmp_path):
     locations = ["--data-dir", data_dir, "--output-dir", data_dir, "--files", f"{data_dir}/*.csv"]
     cli.main(["read_applicant_csv", *locations, "--save-as", f"{data_dir}/applicant_records"])
     assert tuples(jobs()["lookup_applicants"](spark, data_dir).select("applicant_id", "mip")) == [(7, "25")]
+
+
+def test_a_rerun_names_the_current_and_the_superseded_copy(spark, tmp_path, capsys):
+    data_dir = add_rows(tmp_path, applicant_records=[{"applicant_id": number} for number in (7, 8, 9)])
+    for _ in range(2):
+        cli.main(["lookup_applicants", "--data-dir", data_dir, "--applicant-ids", "7", "9", "--save-as", f"{data_dir}/found"])
+    report = f"  current: {data_dir}/found/v000002\n  superseded, safe to remove: {data_dir}/found/v000001\n"
+    assert capsys.readouterr().out.endswith(report)
+    assert tuples(spark.read.parquet(f"{data_dir}/found/v000002").select("applicant_id")) == [(7,), (9,)]

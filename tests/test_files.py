@@ -5,8 +5,10 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlab.plans import ingest, maintenance, training_table
+from loanlab.sources import lines as line_sources
 from loanlab.sources.layouts import FANNIE_ACQUISITION
 from loanlab.sources.lines import TextFiles
 from loanlab.sources.storage import StoredTable
@@ -58,11 +60,16 @@ def test_lines_of_the_wrong_width_are_quarantined_with_their_file(spark, tmp_pat
     assert all(row.file_path.endswith("loans.txt.gz") for row in quarantine.collect())
 
 
-def test_a_header_is_skipped_only_on_request(spark, tmp_path):
-    lines = ["|".join(FANNIE_ACQUISITION.fields), line_of(FANNIE_ACQUISITION, channel="R")]
-    (tmp_path / "a.txt").write_text("\n".join(lines))
-    rows = ingest.read_layout(spark, "unused", FANNIE_ACQUISITION, files=str(tmp_path / "a.txt"), header=True)
-    assert tuples(rows.select("channel")) == [("R",)]
+@pytest.mark.parametrize("block_bytes", ["700", "1m"])
+def test_exactly_the_first_line_of_each_file_is_skipped_without_a_copy(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(line_sources, "materialize", lambda _: pytest.fail("the lines were copied"))
+    for name in "abc":
+        (tmp_path / f"{name}.txt").write_text("".join(f"{line_of(FANNIE_ACQUISITION, channel=c)}\n" for c in "HH" + "R" * 99))
+    small_steps = {"files.maxPartitionBytes": block_bytes, "files.minPartitionNum": "1", "files.openCostInBytes": "0"}
+    small_steps |= {"execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, {f"spark.sql.{key}": value for key, value in small_steps.items()}):
+        rows = ingest.read_fannie_acquisition(spark, "unused", files=str(tmp_path / "*.txt"), header=True)
+        assert tuples(rows.groupBy("channel").count()) == [("H", 3), ("R", 297)]
 
 
 def test_a_file_split_over_many_tasks_is_numbered_in_order(spark, tmp_path):
@@ -70,8 +77,9 @@ def test_a_file_split_over_many_tasks_is_numbered_in_order(spark, tmp_path):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, 2001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
         lines = TextFiles(spark, str(tmp_path / "*.txt")).numbered_lines().collect()
-    assert len(lines) == 4000
-    assert all(row.line_no == int(row.line) for row in lines)
+        some = TextFiles(spark, str(tmp_path / "*.txt")).numbered_lines(only=F.col("line").endswith("77")).collect()
+    assert (len(lines), len(some)) == (4000, 40)
+    assert all(row.line_no == int(row.line) for row in lines + some)
 
 
 def test_only_whole_paths_match_a_layout(spark, tmp_path):
@@ -95,6 +103,19 @@ def test_applicant_files_are_read_by_their_own_header(spark, tmp_path):
     assert tuples(quarantine.select("file_path", "line_no", "reason")) == [("applicants/a.csv", 3, "short")]
 
 
+def test_the_audit_lists_every_delivered_file_under_its_relative_path(spark, tmp_path):
+    names = ["elsewhere/a b+c%.txt", "fannie/Performance1.txt", "fannie/old/Performance2.txt", "notes.txt", "x=1/y.csv"]
+    folder = tmp_path / "landing zone"
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("one\none\n")
+    data_dir = add_rows(folder, state_codes=[])
+    for _ in range(2):
+        report = ingest.audit_delivered_files(spark, data_dir, f"{data_dir}/out")
+    expected = [(name, "fannie_performance" if name == names[1] else None, 1) for name in names]
+    assert tuples(report.select("file_path", "layout", "repeated_lines")) == expected
+
+
 def test_the_audit_quarantines_every_line_that_it_counts_as_malformed(spark, tiny_data, tmp_path):
     report = ingest.audit_delivered_files(spark, tiny_data, str(tmp_path)).dropna().collect()
     quarantine = StoredTable(spark, str(tmp_path / "delivery_quarantine")).read()

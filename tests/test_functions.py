@@ -30,6 +30,7 @@ def test_only_plain_decimals_are_numbers(spark, ansi):
         "0" * 400 + "3": (3, 3.0),
         "2147483647.9": (2147483647, 2147483647.9),
         "2147483648": (None, 2147483648.0),
+        "1" + "0" * 308: (None, 1e308),
     }
     others = [None, "", " ", "185,000", "2e5", "NaN", "Infinity", "1d", "5.", ".5", "7\n", "\t7", "７", "9" * 400]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):

@@ -7,13 +7,26 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from loanlab.plans import maintenance
+from loanlab.plans import maintenance, training_table
 from loanlab.sources import tables
-from loanlab.sources.layouts import FANNIE_PERFORMANCE, FREDDIE_ORIGINATION
+from loanlab.sources.layouts import FANNIE_ACQUISITION, FANNIE_PERFORMANCE, FREDDIE_ORIGINATION
 from loanlab.sources.storage import Outputs, StoredTable, VersionedFolder
 from loanlab.statements import statement
 from loanlab.streaming import applications, performance, runner
-from tests.support import add_rows, assert_same_rows, file_of, final_plan, line_of, run_sql, source_rows, tuples, utc
+from tests.planted import agency_tables, planted_loans
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    file_of,
+    final_plan,
+    line_of,
+    run_sql,
+    settings,
+    shuffled_rows,
+    source_rows,
+    tuples,
+    utc,
+)
 
 APRIL, JULY = utc(2019, 4, 25, 6), utc(2019, 7, 25, 6)
 STARTING_LOANS = [{"loan_seq_no": loan, "msa": "start"} for loan in ("old", "old", "untouched", "untouched", None)]
@@ -78,6 +91,57 @@ def test_a_stop_in_mid_merge_leaves_a_readable_table_and_a_restart_finishes_it(s
     assert tuples(quarantine.select("reason")) == [("no_key",), ("short",)]
 
 
+def test_a_one_month_delivery_neither_shuffles_nor_rewrites_other_quarters(spark, tmp_path):
+    periods = ["01/01/2018", "05/01/2018", "08/01/2018", "12/01/2018", "bad", None]
+    history = [{"loan_seq_no": str(loan), "report_period": period} for loan in range(100) for period in periods]
+    data_dir, output_dir = add_rows(tmp_path, fannie_performance=history, file_lines=[]), str(tmp_path / "out")
+    files_before = set(maintenance.upsert_performance_months(spark, data_dir, output_dir).inputFiles())
+
+    lines = [line_of(FANNIE_PERFORMANCE, loan_seq_no=loan, report_period="05/01/2018") for loan in ("7", "new")]
+    add_rows(data_dir, file_lines=file_of("fannie/Performance.txt", lines))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # The quarter's hundred rows are shuffled once to be matched, and their keys once more.
+        assert 0 < shuffled_rows(maintenance.upsert_performance_months(spark, data_dir, output_dir, compact=False)) < 250
+    merged = maintenance.upsert_performance_months(spark, data_dir, output_dir)
+
+    assert tuples(merged.groupBy("merge_action").count()) == [("inserted", 1), ("kept", 599), ("updated", 1)]
+    assert spark.read.parquet(*set(merged.inputFiles()) - files_before).count() == 101
+
+
+def test_the_refreshed_training_table_is_that_of_the_final_records_and_history(spark, tmp_path):
+    def release(name, delivered_at, records, months):
+        return [
+            row
+            for kind, layout, rows in (("Acquisition", FANNIE_ACQUISITION, records), ("Performance", FANNIE_PERFORMANCE, months))
+            for lines in [["|".join(layout.fields), *(line_of(layout, **row) for row in rows), "cut|line"]]
+            for row in file_of(f"fannie/{kind}{name}.txt", lines, delivered_at)
+        ]
+
+    records, months = agency_tables(planted_loans(20), "fannie", "03/{}")
+    removed, repeated, restored, unscored, new, *others = records
+    unscored = unscored | {"credit_score": None}
+    start = [removed, repeated, repeated, restored | {"original_dti": "?"}, unscored, *others]
+    april = release("1", APRIL, [repeated, restored, {"channel": "R"}], [{"loan_seq_no": new["loan_seq_no"], "cur_delinquency": "R"}])
+    corrections = [removed | {"original_ltv": "?"}, repeated | {"credit_score": "850"}, new | {"credit_score": "850"}]
+    july = release("2", JULY, corrections, [{"loan_seq_no": new["loan_seq_no"], "cur_delinquency": "0"}, {"msa": "1"}])
+
+    freddie, output_dir = {"freddie_origination": [], "freddie_performance": []}, str(tmp_path / "out")
+    first = add_rows(tmp_path / "first", fannie_acquisition=start, fannie_performance=months, file_lines=april, **freddie)
+    maintenance.refresh_training_table(spark, first, output_dir, header=True)
+    without_history = add_rows(tmp_path / "second", file_lines=april + july)
+    for _ in range(2):
+        refreshed = maintenance.refresh_training_table(spark, without_history, output_dir, header=True)
+
+    months.append({"loan_seq_no": new["loan_seq_no"], "cur_delinquency": "R"})
+    final = [*corrections, restored, unscored, *others]
+    final = add_rows(tmp_path / "final", fannie_acquisition=final, fannie_performance=months, **freddie)
+    assert_same_rows(refreshed, training_table.build_training_table(spark, final))
+    assert VersionedFolder(spark, f"{output_dir}/training_loans").versions() == ["v000001", "v000002"]
+    for name in ("fannie_acquisition_merge_quarantine", "default_set_quarantine"):
+        reasons = StoredTable(spark, f"{output_dir}/{name}").read().select("reason")
+        assert tuples(reasons) == [("no_key",), ("short",), ("short",)]
+
+
 def test_updates_can_come_as_text_files(spark, tmp_path):
     data_dir = add_rows(tmp_path, freddie_origination=STARTING_LOANS)
     assert maintenance.upsert_loan_records(spark, data_dir, str(tmp_path / "out")).count() == len(STARTING_LOANS)
@@ -118,15 +182,15 @@ def test_stored_months_account_for_every_row_and_can_be_read_by_agency_and_year(
     assert "DataFilters: []" in final_plan(stored.where("agency_name = 'fannie' AND report_year = 2010"))
 
 
-@pytest.mark.parametrize(
-    "job, streamed",
-    [
-        (performance.stream_ingest_performance_files, ["file_lines"]),
-        (performance.stream_loan_default_state, ["fannie_performance", "freddie_performance"]),
-        (performance.stream_defaults_by_state, ["fannie_performance", "freddie_performance"]),
-        (applications.stream_form_traffic, ["applicant_forms"]),
-    ],
-)
+STREAMS = [
+    (performance.stream_ingest_performance_files, ["file_lines"]),
+    (performance.stream_loan_default_state, ["fannie_performance", "freddie_performance"]),
+    (performance.stream_defaults_by_state, ["fannie_performance", "freddie_performance"]),
+    (applications.stream_form_traffic, ["applicant_forms"]),
+]
+
+
+@pytest.mark.parametrize("job, streamed", STREAMS)
 def test_streams_do_not_depend_on_order_batches_or_restarts(spark, tiny_data, tmp_path, monkeypatch, job, streamed):
     monkeypatch.setattr(tables, "MICRO_BATCH_BYTES", 1)
     monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 2)
@@ -146,6 +210,26 @@ def test_streams_do_not_depend_on_order_batches_or_restarts(spark, tiny_data, tm
     assert_same_rows(job(spark, data_dir, output_dir), run_sql(tiny_data, statement(job.__name__)))
 
 
+@pytest.mark.parametrize("job, streamed", STREAMS)
+def test_streams_read_stored_tables_and_refuse_missing_ones(spark, tiny_data, tmp_path, job, streamed):
+    static = {name: source_rows(tiny_data, name) for name in ("fannie_acquisition", "freddie_origination")}
+    data_dir = add_rows(tmp_path, **static)
+    with pytest.raises(FileNotFoundError):
+        job(spark, data_dir)
+    for name in streamed:
+        for rows in (tables.read_table(spark, tiny_data, name).limit(9), tables.read_table(spark, tiny_data, name)):
+            StoredTable(spark, f"{data_dir}/{name}").overwrite(rows)
+    assert_same_rows(job(spark, data_dir), run_sql(tiny_data, statement(job.__name__)))
+
+
+def test_a_counting_stream_does_not_resume_on_a_replaced_table(spark, tmp_path):
+    data_dir = add_rows(tmp_path, file_lines=file_of("fannie/Performance.txt", [line_of(FANNIE_PERFORMANCE)]))
+    performance.stream_ingest_performance_files(spark, data_dir, str(tmp_path / "out"))
+    StoredTable(spark, f"{data_dir}/file_lines").overwrite(tables.read_table(spark, data_dir, "file_lines"))
+    with pytest.raises(ValueError, match="replaced"):
+        performance.stream_ingest_performance_files(spark, data_dir, str(tmp_path / "out"))
+
+
 def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(spark, tiny_data, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         stop_at(patch, VersionedFolder, "commit", lambda *_: True, after=True)
@@ -155,7 +239,7 @@ def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(spark, tiny_dat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_stream_with_an_interval_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+def test_a_stream_with_an_interval_takes_in_new_files_and_keeps_one_state_row_per_key(spark, tmp_path):
     def wait_for_requests(count):
         deadline = time.monotonic() + 120
         while not (hours.exists() and hours.read().first().requests == count):
@@ -163,13 +247,15 @@ def test_a_stream_with_an_interval_takes_in_new_files_until_it_is_stopped(spark,
             time.sleep(0.2)
 
     data_dir = add_rows(tmp_path, applicant_forms=[{"request_id": 1, "submitted_at": JULY}])
-    hours = runner.aggregate_table(spark, str(tmp_path / "out/form_traffic"), ["hour_start"])
+    hours = applications.form_traffic_table(Outputs(spark, str(tmp_path / "out")))
     with ThreadPoolExecutor() as pool:
         run = pool.submit(applications.stream_form_traffic, spark, data_dir, str(tmp_path / "out"), "200 milliseconds")
         try:
             wait_for_requests(1)
-            add_rows(data_dir, applicant_forms=[{"request_id": number, "submitted_at": JULY} for number in (1, 2)])
+            add_rows(data_dir, applicant_forms=[{"request_id": number, "submitted_at": JULY} for number in (1, 2) * 50])
             wait_for_requests(2)
+            spark.streams.active[0].processAllAvailable()
+            assert [state.numRowsTotal for state in spark.streams.active[0].lastProgress.stateOperators] == [2]
         finally:
             for query in spark.streams.active:
                 query.stop()
@@ -180,8 +266,10 @@ def test_text_files_are_ingested_once_however_old_they_are(spark, tmp_path):
     (tmp_path / "fannie").mkdir()
     for loan, delivered_at in (("recent", JULY), ("years late", utc(2001, 1, 1))):
         path = tmp_path / f"fannie/Performance{delivered_at.year}.txt"
-        path.write_text(line_of(FANNIE_PERFORMANCE, loan_seq_no=loan) + "\ncut|line\n")
+        path.write_text(f"\n{line_of(FANNIE_PERFORMANCE, loan_seq_no=loan)}\ncut|line\n")
         os.utime(path, (delivered_at.timestamp(),) * 2)
         rows = performance.stream_ingest_performance_files(spark, str(tmp_path), str(tmp_path / "out"))
-    assert tuples(rows.select("loan_seq_no", "delivered_at")) == [("recent", JULY), ("years late", utc(2001, 1, 1))]
-    assert spark.read.parquet(str(tmp_path / "out/ingested_performance_quarantine")).count() == 2
+    expected = [("recent", 2, JULY), ("years late", 2, utc(2001, 1, 1))]
+    assert tuples(rows.select("loan_seq_no", "line_no", "delivered_at")) == expected
+    quarantine = performance.ingested_table(Outputs(spark, str(tmp_path / "out")), quarantine=True)
+    assert tuples(quarantine.read().select("line_no", "reason")) == [(3, "short")] * 2

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from loanlab.operators import sampling
 from loanlab.operators.joins import lookup_join
 from loanlab.operators.ordering import RANGE, ValueRanges
-from loanlab.plans import default_rates, evaluation, labeling, portfolio, quality
-from tests.support import final_plan, settings
+from loanlab.plans import default_rates, evaluation, ingest, labeling, portfolio, quality, scoring
+from loanlab.plans.training_table import complete_loans
+from tests.support import final_plan, settings, shuffled_rows
 
 # Makes kilobytes behave as gigabytes would.
 MINIATURE_CLUSTER = {
@@ -62,3 +64,26 @@ def test_ranges_stay_even_when_values_crowd_together(spark):
     rows = spark.range(50_000).select(F.when(F.col("id") < 5, 1e9).otherwise(0.5 + F.col("id") * 1e-14).alias("x"))
     sizes = ValueRanges.of(rows, "x").assign(rows, "x").groupBy(RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] < 50_000 / 16
+
+
+def test_the_scorecard_does_not_return_to_the_raw_rows(spark, tiny_data):
+    assert not any("fannie_performance" in file for file in portfolio.servicer_scorecard(spark, tiny_data).inputFiles())
+
+
+def test_the_file_audit_shuffles_no_text(spark, tiny_data):
+    plan = final_plan(ingest.audit_delivered_files(spark, tiny_data))
+    assert "Exchange" in plan and not re.search(r"(Aggregate|Exchange).*\bline#", plan)
+
+
+def test_loss_severity_shuffles_only_liquidated_loans(spark, small_data):
+    losses = portfolio.harmonized_loss_severity(spark, small_data)
+    assert shuffled_rows(losses) <= 3 * losses.count()
+
+
+def test_downsampling_shuffles_only_the_rows_that_it_keeps(spark, small_data):
+    kept = sampling.downsample(complete_loans(spark, small_data))
+    assert shuffled_rows(kept) <= kept.count()
+
+
+def test_given_applicant_ids_are_pushed_into_the_scan(spark, tiny_data):
+    assert "PushedFilters: [In(applicant_id" in final_plan(scoring.lookup_applicants(spark, tiny_data, (1, 2)))

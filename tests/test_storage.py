@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,8 @@ from pyspark.sql import functions as F
 from loanlab.operators.merging import distinct_rows
 from loanlab.sources import database, scratch
 from loanlab.sources.database import DatabaseTable, embedded_table
-from loanlab.sources.storage import Outputs, StoredTable
+from loanlab.sources.storage import Outputs, StoredTable, VersionedFolder
+from loanlab.sources.tables import read_training_loans
 from tests.support import assert_same_rows, settings, table, tuples
 
 
@@ -57,6 +59,32 @@ def test_unmerged_changes_are_never_silently_ignored(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
+def test_a_long_running_writer_neither_lists_nor_keeps_its_past(spark, tmp_path, monkeypatch):
+    StoredTable(spark, str(tmp_path)).overwrite(spark.range(1))
+    stored = StoredTable(spark, str(tmp_path), distinct_rows, part=F.col("id") % 2)
+    stored.append(spark.range(1, 2), position=0)
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedFolder, "versions", lambda _: pytest.fail("the folder was listed"))
+        for position in (1, 2, 2, 3):
+            stored.append(spark.range(2 * position, 2 * position + 1), position=position)
+            stored.compact()
+        stored.retire_own()
+    assert tuples(StoredTable(spark, str(tmp_path)).read()) == [(0,), (1,), (2,), (4,), (6,)]
+    # The first version is an earlier writer's, and the fourth still holds the odd numbers.
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v000001", "v000004", "v000008"]
+
+
+def test_scratch_tables_go_with_their_scope(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    steps = []
+    with scratch.scratch_scope():
+        result = scratch.materialize_result(spark, lambda: steps.append(scratch.materialize(spark.range(3))) or steps[0])
+        assert result.count() == 3 and not exists(steps[0])
+    assert not exists(result)
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark):
     rows = spark.range(0).select(F.lit("a").alias("part"), "id")
     stored = Outputs(spark, None).store("empty", rows, partition_by=["part"])
@@ -90,17 +118,35 @@ def test_a_database_table_is_replaced_and_read_back_unchanged(spark):
     loans = table(spark, "training_loans", [*rows, rows[2] | {"original_interest_rate": float("nan")}])
     target = embedded_table(spark, "loans")
     target.overwrite(loans.limit(0))
-    assert target.read(spark, "originate_year").count() == 0
+    assert target.read(spark).count() == 0
 
     target.overwrite(loans)
     target.overwrite(loans)
-    stored = target.read(spark, "originate_year")
+    stored = target.read(spark)
     assert stored.dtypes == loans.dtypes
     assert stored.rdd.getNumPartitions() > 1
     assert stored.where(F.col("agency_name") == "freddie").count() == 3
     assert_same_rows(stored, table(spark, "training_loans", [*rows, rows[2]]))
 
 
+def test_a_database_write_that_fails_midway_leaves_the_old_table(spark):
+    target = embedded_table(spark, "numbers")
+    target.overwrite(spark.range(3))
+    # The last row does not fit the column type, so its task fails while the others commit.
+    narrow = replace(target, properties={"createTableColumnTypes": "id INTEGER"})
+    with pytest.raises(Exception, match="INTEGER"):
+        narrow.overwrite(spark.range(2**31 - 100, 2**31 + 1))
+    assert tuples(target.read(spark)) == [(0,), (1,), (2,)]
+    assert spark.read.jdbc(target.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own").count() == 1
+
+
+def test_database_reads_are_even_when_one_year_dominates(spark, planted_data):
+    target = replace(embedded_table(spark, "loans"), connections=4)
+    target.overwrite(read_training_loans(spark, planted_data).withColumn("originate_year", F.lit(2007)))
+    sizes = [size for _, size in target.read(spark).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.25 * min(sizes)
+
+
 def test_credentials_stay_out_of_messages():
     # The password is made up for the test.
     assert "made-up" not in repr(DatabaseTable("jdbc:none", "loans", {"password": "made-up"}))
