@@ -1,11 +1,13 @@
 """Running Python over texts in Arrow batches of bounded size, and adding up the arrays that tasks count into."""
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -25,8 +27,7 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     bulk = values.field(0) if isinstance(values, pa.StructArray) else values
     lengths = (pc.list_value_length(bulk) if isinstance(bulk, pa.ListArray) else pc.binary_length(bulk)).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _SLICE_BYTES)) + 1
-    for start, end in zip([0, *cuts], [*cuts, len(values)]):
-        yield values[start:end]
+    return (values[start:end] for start, end in zip([0, *cuts], [*cuts, len(values)]) if start < end)
 
 
 def each_value(batches: Iterable[pa.RecordBatch]) -> Iterator:
@@ -36,17 +37,29 @@ def each_value(batches: Iterable[pa.RecordBatch]) -> Iterator:
             yield from values.to_pylist()
 
 
+class _WithCode:
+    """Wraps a value so that a broadcast carries its code too, as a task's function does."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def with_computed(rows: DataFrame, values: Column, fields: str, compute: Callable[[pa.Array], Iterable]) -> DataFrame:
     """Add the columns declared in ``fields``. Only ``values`` travel to Python, and each is evaluated once.
 
-    ``compute`` turns a slice of the values into a struct array, or into one tuple per value.
+    ``compute`` turns a slice of the values into a struct array, or into one tuple per value. It may hold a model whose
+    size does not depend on the rows. Each worker unpacks it once and keeps it, with its caches, from task to task.
     """
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
+    shared = rows.sparkSession.sparkContext.broadcast(_WithCode(compute))
 
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for result in map(compute, slices(batch)):
+            for result in map(shared.value, slices(batch)):
                 yield result if isinstance(result, pa.Array) else pa.array(result, arrow_type)
 
     # Spark copies a deterministic function into every filter on its result, and would run it once for each.

@@ -9,7 +9,7 @@ where that fails, and steps back from dead ends, which it marks so as never to e
 import os
 import re
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,7 +23,8 @@ import sentencepiece
 _SPACE_MARK = "\u2581"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _PROBE = "  The \ufb01rst  unremarkable\ttokenisers, \uff21 12345 \U00010000\n"
-_MAX_REMEMBERED = 340_000
+_MAX_REMEMBERED = 500_000
+_LONGEST_REMEMBERED = 64
 _NEVER = float("-inf")
 
 
@@ -60,7 +61,7 @@ class PieceModel:
 
         surfaces = {i: piece.encode() for piece, i in self._ids.items()}
         surfaces |= {i: bytes([byte]) for byte, i in enumerate(self._byte_ids)}
-        self.surfaces = pa.array([surfaces.get(i) or model.decode([i]).encode() for i in ids], pa.large_binary())
+        self._surfaces = pa.array([surfaces.get(i) or model.decode([i]).encode() for i in ids], pa.large_binary())
 
         probe = [i for piece in self._merge(f" {_PROBE}") for i in self._ids_of(piece)]
         if self.is_byte.sum() != 256 or probe != model.encode(_PROBE):
@@ -87,36 +88,42 @@ class PieceModel:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), padded.buffers()[2]).dictionary_encode()
 
-        known = self._chunk_ids
-        distinct = [known[one] if len(one) < 64 else self._encode_chunk(one) for one in chunks.dictionary.to_pylist()]
-        ids = pa.array(distinct, pa.list_(pa.int32())).take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_starts)), ids.values)
+        if sum(map(len, self._may_follow.values())) > _MAX_REMEMBERED:
+            self._may_follow.clear()
+        known, distinct = self._chunk_ids, chunks.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [known[chunk] if len(chunk) <= _LONGEST_REMEMBERED else self._encode_chunk(chunk) for chunk in distinct]
+        _, ends, ids = pa.array(encoded, pa.large_binary()).take(chunks.indices).buffers()
+        offsets = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, text_starts)] // 4
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of any valid ids. Control ids give nothing, and each byte outside a character gives U+FFFD."""
         is_control = self._is_control[ids]
-        runs = (self.surfaces.take(run) for run in np.split(ids, np.flatnonzero(is_control)) if len(run))
+        runs = (self._surfaces.take(run) for run in np.split(ids, np.flatnonzero(is_control)) if len(run))
         text = "".join(_to_text(run.buffers()[2].to_pybytes()[: run.total_values_length]) for run in runs)
         if not text:
             return text
-        first = self.surfaces[ids[is_control.argmin()]].as_py().decode(errors="replace")
+        first = self._surfaces[ids[is_control.argmin()]].as_py().decode(errors="replace")
         return text.removeprefix(" ") if self._ids.get(first) == ids[is_control.argmin()] else text
 
-    def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """The ids as packed 32-bit integers."""
         # Matches come in order of their end, so the last one for a start is the longest.
-        longest = {end + 1 - len(piece): piece for end, piece in self._automaton.iter(chunk)}
-        compatible, shorter = self._compatible, self._shorter
-        dead_ends = bytearray(len(chunk) // 8 + 1)
-        pieces, position, piece = [], 0, longest.get(0, chunk[0])
+        longest = list(chunk)
+        for last, (reach, piece) in self._automaton.iter(chunk):
+            longest[last - reach] = piece
+
+        may_follow, dead_ends = self._may_follow, bytearray(len(chunk) // 8 + 1)
+        pieces, position, piece = [""], 0, longest[0]
         while True:
             end = position + len(piece)
-            if not dead_ends[end >> 3] >> (end & 7) & 1 and compatible[pieces[-1] if pieces else "", piece]:
+            if not dead_ends[end >> 3] >> (end & 7) & 1 and may_follow[pieces[-1]][piece]:
                 pieces.append(piece)
                 if end == len(chunk):
-                    return tuple([i for piece in pieces for i in self._ids_of(piece)])
-                position, piece = end, longest.get(end, chunk[end])
-            elif len(piece) > 1:
-                piece = shorter[piece]
+                    return b"".join(map(self._piece_ids.__getitem__, pieces))
+                position, piece = end, longest[end]
+            elif end > position + 1:
+                piece = self._shorter[piece]
             else:
                 dead_ends[position >> 3] |= 1 << (position & 7)
                 piece = pieces.pop()
@@ -125,6 +132,9 @@ class PieceModel:
     def _ids_of(self, piece: str) -> list[int]:
         return [self._ids[piece]] if piece in self._ids else [self._byte_ids[byte] for byte in piece.encode()]
 
+    def _are_compatible(self, left: str, right: str) -> bool:
+        return self._merge(left + right) == ([left, right] if left else [right])
+
     def _merge(self, text: str) -> list[str]:
         """Plain BPE, for texts of a piece or two. Of equally scored merges the leftmost comes first."""
         symbols, score = list(text), self._scores.get
@@ -140,9 +150,13 @@ class PieceModel:
         return symbols
 
     @cached_property
-    def _compatible(self) -> _Memo:
-        """Whether a piece may follow another, or, after the empty string, begin a chunk."""
-        return _Memo(lambda pair: self._merge("".join(pair)) == [piece for piece in pair if piece])
+    def _may_follow(self) -> _Memo:
+        """For each piece, whether another may follow it. The empty piece stands before a chunk."""
+        return _Memo(lambda left: _Memo(partial(self._are_compatible, left)))
+
+    @cached_property
+    def _piece_ids(self) -> _Memo:
+        return _Memo(lambda piece: np.array(self._ids_of(piece), np.int32).tobytes())
 
     @cached_property
     def _shorter(self) -> _Memo:
@@ -157,7 +171,7 @@ class PieceModel:
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
         for piece in self._ids:
-            automaton.add_word(piece, piece)
+            automaton.add_word(piece, (len(piece) - 1, piece))
         automaton.make_automaton()
         return automaton
 
