@@ -50,8 +50,8 @@ def format_chats(
     a record ends after the turn that fills it. No turn is cut or lost: the conversation is its records in order of
     ``section`` (null last) and ``record``.
 
-    Messages go by turn, null last, and ties by role and content. Repeated rows are repeated turns. Null roles, texts and
-    parts are empty, and the messages without ``conv_id`` are one conversation.
+    Messages go by turn, null last, and ties by role and content. Repeated rows are repeated turns. Null roles, texts
+    and parts are empty, and the messages without ``conv_id`` are one conversation. An empty table gives no records.
     """
     schema = StructType.fromDDL(RECORD_SCHEMA)
 

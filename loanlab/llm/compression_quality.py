@@ -56,9 +56,9 @@ class CompressionClassifier:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_per_class: int = 4000) -> "CompressionClassifier":
         """Learn from the ``text`` of at most ``max_per_class`` documents of each ``quality``, matched by ``doc_id``.
 
-        Each sampled text gives an excerpt to a dictionary, and calibrates as a whole, weighted to the class sizes of all
-        labels. Null ids, empty texts, labels other than 0 or 1 and ids with both labels teach nothing, and repeated rows
-        count once. Without examples of both classes, every text gets the same score.
+        Each sampled text gives an excerpt to a dictionary, and calibrates as a whole, weighted to the class sizes of
+        all labels. Null ids, empty texts, labels other than 0 or 1 and ids with both labels teach nothing, and repeated
+        rows count once. Without examples of both classes, every text gets the same score.
         """
         known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(*_CLASSES))
         agreed = known.groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("highest"))
@@ -73,7 +73,8 @@ class CompressionClassifier:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add each whole text's ``margin`` and its ``score``, the probability that it is good. Shuffles nothing.
 
-        A null or empty text has margin 0. Equal texts get equal scores, whatever the other columns hold.
+        A null or empty text has margin 0. Equal texts get equal scores, whatever the other columns hold. Columns of
+        these two names are replaced, and an empty table stays empty.
         """
         scorers = self.scorers
 
@@ -101,7 +102,9 @@ def _fit_scorer(building: DataFrame, calibrating: DataFrame, totals: dict[int, i
     excerpts = building.select("label", F.substring("text", start + 1, _EXCERPT_BYTES)).collect()
     scorer = _Scorer(*(_dictionary([excerpt for own, excerpt in excerpts if own == label]) for label in _CLASSES))
 
-    measured = with_computed(calibrating, F.col("text"), "margin double", lambda texts: list(zip(scorer.margins(texts))))
+    measured = with_computed(
+        calibrating, F.col("text"), "margin double", lambda texts: list(zip(scorer.margins(texts)))
+    )
     margins = measured.select("label", "margin").collect()
     by_class = [sorted(margin for own, margin in margins if own == label) for label in _CLASSES]
     slope, intercept = _calibrate(by_class, [totals[label] for label in _CLASSES])

@@ -5,7 +5,7 @@ certainly unique and goes straight through, and only the others are shuffled and
 within each task first, so one text may fill any share of the table.
 
 Texts are compared as they are, whatever their length, and null equals empty. Of equal texts the largest id stays; a
-null id counts as the smallest.
+null id counts as the smallest. Further columns may have any name, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame

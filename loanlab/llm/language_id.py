@@ -38,8 +38,13 @@ class LanguageModel:
     letters: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, lang: str = "lang", text: str = "text") -> "LanguageModel":
-        """Count the n-grams of all texts whose language is not null. A repeated row counts each time."""
+    def fit(cls, docs: DataFrame, lang: str = "lang", text: str = "text", max_languages: int = 256) -> "LanguageModel":
+        """Count the n-grams of all texts whose language is not null. A repeated row counts each time.
+
+        The model is sent to every worker, so its size is checked first: more than ``max_languages`` is an error.
+        """
+        if (found := docs.select(lang).dropna().distinct().count()) > max_languages:
+            raise ValueError(f"{lang} has {found} values; raise max_languages if executors can spare 1 MB for each")
         letters, buckets = letter_table(), 1 << _BUCKET_BITS
 
         def count(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
@@ -63,7 +68,8 @@ class LanguageModel:
         The score is the main language's proportion times the probability that this part is in no other language. Each
         further language must gain ``penalty`` nats beyond the Bayesian information criterion's charge. Ties go to the
         first language by name. Texts are read whole, without a shuffle. A text that is null or has no letter gets
-        ``und``, score 0 and no languages, as does every text if no language was learned.
+        ``und``, score 0 and no languages, as does every text if no language was learned. No other column is read, those
+        of the three names are replaced, and an empty table stays empty.
         """
         fields = "lang_pred string, score double, languages array<struct<lang: string, proportion: double>>"
         return with_computed(docs, text_or_empty(text), fields, per_value(lambda one: self._identify(one, penalty)))

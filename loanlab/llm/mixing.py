@@ -88,7 +88,8 @@ def mix_sources(
     source gives its target rounded down to a whole token, so its last block may be short. A long document spans blocks.
 
     Null is a source of its own. Nothing is taken of null or empty texts. Ids may be null, and a repeated row counts as
-    often as it occurs. Other columns never affect which ids are taken, and equal arguments give an equal mix.
+    often as it occurs. Other columns, of any name, never affect which ids are taken. Equal arguments give an equal mix,
+    and an empty table an empty one.
     """
     if volume < 0 or max_epochs <= 0 or block_tokens < 1:
         raise ValueError("volume must not be negative, and max_epochs and block_tokens must be positive")
@@ -196,5 +197,6 @@ def _slots(sources: DataFrame) -> DataFrame:
     inside = (_quotient(F.col("point"), width) == F.col("cell")) & F.col("point").between(first, last)
     dealt = points.join(stretches, inside).select("slot", "first_block", F.lit(1).cast("long").alias("slots"))
 
-    ranked = running_totals(dealt.withColumn(RANGE, _quotient(F.col("slot"), width)), ["first_block"], "slot", ["slots"])
+    in_ranges = dealt.withColumn(RANGE, _quotient(F.col("slot"), width))
+    ranked = running_totals(in_ranges, ["first_block"], "slot", ["slots"])
     return ranked.select("slot", (first + F.col("running_slots") - 1).alias("block"))

@@ -91,7 +91,9 @@ class PieceModel:
         if sum(map(len, self._may_follow.values())) > _MAX_REMEMBERED:
             self._may_follow.clear()
         known, distinct = self._chunk_ids, chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [known[chunk] if len(chunk) <= _LONGEST_REMEMBERED else self._encode_chunk(chunk) for chunk in distinct]
+        encoded = [
+            known[chunk] if len(chunk) <= _LONGEST_REMEMBERED else self._encode_chunk(chunk) for chunk in distinct
+        ]
         _, ends, ids = pa.array(encoded, pa.large_binary()).take(chunks.indices).buffers()
         offsets = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, text_starts)] // 4
         return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))

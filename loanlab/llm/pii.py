@@ -78,8 +78,9 @@ class PiiModel:
         with scratch_scope():
             examples = materialize(examples.select("text", F.array_compact("spans").alias("spans")).dropna())
             sample = bounded_sample(examples, F.col("text"), max_examples, examples.count())
-            shards = sample.withColumn("shard", (F.crc32("text") % _SHARDS).cast("int")).repartitionById(_SHARDS, "shard")
-            trained = shards.groupBy("shard").applyInArrow(_train, "weights binary, transitions binary").collect()
+            shards = sample.withColumn("shard", (F.crc32("text") % _SHARDS).cast("int"))
+            one_per_task = shards.repartitionById(_SHARDS, "shard").groupBy("shard")
+            trained = one_per_task.applyInArrow(_train, "weights binary, transitions binary").collect()
 
         field = SemiCrf.blank(FEATURES, len(KINDS))
         for shard in sorted(trained):
@@ -96,7 +97,8 @@ class PiiModel:
         """Add ``pattern_spans``, and ``pii_spans`` with these and the field's entities that overlap none of them.
 
         Both are ordered by kind and then by start. Texts are searched whole and without a shuffle, and only those with
-        an anchor travel to Python. Null and empty texts have no spans. No other column is read.
+        an anchor travel to Python. Null and empty texts have no spans. No other column is read, so repeated rows get
+        equal spans. Columns of the two names are replaced, and an empty table stays empty.
         """
         content = text_or_empty(text)
         anchored = F.when(content.rlike(ANCHOR), content).otherwise("")

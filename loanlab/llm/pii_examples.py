@@ -19,7 +19,12 @@ from loanlab.llm.spans import SPANS_TYPE
 _TEMPLATES = {
     "email": (
         ["", "", "Email: ", "contact ", "mailto:"],
-        ["{user}@{host}.{top}", "{user}@{host}.{word}.{top}", "{user} [at] {word} [dot] {top}", "{user}(at){word}.{top}"],
+        [
+            "{user}@{host}.{top}",
+            "{user}@{host}.{word}.{top}",
+            "{user} [at] {word} [dot] {top}",
+            "{user}(at){word}.{top}",
+        ],
     ),
     "ip": (
         ["", "", "IP ", "from ", "host="],

@@ -75,7 +75,8 @@ def judge_quality(
 
     It has the word :data:`COUNTS`, ``base_failed``, ``kept``, the ``reasons`` for a rejection, the ``script``, and the
     ``fertility`` under each vocabulary. Texts are measured whole, once, and never shuffled. A null or empty text has no
-    words and fails. A null language is a language of its own. Ids may be null, and repeated rows count each time.
+    words and fails. A null language is a language of its own. Ids may be null, repeated rows count each time, and an
+    empty table gives an empty result.
     """
     measured = _measure(docs.select("doc_id", "lang", "text"), vocabularies).drop("text")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -74,8 +74,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be labelled good. The labels of a quarter of them are held out of the fit."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(2, 4)
     model = CompressionClassifier.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.7).cast("int")
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "margin")
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted, "margin")
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

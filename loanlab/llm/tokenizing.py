@@ -1,7 +1,8 @@
 """Turning a table's texts into SentencePiece ids and back, without a shuffle.
 
 Every row is handled on its own and keeps its other columns, so repeated rows and null ids need no care. A text of any
-length is encoded whole. Null or empty texts have no ids, and null or empty ids decode to the empty text.
+length is encoded whole. Null or empty texts have no ids, and null or empty ids decode to the empty text. An added
+column replaces one of the same name, and an empty table stays empty.
 """
 
 import pyarrow as pa

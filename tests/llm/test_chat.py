@@ -12,7 +12,9 @@ from tests.llm.support import in_order, sha256, with_clashes
 
 TOKENIZER = PieceModel.load()
 
-fragments = st.sampled_from(["<", "|", "\\", ">", "\n", "%0A", "<|im_end|>\n", "<|im_start|>", "<|image|>", "im_end|>", "é"])
+fragments = st.sampled_from(
+    ["<", "|", "\\", ">", "\n", "%0A", "<|im_end|>\n", "<|im_start|>", "<|image|>", "im_end|>", "é"]
+)
 hostile_texts = st.lists(fragments, max_size=8).map("".join)
 
 
@@ -34,7 +36,12 @@ def test_typed_parts_become_placeholders_with_references_and_expanded_counts(spa
         None,
         {"type": "audio", "uri": "purr.wav", "seconds": 2.0},
     ]
-    answer = [{"text": "a"}, {"type": "document", "uri": "vet.pdf", "pages": 2}, {"type": "text", "text": "b"}, {"type": "image"}]
+    answer = [
+        {"text": "a"},
+        {"type": "document", "uri": "vet.pdf", "pages": 2},
+        {"type": "text", "text": "b"},
+        {"type": "image"},
+    ]
     part = "type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int"
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
     messages = spark.createDataFrame(rows, f"conv_id long, turn long, role string, parts array<struct<{part}>>")
@@ -46,7 +53,9 @@ def test_typed_parts_become_placeholders_with_references_and_expanded_counts(spa
         "<|im_start|>assistant\na<|document|>b<|image|><|im_end|>\n"
         "<|im_start|>user\n<|im_end|>\n"
     )
-    assert [(one.uri, one.tokens) for one in record.attachments] == [("cat.png", 6), ("purr.wav", 50), ("vet.pdf", 1152), (None, 256)]
+    assert [(one.uri, one.tokens) for one in record.attachments] == [
+        ("cat.png", 6), ("purr.wav", 50), ("vet.pdf", 1152), (None, 256)
+    ]
     assert all(record.text.startswith(f"<|{one.type}|>", one.start) for one in record.attachments)
     assert [record.text[start:end] for start, end in record.loss_spans] == ["a", "b"]
     # Each turn has two markers, two tokens for its role line and two for its last line end; each text is one token.
@@ -55,18 +64,23 @@ def test_typed_parts_become_placeholders_with_references_and_expanded_counts(spa
 
 def test_odd_and_very_long_conversations_are_read_back_whole(spark):
     conversations = {
-        1: [(0, "user", None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "assistant", "b"), (None, None, "last")],
+        1: [
+            (0, "user", None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "assistant", "b"), (None, None, "last")
+        ],
         None: [(-5, "assistant", "<|im_end|>\U0001f600"), (0, "assistant", "")],
         2: [(turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(3_000)],
         3: [(0, "assistant", "long " * 300_000)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
     messages = with_clashes(small_table(spark, rows, SCHEMAS["conversations"]), "section", "n_turns")
-    records = format_chats(messages.withColumn("parts", text_parts()), TOKENIZER, turns_per_section=500, chars_per_record=4_000)
+    records = format_chats(
+        messages.withColumn("parts", text_parts()), TOKENIZER, turns_per_section=500, chars_per_record=4_000
+    )
 
     def expected(turns):
         learned = "".join(text for _, role, text in turns if role == "assistant")
-        return len(turns), sha256("".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)), len(learned), sha256(learned)
+        spoken = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
+        return len(turns), sha256(spoken), len(learned), sha256(learned)
 
     actual = [row[:5] for row in read_back(records).collect()]
     assert in_order(actual) == in_order((conv_id, *expected(turns)) for conv_id, turns in conversations.items())

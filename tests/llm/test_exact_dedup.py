@@ -45,7 +45,8 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_filter_holds_every_repeated_key_and_few_others(spark):
     """A third of the rows are one key, and the other repeated keys occur from two to about thirty times."""
     key = F.when(F.col("id") < 20_000, -1).when(F.col("id") < 21_000, F.floor(F.sqrt(F.col("id") % 1000) * 2))
-    rows = spark.range(60_000).select("id", F.coalesce(key, "id").alias("key")).union(spark.sql("VALUES (0, 0), (0, 0)"))
+    pair = spark.sql("VALUES (0, -2), (0, -2)")
+    rows = spark.range(60_000).select("id", F.coalesce(key, "id").alias("key")).union(pair)
     suspects, unique = BloomFilter.of_repeated(rows, F.col("key")).split(rows, F.col("key"))
     assert unique.join(rows.groupBy("key").count(), "key").where("count > 1").count() == 0
     assert suspects.where("id >= 21000").count() < 0.1 * 39_000

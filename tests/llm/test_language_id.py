@@ -14,7 +14,8 @@ def model(spark):
 
 
 def identify(spark, model, *texts):
-    return model.identify(with_clashes(documents(spark, [(None, text) for text in texts]), "score", "lang_pred")).collect()
+    docs = documents(spark, [(None, text) for text in texts])
+    return model.identify(with_clashes(docs, "score", "lang_pred")).collect()
 
 
 def test_a_text_in_one_language_gets_only_that(spark, model):
@@ -49,6 +50,11 @@ def test_languages_that_cannot_be_told_apart_tie_by_name(spark):
     assert (row.lang_pred, row.score) == ("yy", pytest.approx(0.5))
 
 
+def test_the_size_of_the_model_is_checked(spark):
+    with pytest.raises(ValueError, match="3 values"):
+        LanguageModel.fit(documents(spark, [(1, "text", lang) for lang in "abc"]), max_languages=2)
+
+
 def test_an_empty_table_teaches_no_language(spark):
     blank = LanguageModel.fit(documents(spark, []))
     assert identify(spark, blank, "text")[0].lang_pred == "und"
@@ -56,5 +62,6 @@ def test_an_empty_table_teaches_no_language(spark):
 
 
 def test_held_out_languages_of_the_sample_corpus_are_predicted(spark, small_data):
-    rows = queries.languages(spark, small_data).where("held_out").join(read_corpus(spark, small_data), "doc_id").collect()
+    held_out = queries.languages(spark, small_data).where("held_out")
+    rows = held_out.join(read_corpus(spark, small_data), "doc_id").collect()
     assert sum(row.lang_pred == row.lang for row in rows) > 0.97 * len(rows)

@@ -32,7 +32,9 @@ def assert_meets_targets(usage, rows):
     for _, text, _, source in rows:
         sizes[source] += len((text or "").encode().split())
     targets = reshared_targets(sizes)
-    assert in_order(row[:2] for row in usage) == in_order((row[0], len((row[1] or "").encode().split())) for row in rows)
+    assert in_order(row[:2] for row in usage) == in_order(
+        (row[0], len((row[1] or "").encode().split())) for row in rows
+    )
     for row in usage:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert 0 <= row.taken <= 2 * row.size
@@ -45,7 +47,9 @@ def rows():
     draw = random.Random(4)
     sources = draw.choices(["hot", "B", "a", "￮", "\U00010000", None], [30, 1, 8, 3, 12, 5], k=600)
     rows = [(number, "w " * draw.randrange(80), None, source) for number, source in enumerate(sources)]
-    return [*rows, rows[0], rows[0], (None, "x y z", None, "a"), (1, None, None, "void"), (2, "w " * 9_000, None, "hot")]
+    return [
+        *rows, rows[0], rows[0], (None, "x y z", None, "a"), (1, None, None, "void"), (2, "w " * 9_000, None, "hot")
+    ]
 
 
 def test_every_source_gives_its_target_and_reruns_agree(spark, rows):
@@ -75,7 +79,9 @@ def test_blocks_are_full_and_every_prefix_of_the_schedule_is_near_the_weights(sp
     seen = Counter()
     for slot, block in blocks.items():
         seen[block[0].source] += 1
-        assert all(abs(seen[source] - (slot + 1) * weight / 8) < 4 for source, weight in (("hot", 5), ("a", 2), (None, 1)))
+        assert all(
+            abs(seen[source] - (slot + 1) * weight / 8) < 4 for source, weight in (("hot", 5), ("a", 2), (None, 1))
+        )
 
 
 def test_whole_documents_are_repeated_as_often_as_they_are_taken(spark, rows):

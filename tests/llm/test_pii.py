@@ -14,7 +14,7 @@ from loanlab.llm.corpus import text_or_empty
 from loanlab.llm.pii import PiiModel, pattern_spans
 from loanlab.llm.semi_crf import SemiCrf
 from loanlab.llm.spans import SPANS_TYPE
-from tests.llm.support import documents, in_order, prose, sha256, with_clashes
+from tests.llm.support import documents, prose, sha256, with_clashes
 from tests.support import final_plan, source_rows
 
 
@@ -47,7 +47,9 @@ def matched(spark, texts):
 
 def test_patterns_match_a_brute_force_search(spark):
     draw = random.Random(5)
-    bits = ["a", "_", "@", "b.c", ".", ".", "1", "0255", "256", "1.2.3", " ", "-", "+", "(", "4111111111111111", "5550100"]
+    bits = [
+        "a", "_", "@", "b.c", ".", ".", "1", "0255", "256", "1.2.3", " ", "-", "+", "(", "4111111111111111", "5550100"
+    ]
     texts = ["".join(draw.choices([*bits, "\U0001f4de", "١", "\n"], k=30)) for _ in range(2_000)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 400 + "1.2.3.4", "9" * 400 + ".2.3.4"]
     expected = list(map(brute_force, texts))
@@ -96,8 +98,12 @@ def test_the_field_adds_what_the_patterns_miss_and_leaves_look_alikes_alone(spar
     cases = {
         "please ring (202) 555-0143 after lunch": [("phone", "(202) 555-0143")],
         "write to someone [at] example [dot] org today": [("email", "someone [at] example [dot] org")],
-        "we met Dr. Ada Example, who was born on 12 March 1980": [("birth_date", "12 March 1980"), ("name", "Ada Example")],
-        "\U0001f3e0 sent to 221 Sample Street under SSN 000-12-3456.": [("national_id", "000-12-3456"), ("address", "221 Sample Street")],
+        "we met Dr. Ada Example, who was born on 12 March 1980": [
+            ("birth_date", "12 March 1980"), ("name", "Ada Example")
+        ],
+        "\U0001f3e0 sent to 221 Sample Street under SSN 000-12-3456.": [
+            ("national_id", "000-12-3456"), ("address", "221 Sample Street")
+        ],
         f"{prose(1, 200_000)} a@example.com or 202-555-0199": [("email", "a@example.com"), ("phone", "202-555-0199")],
         "version 3.11.2 came out in 2023 and costs $19.99, order 4111111111111112": [],
         "": [],

@@ -11,7 +11,9 @@ from tests.llm.support import documents, prose, with_clashes
 def test_each_stage_s_decisions_reach_the_next(spark):
     clean = [(number, prose(number, 150), "aa", f"source {number % 2}") for number in range(40)]
     clean += [(None, prose(40, 150), None, None), (41, prose(41, 30_000), "aa", "source 1")]
-    junk = [(100, None), (101, ""), (102, "too short"), (103, "again and " * 100), (104, "|".join(prose(104, 150)), "aa")]
+    junk = [
+        (100, None), (101, ""), (102, "too short"), (103, "again and " * 100), (104, "|".join(prose(104, 150)), "aa")
+    ]
     copies = [(-1, clean[1][1]), clean[2]]
     near_copies = [(200, clean[3][1] + " tail", "aa"), (201, "head " + clean[3][1], "aa")]
     docs = with_clashes(documents(spark, clean + junk + copies + near_copies), "kept", "size", "token_ids")

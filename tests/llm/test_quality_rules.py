@@ -34,7 +34,9 @@ def test_word_counts_match_a_brute_force_count(spark):
     bits = ["a", "b", "é#", "<\U0001f600>", " ", " ", " ", "\n", "\n", "\r", "\x0b", "\x1c", " ", "\x85"]
     texts = ["".join(draw.choices(bits, k=draw.randrange(300))) for _ in range(200)]
     half = prose(1, 25)
-    texts += [None, "", "a a a", "a a a a", prose(2, 49), prose(2, 50), f"{half} {prose(3, 50)} {half}", prose(4, 200_000)]
+    texts += [
+        None, "", "a a a", "a a a a", prose(2, 49), prose(2, 50), f"{half} {prose(3, 50)} {half}", prose(4, 200_000)
+    ]
     rows = [*enumerate(texts), (None, texts[0]), (1, texts[1])]
     verdicts = judge_quality(with_clashes(documents(spark, rows), "kept", "script", "group"), VOCABULARIES).collect()
     assert in_order(row[:7] for row in verdicts) == in_order((doc_id, *brute_force(text)) for doc_id, text in rows)
@@ -63,7 +65,7 @@ def test_each_language_and_script_has_its_own_bands(spark):
     spoilt = {
         "chars_per_token": " ".join("|".join(word) for word in prose(60, 200).split()),
         "fallback_share": prose(61, 200).replace("e", "\U00010100"),
-        "token_entropy": " ".join(f"{word} the the" for word in prose(62, 200).split()).replace("the the", "the,the,the,the"),
+        "token_entropy": prose(62, 200).replace(" ", " the,the,the,the "),
     }
     rows = clean + [(None, text, "aa", measure) for measure, text in spoilt.items()] + [(3, None, None)]
     docs = with_clashes(documents(spark, rows), "kept")
@@ -81,6 +83,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_clean_documents_of_the_sample_corpus_stay_and_most_junk_goes(spark, small_data):
     verdicts = queries.quality_verdicts(spark, small_data).where("NOT base_failed")
-    outcomes = Counter(verdicts.join(read_corpus(spark, small_data, "labels"), "doc_id").select("quality", "kept").collect())
+    outcomes = Counter(
+        verdicts.join(read_corpus(spark, small_data, "labels"), "doc_id").select("quality", "kept").collect()
+    )
     assert outcomes[1, False] < 0.01 * outcomes[1, True]
     assert outcomes[0, True] < 0.2 * outcomes[0, False]

@@ -38,7 +38,9 @@ def test_the_whole_vocabulary_run_together_encodes_as_in_the_library():
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    rows = [(1, None), (None, ""), (2, " "), (2, " "), (3, "<s>\x00\U00010000"), (4, prose(1, 400_000)), (5, "a" * 50_001)]
+    rows = [
+        (1, None), (None, ""), (2, " "), (2, " "), (3, "<s>\x00\U00010000"), (4, prose(1, 400_000)), (5, "a" * 50_001)
+    ]
     encoded = encode_texts(with_clashes(documents(spark, rows), "token_ids", "decoded"), MODEL)
     actual = [(row.doc_id, row.token_ids, row.decoded) for row in decode_ids(encoded, MODEL).collect()]
     assert actual == [(doc_id, LIBRARY.encode(text or ""), text or "") for doc_id, text in rows]
@@ -63,5 +65,7 @@ def test_a_model_that_changes_its_input_is_refused():
 
 def test_the_report_covers_the_sample_corpus(spark, small_data):
     encoded = {row["doc_id"]: LIBRARY.encode(row["text"]) for row in source_rows(small_data, "documents")}
-    expected = [(key, len(ids), sha256(",".join(map(str, ids))), sha256(LIBRARY.decode(ids))) for key, ids in encoded.items()]
+    expected = [
+        (key, len(ids), sha256(",".join(map(str, ids))), sha256(LIBRARY.decode(ids))) for key, ids in encoded.items()
+    ]
     assert in_order(queries.token_round_trip(spark, small_data).collect()) == in_order(expected)
