@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they are given. Any column may be null, rows may repeat, and an empty table stays empty.
+the columns that they are given, including further ones of any name. Every stage reads texts whole, however long, takes
+null in any column, and turns an empty table into an empty table.
 """
 
 from functools import partial
@@ -20,27 +21,39 @@ from loanlab.sources.scratch import materialize_result
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short or repetitive, or that tokenise unlike the others of their language."""
+    """Drop texts that are null, short or repetitive, or that tokenise unlike the others of their language.
+
+    Rows with the same text and language share a verdict, whatever their ids.
+    """
     return drop_low_quality(docs, public_vocabularies())
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id."""
+    """Keep one row of each text, that with the largest id. Null equals empty, and a null id is the smallest."""
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts that are linked by sharing 80% of their five-word shingles."""
+    """Keep the smallest id of each group of texts that are linked by sharing 80% of their five-word shingles.
+
+    Rows without an id or without words always stay, and rows with the same id stay or go together.
+    """
     return drop_near_duplicates(docs, Similarity(width=5, threshold=0.8))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source has its weight, and interleave the sources evenly."""
+    """Leave out or repeat whole documents until each source has its weight, and interleave the sources evenly.
+
+    Null is a source of its own, rows without words are left out, and a repeated row counts as often as it occurs.
+    """
     return production_mix(docs).documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's id, language, source and ``token_ids``, with their number and digests of them and of their decoding."""
+    """One row per input row: id, language, source, ``token_ids``, their number and digests of the round trip.
+
+    A null or empty text has no ids.
+    """
     encoded = encode_texts(docs, PieceModel.load(), round_trip=True)
     return encoded.select("doc_id", "lang", "source", *token_digests(), "token_ids")
 
@@ -55,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared storage as Parquet and read again."""
+    """Apply all stages to the folder's documents. Each result is stored as shared Parquet and read again."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
