@@ -67,7 +67,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _take_database(options: dict) -> DatabaseTable | None:
-    url, table, file, limit = (options.pop(f"database_{part}") for part in ("url", "table", "properties", "connections"))
+    url, table, file, limit = (
+        options.pop(f"database_{part}") for part in ("url", "table", "properties", "connections")
+    )
     return DatabaseTable(url, table, json.loads(file.read_text()) if file else {}, limit) if url else None
 
 

@@ -83,7 +83,8 @@ def _pool_each_range(blocks: DataFrame, group: str) -> DataFrame:
     )
     opens_range = (F.row_number().over(in_order) == 1).alias("opens_range")
     marked = runs.select(group, RANGE, "score", opens_range, "positives", "negatives")
-    return marked.sortWithinPartitions(group, RANGE, "score").mapInArrow(pool_batches, marked.schema).drop("opens_range")
+    ordered = marked.sortWithinPartitions(group, RANGE, "score")
+    return ordered.mapInArrow(pool_batches, marked.schema).drop("opens_range")
 
 
 def calibration_table(scored: DataFrame, steps: DataFrame, group: str) -> DataFrame:

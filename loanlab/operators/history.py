@@ -160,7 +160,8 @@ def warning_signals(performance: DataFrame) -> DataFrame:
     )
     month, is_late = F.col(MONTH), F.col("delinquency_months") >= 1
     so_far = Window.partitionBy(LOAN_ID, AGENCY).orderBy(MONTH)
-    last_year, life = so_far.rangeBetween(-11, 0), so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_year = so_far.rangeBetween(-11, 0)
+    life = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     signals = {
         "reported_months": F.count("*").over(last_year).cast("int"),
         "late_months": F.count_if(is_late).over(last_year).cast("int"),

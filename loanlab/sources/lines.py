@@ -155,9 +155,14 @@ DeliveredFiles = ArchivedFiles | TextFiles
 
 
 def delivered_files(
-    spark: SparkSession, data_dir: str, glob: str, files: str | None = None, optional: bool = False, header: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    glob: str,
+    files: str | None = None,
+    optional: bool = False,
+    header: bool = False,
 ) -> DeliveredFiles:
-    """The delivered files whose path within ``data_dir`` matches ``glob``, less their first lines if that is a ``header``.
+    """The delivered files whose path within ``data_dir`` matches ``glob``, less any ``header`` line.
 
     ``data_dir`` holds either the files themselves or their archive, the table ``file_lines``. ``files`` is a glob of
     text files anywhere else to read instead.

@@ -165,7 +165,7 @@ class StoredTable:
         self._commit(version, _Contents(version, rows.schema.json(), batches=[batch] if batch else []))
 
     def append(self, change: DataFrame, batch: str | None = None, position: int | None = None) -> None:
-        """Add a change, but not again under a ``batch`` name, or up to a ``position`` of a stream, that is already in."""
+        """Add a change, unless its ``batch`` name or its ``position`` in a stream has been taken in already."""
         contents = self._contents()
         if batch in contents.batches or (position is not None and position <= contents.position):
             return
@@ -285,7 +285,7 @@ class Outputs:
         return table.read().select(*rows.columns)
 
     def store_once(self, name: str, build: Build, inputs: str) -> DataFrame:
-        """Return a table, building and storing it first unless a run finished it from ``inputs`` of this fingerprint."""
+        """Return a table, building and storing it first unless a run finished it from the same ``inputs``."""
         table = self.table(name)
         if inputs not in table.batches():
             with scratch_scope():

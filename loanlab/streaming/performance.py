@@ -60,7 +60,9 @@ def stream_ingest_performance_files(
 
     def parse(batch: DataFrame) -> list[DataFrame]:
         lines, layouts = numbered(batch), [agency.performance for agency in AGENCIES]
-        parsed = [parse_layout(lines.where(path_matches(each.glob, whole=False)), each, keep=ORIGIN) for each in layouts]
+        parsed = [
+            parse_layout(lines.where(path_matches(each.glob, whole=False)), each, keep=ORIGIN) for each in layouts
+        ]
         rows = union_common(tag_agency(part.rows, agency) for part, agency in zip(parsed, AGENCIES)).select(
             "file_path", "line_no", "delivered_at", *LOAN_KEY, "report_period", "cur_actual_upb", STATUS, CLOSING_CODE
         )

@@ -52,7 +52,9 @@ def test_applicant_files_can_be_saved_as_the_register(spark, tmp_path):
 def test_a_rerun_names_the_current_and_the_superseded_copy(spark, tmp_path, capsys):
     data_dir = add_rows(tmp_path, applicant_records=[{"applicant_id": number} for number in (7, 8, 9)])
     for _ in range(2):
-        cli.main(["lookup_applicants", "--data-dir", data_dir, "--applicant-ids", "7", "9", "--save-as", f"{data_dir}/found"])
+        cli.main(
+            ["lookup_applicants", "--data-dir", data_dir, "--applicant-ids", "7", "9", "--save-as", f"{data_dir}/found"]
+        )
     report = f"  current: {data_dir}/found/v000002\n  superseded, safe to remove: {data_dir}/found/v000001\n"
     assert capsys.readouterr().out.endswith(report)
     assert tuples(spark.read.parquet(f"{data_dir}/found/v000002").select("applicant_id")) == [(7,), (9,)]

@@ -64,7 +64,9 @@ def test_lines_of_the_wrong_width_are_quarantined_with_their_file(spark, tmp_pat
 def test_exactly_the_first_line_of_each_file_is_skipped_without_a_copy(spark, tmp_path, monkeypatch, block_bytes):
     monkeypatch.setattr(line_sources, "materialize", lambda _: pytest.fail("the lines were copied"))
     for name in "abc":
-        (tmp_path / f"{name}.txt").write_text("".join(f"{line_of(FANNIE_ACQUISITION, channel=c)}\n" for c in "HH" + "R" * 99))
+        (tmp_path / f"{name}.txt").write_text(
+            "".join(f"{line_of(FANNIE_ACQUISITION, channel=c)}\n" for c in "HH" + "R" * 99)
+        )
     small_steps = {"files.maxPartitionBytes": block_bytes, "files.minPartitionNum": "1", "files.openCostInBytes": "0"}
     small_steps |= {"execution.arrow.maxRecordsPerBatch": "7"}
     with settings(spark, {f"spark.sql.{key}": value for key, value in small_steps.items()}):

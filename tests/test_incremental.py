@@ -100,8 +100,9 @@ def test_a_one_month_delivery_neither_shuffles_nor_rewrites_other_quarters(spark
     lines = [line_of(FANNIE_PERFORMANCE, loan_seq_no=loan, report_period="05/01/2018") for loan in ("7", "new")]
     add_rows(data_dir, file_lines=file_of("fannie/Performance.txt", lines))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pending = maintenance.upsert_performance_months(spark, data_dir, output_dir, compact=False)
         # The quarter's hundred rows are shuffled once to be matched, and their keys once more.
-        assert 0 < shuffled_rows(maintenance.upsert_performance_months(spark, data_dir, output_dir, compact=False)) < 250
+        assert 0 < shuffled_rows(pending) < 250
     merged = maintenance.upsert_performance_months(spark, data_dir, output_dir)
 
     assert tuples(merged.groupBy("merge_action").count()) == [("inserted", 1), ("kept", 599), ("updated", 1)]
@@ -109,24 +110,30 @@ def test_a_one_month_delivery_neither_shuffles_nor_rewrites_other_quarters(spark
 
 
 def test_the_refreshed_training_table_is_that_of_the_final_records_and_history(spark, tmp_path):
+    def headed(layout, rows):
+        return ["|".join(layout.fields), *(line_of(layout, **row) for row in rows), "cut|line"]
+
     def release(name, delivered_at, records, months):
-        return [
-            row
-            for kind, layout, rows in (("Acquisition", FANNIE_ACQUISITION, records), ("Performance", FANNIE_PERFORMANCE, months))
-            for lines in [["|".join(layout.fields), *(line_of(layout, **row) for row in rows), "cut|line"]]
-            for row in file_of(f"fannie/{kind}{name}.txt", lines, delivered_at)
-        ]
+        loans = file_of(f"fannie/Acquisition{name}.txt", headed(FANNIE_ACQUISITION, records), delivered_at)
+        return loans + file_of(f"fannie/Performance{name}.txt", headed(FANNIE_PERFORMANCE, months), delivered_at)
 
     records, months = agency_tables(planted_loans(20), "fannie", "03/{}")
     removed, repeated, restored, unscored, new, *others = records
     unscored = unscored | {"credit_score": None}
     start = [removed, repeated, repeated, restored | {"original_dti": "?"}, unscored, *others]
-    april = release("1", APRIL, [repeated, restored, {"channel": "R"}], [{"loan_seq_no": new["loan_seq_no"], "cur_delinquency": "R"}])
+    april = release(
+        "1",
+        APRIL,
+        [repeated, restored, {"channel": "R"}],
+        [{"loan_seq_no": new["loan_seq_no"], "cur_delinquency": "R"}],
+    )
     corrections = [removed | {"original_ltv": "?"}, repeated | {"credit_score": "850"}, new | {"credit_score": "850"}]
     july = release("2", JULY, corrections, [{"loan_seq_no": new["loan_seq_no"], "cur_delinquency": "0"}, {"msa": "1"}])
 
     freddie, output_dir = {"freddie_origination": [], "freddie_performance": []}, str(tmp_path / "out")
-    first = add_rows(tmp_path / "first", fannie_acquisition=start, fannie_performance=months, file_lines=april, **freddie)
+    first = add_rows(
+        tmp_path / "first", fannie_acquisition=start, fannie_performance=months, file_lines=april, **freddie
+    )
     maintenance.refresh_training_table(spark, first, output_dir, header=True)
     without_history = add_rows(tmp_path / "second", file_lines=april + july)
     for _ in range(2):

@@ -145,7 +145,9 @@ def test_later_labels_never_affect_a_backtest_and_its_forest_keeps_up_with_the_c
         return training.backtest_by_vintage(spark, data_dir, cutoff_years=(2009,)).first().roc_area
 
     loans = list(planted_loans(8000))
-    earlier, later = ([loan | {"originate_year": year} for loan in loans[half::2]] for half, year in enumerate((2008, 2009)))
+    earlier, later = (
+        [loan | {"originate_year": year} for loan in loans[half::2]] for half, year in enumerate((2008, 2009))
+    )
     labels = [loan[LABEL] == "Y" for loan in later]
     true_area = area("true", later)
     assert sum(labels) >= 500 and true_area >= roc_area(labels, [-loan["credit_score"] for loan in later]) - 0.05

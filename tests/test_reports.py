@@ -46,7 +46,9 @@ def test_drift_puts_a_value_on_a_cut_into_the_lower_bin_and_counts_a_request_onc
     drift = run(quality.applicant_drift, training_loans=training, applicant_forms=forms)
     shares = [(count + 0.5) / 9 for count in (2, 1, 0, 0, 0, 0, 0, 0, 0, 1)]
     index = sum((share - 0.1) * math.log(share / 0.1) for share in shares)
-    assert_rows(drift.where("feature_name IN ('credit_score', 'mip')"), ("credit_score", 10, 4, index), ("mip", 0, 0, None))
+    assert_rows(
+        drift.where("feature_name IN ('credit_score', 'mip')"), ("credit_score", 10, 4, index), ("mip", 0, 0, None)
+    )
 
 
 def test_incidence_lets_payoffs_compete_and_young_loans_leave(run):
@@ -66,7 +68,9 @@ def test_incidence_lets_payoffs_compete_and_young_loans_leave(run):
     )
 
 
-SCORES = rows_of("model_name score label", ("m", 0.9, 0), ("m", 0.9, 1), ("m", math.nan, 1), ("m", 0.5, None), ("none", 1, 0))
+SCORES = rows_of(
+    "model_name score label", ("m", 0.9, 0), ("m", 0.9, 1), ("m", math.nan, 1), ("m", 0.5, None), ("none", 1, 0)
+)
 SCORES += rows_of("model_name score label", *[("m", 0.5, 0)] * 5, ("m", 0.2, 1))
 
 
@@ -112,13 +116,14 @@ def test_vintage_curves_include_the_age_itself_and_loans_without_history(run):
     loans = rows_of("loan_seq_no first_payment_date", *zip("abc", ["200501"] * 3), ("a", "200701"), ("d", "2005"))
     history = months("a", m12="3", m40="3") + months("b", m13="3") + months("d", m1="3")
     curves = run(default_rates.vintage_default_curves, freddie_origination=loans, freddie_performance=history)
-    assert_rows(curves.drop("agency_name"), (2005, 12, 3, 1, 1 / 3), *[(2005, age, 3, 2, 2 / 3) for age in range(24, 121, 12)])
+    assert_rows(
+        curves.drop("agency_name"), (2005, 12, 3, 1, 1 / 3), *[(2005, age, 3, 2, 2 / 3) for age in range(24, 121, 12)]
+    )
 
 
 def test_reported_losses_take_the_least_figure_and_keep_gains(run):
-    loans = rows_of(
-        "loan_seq_no first_payment_date original_upb", ("a", "200501", "90"), ("a", "200601", "100"), ("b", "200501", "100"), ("c",)
-    )
+    terms = [("a", "200501", "90"), ("a", "200601", "100"), ("b", "200501", "100"), ("c", None, None)]
+    loans = rows_of("loan_seq_no first_payment_date original_upb", *terms)
     losses = rows_of("loan_seq_no actual_loss", ("a", "-9"), ("a", "-30"), ("b", "10"), ("c", "?"), ("orphan", "-99"))
     assert_rows(
         run(portfolio.freddie_loss_by_vintage, freddie_origination=loans, freddie_performance=losses),
@@ -130,7 +135,9 @@ def test_reported_losses_take_the_least_figure_and_keep_gains(run):
 def test_the_key_audit_lists_only_loans_with_a_fault(run):
     audit = run(
         quality.loan_key_audit,
-        fannie_acquisition=rows_of("loan_seq_no channel", *zip(["fine", "new", "both", "copy", "copy", None]), ("copy", "R")),
+        fannie_acquisition=rows_of(
+            "loan_seq_no channel", *zip(["fine", "new", "both", "copy", "copy", None]), ("copy", "R")
+        ),
         fannie_performance=rows_of("loan_seq_no", *zip(["fine", "both", "copy", "fine ", "fine ", None])),
         freddie_performance=rows_of("loan_seq_no", ("both",)),
     )
@@ -179,12 +186,17 @@ def test_domains_include_their_bounds_and_principal_must_be_whole_thousands(run)
     violations = run(quality.training_domain_violations, training_loans=loans, state_codes=STATES).drop("agency_name")
     assert violations.count() == 11
     assert_rows(
-        violations.where("null_rows < 5"), ("credit_score", 5, 1, 2, 2), ("original_upb", 5, 0, 2, 1), ("property_state", 5, 1, 2, 1)
+        violations.where("null_rows < 5"),
+        ("credit_score", 5, 1, 2, 2),
+        ("original_upb", 5, 0, 2, 1),
+        ("property_state", 5, 1, 2, 1),
     )
 
 
 def test_lookups_count_distinct_records_and_a_null_id_matches_nothing(run):
-    register = rows_of("applicant_id first_name last_name", (1, "A", None), (1, "A", None), (2, "B", "x"), (2, "B", "y"), (None, "C"))
+    register = rows_of(
+        "applicant_id first_name last_name", (1, "A", None), (1, "A", None), (2, "B", "x"), (2, "B", "y"), (None, "C")
+    )
     requests = rows_of("lookup_id applicant_id", (10, 1), (10, 1), (11, 2), (12, 3), (13, None))
     assert_rows(
         run(scoring.resolve_applicant_lookups, applicant_records=register, lookup_requests=requests),
@@ -210,7 +222,9 @@ def test_a_bin_holds_its_lower_edge_and_the_last_also_its_upper(run):
 
 
 def test_states_roll_up_into_regions_and_unlisted_ones_into_unknown(run):
-    loans = rows_of(f"property_state original_upb {LABEL}", ("CA", 30, "Y"), ("WA", 10, "N"), ("ca", None, "Y"), (None, None, "N"))
+    loans = rows_of(
+        f"property_state original_upb {LABEL}", ("CA", 30, "Y"), ("WA", 10, "N"), ("ca", None, "Y"), (None, None, "N")
+    )
     assert_rows(
         run(default_rates.default_rate_by_region, training_loans=loans, state_codes=STATES),
         ("state", "W", "CA", 1, 1, 1.0, 30, 1.0),
@@ -223,7 +237,9 @@ def test_states_roll_up_into_regions_and_unlisted_ones_into_unknown(run):
 
 
 def test_the_grid_rounds_scores_down_and_ratios_up(run):
-    loans = rows_of(f"credit_score original_ltv {LABEL}", (700, 80, "Y"), (719, 81, "N"), (-1, 71, "N"), (None, 80, "Y"))
+    loans = rows_of(
+        f"credit_score original_ltv {LABEL}", (700, 80, "Y"), (719, 81, "N"), (-1, 71, "N"), (None, 80, "Y")
+    )
     assert_rows(
         run(default_rates.default_rate_score_ltv_grid, training_loans=loans).drop("default_rate"),
         *[(700, 80, 1, 1), (700, 90, 1, 0), (-20, 80, 1, 0)],
@@ -248,15 +264,23 @@ def test_the_horizon_includes_its_last_month_and_leaves_young_loans_open(run):
 
 def test_the_preview_orders_by_code_point_with_null_first_and_nan_last(run):
     ordered = [("B", 1.0), ("a", None), ("a", 2.0), ("a", 2.0), ("a", math.nan), *zip("bcdefg", [0.0] * 6)]
-    preview = run(training_table.preview_training_rows, training_loans=rows_of("loan_seq_no original_interest_rate", *ordered[::-1]))
+    preview = run(
+        training_table.preview_training_rows,
+        training_loans=rows_of("loan_seq_no original_interest_rate", *ordered[::-1]),
+    )
     expected = [(position, *row) for position, row in enumerate(ordered[:10], 1)]
     assert_rows(preview.select("position", "loan_seq_no", "original_interest_rate"), *expected)
 
 
 def test_only_well_formed_ids_have_a_vintage(run):
     unreadable = ["f107Q2000314", " F107Q2", "F107Q5", "F10７Q2", None]
-    vintages = run(records.loan_id_vintage, freddie_origination=rows_of("loan_seq_no", *zip(["F107Q2000314", "A999Q4", *unreadable])))
-    assert_rows(vintages, ("F107Q2000314", "07", "Q2"), ("A999Q4", "99", "Q4"), *[(id_, None, None) for id_ in unreadable])
+    vintages = run(
+        records.loan_id_vintage,
+        freddie_origination=rows_of("loan_seq_no", *zip(["F107Q2000314", "A999Q4", *unreadable])),
+    )
+    assert_rows(
+        vintages, ("F107Q2000314", "07", "Q2"), ("A999Q4", "99", "Q4"), *[(id_, None, None) for id_ in unreadable]
+    )
 
 
 def test_only_plain_spaces_become_underscores(run):
@@ -269,7 +293,9 @@ def test_blank_text_is_not_null_and_an_empty_table_has_no_share(run):
     profile = run(quality.null_profile, fannie_acquisition=rows_of("mip", *zip([None, "", " ", "999"])))
     assert profile.count() == 108
     assert_rows(
-        profile.where("column_name = 'mip'"), ("fannie_acquisition", "mip", 4, 1, 0.25), ("freddie_origination", "mip", 0, 0, None)
+        profile.where("column_name = 'mip'"),
+        ("fannie_acquisition", "mip", 4, 1, 0.25),
+        ("freddie_origination", "mip", 0, 0, None),
     )
 
 
@@ -281,11 +307,14 @@ def test_a_modification_s_outcome_is_the_first_that_fits(run):
         *months("pending", m11="0 modified", m22="0 modified"),
         *months("never", m0="0", m1="3"),
     ]
-    assert_rows(run(portfolio.modification_outcomes, freddie_performance=history), ("freddie", 2010, 4, 1, 1, 1, 1, 0.25))
+    assert_rows(
+        run(portfolio.modification_outcomes, freddie_performance=history), ("freddie", 2010, 4, 1, 1, 1, 1, 0.25)
+    )
 
 
 def test_warning_signals_look_a_year_back_and_their_label_a_year_ahead(run):
-    history = months("a", m0="2", m1="1", m11="X", m12="0", m13="3", m14="0") + months("b", m0="0", m1="0 01") + months("c", m0="0")
+    history = months("a", m0="2", m1="1", m11="X", m12="0", m13="3", m14="0")
+    history += months("b", m0="0", m1="0 01") + months("c", m0="0")
     assert_rows(
         run(portfolio.early_warning_signals, freddie_performance=history * 2).drop("agency_name", "balance"),
         ("a", date(2010, 1, 1), 2, 1, 1, 2, 0, "N"),
@@ -300,10 +329,21 @@ def test_warning_signals_look_a_year_back_and_their_label_a_year_ahead(run):
 def test_expected_loss_weighs_probabilities_by_the_latest_balance_that_is_not_negative(spark, run):
     history = rows_of(
         "loan_seq_no report_period cur_actual_upb zero_balance_code net_sale_proceeds",
-        *[("a", "201001", "500"), ("a", "201002", "300"), ("a", "201002", "200"), ("a", "201003", "-1"), ("c", "201001", "0")],
-        *[("sold", "201001", "100", "09", "60"), ("covered", "201001", "100", "09", "C"), ("unknown", "201001", "900", "09")],
+        ("a", "201001", "500"),
+        ("a", "201002", "300"),
+        ("a", "201002", "200"),
+        ("a", "201003", "-1"),
+        ("c", "201001", "0"),
+        ("sold", "201001", "100", "09", "60"),
+        ("covered", "201001", "100", "09", "C"),
+        ("unknown", "201001", "900", "09"),
     )
-    loans = [("freddie", "a", "CA", 900, 0.1), ("freddie", "b", "CA", 100, 0.5), ("freddie", "c", "NY", 70, 0.9), ("fannie", "a", "CA", -5, 0.9)]
+    loans = [
+        ("freddie", "a", "CA", 900, 0.1),
+        ("freddie", "b", "CA", 100, 0.5),
+        ("freddie", "c", "NY", 70, 0.9),
+        ("fannie", "a", "CA", -5, 0.9),
+    ]
     schema = "agency_name string, loan_seq_no string, property_state string, original_upb int, probability double"
     assert_rows(
         expected_losses(small_table(spark, loans, schema), run(LoanBook.read, freddie_performance=history)),

@@ -78,9 +78,13 @@ def test_scratch_tables_go_with_their_scope(spark):
     def exists(rows):
         return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
 
+    def build():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0]
+
     steps = []
     with scratch.scratch_scope():
-        result = scratch.materialize_result(spark, lambda: steps.append(scratch.materialize(spark.range(3))) or steps[0])
+        result = scratch.materialize_result(spark, build)
         assert result.count() == 3 and not exists(steps[0])
     assert not exists(result)
 
