@@ -1,7 +1,7 @@
 """Bloom filters made of built-in aggregates, which let most rows of a large table skip a shuffle.
 
-A key hashes to one 64-bit word and sets one bit in each of the word's four lanes. A filter is the table of its non-zero
-words. It has at most ``max_words`` rows whatever the input, which is what makes it safe to broadcast. A filter that is
+A key hashes to one 64-bit word and sets one bit in each of the word's four lanes. A filter is a table of pages of
+words. It has at most ``max_words`` words whatever the input, which is what makes it safe to broadcast. A filter that is
 too small for its keys only lets more rows through to the exact step behind it.
 """
 
@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 from loanlab.sources.scratch import materialize
 
-# 64 MB of word numbers and bits. With 30 million keys in it, about 3% of other keys are mistaken for them.
-MAX_WORDS = 1 << 22
+# 64 MB. With 60 million keys in it, about 3% of other keys are mistaken for them.
+MAX_WORDS = 1 << 23
 
 _LANES = 4
-_ROWS_PER_COUNTING_WORD = 2
+_KEYS_PER_WORD = 2
+_WORDS_PER_PAGE = 128
+
+
+def _words_for(rows: DataFrame) -> int:
+    return rows.count() // _KEYS_PER_WORD + 1
 
 
 def _word(key: Column, words: int) -> Column:
@@ -35,13 +40,14 @@ def _mask(key: Column) -> Column:
 class BloomFilter:
     """A set of keys that may claim to hold a key that it lacks, but never denies one that it holds."""
 
-    bits: DataFrame
+    pages: DataFrame
     words: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
         """The filter of all keys in ``rows``."""
-        return cls._folded(rows.select(_word(key, max_words).alias("word"), _mask(key).alias("bits")), max_words)
+        words = min(_words_for(rows), max_words)
+        return cls._folded(rows.select(_word(key, words).alias("word"), _mask(key).alias("bits")), words)
 
     @classmethod
     def of_repeated(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
@@ -51,7 +57,7 @@ class BloomFilter:
         OR of the masks, their XOR and their count. A bit in the OR but not in the XOR was set an even number of times.
         If the count shows that some bit was set more than twice, all bits of that word are taken as repeated.
         """
-        needed = rows.count() // _ROWS_PER_COUNTING_WORD + 1
+        needed = _words_for(rows)
         words = min(needed, max_words)
         counting_words = -(-needed // words) * words
         counted = rows.groupBy(_word(key, counting_words).alias("word")).agg(
@@ -65,16 +71,20 @@ class BloomFilter:
     @classmethod
     def _folded(cls, bits: DataFrame, words: int) -> "BloomFilter":
         folded = bits.groupBy((F.col("word") % words).alias("word")).agg(F.bit_or("bits").alias("bits"))
-        return cls(materialize(folded), words)
+        known = F.map_from_entries(F.collect_list(F.struct(F.col("word") % _WORDS_PER_PAGE, "bits")))
+        pages = folded.groupBy(F.floor(F.col("word") / _WORDS_PER_PAGE).alias("page")).agg(known.alias("known"))
+        places = F.sequence(F.lit(0), F.lit(_WORDS_PER_PAGE - 1))
+        filled = F.transform(places, lambda place: F.coalesce(F.col("known")[place], F.lit(0)))
+        return cls(materialize(pages.select("page", filled.alias("bits"))), words)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the filter, and those whose key certainly is not. Neither is shuffled.
 
         ``key`` must have the type of the keys that the filter was made of.
         """
-        word, mask = _word(key, self.words).alias("word"), _mask(key).alias("mask")
-        probed = rows.select(F.struct("*").alias("row"), word, mask).join(F.broadcast(self.bits), "word", "left")
-        held = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
+        hashed = rows.select(F.struct("*"), _word(key, self.words), _mask(key)).toDF("row", "word", "mask")
+        probed = hashed.join(F.broadcast(self.pages), F.floor(F.col("word") / _WORDS_PER_PAGE) == F.col("page"), "left")
+        held = F.col("bits")[F.col("word") % _WORDS_PER_PAGE].bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
         return probed.where(held).select("row.*"), probed.where(~held).select("row.*")
 
 

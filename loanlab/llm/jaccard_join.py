@@ -45,8 +45,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         copies = lookup_join(linkable.select("doc_id", "digest"), firsts, ["digest"]).where("doc_id != partner")
         copies, identity = materialize(copies), F.struct("doc_id", "digest")
 
-        sets = without_keys(linkable, identity, copies.select(identity))
-        links = copies.drop("digest").union(_links(docs, sets, similarity))
+        prefixes = _shared_prefixes(without_keys(linkable, identity, copies.select(identity)), similarity)
+        parities = linkable.groupBy("doc_id", "size").agg(F.explode(F.collect_set("parities")).alias("parities"))
+        prefixes = materialize(prefixes.join(parities, ["doc_id", "size"]))
+
+        links = copies.drop("digest").union(_links(docs, prefixes, similarity))
         roots = connected_components(links).toDF("doc_id", "root")
         return profiles.join(roots, "doc_id", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
@@ -61,14 +64,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without_keys(docs, F.col("doc_id"), groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
 
 
-def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(docs: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links between distinct sets to connect all that can be connected."""
 
     def join(lists: DataFrame) -> DataFrame:
-        pairs = materialize(similarity.plausible(_candidates(materialize(lists), similarity), sets))
+        pairs = materialize(similarity.plausible(_candidates(materialize(lists), similarity), prefixes))
         return materialize(similarity.verified(pairs, _texts_in(pairs, docs)))
 
-    prefixes = materialize(_shared_prefixes(sets, similarity))
     spokes = join(_lists_of_heads(_entries(prefixes, F.col("doc_id"))))
     gathered = prefixes.join(_gatherings(spokes), "doc_id", "left")
     return spokes.union(join(_open_lists(_entries(gathered, F.coalesce("group", "doc_id")))))
