@@ -6,13 +6,14 @@ set lists its two-shingle subsets and meets the sets that share one, a large set
 shingles and counts, and the boundary between them is where the estimated cost is least. Candidates that a bitmap of
 each set cannot rule out are verified on their whole texts.
 
-The join runs twice, so that a large group costs about one comparison per member. First every set meets only the most
-central member of each list, and gathers around those that it is linked to. Then it meets all sets outside its own
-gathering. Only pairs that are already connected are skipped, so the groups are those that all links would give.
+The join runs in steps, so that a large group costs about one comparison per member. First every set meets only the most
+central member of each list, and gathers around those that it is linked to. While long lists remain, this is repeated
+with members drawn at random. Last, every set meets all sets outside its own gathering. Only pairs that are already
+connected are skipped, so the groups are those that all links would give.
 """
 
 import math
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from loanlab.sources.scratch import materialize, materialize_result
 
 _OVERLAP = 2
 _BOUNDARIES_PER_DOUBLING = 4
+# Scanning lists of this mean length costs about as much as another step of gathering.
+_SHORT_LIST = 256
 # An entry of an inverted list. ``limit`` is the size of the largest set that the entry can be a reason to compare with.
 _ENTRY = ("key", "doc_id", "group", "size", "limit")
 
@@ -34,7 +37,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Only ``doc_id`` and ``text`` are read, and texts of any length are compared whole. A text that is null or has no
     word is linked with nothing. Rows with the same id are one document, with the links of all its texts. A row without
-    an id cannot be referred to: it has no links, and its component is null.
+    an id cannot be referred to: it has no links, and its component is null. An empty table has no groups.
     """
     docs = docs.select("doc_id", "text")
 
@@ -68,12 +71,21 @@ def _links(docs: DataFrame, prefixes: DataFrame, similarity: Similarity) -> Data
     """Enough links between distinct sets to connect all that can be connected."""
 
     def join(lists: DataFrame) -> DataFrame:
-        pairs = materialize(similarity.plausible(_candidates(materialize(lists), similarity), prefixes))
+        pairs = materialize(similarity.plausible(_candidates(lists, similarity), prefixes))
         return materialize(similarity.verified(pairs, _texts_in(pairs, docs)))
 
-    spokes = join(_lists_of_heads(_entries(prefixes, F.col("doc_id"))))
-    gathered = prefixes.join(_gatherings(spokes), "doc_id", "left")
-    return spokes.union(join(_open_lists(_entries(gathered, F.coalesce("group", "doc_id")))))
+    # The set with the fewest shingles of its own before an entry has the best chance of being linked.
+    centrality = -F.col("limit") / F.col("size")
+    links = join(materialize(_lists_of_heads(_entries(prefixes, F.col("doc_id")), centrality)))
+    groups, earlier_work = _gatherings(links), math.inf
+    for step in count():
+        gathered = _entries(prefixes.join(groups, "doc_id", "left"), F.coalesce("group", "doc_id"))
+        lists = materialize(_open_lists(gathered))
+        entries, work = lists.agg(F.count("*"), F.sum(F.col("length").cast("double"))).first()
+        if not entries or work <= _SHORT_LIST * entries or work > earlier_work / 2:
+            return links.union(join(lists))
+        links = links.union(join(materialize(_lists_of_heads(lists, F.xxhash64("doc_id", F.lit(step))))))
+        groups, earlier_work = connected_components(links).toDF("doc_id", "group"), work
 
 
 def _is_listed() -> Column:
@@ -106,9 +118,9 @@ def _texts_in(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return wanted.distinct()
 
 
-def _lists_of_heads(entries: DataFrame) -> DataFrame:
-    """Lists in which only one entry is findable: that with least before it, and so the best chance of being linked."""
-    head = F.min_by("doc_id", F.struct(-F.col("limit") / F.col("size"), "doc_id")).alias("head")
+def _lists_of_heads(entries: DataFrame, order: Column) -> DataFrame:
+    """Lists in which only one entry, the first in this order, is findable."""
+    head = F.min_by("doc_id", F.struct(order, "doc_id")).alias("head")
     headed = lookup_join(entries, entries.where(_is_listed()).groupBy("key").agg(head), ["key"]).dropna()
     is_head = F.col("doc_id") == F.col("head")
     return headed.select(*_ENTRY, is_head.alias("findable"), (~is_head).cast("long").alias("length"))
@@ -116,13 +128,19 @@ def _lists_of_heads(entries: DataFrame) -> DataFrame:
 
 def _open_lists(entries: DataFrame) -> DataFrame:
     """The lists that hold more than one group."""
-    parts = entries.groupBy("key", "group").agg(F.count_if(_is_listed()).alias("listed"))
+    size, limit = (F.when(_is_listed(), F.col(name)) for name in ("size", "limit"))
+    parts = entries.groupBy("key", "group").agg(
+        F.count(size).alias("listed"), F.min(size).alias("size"), F.max(limit).alias("limit")
+    )
     lists = parts.groupBy("key").agg(
-        F.count("*").alias("groups"), F.sum("listed").alias("listed"), F.max(F.struct("listed", "group")).alias("main")
+        F.count("*").alias("groups"),
+        F.sum("listed").alias("listed"),
+        F.max(F.struct("listed", "group", "size", "limit")).alias("main"),
     )
     opened = lookup_join(entries, lists.where("groups > 1 AND listed > 0"), ["key"]).dropna()
-    own = F.when(F.col("group") == F.col("main.group"), F.col("main.listed")).otherwise(0)
-    return opened.select(*_ENTRY, _is_listed().alias("findable"), (F.col("listed") - own).alias("length"))
+    opened = opened.withColumns({"other_size": F.col("main.size"), "other_limit": F.col("main.limit")})
+    passed_over = F.when((F.col("group") != F.col("main.group")) & _sizes_fit(), 0).otherwise(F.col("main.listed"))
+    return opened.select(*_ENTRY, _is_listed().alias("findable"), (F.col("listed") - passed_over).alias("length"))
 
 
 def _gatherings(spokes: DataFrame) -> DataFrame:
@@ -155,7 +173,7 @@ def size_boundary(probes: DataFrame) -> int:
     """The size up to which sets should list their subsets, for the least estimated number of rows in all.
 
     Scanning costs the lengths of a set's lists. A subset is made on both sides of the join, and its own list is between
-    one entry and a shingle's list long; the estimate takes the geometric mean. Only one row per size class is collected.
+    one entry and a shingle's list long; the estimate takes the geometric mean. One row per size class is collected.
     """
     sets = probes.groupBy("doc_id", "size").agg(F.count("*").alias("keys"), F.sum("length").alias("scanning"))
     listing = F.col("keys") * (F.col("keys") - 1) / 2 * (2 + F.sqrt(F.col("scanning") / F.col("keys")))
@@ -177,7 +195,7 @@ def _subsets(entries: DataFrame) -> DataFrame:
 
 
 def _meetings(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Each probe beside each ``partner`` in its list. Its own group, and any out of reach, is passed over in one step."""
+    """Each probe beside each ``partner`` in its list. Its own group, and any out of reach, is skipped whole."""
     parts = index.groupBy("key", F.col("group").alias("other_group")).agg(
         F.min("size").alias("other_size"), F.max("limit").alias("other_limit")
     )

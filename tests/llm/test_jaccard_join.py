@@ -44,7 +44,8 @@ def families(draw):
         for _ in range(25):
             words = list(draw.choice(family))
             at = draw.choice([0, len(words), draw.randint(0, len(words))])
-            words[at : at + draw.randint(0, 1 + length // 8)] = prose(draw.random(), draw.randint(0, 1 + length // 8)).split()
+            removed, added = (draw.randint(0, 1 + length // 8) for _ in range(2))
+            words[at : at + removed] = prose(draw.random(), added).split()
             family.append(words)
         yield from map(" ".join, family)
 
@@ -74,7 +75,9 @@ def test_the_threshold_is_exact_and_one_row_of_each_group_stays(spark):
     def words(name, count):
         return " ".join(f"{name}{number}" for number in range(count + 4))
 
-    rows = [(1, words("a", 100)), (2, words("a", 80)), (3, words("b", 100)), (4, words("b", 79)), (None, "no id"), (7, None)]
+    rows = [
+        (1, words("a", 100)), (2, words("a", 80)), (3, words("b", 100)), (4, words("b", 79)), (None, "no id"), (7, None)
+    ]
     rows += [(6, words("c", 100_000)), (5, words("c", 80_000)), (8, words("c", 60_000) + " " + words("d", 40_000))]
     docs = with_clashes(documents(spark, rows), "component_id")
     kept = drop_near_duplicates(docs)
@@ -82,14 +85,22 @@ def test_the_threshold_is_exact_and_one_row_of_each_group_stays(spark):
     assert {row.doc_id for row in kept.collect()} == {1, 3, 4, None, 5, 7, 8}
 
 
-def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch):
-    compared, plausible = [], jaccard_join._candidates
-    monkeypatch.setattr(jaccard_join, "_candidates", lambda *a: compared.append(plausible(*a).count()) or plausible(*a))
-    original, passage = prose(1, 200).split(), prose(2, 60)
-    copies = [" ".join([*original[: n % 200], f"edit{n}", *original[n % 200 + 1 :]]) for n in range(1500)]
-    quoting = [f"{passage} {prose(n, 40)}" for n in range(10, 1510)]
+@pytest.mark.parametrize("decoys", [0, 1])
+def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch, decoys):
+    """A decoy holds the group's whole text and looks like its centre, but is too long to be linked with any member."""
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    compared, candidates = [], jaccard_join._candidates
+    monkeypatch.setattr(jaccard_join, "_candidates", counted)
+    original, passage = prose(1, 200).split(), prose(2, 120)
+    copies = [" ".join([*original[: 9 + n % 180], f"edit{n}", *original[10 + n % 180 :]]) for n in range(1500)]
+    quoting = [f"{passage} {prose(n, 40)}" for n in range(10, 2010)] + [" ".join([*original, passage])] * decoys
     groups = near_duplicate_groups(documents(spark, list(enumerate(copies + quoting))))
-    assert sorted(row.component_id for row in groups.collect()) == [0] * 1500 + list(range(1500, 3000))
+    assert sorted(row.component_id for row in groups.collect()) == [0] * 1500 + list(range(1500, 3500 + decoys))
     assert sum(compared) < 3 * 1500
 
 
