@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.frames import small_table
+from loanlab.llm.bloom import BloomFilter
 from loanlab.llm.corpus import content_address, text_or_empty
 from loanlab.llm.spans import SPANS_TYPE, kind_rank, match_spans, no_spans, sort_spans, span, spans_of
 from loanlab.operators.joins import lookup_join
@@ -75,12 +76,11 @@ class BlobLedger:
     def scans(self) -> DataFrame:
         return self._table.read()
 
-    def unseen(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Those of the distinct ``blobs`` that have yet to meet a rule, with the missing ``rule_versions``."""
+    def with_unseen_rules(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Add to each of the distinct ``blobs`` the ``rule_versions`` that it has yet to meet."""
         seen = self.scans().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         missing = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-        pending = blobs.join(seen, "blob", "left").select(*blobs.columns, missing.alias("rule_versions"))
-        return pending.where(F.size("rule_versions") > 0)
+        return blobs.join(seen, "blob", "left").select(*blobs.columns, missing.alias("rule_versions"))
 
     def scan(self, pending: DataFrame, rules: Sequence[Rule]) -> None:
         """Apply to each blob's ``text`` the rules among its ``rule_versions``, and record the outcome."""
@@ -129,10 +129,26 @@ def find_secrets(
     places = materialize(addressed.drop("text"))
 
     with scratch_scope():
-        # A blob is fetched from one of its places. With the place in the key, its copies spread over all tasks.
-        pending = materialize(ledger.unseen(places.groupBy("blob").agg(F.min("place").alias("place")), rules))
-        if not pending.isEmpty():
-            ledger.scan(addressed.join(pending, ["blob", "place"]), rules)
+        blobs = places.groupBy("blob").agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+        backlog = materialize(ledger.with_unseen_rules(blobs, rules))
+        if not backlog.where(F.size("rule_versions") > 0).isEmpty():
+            ledger.scan(_unscanned_texts(addressed, backlog, rules), rules)
 
     found = lookup_join(places, ledger.secrets(rules), ["blob"])
     return found.select("location.*", F.coalesce("secrets", no_spans()).alias("secrets"))
+
+
+def _unscanned_texts(addressed: DataFrame, backlog: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One ``text`` for each blob that has ``rule_versions`` to meet, with few texts shuffled on any run.
+
+    A new blob without copies is taken where it lies, and one that is fully scanned is left where it lies. Each of the
+    others is fetched from one of its places. With the place in the join key, its copies spread over all tasks.
+    """
+    blob, due = F.col("blob"), F.size("rule_versions")
+    needs_lookup = backlog.where((F.col("copies") > 1) | (due < len(rules)))
+    doubtful, new = BloomFilter.of(needs_lookup, blob).split(addressed, blob)
+
+    pending, source = backlog.where(due > 0), F.struct("blob", "place")
+    wanted, _ = BloomFilter.of(pending, source).split(doubtful, source)
+    fetched = wanted.join(pending, ["blob", "place"]).select("blob", "text", "rule_versions")
+    return fetched.union(new.select("blob", "text", F.lit([rule.version for rule in rules])))
