@@ -13,11 +13,11 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlab.frames import small_table
 from loanlab.llm.bloom import BloomFilter
 from loanlab.llm.corpus import content_address, text_or_empty
 from loanlab.llm.spans import SPANS_TYPE, kind_rank, match_spans, no_spans, sort_spans, span, spans_of
 from loanlab.operators.joins import lookup_join
+from loanlab.operators.merging import all_rows
 from loanlab.sources.scratch import materialize, scratch_folder, scratch_scope
 from loanlab.sources.storage import StoredTable
 
@@ -68,10 +68,11 @@ class BlobLedger:
     It holds positions only, never a secret. A run's scans are added all at once or not at all.
     """
 
-    _SCHEMA = f"blob binary, rule_versions array<string>, findings {SPANS_TYPE}"
+    _SCHEMA = f"struct<blob: binary, rule_versions: array<string>, findings: {SPANS_TYPE}>"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, _append_scans, lambda: small_table(spark, [], self._SCHEMA))
+        no_scans = spark.range(0).select(F.lit(None).cast(self._SCHEMA).alias("scan")).select("scan.*")
+        self._table = StoredTable(spark, path, all_rows, lambda: no_scans)
 
     def scans(self) -> DataFrame:
         return self._table.read()
@@ -103,10 +104,6 @@ class BlobLedger:
         self._table.compact()
 
 
-def _append_scans(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    return earlier.unionByName(later)
-
-
 def find_secrets(
     versions: DataFrame,
     location: Sequence[str] = ("doc_id",),
