@@ -39,22 +39,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     word is linked with nothing. Rows with the same id are one document, with the links of all its texts. A row without
     an id cannot be referred to: it has no links, and its component is null. An empty table has no groups.
     """
-    docs = docs.select("doc_id", "text")
 
     def build() -> DataFrame:
-        profiles = materialize(similarity.profiles(docs))
-        linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-        firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("partner"))
-        copies = lookup_join(linkable.select("doc_id", "digest"), firsts, ["digest"]).where("doc_id != partner")
-        copies, identity = materialize(copies), F.struct("doc_id", "digest")
-
-        prefixes = _shared_prefixes(without_keys(linkable, identity, copies.select(identity)), similarity)
-        parities = linkable.groupBy("doc_id", "size").agg(F.explode(F.collect_set("parities")).alias("parities"))
-        prefixes = materialize(prefixes.join(parities, ["doc_id", "size"]))
-
-        links = copies.drop("digest").union(_links(docs, prefixes, similarity))
-        roots = connected_components(links).toDF("doc_id", "root")
-        return profiles.join(roots, "doc_id", "left").select(
+        sets = _ShingleSets(docs, similarity)
+        roots = connected_components(sets.copies.union(_spanning_links(sets))).toDF("doc_id", "root")
+        return sets.profiles.join(roots, "doc_id", "left").select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
         )
 
@@ -67,24 +56,72 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without_keys(docs, F.col("doc_id"), groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
 
 
-def _links(docs: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+def near_duplicate_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Every link, as a ``doc_id``, a smaller ``partner`` and their ``jaccard`` similarity.
+
+    Documents with the same set are linked, at similarity 1, only to the first of them, which stands for them all. Near
+    copies do have links to each other, so for large groups of those use :func:`near_duplicate_groups`, whose rules for
+    odd rows hold here too.
+    """
+
+    def build() -> DataFrame:
+        sets = _ShingleSets(docs, similarity)
+        links = sets.join(materialize(_open_lists(sets.entries()))).union(sets.copies.withColumn("jaccard", F.lit(1.0)))
+        ends = F.greatest("doc_id", "partner").alias("doc_id"), F.least("doc_id", "partner").alias("partner")
+        return links.groupBy(*ends).agg(F.max("jaccard").alias("jaccard"))
+
+    return materialize_result(docs.sparkSession, build)
+
+
+class _ShingleSets:
+    """The ``profiles`` of all rows, the ``copies`` with the first id of their set, and the means to join the rest."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
+        self._docs, self._similarity = docs.select("doc_id", "text"), similarity
+        self.profiles = materialize(similarity.profiles(self._docs))
+        linkable = self.profiles.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+
+        firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("partner"))
+        copies = lookup_join(linkable.select("doc_id", "digest"), firsts, ["digest"]).where("doc_id != partner")
+        copies, identity = materialize(copies), F.struct("doc_id", "digest")
+        self.copies = copies.drop("digest")
+
+        prefixes = _shared_prefixes(without_keys(linkable, identity, copies.select(identity)), similarity)
+        parities = linkable.groupBy("doc_id", "size").agg(F.explode(F.collect_set("parities")).alias("parities"))
+        self._prefixes = materialize(prefixes.join(parities, ["doc_id", "size"]))
+
+    def entries(self, groups: DataFrame | None = None) -> DataFrame:
+        """The entries of all inverted lists. A set that is in none of the ``groups`` is a group of its own.
+
+        A set's ``centrality`` is the higher, the fewer shingles of its own come before the first that it shares.
+        """
+        if groups is None:
+            sets = self._prefixes.withColumn("group", F.col("doc_id"))
+        else:
+            sets = self._prefixes.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+        centrality = (F.array_max("entries.limit") / F.col("size")).alias("centrality")
+        return sets.select("doc_id", "size", "group", centrality, F.inline("entries"))
+
+    def join(self, lists: DataFrame) -> DataFrame:
+        """The links that these stored lists lead to."""
+        pairs = materialize(self._similarity.plausible(_candidates(lists, self._similarity), self._prefixes))
+        return materialize(self._similarity.verified(pairs, _texts_in(pairs, self._docs)))
+
+
+def _spanning_links(sets: _ShingleSets) -> DataFrame:
     """Enough links between distinct sets to connect all that can be connected."""
 
-    def join(lists: DataFrame) -> DataFrame:
-        pairs = materialize(similarity.plausible(_candidates(lists, similarity), prefixes))
-        return materialize(similarity.verified(pairs, _texts_in(pairs, docs)))
+    def links_to_heads(entries: DataFrame, order: Column) -> DataFrame:
+        return sets.join(materialize(_lists_of_heads(entries, order))).drop("jaccard")
 
-    # The set with the fewest shingles of its own before an entry has the best chance of being linked.
-    centrality = -F.col("limit") / F.col("size")
-    links = join(materialize(_lists_of_heads(_entries(prefixes, F.col("doc_id")), centrality)))
+    links = links_to_heads(sets.entries(), -F.col("centrality"))
     groups, earlier_work = _gatherings(links), math.inf
     for step in count():
-        gathered = _entries(prefixes.join(groups, "doc_id", "left"), F.coalesce("group", "doc_id"))
-        lists = materialize(_open_lists(gathered))
+        lists = materialize(_open_lists(sets.entries(groups)))
         entries, work = lists.agg(F.count("*"), F.sum(F.col("length").cast("double"))).first()
         if not entries or work <= _SHORT_LIST * entries or work > earlier_work / 2:
-            return links.union(join(lists))
-        links = links.union(join(materialize(_lists_of_heads(lists, F.xxhash64("doc_id", F.lit(step))))))
+            return links.union(sets.join(lists).drop("jaccard"))
+        links = links.union(links_to_heads(lists, F.xxhash64("doc_id", F.lit(step))))
         groups, earlier_work = connected_components(links).toDF("doc_id", "group"), work
 
 
@@ -107,10 +144,6 @@ def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return prefixes.where(F.size("entries") >= _OVERLAP)
 
 
-def _entries(prefixes: DataFrame, group: Column) -> DataFrame:
-    return prefixes.select("doc_id", "size", group.alias("group"), F.inline("entries"))
-
-
 def _texts_in(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The distinct texts of these pairs and of a few other documents. The rest of the corpus is not shuffled."""
     ids = pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))

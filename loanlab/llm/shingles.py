@@ -104,25 +104,26 @@ class Similarity:
         return both.where(unshared * (whole + part) <= sizes * (whole - part)).select("doc_id", "partner")
 
     def verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Those pairs of ``doc_id`` and ``partner`` whose whole ``texts`` are linked."""
+        """Those pairs of ``doc_id`` and ``partner`` whose whole ``texts`` are linked, and their ``jaccard``."""
         part, whole = self.ratio.as_integer_ratio()
 
         def keep_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # The pairs of one partner arrive together.
             partner_set = lru_cache(1)(self.shingle_set)
 
-            def is_linked(text: pa.Scalar, partner_text: pa.Scalar) -> bool:
+            def jaccard(text: pa.Scalar, partner_text: pa.Scalar) -> float | None:
                 one, other = self.shingle_set(text.as_py()), partner_set(partner_text.as_py())
                 common = len(np.intersect1d(one, other, assume_unique=True))
-                return common > 0 and whole * common >= part * (len(one) + len(other) - common)
+                union = len(one) + len(other) - common
+                return common / union if common and whole * common >= part * union else None
 
             for batch in batches:
-                linked = pa.array(map(is_linked, batch["text"], batch["partner_text"]), pa.bool_())
-                yield batch.select(["doc_id", "partner"]).filter(linked)
+                values = pa.array(map(jaccard, batch["text"], batch["partner_text"]), pa.float64())
+                yield batch.select(["doc_id", "partner"]).append_column("jaccard", values).drop_null()
 
         texts = texts.select("doc_id", F.col("text").cast("binary"))
         both = pairs.join(texts, "doc_id").join(texts.toDF("partner", "partner_text"), "partner")
-        return both.mapInArrow(keep_linked, pairs.select("doc_id", "partner").schema)
+        return both.mapInArrow(keep_linked, pairs.select("doc_id", "partner", F.lit(1.0).alias("jaccard")).schema)
 
 
 def _parities(shingles: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pytest
 from loanlab.frames import small_table
 from loanlab.llm import jaccard_join, queries
 from loanlab.llm.components import connected_components
-from loanlab.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, size_boundary
+from loanlab.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, near_duplicate_links, size_boundary
 from loanlab.llm.shingles import Similarity
 from tests.llm.support import documents, in_order, prose, with_clashes
 from tests.support import source_rows
@@ -26,12 +26,13 @@ def smallest_reachable(links):
     return root
 
 
-def brute_force(rows, width, threshold):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} if words else set()
+def shingles(text, width):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} if words else set()
+
 
-    sets, least = [(doc_id, shingles(text)) for doc_id, text in rows], Fraction(str(threshold))
+def brute_force(rows, width, threshold):
+    sets, least = [(doc_id, shingles(text, width)) for doc_id, text in rows], Fraction(str(threshold))
     pairs = combinations([(doc_id, own) for doc_id, own in sets if own and doc_id is not None], 2)
     root = smallest_reachable((a, b) for (a, one), (b, other) in pairs if len(one & other) >= least * len(one | other))
     return [(doc_id, len(own), root(doc_id)) for doc_id, own in sets]
@@ -71,6 +72,18 @@ def test_groups_are_those_of_all_pairs_wherever_the_boundary_lies(spark, monkeyp
     assert in_order(groups.collect()) == in_order(brute_force(rows, width, threshold))
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    rows, firsts, expected = list(enumerate(filter(None, families(random.Random(7))))), {}, []
+    for doc_id, text in rows:
+        if (own := frozenset(shingles(text, 5))) in firsts:
+            expected.append((doc_id, firsts[own], 1.0))
+        else:
+            pairs = [(doc_id, first, len(own & other) / len(own | other)) for other, first in firsts.items()]
+            expected += [pair for pair in pairs if pair[2] >= 0.8]
+            firsts[own] = doc_id
+    assert in_order(near_duplicate_links(documents(spark, rows)).collect()) == in_order(expected)
+
+
 def test_the_threshold_is_exact_and_one_row_of_each_group_stays(spark):
     def words(name, count):
         return " ".join(f"{name}{number}" for number in range(count + 4))
