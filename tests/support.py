@@ -1,5 +1,6 @@
 """Builders of small tables, and comparisons of results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -128,6 +129,18 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def run_ahead(request, run):
+    """For a module's fixture: by test name, a future of ``run`` on the parameters of each selected test that uses it.
+
+    One small Spark job leaves most cores idle, so several run at a time.
+    """
+    pool = ThreadPoolExecutor(4)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    own = (test for test in request.session.items if test.module is request.module)
+    using = (test for test in own if request.fixturename in test.fixturenames)
+    return {test.name: pool.submit(run, **test.callspec.params) for test in using}
+
+
 def roc_area(labels, scores):
     """The share of correctly ordered (positive, negative) pairs, counted one by one."""
     positives = [score for label, score in zip(labels, scores) if label]

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlab.operators import sampling
+from loanlab.operators.calibration import fit_calibration
 from loanlab.operators.joins import lookup_join
+from loanlab.operators.metrics import usable_scores
 from loanlab.operators.ordering import RANGE, ValueRanges
 from loanlab.plans import default_rates, evaluation, ingest, labeling, portfolio, quality, scoring
 from loanlab.plans.training_table import complete_loans
-from tests.support import final_plan, settings, shuffled_rows
+from loanlab.sources.tables import read_table
+from tests.support import final_plan, settings, shuffled_rows, tuples
 
 # Makes kilobytes behave as gigabytes would.
 MINIATURE_CLUSTER = {
@@ -87,3 +90,11 @@ def test_downsampling_shuffles_only_the_rows_that_it_keeps(spark, small_data):
 
 def test_given_applicant_ids_are_pushed_into_the_scan(spark, tiny_data):
     assert "PushedFilters: [In(applicant_id" in final_plan(scoring.lookup_applicants(spark, tiny_data, (1, 2)))
+
+
+def test_calibration_never_holds_a_whole_range_in_python(spark, small_data):
+    scored = usable_scores(read_table(spark, small_data, "model_scores"))
+    steps = fit_calibration(scored, "model_name")
+    assert not re.search("FlatMapGroups|BatchEvalPython", final_plan(steps))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert tuples(fit_calibration(scored, "model_name")) == tuples(steps)

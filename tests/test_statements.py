@@ -4,13 +4,19 @@ import pytest
 
 from loanlab.catalog import jobs
 from loanlab.statements import job_names, statement
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_ahead, run_sql
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, small_data, corrupted_data):
+    folders = {"small_data": small_data, "corrupted_data": corrupted_data}
+    return run_ahead(request, lambda name, any_data: jobs()[name](spark, folders[any_data]).toArrow())
 
 
 @pytest.mark.parametrize("name", job_names())
-def test_job_matches_its_statement(spark, any_data, name):
+def test_job_matches_its_statement(request, results, any_data, name):
     expected = run_sql(any_data, statement(name))
-    actual = jobs()[name](spark, any_data).toArrow()
+    actual = results[request.node.name].result()
 
     assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names
