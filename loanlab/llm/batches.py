@@ -1,5 +1,6 @@
 """Running Python over texts in Arrow batches of bounded size, and adding up the arrays that tasks count into."""
 
+import gc
 import pickle
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -8,17 +9,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Working arrays are some tens of times the size of their texts, so an Arrow batch is worked off in slices.
 _SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SEGMENT_LENGTH = 4096
 _SEGMENT_SCHEMA = "name string, start int, values binary"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to a few slices, unless the session has chosen a size.
+
+    Long texts fill Spark's default of 64 MB, and every task holds several copies of its batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * _SLICE_BYTES)
+
+
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Cut an array of strings or lists, or of structs that begin with one, into runs of bounded size.
 
@@ -53,14 +64,18 @@ def with_computed(rows: DataFrame, values: Column, fields: str, compute: Callabl
     ``compute`` turns a slice of the values into a struct array, or into one tuple per value. It may hold a model whose
     size does not depend on the rows. Each worker unpacks it once and keeps it, with its caches, from task to task.
     """
+    use_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
     shared = rows.sparkSession.sparkContext.broadcast(_WithCode(compute))
 
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers outlive jobs. Without this, the caches of an earlier job's model would stay beside the new ones.
+        gc.collect()
         for batch in batches:
             for result in map(shared.value, slices(batch)):
                 yield result if isinstance(result, pa.Array) else pa.array(result, arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # Spark copies a deterministic function into every filter on its result, and would run it once for each.
     function = F.arrow_udf(compute_all, schema).asNondeterministic()
@@ -93,6 +108,7 @@ def sum_arrays(
             sums[name, start] = sums.get((name, start), 0) + values
         yield _pack(sums)
 
+    use_small_batches(rows.sparkSession)
     segments = rows.mapInArrow(to_segments, _SEGMENT_SCHEMA).repartition("name", "start")
     added = segments.mapInArrow(add_segments, _SEGMENT_SCHEMA).toArrow()
     totals = {name: np.zeros(length, np.int64) for name in added["name"].unique().to_pylist()}
