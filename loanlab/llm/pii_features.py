@@ -11,10 +11,15 @@ from loanlab.llm.semi_crf import Candidates
 
 FEATURES = 1 << 16
 MAX_ENTITY_TOKENS = 16
+MAX_ENTITY_SPACES = 5
 
-# Every entity holds an anchor: a digit, an at sign (plain or spelt out), or the first letter after a form of address.
-# The pattern means the same in Java and in Python.
-ANCHOR = r"[0-9@]|[\[(](?:at|AT)[\])]|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|name is|Name:)\.? [A-ZÀ-Þ]"
+# Every entity holds an anchor: a number, an at sign (plain or spelt out), the double colon of an IPv6 address, or the
+# first letter after a form of address. The pattern means the same in Java and Python; its look-ahead only saves time.
+ANCHOR = (
+    r"(?=[0-9@:\[(DFHMNPS]|name is)"
+    r"(?:(?<![A-Za-z0-9_])[0-9]++(?![A-Za-z_])|@|[\[(](?:at|AT)[\])]|::"
+    r"|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|name is|Name:)\.? [A-ZÀ-Þ])"
+)
 
 _ANCHOR = re.compile(ANCHOR)
 _TOKEN = re.compile(r"\w+|\S|\n")
@@ -79,10 +84,10 @@ class Region:
         ingredients, octets = set(), True
         for start in range(end - 1, earliest - 1, -1):
             word, shape = words[start], shapes[start]
-            if shape == "\n":
-                return
             symbol, gap = word if word in _MARKER_WORDS else shape, gaps[start + 1] if outline else ""
             outline = symbol + gap + outline
+            if shape == "\n" or (spaces := outline.count(" ")) > MAX_ENTITY_SPACES:
+                return
             layout = (f"9*{len(word)}" if shape == "9" else symbol) + gap + layout
             ingredients.update((symbol, gap))
             if shape == "9":
@@ -104,7 +109,7 @@ class Region:
                 f"{recipe} {checksum}",
                 f"{outline} {octets}",
                 f"{end - start}",
-                f"{markers} {min(outline.count(' '), 5)}",
+                f"{markers} {spaces}",
                 f"{markers} {' ' in ingredients} {gaps[start]} {ends_word}",
                 f"{markers} {words[end - 1]}",
                 f"{markers} {bool(digits)} {min(outline.split().count('a'), 2)}",
