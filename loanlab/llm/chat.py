@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from loanlab.llm.bloom import BloomFilter
 from loanlab.llm.chat_template import ChatSettings, Transcript, parse, unescape
 from loanlab.llm.corpus import text_or_empty
 from loanlab.llm.pieces import PieceModel
@@ -24,6 +25,8 @@ _SUMMARY_SCHEMA = """
     conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
     n_attachments long, n_tokens long
 """
+_TURNS_PER_SECTION = 4096
+_CHARS_PER_RECORD = 1_000_000
 _ROWS_AT_ONCE = 256
 _CHARS_AT_ONCE = 2 << 20
 
@@ -37,8 +40,8 @@ def format_chats(
     messages: DataFrame,
     tokenizer: PieceModel,
     settings: ChatSettings = ChatSettings(),
-    turns_per_section: int = 4096,
-    chars_per_record: int = 1_000_000,
+    turns_per_section: int = _TURNS_PER_SECTION,
+    chars_per_record: int = _CHARS_PER_RECORD,
 ) -> DataFrame:
     """Format the messages of each conversation, with one shuffle. See :data:`RECORD_SCHEMA` for the result.
 
@@ -67,7 +70,7 @@ def format_chats(
 
     cleaned = messages.select(
         "conv_id",
-        F.call_function("div", F.col("turn"), F.lit(turns_per_section)).alias("section"),
+        _section(turns_per_section).alias("section"),
         "turn",
         text_or_empty("role").alias("role"),
         F.coalesce(F.array_compact("parts"), F.array()).alias("parts"),
@@ -82,6 +85,37 @@ def read_back(records: DataFrame) -> DataFrame:
     ``turns_sha256`` digests each turn's role and text, each followed by a line end, and ``loss_sha256`` the original
     text under the mask. A digest takes its input in order, so one task streams through all records of a conversation.
     """
+    ordered = records.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "record")
+    return _summaries(ordered)
+
+
+def format_and_read_back(
+    messages: DataFrame,
+    tokenizer: PieceModel,
+    settings: ChatSettings = ChatSettings(),
+    turns_per_section: int = _TURNS_PER_SECTION,
+    chars_per_record: int = _CHARS_PER_RECORD,
+) -> DataFrame:
+    """The same rows as :func:`read_back` of :func:`format_chats`, for about half the shuffle.
+
+    A conversation that fits the first section is read back by the task that formatted it. Only the records of the
+    others, and of the few that a Bloom filter mistakes for them, are shuffled again.
+    """
+    messages, conv_id = messages.select("conv_id", "turn", "role", "parts"), F.col("conv_id")
+    overflowing = messages.where(~_section(turns_per_section).eqNullSafe(0)).select(conv_id).distinct()
+    scattered, together = (
+        format_chats(some, tokenizer, settings, turns_per_section, chars_per_record)
+        for some in BloomFilter.of(overflowing, conv_id).split(messages, conv_id)
+    )
+    return _summaries(together).union(read_back(scattered))
+
+
+def _section(turns_per_section: int) -> Column:
+    return F.call_function("div", F.col("turn"), F.lit(turns_per_section))
+
+
+def _summaries(records: DataFrame) -> DataFrame:
+    """One row per conversation, whose records must follow each other, in order, within one partition."""
     schema = StructType.fromDDL(_SUMMARY_SCHEMA)
 
     def summarise_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,8 +123,7 @@ def read_back(records: DataFrame) -> DataFrame:
         while some := list(islice(summaries, _ROWS_AT_ONCE)):
             yield _to_batch(some, schema)
 
-    ordered = records.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "record")
-    return ordered.mapInArrow(summarise_all, schema)
+    return records.mapInArrow(summarise_all, schema)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from loanlab.frames import small_table
-from loanlab.llm.chat import format_chats, read_back, text_parts
+from loanlab.llm.chat import format_and_read_back, format_chats, read_back, text_parts
 from loanlab.llm.chat_template import ChatSettings, Transcript, parse, unescape
 from loanlab.llm.corpus import SCHEMAS
 from loanlab.llm.pieces import PieceModel
@@ -88,6 +88,19 @@ def test_odd_and_very_long_conversations_are_read_back_whole(spark):
     assert {row.section for row in long_one} == set(range(6)) and max(len(row.text) for row in long_one) < 4_100
 
 
+def test_reading_back_in_the_formatting_task_changes_no_row(spark):
+    turns = {1: range(4), 2: range(25), 3: [0, None], 4: [-30, 0], 5: [40, 41], None: [0, 12]}
+    turns |= {conv_id: range(9) for conv_id in range(10, 200)}
+    rows = [(conv_id, turn, "assistant", f"turn {turn}") for conv_id, own in turns.items() for turn in reversed(own)]
+    messages = with_clashes(small_table(spark, rows, SCHEMAS["conversations"]), "section", "word", "mask")
+    messages, sizes = messages.withColumn("parts", text_parts()), {"turns_per_section": 10, "chars_per_record": 100}
+
+    expected = read_back(format_chats(messages, TOKENIZER, **sizes)).collect()
+    assert len(expected) == len(turns)
+    assert in_order(format_and_read_back(messages, TOKENIZER, **sizes).collect()) == in_order(expected)
+
+
 def test_an_empty_table_gives_no_records(spark):
     messages = small_table(spark, [], SCHEMAS["conversations"]).withColumn("parts", text_parts())
     assert read_back(format_chats(messages, TOKENIZER)).collect() == []
+    assert format_and_read_back(messages, TOKENIZER).collect() == []
