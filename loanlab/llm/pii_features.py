@@ -1,11 +1,16 @@
-"""The candidate segments of a text that may be personal data, and the whole-span features of each."""
+"""The candidate segments of a text that may be personal data, and the whole-span features of each.
+
+A table of numbers has several candidates per token, so segments are found and described in arrays, a block at a time.
+"""
 
 import re
-from collections.abc import Iterator
-from itertools import accumulate
+import string
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh32_intdigest
+from xxhash import xxh32_intdigest, xxh64_intdigest
 
 from loanlab.llm.semi_crf import Candidates
 
@@ -24,8 +29,13 @@ ANCHOR = (
 _ANCHOR = re.compile(ANCHOR)
 _TOKEN = re.compile(r"\w+|\S|\n")
 _REGION_MARGIN = 100
-_MARKER_WORDS = {"at", "dot"}
-_FEATURES_PER_SPAN = 22
+_TOKENS_AT_ONCE = 512
+_PLACES = np.arange(MAX_ENTITY_TOKENS)
+_MARKERS = ("@", "at", "dot")
+# A bit for each symbol that a segment can be made of. All other characters share the lowest.
+_INGREDIENTS = {symbol: 2 << bit for bit, symbol in enumerate([*"9Aax", *string.punctuation, *_MARKERS])}
+_MARKER_BITS = sum(_INGREDIENTS[marker] for marker in _MARKERS)
+_MULTIPLIERS = np.array([xxh64_intdigest(b"", seed) | 1 for seed in range(128)], np.uint64).view(np.int64)
 
 
 def regions(text: str) -> Iterator["Region"]:
@@ -41,8 +51,12 @@ def regions(text: str) -> Iterator["Region"]:
         yield Region(text, start, end)
 
 
+def _luhn_sum(digits: str) -> int:
+    return sum(map(int, digits[::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
+
+
 def passes_luhn(digits: str) -> bool:
-    return (sum(map(int, digits[::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
+    return _luhn_sum(digits) % 10 == 0
 
 
 def _shape(token: str) -> str:
@@ -53,73 +67,121 @@ def _shape(token: str) -> str:
     return token if len(token) == 1 else "x"
 
 
+class _Traits(NamedTuple):
+    """What features need of a token, or arrays of this for a row of tokens. The first three are hashes."""
+
+    word: int
+    shape: int
+    symbol: int
+    ingredient: int
+    is_word: bool
+    may_open: bool
+    ends_line: bool
+    digits: int = 0
+    exceeds_octet: bool = False
+    # The token's share of a Luhn sum, when an even or an odd number of digits follows it.
+    luhn_even: int = 0
+    luhn_odd: int = 0
+
+    @classmethod
+    def of(cls, token: str) -> "_Traits":
+        word, shape = token.lower(), _shape(token)
+        symbol = word if word in _MARKERS else shape
+        hashes = [xxh32_intdigest(name.encode()) for name in (word, shape, symbol)]
+        traits = [*hashes, _INGREDIENTS.get(symbol, 1), shape.isalnum(), shape.isalnum() or shape in "+(", word == "\n"]
+        if shape == "9":
+            traits += [len(word), len(word) > 3 or int(word) > 255, _luhn_sum(word), _luhn_sum(f"{word}0")]
+        return cls(*traits)
+
+
 class Region:
     """The tokens of one stretch of a text, with their ``bounds`` in the whole text."""
 
     def __init__(self, text: str, start: int, end: int) -> None:
         self.bounds = [match.span() for match in _TOKEN.finditer(text, start, end)]
-        tokens = [text[first:last] for first, last in self.bounds]
-        anchors = {match.end() - 1 for match in _ANCHOR.finditer(text, start, end)}
-        self._anchors_before = [0, *accumulate(not anchors.isdisjoint(range(*bounds)) for bounds in self.bounds)]
-        # The two entries after the last token also serve, at indexes -1 and -2, as those before the first.
-        self._words = [token.lower() for token in tokens] + ["\n"] * 2
-        self._shapes = [_shape(token) for token in tokens] + ["\n"] * 2
-        self._gaps = [" " if not first or text[first - 1].isspace() else "" for first, _ in self.bounds] + [""] * 2
+        # The two line ends after the last token also serve, at indexes -1 and -2, as those before the first.
+        tokens, distinct = [text[first:last] for first, last in self.bounds] + ["\n"] * 2, {}
+        numbers = [distinct.setdefault(token, len(distinct)) for token in tokens]
+        self._tokens = _Traits(*np.array(list(map(_Traits.of, distinct)), np.int64).T.take(numbers, axis=1))
+        self._gaps = np.array([not first or text[first - 1].isspace() for first, _ in self.bounds] + [False] * 2)
+        self._is_anchor = np.zeros(len(tokens), bool)
+        anchor_ends = [match.end() for match in _ANCHOR.finditer(text, start, end)]
+        self._is_anchor[np.searchsorted([last for _, last in self.bounds], anchor_ends)] = True
 
     def lattice(self) -> Iterator[Candidates]:
         """For each token, the segments that end with it, hold an anchor and stay within a line and the longest size."""
-        for end in range(1, len(self.bounds) + 1):
-            found = dict(self._segments(end))
-            features = [xxh32_intdigest(name.encode(), slot) for own in found.values() for slot, name in enumerate(own)]
-            yield np.fromiter(found, int), np.array(features, int).reshape(-1, _FEATURES_PER_SPAN) % FEATURES
-
-    def _segments(self, end: int) -> Iterator[tuple[int, tuple[str, ...]]]:
-        words, shapes, gaps, anchors = self._words, self._shapes, self._gaps, self._anchors_before
-        earliest = max(end - MAX_ENTITY_TOKENS, 0)
-        if not shapes[end - 1].isalnum() or anchors[earliest] == anchors[end]:
-            return
-        after = gaps[end] + shapes[end]
-        ends_word = bool(gaps[end] or gaps[end + 1]) or not shapes[end + 1].isalnum()
-        outline = layout = digits = ""
-        ingredients, octets = set(), True
-        for start in range(end - 1, earliest - 1, -1):
-            word, shape = words[start], shapes[start]
-            symbol, gap = word if word in _MARKER_WORDS else shape, gaps[start + 1] if outline else ""
-            outline = symbol + gap + outline
-            if shape == "\n" or (spaces := outline.count(" ")) > MAX_ENTITY_SPACES:
-                return
-            layout = (f"9*{len(word)}" if shape == "9" else symbol) + gap + layout
-            ingredients.update((symbol, gap))
-            if shape == "9":
-                digits, octets = word + digits, octets and len(word) <= 3 and int(word) <= 255
-            if anchors[start] == anchors[end] or not (shape.isalnum() or shape in "+("):
-                continue
-
-            recipe, before = "".join(sorted(ingredients)), shapes[start - 1] + gaps[start]
-            cue = words[start - 1] if shapes[start - 1].isalnum() else words[start - 2]
-            markers = sorted(ingredients & {"@", *_MARKER_WORDS})
-            checksum = passes_luhn(digits) if 13 <= len(digits) <= 19 else None
-            yield start, (
-                "",
-                outline,
-                layout,
-                recipe,
-                f"{recipe} {min(len(digits), 20)}",
-                f"{checksum}",
-                f"{recipe} {checksum}",
-                f"{outline} {octets}",
-                f"{end - start}",
-                f"{markers} {spaces}",
-                f"{markers} {' ' in ingredients} {gaps[start]} {ends_word}",
-                f"{markers} {words[end - 1]}",
-                f"{markers} {bool(digits)} {min(outline.split().count('a'), 2)}",
-                word,
-                words[end - 1],
-                cue,
-                f"{cue} {outline}",
-                f"{words[start - 2]} {words[start - 1]}",
-                f"{before}{shape}",
-                f"{shapes[start - 2]}{gaps[start - 1]}{before}",
-                f"{shapes[end - 1]}{after}",
-                f"{after}{gaps[end + 1]}{shapes[end + 1]}",
-            )
+        for offset in range(0, len(self.bounds), _TOKENS_AT_ONCE):
+            block = np.arange(offset, min(offset + _TOKENS_AT_ONCE, len(self.bounds)))
+            first, last = self._segments(block)
+            features = self._features(first, last)
+            for low, high in pairwise([0, *np.searchsorted(last, block, "right").tolist()]):
+                yield first[low:high], features[low:high]
+
+    def _segments(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the last token of each candidate that ends in the block, by last token and then by length."""
+        tokens, first = self._tokens, np.maximum(block[:, None] - _PLACES, -1)
+        spaces = self._gaps[first].cumsum(axis=1) - self._gaps[first]
+        fits = (tokens.ends_line[first].cumsum(axis=1) == 0) & (spaces <= MAX_ENTITY_SPACES)
+        is_anchored = self._is_anchor[first].cumsum(axis=1) > 0
+        chosen = np.nonzero(fits & is_anchored & tokens.may_open[first] & tokens.is_word[block, None])
+        return first[chosen], block[chosen[0]]
+
+    def _features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """One row of feature numbers for each segment.
+
+        Its ``outline`` is its row of symbols and spaces, its ``layout`` adds the lengths of its numbers, and its
+        ``recipe`` is the set of its symbols.
+        """
+        tokens, gaps, words, shapes = self._tokens, self._gaps, self._tokens.word, self._tokens.shape
+        places = np.minimum(first[:, None] + _PLACES, last[:, None])
+        inside = _PLACES <= (last - first)[:, None]
+        inner_gaps = gaps[places] & inside & (_PLACES > 0)
+        ingredients, lengths = tokens.ingredient[places] * inside, tokens.digits[places] * inside
+        spaces, digits = inner_gaps.sum(axis=1), lengths.sum(axis=1)
+
+        outline = (2 * tokens.symbol[places] * inside + inner_gaps) @ _MULTIPLIERS[:MAX_ENTITY_TOKENS]
+        layout = outline + lengths @ _MULTIPLIERS[-MAX_ENTITY_TOKENS:]
+        symbols = np.bitwise_or.reduce(ingredients, axis=1)
+        recipe, markers = 2 * symbols + (spaces > 0), symbols & _MARKER_BITS
+
+        digits_after = digits[:, None] - lengths.cumsum(axis=1)
+        luhn_sum = (np.where(digits_after & 1, tokens.luhn_odd[places], tokens.luhn_even[places]) * inside).sum(axis=1)
+        checksum = ((13 <= digits) & (digits <= 19)) * (1 + (luhn_sum % 10 == 0))
+        stands_alone = (inner_gaps | (_PLACES == 0)) & (gaps[places + 1] | (places == last[:, None]))
+        plain_words = ((ingredients == _INGREDIENTS["a"]) & stands_alone).sum(axis=1)
+
+        cue = np.where(tokens.is_word[first - 1], words[first - 1], words[first - 2])
+        before, after = (shapes[first - 1], gaps[first]), (gaps[last + 1], shapes[last + 1])
+        ends_word = gaps[last + 1] | gaps[last + 2] | (tokens.is_word[last + 2] == 0)
+        return _hashed(
+            (np.zeros_like(first),),
+            (outline,),
+            (layout,),
+            (recipe,),
+            (recipe, np.minimum(digits, 20)),
+            (checksum,),
+            (recipe, checksum),
+            (outline, tokens.exceeds_octet[places].any(axis=1)),
+            (last - first,),
+            (markers, spaces),
+            (markers, spaces > 0, gaps[first], ends_word),
+            (markers, words[last]),
+            (markers, digits > 0, np.minimum(plain_words, 2)),
+            (words[first],),
+            (words[last],),
+            (cue,),
+            (cue, outline),
+            (words[first - 2], words[first - 1]),
+            (*before, shapes[first]),
+            (shapes[first - 2], gaps[first - 1], *before),
+            (shapes[last], *after),
+            (*after, gaps[last + 2], shapes[last + 2]),
+        )
+
+
+def _hashed(*features: Sequence[np.ndarray]) -> np.ndarray:
+    """A column per feature: the multiply-shift hash of the values that it combines, with multipliers of its own."""
+    values = np.array(list(chain(*features)), np.int64)
+    starts = [0, *accumulate(map(len, features[:-1]))]
+    sums = np.add.reduceat(values * _MULTIPLIERS[: len(values), None], starts).T + _MULTIPLIERS[-len(features) :]
+    return (sums >> 48) % FEATURES

@@ -36,12 +36,14 @@ class SemiCrf:
         # entering[i, y] is the best score of the first i tokens if label y follows.
         entering = np.tile(self.transitions[OUTSIDE].astype(float), (tokens + 1, 1))
         label_before, start_of = np.zeros((2, tokens + 1, labels), np.int32)
+        start_of[:, OUTSIDE], closing = np.arange(-1, tokens), np.empty(labels)
         for end, (starts, features) in enumerate(lattice, 1):
-            closing = np.full(labels, -np.inf)
-            closing[OUTSIDE], start_of[end] = entering[end - 1, OUTSIDE], end - 1
-            if len(starts):
-                scores = entering[starts, 1:] + self.weights[features].sum(axis=1)
-                closing[1:], start_of[end, 1:] = scores.max(axis=0), starts[scores.argmax(axis=0)]
+            closing[OUTSIDE] = entering[end - 1, OUTSIDE]
+            if not len(starts):
+                entering[end] += closing[OUTSIDE]
+                continue
+            scores = entering[starts, 1:] + self.weights.take(features, axis=0).sum(axis=1)
+            closing[1:], start_of[end, 1:] = scores.max(axis=0), starts[scores.argmax(axis=0)]
             steps = closing[:, None] + self.transitions
             entering[end], label_before[end] = steps.max(axis=0), steps.argmax(axis=0)
 

@@ -12,6 +12,7 @@ from loanlab.frames import small_table
 from loanlab.llm import queries
 from loanlab.llm.corpus import text_or_empty
 from loanlab.llm.pii import PiiModel, pattern_spans
+from loanlab.llm.pii_features import regions
 from loanlab.llm.semi_crf import SemiCrf
 from loanlab.llm.spans import SPANS_TYPE
 from tests.llm.support import documents, prose, sha256, with_clashes
@@ -89,6 +90,42 @@ def test_the_field_s_dynamic_programs_agree_with_listing_all_labellings():
             assert chance == pytest.approx(holding / sum(weight for weight, _ in scored))
 
 
+def candidates(text):
+    """The features of each candidate segment, by its start and end in the text."""
+    return {
+        (region.bounds[first][0], end): features.tolist()
+        for region in regions(text)
+        for (_, end), own in zip(region.bounds, region.lattice(), strict=True)
+        for first, features in zip(*own)
+    }
+
+
+def test_candidates_hold_an_anchor_and_stay_within_a_line_and_the_size_bounds():
+    text = "so\nsee (12), ok"
+    assert {text[slice(*bounds)] for bounds in candidates(text)} == {
+        "12", "(12", "see (12", "12), ok", "(12), ok", "see (12), ok"
+    }
+    assert max(end - start for start, end in candidates("1 " * 50)) == len("1 1 1 1 1 1")
+    assert max(end - start for start, end in candidates("1," * 50)) == len("1,1,1,1,1,1,1,1")
+
+
+def test_a_line_has_the_same_candidates_and_features_anywhere_in_a_long_table():
+    line = "row 4111 1111 1111 1111, 10.0.0.300\n"
+    table = candidates(line * 400)
+    by_line = [{} for _ in range(400)]
+    for (start, end), features in table.items():
+        by_line[start // len(line)][start % len(line), end - start] = features
+    assert by_line[1] and all(own == by_line[1] for own in by_line[2:-1])
+
+
+def test_the_checksum_feature_spans_groups_of_any_length():
+    def checksum(text):
+        return candidates(text)[0, len(text)][5]
+
+    valid = {checksum(text) for text in ("4111111111111111", "4111 1111 1111 1111", "411-11111-1-1111111")}
+    assert len(valid) == 1 and len(valid | {checksum("4111 1111 1111 1112"), checksum("4111")}) == 3
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return PiiModel.fit_unlabelled(documents(spark, [*((n, prose(n, 40)) for n in range(300)), (None, None), (1, "")]))
