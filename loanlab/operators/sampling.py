@@ -109,7 +109,7 @@ def _resample_class(rows: DataFrame, label: str, value: str, rate: float, seed:
         is_drawn_alone = rate + F.col(_DRAW) >= 1
         rest = drawn.where(~is_drawn_alone)
         drawn_together = materialize(rest.groupBy(_DRAW).agg(draws).where(F.col(WEIGHT) > 0).select(_DRAW))
-        drawn = drawn.where(is_drawn_alone).unionByName(rest.join(drawn_together, _DRAW, "semi"))
+        drawn = drawn.where(is_drawn_alone | F.col(_DRAW).isin(drawn_together))
     others = rows.where(F.col(label) != value).withColumn(WEIGHT, weight_of(rows))
     return others.unionByName(drawn.groupBy(*drawn.columns).agg(draws).drop(_DRAW))
 

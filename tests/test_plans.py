@@ -88,6 +88,11 @@ def test_downsampling_shuffles_only_the_rows_that_it_keeps(spark, small_data):
     assert shuffled_rows(kept) <= kept.count()
 
 
+def test_downsampled_rows_take_one_scan_per_class(spark, small_data):
+    plan = final_plan(sampling.downsample(complete_loans(spark, small_data)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*serious_delinquency", plan)) == 2
+
+
 def test_given_applicant_ids_are_pushed_into_the_scan(spark, tiny_data):
     assert "PushedFilters: [In(applicant_id" in final_plan(scoring.lookup_applicants(spark, tiny_data, (1, 2)))
 
