@@ -8,13 +8,19 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from xxhash import xxh3_64_intdigest
 
 from loanlab.llm.pieces import PieceModel, tokenizer_file
 
+FINGERPRINTS = 6
+
 # How the published byte-level vocabularies split a text before merging, less their rule for runs of white space.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 _SYMBOLS = b"#*$%&|<>"
 _ENTROPY_WINDOW = 128
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Three points for each fingerprint, spread evenly over the range of the hashes.
+_POINTS = np.arange(3 * FINGERPRINTS, dtype=np.uint64).reshape(3, -1) * np.uint64(2**64 // (3 * FINGERPRINTS))
 
 
 class Vocabulary(Protocol):
@@ -77,6 +83,18 @@ def word_statistics(text: bytes) -> tuple[str, tuple[int, ...]]:
     return running_text, (len(words), word_chars, symbols, len(lines) - len(set(lines)), _repeated_words(words))
 
 
+def fingerprints(text: bytes) -> list[int]:
+    """Min-hashes of the text's word triples. Copies agree in all of them, and near copies almost surely in one.
+
+    Two texts that share a part ``p`` of their triples agree in each with a chance of about ``p ** 3``.
+    """
+    words = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
+    if len(words) < 3:
+        return [0] * FINGERPRINTS
+    triples = np.sort((words[:-2] * _MULTIPLIER + words[1:-1]) * _MULTIPLIER + words[2:])
+    return triples.take(triples.searchsorted(_POINTS), mode="wrap").sum(axis=0).view(np.int64).tolist()
+
+
 def _repeated_words(words: list[bytes]) -> int:
     """How many words lie in some run of three that occurs more than once."""
     if len(words) < 4:

@@ -2,12 +2,12 @@
 
 A public vocabulary cuts ordinary prose into tokens of a typical length, seldom falls back on bytes, and uses a varied
 set of tokens. Markup, shouting, broken encodings and loops each upset one of these measures. What is typical depends on
-the language and script, so each gets its own bands, around the medians of the whole corpus.
+the language and script, so each gets its own bands, around the medians of the whole corpus and within fixed limits.
 """
 
 import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -19,7 +19,16 @@ from loanlab.llm.batches import with_computed
 from loanlab.llm.bloom import without_keys
 from loanlab.llm.characters import look_up, script_table
 from loanlab.llm.corpus import content_address, text_or_empty
-from loanlab.llm.fertility import PieceVocabulary, RankVocabulary, Vocabulary, fertility, word_statistics
+from loanlab.llm.fertility import (
+    FINGERPRINTS,
+    PieceVocabulary,
+    RankVocabulary,
+    Vocabulary,
+    fertility,
+    fingerprints,
+    word_statistics,
+)
+from loanlab.llm.script_limits import PUBLIC_LIMITS, ScriptLimits, blend
 from loanlab.sources.scratch import materialize, materialize_result
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -48,8 +57,9 @@ class Band:
 class QualityRules:
     """A text fails outright with under ``min_words`` words, or over ``max_repeat_percent`` of them in repeated triples.
 
-    Medians are taken over all other texts. A language with fewer than ``min_peers`` of them in a script borrows the
-    medians of the script, and a script with fewer is held to the fixed limits alone.
+    Every other text is held to the ``script_limits`` under each vocabulary's name, and medians are taken over those
+    within them. A group of copies or near copies counts there as one text. A language with fewer than ``min_peers``
+    texts in a script borrows the medians of the script, and a script with fewer is held to the fixed limits alone.
     """
 
     min_words: int = 50
@@ -58,6 +68,7 @@ class QualityRules:
     chars_per_token: Band = Band(limits=(0.25, 10.0), relative=0.25)
     fallback_share: Band = Band(limits=(0.0, 1.0), absolute=0.1)
     token_entropy: Band = Band(limits=(0.35, 1.0), absolute=0.08)
+    script_limits: Mapping[str, ScriptLimits] = field(default_factory=PUBLIC_LIMITS.copy, hash=False)
 
 
 _MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
@@ -75,17 +86,17 @@ def judge_quality(
 
     It has the word :data:`COUNTS`, ``base_failed``, ``kept``, the ``reasons`` for a rejection, the ``script``, and the
     ``fertility`` under each vocabulary. Texts are measured whole, once, and never shuffled. A null or empty text has no
-    words and fails. A null language is a language of its own. Ids may be null, repeated rows count each time, and an
-    empty table gives an empty result.
+    words and fails. A null language is a language of its own. Ids may be null, repeated rows each get a verdict, and
+    an empty table gives an empty result.
     """
-    measured = _measure(docs.select("doc_id", "lang", "text"), vocabularies).drop("text")
+    measured = _measure(docs.select("doc_id", "lang", "text"), vocabularies, rules.script_limits).drop("text")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = materialize(measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive))
 
     bands = {f"{name}.{measure}": getattr(rules, measure) for name in vocabularies for measure in _MEASURES}
     values = [F.col(f"fertility.{name}") for name in bands]
     rejections = [
-        F.when(band.rejects(value, F.col("quartiles")[index]), name)
+        F.when(F.col("off_limits")[index] | band.rejects(value, F.col("quartiles")[index]), name)
         for index, ((name, band), value) in enumerate(zip(bands.items(), values))
     ]
     reasons = F.when(F.col("base_failed"), F.lit(["base"])).otherwise(F.array_compact(F.array(*rejections)))
@@ -110,14 +121,19 @@ def drop_low_quality(
     return without_keys(docs, key, materialize_result(docs.sparkSession, rejected))
 
 
-def _measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFrame:
+def _measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], limits: Mapping[str, ScriptLimits]) -> DataFrame:
     script_names, scripts = script_table()
+    tables = [limits.get(name, ScriptLimits()).table(script_names) for name in vocabularies]
 
     def measure(text: str, counts: tuple[int, ...], *encodings: np.ndarray) -> tuple:
         letters = np.bincount(look_up(scripts, text), minlength=1)
         letters[0] = 0
         fertilities = tuple(fertility(ids, len(text), own) for ids, own in zip(encodings, vocabularies.values()))
-        return *counts, script_names[letters.argmax()], fertilities
+        off_limits = []
+        for (chars_per_token, fallback_share, entropy), table in zip(fertilities, tables):
+            min_chars, max_fallback, min_entropy = blend(table, letters)
+            off_limits += [chars_per_token < min_chars, fallback_share > max_fallback, entropy < min_entropy]
+        return *counts, script_names[letters.argmax()], fertilities, off_limits, fingerprints(text.encode())
 
     def measure_all(texts: pa.Array) -> list[tuple]:
         running_texts, counts = zip(*map(word_statistics, texts.to_pylist()))
@@ -127,14 +143,27 @@ def _measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> DataFra
     measures = ", ".join(f"{measure}: double" for measure in _MEASURES)
     fertilities = ", ".join(f"{name}: struct<{measures}>" for name in vocabularies)
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "script string", f"fertility struct<{fertilities}>"])
+    fields += ", off_limits array<boolean>, fingerprints array<long>"
     return with_computed(docs, text_or_empty("text").cast("binary"), fields, measure_all)
 
 
+def _peers(measured: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """The rounded ``values`` of the texts that set the bands. Of those that agree in a fingerprint, only one stays."""
+    eligible = measured.where(~F.col("base_failed") & ~F.array_contains("off_limits", True))
+    peer = F.struct("fingerprints", F.array(*(F.round(value, 3) for value in values)).alias("values"))
+    peers = eligible.select("script", "lang", peer.alias("peer"))
+    # Each task reduces its share of a group to one row before the shuffle, so a large group burdens no single task.
+    for index in range(FINGERPRINTS):
+        alike = peers.groupBy("script", "lang", F.col("peer.fingerprints")[index].alias("fingerprint"))
+        peers = alike.agg(F.min("peer").alias("peer"))
+    return peers.select("script", "lang", "peer.values")
+
+
 def _with_quartiles(measured: DataFrame, values: Sequence[Column], min_peers: int) -> DataFrame:
     """Add the ``quartiles`` of each value among the text's peers; null if it has too few."""
     # Rounded values are few, so each task sums its rows into small histograms, however large a language is.
-    quartiles = F.array(*(F.percentile(F.round(value, 3), [0.25, 0.5, 0.75]) for value in values))
-    peers = measured.where(~F.col("base_failed")).groupingSets([["script", "lang"], ["script"]], "script", "lang")
+    quartiles = F.array(*(F.percentile(F.col("values")[index], [0.25, 0.5, 0.75]) for index in range(len(values))))
+    peers = _peers(measured, values).groupingSets([["script", "lang"], ["script"]], "script", "lang")
     groups = peers.agg(F.grouping("lang").alias("pooled"), F.count("*").alias("peers"), quartiles.alias("quartiles"))
     groups = materialize(groups.where(F.col("peers") >= min_peers))
 
