@@ -1,4 +1,7 @@
-"""What prose in each script can measure under the public vocabularies. No corpus can move these limits."""
+"""What prose in each script can measure under the public vocabularies. No corpus can move these limits.
+
+They leave a margin around what translated software messages measure in 96 languages and 26 scripts.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -6,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from loanlab.llm.characters import NO_SCRIPT
+
 
 class Limits(NamedTuple):
     min_chars_per_token: float
@@ -13,9 +18,14 @@ class Limits(NamedTuple):
     min_token_entropy: float
 
 
-# The limits depend on what a vocabulary has tokens for: parts of the script's words, or only its bytes.
+# The limits depend on what a vocabulary has tokens for: parts of the script's words, or most, some or few letters.
 _WORD_PARTS = Limits(1.1, 0.4, 0.55)
+_MOST_LETTERS = Limits(0.6, 0.6, 0.45)
+_SOME_LETTERS = Limits(0.45, 0.85, 0.45)
+_FEW_LETTERS = Limits(0.26, 0.99, 0.35)
 _ANYTHING = Limits(0.2, 1.0, 0.0)
+# Digits and punctuation are in every vocabulary, so a text without letters has no reason for short or fallback tokens.
+_NO_LETTERS = Limits(2.0, 0.1, 0.55)
 
 
 @dataclass(frozen=True)
@@ -33,9 +43,22 @@ def _each(scripts: str, limits: Limits) -> dict[str, Limits]:
     return dict.fromkeys(scripts.split(), limits)
 
 
+_UNDER_BOTH = {
+    NO_SCRIPT: _NO_LETTERS,
+    **_each("CYRILLIC LATIN", _WORD_PARTS),
+    **_each("ARABIC CJK GREEK HANGUL HEBREW HIRAGANA KATAKANA TAMIL THAI", _MOST_LETTERS),
+}
 PUBLIC_LIMITS = {
-    "pieces": ScriptLimits(_each("CYRILLIC LATIN", _WORD_PARTS)),
-    "bytes": ScriptLimits(_each("CYRILLIC LATIN", _WORD_PARTS)),
+    "pieces": ScriptLimits(
+        {
+            **_UNDER_BOTH,
+            **_each("ARMENIAN DEVANAGARI GEORGIAN KHMER", _MOST_LETTERS),
+            **_each("BENGALI KANNADA MYANMAR SINHALA TELUGU TIBETAN", _SOME_LETTERS),
+        },
+        others=_FEW_LETTERS,
+    ),
+    # The other scripts have no fallback ceiling here: clean Georgian or Burmese can consist of fragments alone.
+    "bytes": ScriptLimits({**_UNDER_BOTH, **_each("ARMENIAN DEVANAGARI", _SOME_LETTERS)}),
 }
 
 

@@ -111,6 +111,33 @@ def test_junk_beyond_its_script_s_limits_goes_even_where_it_is_the_majority(spar
     assert kept_ids(spark, [(n, prose(n, 200), "aa") for n in range(40)] + spoilt) == list(range(40))
 
 
+def random_words(seed, alphabet):
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(alphabet, k=draw.randint(2, 7))) for _ in range(200))
+
+
+@pytest.mark.parametrize("texts", [1, 29, 30, 60])
+@pytest.mark.parametrize("alphabet", ["#*$%&|<>", "0123456789"])
+def test_junk_without_letters_goes_however_much_there_is(spark, alphabet, texts):
+    assert kept_ids(spark, [(n, random_words(n, alphabet)) for n in range(texts)]) == []
+
+
+@pytest.mark.parametrize("texts", [1, 40])
+def test_each_script_has_a_fallback_ceiling_that_spares_its_clean_texts(spark, texts):
+    # The words are made up for the test, and the texts with negative ids are spoilt on purpose.
+    alphabets = ["αεικλνοστ", "ابتدرسلمن", "אבדהולמרת", "कतदनपमरलस", "აბდეილმრს", "ሀለመረሰበተነከ"]
+    clean = [random_words(n, alphabet) for alphabet in alphabets for n in range(texts)]
+    spoilt = [text.replace(" ", "\U00010100\U00010101" * 20 + " ") for text in clean[-texts:]]
+    spoilt += [text.replace(" ", "\U00010100\U00010101\U00010102 ") for text in clean[:-texts]]
+    rows = [*enumerate(clean), *((-n, text) for n, text in enumerate(spoilt, 1))]
+    for row in judge_quality(documents(spark, rows), VOCABULARIES).collect():
+        assert row.kept if row.doc_id >= 0 else "pieces.fallback_share" in row.reasons
+
+
+def test_a_text_in_two_scripts_is_not_held_to_the_limits_of_one(spark):
+    assert kept_ids(spark, [(1, f"{prose(1, 200)} {random_words(1, 'აბდეილმრს')}")]) == [1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_low_quality(documents(spark, []), VOCABULARIES).collect() == []
 
