@@ -23,6 +23,7 @@ _TEMPLATES = {
             "{user}@{host}.{top}",
             "{user}@{host}.{word}.{top}",
             "{user} [at] {word} [dot] {top}",
+            "{word} [dot] {word} [at] {word} [dot] {top}",
             "{user}(at){word}.{top}",
         ],
     ),

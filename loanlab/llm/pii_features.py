@@ -16,19 +16,19 @@ from loanlab.llm.semi_crf import Candidates
 
 FEATURES = 1 << 16
 MAX_ENTITY_TOKENS = 16
-MAX_ENTITY_SPACES = 5
 
-# Every entity holds an anchor: a number, an at sign (plain or spelt out), the double colon of an IPv6 address, or the
-# first letter after a form of address. The pattern means the same in Java and Python; its look-ahead only saves time.
+# Every entity holds an anchor: the digits of a word, an at sign (plain or spelt out), two colons of an IPv6 address, or
+# the first letter after a form of address. Java and Python find it in the same texts; its look-ahead only saves time.
 ANCHOR = (
     r"(?=[0-9@:\[(DFHMNPS]|name is)"
-    r"(?:(?<![A-Za-z0-9_])[0-9]++(?![A-Za-z_])|@|[\[(](?:at|AT)[\])]|::"
+    r"(?:[0-9](?:\w*[0-9])?|@|[\[(](?:at|AT)[\])]|:[A-Fa-f]{0,4}:"
     r"|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|name is|Name:)\.? [A-ZÀ-Þ])"
 )
 
 _ANCHOR = re.compile(ANCHOR)
 _TOKEN = re.compile(r"\w+|\S|\n")
-_REGION_MARGIN = 100
+# As far as an entity can reach from its anchor, and the two tokens of context that its features read.
+_MARGIN = re.compile(rf"(?:[^\S\n]*+(?:{_TOKEN.pattern})){{0,{MAX_ENTITY_TOKENS + 2}}}")
 _TOKENS_AT_ONCE = 512
 _PLACES = np.arange(MAX_ENTITY_TOKENS)
 _MARKERS = ("@", "at", "dot")
@@ -41,12 +41,14 @@ _MULTIPLIERS = np.array([xxh64_intdigest(b"", seed) | 1 for seed in range(128)],
 def regions(text: str) -> Iterator["Region"]:
     """The stretches around the anchors. No candidate lies outside them, so each can be decoded on its own."""
     start = end = 0
+    backwards = text[::-1]
     for anchor in _ANCHOR.finditer(text):
-        if anchor.start() - _REGION_MARGIN > end:
+        earliest = len(text) - _MARGIN.match(backwards, len(text) - anchor.start()).end()
+        if earliest > end:
             if end:
                 yield Region(text, start, end)
-            start = anchor.start() - _REGION_MARGIN
-        end = anchor.end() + _REGION_MARGIN
+            start = earliest
+        end = _MARGIN.match(text, anchor.end()).end()
     if end:
         yield Region(text, start, end)
 
@@ -120,8 +122,7 @@ class Region:
     def _segments(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first and the last token of each candidate that ends in the block, by last token and then by length."""
         tokens, first = self._tokens, np.maximum(block[:, None] - _PLACES, -1)
-        spaces = self._gaps[first].cumsum(axis=1) - self._gaps[first]
-        fits = (tokens.ends_line[first].cumsum(axis=1) == 0) & (spaces <= MAX_ENTITY_SPACES)
+        fits = tokens.ends_line[first].cumsum(axis=1) == 0
         is_anchored = self._is_anchor[first].cumsum(axis=1) > 0
         chosen = np.nonzero(fits & is_anchored & tokens.may_open[first] & tokens.is_word[block, None])
         return first[chosen], block[chosen[0]]

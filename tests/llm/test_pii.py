@@ -105,10 +105,30 @@ def test_candidates_hold_an_anchor_and_stay_within_a_line_and_the_size_bounds():
     assert {text[slice(*bounds)] for bounds in candidates(text)} == {
         "12", "(12", "see (12", "12), ok", "(12), ok", "see (12), ok"
     }
-    assert max(end - start for start, end in candidates("1 " * 50)) == len("1 1 1 1 1 1")
+    assert max(end - start for start, end in candidates("1 " * 50)) == len("1 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1")
     assert max(end - start for start, end in candidates("1," * 50)) == len("1,1,1,1,1,1,1,1")
 
 
+@pytest.mark.parametrize(
+    "entity",
+    [
+        "john [dot] doe [at] example [dot] org",
+        "tel2025550143",
+        "2a0b:db8:85a3:8d3:13a9:8a2e:37b:73c4",
+        "fdab:beef:cafe:face:feed:fade:deaf:bead",
+        " ".join(["longishword"] * 15 + ["7"]),
+        " ".join(["7"] + ["longishword"] * 15),
+    ],
+)
+def test_only_its_number_of_tokens_bounds_an_entity(entity):
+    before = f"{prose(1, 50)} "
+    assert (len(before), len(before + entity)) in candidates(f"{before}{entity} {prose(2, 50)}")
+
+
+def test_a_very_long_word_with_many_digits_is_one_candidate():
+    assert list(candidates("a1" * 200_000)) == [(0, 400_000)]
+
+
 def test_a_line_has_the_same_candidates_and_features_anywhere_in_a_long_table():
     line = "row 4111 1111 1111 1111, 10.0.0.300\n"
     table = candidates(line * 400)
@@ -153,6 +173,15 @@ def test_the_field_adds_what_the_patterns_miss_and_leaves_look_alikes_alone(spar
     assert "Exchange" not in final_plan(found)
 
 
+@pytest.mark.parametrize(
+    "kind, entity",
+    [("email", "john [dot] doe [at] example [dot] org"), ("ip", "2a0b:db8:85a3:8d3:13a9:8a2e:37b:73c4")],
+)
+def test_the_field_finds_entities_with_many_spaces_or_no_whole_number(spark, model, kind, entity):
+    (row,) = model.find(documents(spark, [(1, f"it came from {entity} last week")])).collect()
+    assert [(span.kind, row.text[span.start : span.end]) for span in row.pii_spans] == [(kind, entity)]
+
+
 def test_without_usable_examples_only_the_patterns_apply(spark):
     examples = small_table(spark, [(None, []), ("call 555", None)], f"text string, spans {SPANS_TYPE}")
     model = PiiModel.fit(examples)
