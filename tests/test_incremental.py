@@ -109,6 +109,15 @@ def test_a_one_month_delivery_neither_shuffles_nor_rewrites_other_quarters(spark
     assert spark.read.parquet(*set(merged.inputFiles()) - files_before).count() == 101
 
 
+def test_merging_broadcasts_no_keys_however_small_their_files(spark, tmp_path):
+    months = [{"loan_seq_no": str(loan), "report_period": "05/01/2018"} for loan in range(300)]
+    lines = file_of("fannie/Performance.txt", [line_of(FANNIE_PERFORMANCE, **month) for month in months[100:]])
+    data_dir = add_rows(tmp_path, fannie_performance=months[:250], file_lines=lines)
+    pending = maintenance.upsert_performance_months(spark, data_dir, compact=False)
+    assert "Broadcast" not in final_plan(pending)
+    assert tuples(pending.groupBy("merge_action").count()) == [("inserted", 50), ("kept", 100), ("updated", 150)]
+
+
 def test_the_refreshed_training_table_is_that_of_the_final_records_and_history(spark, tmp_path):
     def headed(layout, rows):
         return ["|".join(layout.fields), *(line_of(layout, **row) for row in rows), "cut|line"]
