@@ -7,15 +7,15 @@ shingles and counts, and the boundary between them is where the estimated cost i
 each set cannot rule out are verified on their whole texts.
 
 The join runs in steps, so that a large group costs about one comparison per member. First every set meets only the most
-central member of each list, and gathers around those that it is linked to. While long lists remain, this is repeated
-with members drawn at random. Last, every set meets all sets outside its own gathering. Only pairs that are already
-connected are skipped, so the groups are those that all links would give.
+central member of each list, and gathers around those that it is linked to. In lists that remain crowded, this is
+repeated with the centre of the crowd and a few members drawn at random. Last, every set meets all sets outside its own
+gathering. Only pairs that are already connected are skipped, so the groups are those that all links would give.
 """
 
 import math
 from itertools import accumulate, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlab.llm.bloom import BloomFilter, without_keys
@@ -26,8 +26,9 @@ from loanlab.sources.scratch import materialize, materialize_result
 
 _OVERLAP = 2
 _BOUNDARIES_PER_DOUBLING = 4
-# Scanning lists of this mean length costs about as much as another step of gathering.
-_SHORT_LIST = 256
+# A list is crowded if its entries have to scan more than this many others on average.
+_SHORT_LIST = 32
+_DRAWN_HEADS = 3
 # An entry of an inverted list. ``limit`` is the size of the largest set that the entry can be a reason to compare with.
 _ENTRY = ("key", "doc_id", "group", "size", "limit")
 
@@ -111,20 +112,34 @@ class _ShingleSets:
 def _spanning_links(sets: _ShingleSets) -> DataFrame:
     """Enough links between distinct sets to connect all that can be connected."""
 
-    def links_to_heads(entries: DataFrame, order: Column) -> DataFrame:
-        return sets.join(materialize(_lists_of_heads(entries, order))).drop("jaccard")
+    def links_to_heads(entries: DataFrame, *draws: Column) -> DataFrame:
+        return sets.join(materialize(_lists_of_heads(entries, -F.col("centrality"), *draws))).drop("jaccard")
 
-    links = links_to_heads(sets.entries(), -F.col("centrality"))
+    links = links_to_heads(sets.entries())
     groups, earlier_work = _gatherings(links), math.inf
     for step in count():
         lists = materialize(_open_lists(sets.entries(groups)))
-        entries, work = lists.agg(F.count("*"), F.sum(F.col("length").cast("double"))).first()
-        if not entries or work <= _SHORT_LIST * entries or work > earlier_work / 2:
+        crowded = _crowded_lists(lists)
+        (work,) = crowded.agg(F.sum("work")).first()
+        if not work or work > earlier_work / 2:
             return links.union(sets.join(lists).drop("jaccard"))
-        links = links.union(links_to_heads(lists, F.xxhash64("doc_id", F.lit(step))))
+        # Sharing its edits with one other text makes a set look central, so here only crowded lists count as shared.
+        centrality = F.max("limit").over(Window.partitionBy("doc_id", "size")) / F.col("size")
+        crowd = lookup_join(lists, crowded, ["key"], "semi").withColumn("centrality", centrality)
+        draws = (F.xxhash64("doc_id", F.lit(step), F.lit(number)) for number in range(_DRAWN_HEADS))
+        links = links.union(links_to_heads(crowd, *draws))
         groups, earlier_work = connected_components(links).toDF("doc_id", "group"), work
 
 
+def _crowded_lists(lists: DataFrame) -> DataFrame:
+    """The ``key`` of each crowded list, and the ``work`` of scanning it.
+
+    Each list is judged alone, as a mean over the corpus would let its many short lists hide a large group.
+    """
+    costs = lists.groupBy("key").agg(F.count("*").alias("entries"), F.sum(F.col("length").cast("double")).alias("work"))
+    return costs.where(F.col("work") > _SHORT_LIST * F.col("entries")).select("key", "work")
+
+
 def _is_listed() -> Column:
     """Of two linked sets the larger looks for the smaller, so only entries that admit a larger set need be findable."""
     return F.col("limit") >= F.col("size")
@@ -151,12 +166,13 @@ def _texts_in(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return wanted.distinct()
 
 
-def _lists_of_heads(entries: DataFrame, order: Column) -> DataFrame:
-    """Lists in which only one entry, the first in this order, is findable."""
-    head = F.min_by("doc_id", F.struct(order, "doc_id")).alias("head")
-    headed = lookup_join(entries, entries.where(_is_listed()).groupBy("key").agg(head), ["key"]).dropna()
-    is_head = F.col("doc_id") == F.col("head")
-    return headed.select(*_ENTRY, is_head.alias("findable"), (~is_head).cast("long").alias("length"))
+def _lists_of_heads(entries: DataFrame, *orders: Column) -> DataFrame:
+    """Lists in which only the first entry in each of these orders is findable."""
+    firsts = F.array(*(F.min_by("doc_id", F.struct(order, "doc_id")) for order in orders))
+    heads = entries.where(_is_listed()).groupBy("key").agg(F.array_distinct(firsts).alias("heads"))
+    headed = lookup_join(entries, heads, ["key"]).dropna()
+    is_head = F.array_contains("heads", F.col("doc_id"))
+    return headed.select(*_ENTRY, is_head.alias("findable"), (F.size("heads") - is_head.cast("long")).alias("length"))
 
 
 def _open_lists(entries: DataFrame) -> DataFrame:

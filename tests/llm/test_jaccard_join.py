@@ -117,6 +117,25 @@ def test_a_large_group_costs_about_one_comparison_per_member(spark, monkeypatch,
     assert sum(compared) < 3 * 1500
 
 
+def test_a_false_centre_does_not_make_a_group_compare_all_its_pairs(spark, monkeypatch):
+    """The first two texts share their edits and so look central, but only the last is linked with the whole group."""
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    def edited(name, places):
+        return [f"{name}at{at}" if at in places else word for at, word in enumerate(prose(1, 150).split())]
+
+    compared, candidates, draw = [], jaccard_join._candidates, random.Random(5)
+    monkeypatch.setattr(jaccard_join, "_candidates", counted)
+    twin, members = edited("twin", (40, 90)), [edited(n, draw.sample(range(5, 140), 2)) for n in range(300)]
+    rows = list(enumerate(map(" ".join, [twin, twin[:-1], *members, edited("centre", (70,))])))
+    assert in_order(near_duplicate_groups(documents(spark, rows)).collect()) == in_order(brute_force(rows, 5, 0.8))
+    assert sum(compared) < 8 * len(rows)
+
+
 def test_the_boundary_follows_the_costs(spark):
     def probes(length):
         rows = [(size, size, length) for size in (10, 100, 1000) for _ in range(size // 3)]
