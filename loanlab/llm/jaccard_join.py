@@ -8,7 +8,7 @@ each set cannot rule out are verified on their whole texts.
 
 The join runs in steps, so that a large group costs about one comparison per member. First every set meets only the most
 central member of each list, and gathers around those that it is linked to. In lists that remain crowded, this is
-repeated with the centre of the crowd and a few members drawn at random. Last, every set meets all sets outside its own
+repeated with the centre of the crowd and one member drawn at random. Last, every set meets all sets outside its own
 gathering. Only pairs that are already connected are skipped, so the groups are those that all links would give.
 """
 
@@ -28,7 +28,6 @@ _OVERLAP = 2
 _BOUNDARIES_PER_DOUBLING = 4
 # A list is crowded if its entries have to scan more than this many others on average.
 _SHORT_LIST = 32
-_DRAWN_HEADS = 3
 # An entry of an inverted list. ``limit`` is the size of the largest set that the entry can be a reason to compare with.
 _ENTRY = ("key", "doc_id", "group", "size", "limit")
 
@@ -126,8 +125,7 @@ def _spanning_links(sets: _ShingleSets) -> DataFrame:
         # Sharing its edits with one other text makes a set look central, so here only crowded lists count as shared.
         centrality = F.max("limit").over(Window.partitionBy("doc_id", "size")) / F.col("size")
         crowd = lookup_join(lists, crowded, ["key"], "semi").withColumn("centrality", centrality)
-        draws = (F.xxhash64("doc_id", F.lit(step), F.lit(number)) for number in range(_DRAWN_HEADS))
-        links = links.union(links_to_heads(crowd, *draws))
+        links = links.union(links_to_heads(crowd, F.xxhash64("doc_id", F.lit(step))))
         groups, earlier_work = connected_components(links).toDF("doc_id", "group"), work
 
 
