@@ -24,7 +24,10 @@ _SPACE_MARK = "\u2581"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _PROBE = "  The \ufb01rst  unremarkable\ttokenisers, \uff21 12345 \U00010000\n"
 _MAX_REMEMBERED = 500_000
+_MAX_REMEMBERED_BYTES = 16 << 20
+_MAX_REMEMBERED_BATCHES = 256
 _LONGEST_REMEMBERED = 64
+_ENCODED_CHUNKS = pa.schema({"chunk": pa.string(), "ids": pa.binary()})
 _NEVER = float("-inf")
 
 
@@ -62,6 +65,7 @@ class PieceModel:
         surfaces = {i: piece.encode() for piece, i in self._ids.items()}
         surfaces |= {i: bytes([byte]) for byte, i in enumerate(self._byte_ids)}
         self._surfaces = pa.array([surfaces.get(i) or model.decode([i]).encode() for i in ids], pa.large_binary())
+        self._remembered = _ENCODED_CHUNKS.empty_table()
 
         probe = [i for piece in self._merge(f" {_PROBE}") for i in self._ids_of(piece)]
         if self.is_byte.sum() != 256 or probe != model.encode(_PROBE):
@@ -90,11 +94,7 @@ class PieceModel:
 
         if sum(map(len, self._may_follow.values())) > _MAX_REMEMBERED:
             self._may_follow.clear()
-        known, distinct = self._chunk_ids, chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [
-            known[chunk] if len(chunk) <= _LONGEST_REMEMBERED else self._encode_chunk(chunk) for chunk in distinct
-        ]
-        _, ends, ids = pa.array(encoded, pa.large_binary()).take(chunks.indices).buffers()
+        _, ends, ids = self._encode_distinct(chunks.dictionary).take(chunks.indices).buffers()
         offsets = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, text_starts)] // 4
         return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32, offsets[-1]))
 
@@ -108,6 +108,26 @@ class PieceModel:
         first = self._surfaces[ids[is_control.argmin()]].as_py().decode(errors="replace")
         return text.removeprefix(" ") if self._ids.get(first) == ids[is_control.argmin()] else text
 
+    def _encode_distinct(self, chunks: pa.StringArray) -> pa.LargeBinaryArray:
+        """The packed ids of each chunk. Short chunks are remembered in a table that starts afresh when full.
+
+        As Python objects they would take several times the memory, and a worker would keep much of it after the job.
+        """
+        remembered = self._remembered
+        known = remembered.filter(pc.is_in(remembered["chunk"], chunks))
+        unknown = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"])))
+        encoded = list(map(self._encode_chunk, unknown.to_numpy(zero_copy_only=False)))
+        new = pa.table([unknown, pa.array(encoded, pa.binary())], schema=_ENCODED_CHUNKS)
+
+        is_full = remembered.get_total_buffer_size() > _MAX_REMEMBERED_BYTES
+        if is_full or remembered["chunk"].num_chunks > _MAX_REMEMBERED_BATCHES:
+            remembered = known.combine_chunks()
+        is_short = pc.less_equal(pc.utf8_length(unknown), _LONGEST_REMEMBERED)
+        self._remembered = pa.concat_tables([remembered, new.filter(is_short)])
+
+        both = pa.concat_tables([known, new])
+        return both["ids"].cast(pa.large_binary()).combine_chunks().take(pc.index_in(chunks, both["chunk"]))
+
     def _encode_chunk(self, chunk: str) -> bytes:
         """The ids as packed 32-bit integers."""
         # Matches come in order of their end, so the last one for a start is the longest.
@@ -165,10 +185,6 @@ class PieceModel:
         """The longest proper prefix of a piece that is a piece too, or else its first character."""
         return _Memo(lambda piece: max([piece[0], *(piece[:n] for n in range(len(piece)) if piece[:n] in self._ids)]))
 
-    @cached_property
-    def _chunk_ids(self) -> _Memo:
-        return _Memo(self._encode_chunk)
-
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()

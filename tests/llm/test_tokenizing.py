@@ -1,3 +1,7 @@
+import sys
+import tracemalloc
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,9 +11,10 @@ from hypothesis import strategies as st
 
 from loanlab.frames import small_table
 from loanlab.llm import queries
+from loanlab.llm.batches import slices
 from loanlab.llm.pieces import PieceModel, tokenizer_file
 from loanlab.llm.tokenizing import decode_ids, encode_texts
-from tests.llm.support import documents, in_order, prose, sha256, with_clashes
+from tests.llm.support import SYLLABLES, documents, in_order, prose, sha256, with_clashes
 from tests.support import final_plan, source_rows
 
 MODEL = PieceModel.load()
@@ -37,6 +42,35 @@ def test_the_whole_vocabulary_run_together_encodes_as_in_the_library():
     assert MODEL.encode(pa.array([text])).to_pylist() == [LIBRARY.encode(text)]
 
 
+def test_remembered_words_are_not_held_as_python_objects():
+    model, words = PieceModel.load(), list(map("".join, product(SYLLABLES["aa"], repeat=5)))[:30_000]
+    model.encode(pa.array(["first"]))
+    before = sys.getallocatedblocks()
+    model.encode(pa.array([" ".join(words)]))
+    assert sys.getallocatedblocks() - before < len(words) / 2
+
+
+def test_a_large_batch_is_encoded_in_little_working_memory():
+    batch = pa.array([prose(1, 600)] * 2000)
+    MODEL.encode(batch[:1])
+    tracemalloc.start()
+    try:
+        encoded = sum(len(MODEL.encode(part)) for part in slices(batch))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert encoded == len(batch) and peak < 10 << 20
+
+
+@pytest.mark.parametrize("limit, value", [("_MAX_REMEMBERED_BYTES", 20_000), ("_MAX_REMEMBERED_BATCHES", 3)])
+def test_ids_stay_exact_when_remembered_words_are_forgotten(monkeypatch, limit, value):
+    monkeypatch.setattr(f"loanlab.llm.pieces.{limit}", value)
+    model = PieceModel.load()
+    for seed, lang in product(range(6), SYLLABLES):
+        batch = [prose(seed, 300, lang), "", "ab" * 70]
+        assert model.encode(pa.array(batch)).to_pylist() == LIBRARY.encode(batch)
+
+
 def test_odd_rows_make_the_round_trip(spark):
     rows = [
         (1, None), (None, ""), (2, " "), (2, " "), (3, "<s>\x00\U00010000"), (4, prose(1, 400_000)), (5, "a" * 50_001)
