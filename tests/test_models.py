@@ -89,6 +89,14 @@ def test_a_forest_is_given_every_copy_spread_over_its_tasks_in_one_checkpoint(sp
     assert len(sizes) > 1 and max(sizes) < 1.2 * min(sizes) and len(checkpoints) == 1
 
 
+def test_a_deep_forest_remembers_its_nodes_and_grows_the_same_trees(spark, planted_data):
+    vectors = training.Experiment.read(spark, planted_data).training_set().vectors
+    forest = models.random_forest(trees=3, depth=10, bins=10)
+    remembering, walking = forest.fit(vectors), forest.fit(vectors, {forest.cacheNodeIds: False})
+    assert remembering.getCacheNodeIds() and max(tree.depth for tree in remembering.trees) == 10
+    assert remembering.toDebugString == walking.toDebugString
+
+
 def test_tuning_covers_the_grid_and_saves_the_best_forest(spark, planted_data, tmp_path):
     rows = training.tune_random_forest(spark, planted_data, str(tmp_path)).collect()
     assert [row[:3] for row in rows] == list(product((2, 5, 10), (5, 10, 20), (5, 20, 50)))
