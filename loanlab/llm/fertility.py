@@ -2,11 +2,12 @@
 
 import base64
 from functools import cached_property
-from itertools import count
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from xxhash import xxh3_64_intdigest
 
@@ -18,6 +19,9 @@ FINGERPRINTS = 6
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 _SYMBOLS = b"#*$%&|<>"
 _ENTROPY_WINDOW = 128
+_N_LOG_N = np.arange(_ENTROPY_WINDOW + 1) * np.log(np.arange(_ENTROPY_WINDOW + 1).clip(1))
+# With up to so many distinct words, the numbers of any three fit in one 64-bit integer.
+_MAX_PACKED_WORDS = 1 << 21
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Three points for each fingerprint, spread evenly over the range of the hashes.
 _POINTS = np.arange(3 * FINGERPRINTS, dtype=np.uint64).reshape(3, -1) * np.uint64(2**64 // (3 * FINGERPRINTS))
@@ -66,40 +70,78 @@ def fertility(ids: np.ndarray, characters: int, vocabulary: Vocabulary) -> tuple
     """
     if not len(ids):
         return 0.0, 0.0, 0.0
-    windows = np.arange(len(ids)) // _ENTROPY_WINDOW
-    sizes, repeats = np.bincount(windows), np.unique(windows << 32 | ids, return_counts=True)[1]
-    entropy = 1 - (repeats * np.log(repeats)).sum() / (sizes * np.log(sizes)).sum() if len(ids) > 1 else 1.0
-    return characters / len(ids), vocabulary.is_fallback.take(ids).mean(), entropy
+    sizes = np.minimum(np.arange(len(ids), 0, -_ENTROPY_WINDOW), _ENTROPY_WINDOW)
+    entropy = 1 - _N_LOG_N.take(_repeats_by_window(ids)).sum() / _N_LOG_N.take(sizes).sum() if len(ids) > 1 else 1.0
+    return characters / len(ids), np.count_nonzero(vocabulary.is_fallback.take(ids)) / len(ids), entropy
 
 
-def word_statistics(text: bytes) -> tuple[str, tuple[int, ...]]:
-    """The words with single spaces between them, so that layout does not sway the fertility, and five counts.
+def _repeats_by_window(ids: np.ndarray) -> np.ndarray:
+    """How often each window holds each of its distinct tokens."""
+    ordered, rest = ids.copy(), len(ids) - len(ids) % _ENTROPY_WINDOW
+    ordered[:rest].reshape(-1, _ENTROPY_WINDOW).sort()
+    ordered[rest:].sort()
+    is_edge = np.empty(len(ids) + 1, bool)
+    is_edge[1:-1] = ordered[1:] != ordered[:-1]
+    is_edge[::_ENTROPY_WINDOW] = is_edge[-1] = True
+    (edges,) = is_edge.nonzero()
+    return edges[1:] - edges[:-1]
 
-    These are the words, the characters in them, the symbols, the repeated lines and the words in repeated triples.
+
+class Words:
+    """The words of several texts, which must not be null. They are split and numbered once, for all measures.
+
+    ``running_texts`` holds each text's words with single spaces between them, so that layout does not sway fertility.
     """
-    words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
-    running_text = b" ".join(words).decode()
-    word_chars, symbols = len(running_text) - max(len(words) - 1, 0), len(text) - len(text.translate(None, _SYMBOLS))
-    return running_text, (len(words), word_chars, symbols, len(lines) - len(set(lines)), _repeated_words(words))
 
+    def __init__(self, texts: pa.BinaryArray) -> None:
+        trimmed = pc.ascii_trim_whitespace(texts.cast(pa.string()))
+        # An empty text would be split into one empty word.
+        words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        numbered = words.flatten().dictionary_encode()
+        self.running_texts = pc.binary_join(words, " ").fill_null("")
+        self._texts = texts
+        self._distinct = numbered.dictionary.cast(pa.binary())
+        self._numbers = numbered.indices.to_numpy().astype(np.int64)
+        self._spans = [slice(*ends) for ends in pairwise(words.offsets.to_pylist())]
 
-def fingerprints(text: bytes) -> list[int]:
-    """Min-hashes of the text's word triples. Copies agree in all of them, and near copies almost surely in one.
+    def statistics(self) -> list[tuple[int, ...]]:
+        """Each text's words, the characters in them, its symbols, repeated lines and words in repeated triples."""
 
-    Two texts that share a part ``p`` of their triples agree in each with a chance of about ``p ** 3``.
-    """
-    words = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
+        def count(text: bytes, characters: int, span: slice) -> tuple[int, ...]:
+            words, lines = self._numbers[span], [line for line in text.split(b"\n") if line.strip()]
+            word_chars, symbols = characters - max(len(words) - 1, 0), len(text) - len(text.translate(None, _SYMBOLS))
+            repeated_words = _repeated_words(words, len(self._distinct))
+            return len(words), word_chars, symbols, len(lines) - len(set(lines)), repeated_words
+
+        return list(map(count, self._texts.to_pylist(), pc.utf8_length(self.running_texts).to_pylist(), self._spans))
+
+    def fingerprints(self) -> list[list[int]]:
+        """Min-hashes of each text's word triples. Copies agree in all of them, and near copies almost surely in one.
+
+        Two texts that share a part ``p`` of their triples agree in each with a chance of about ``p ** 3``.
+        """
+        hashes = np.fromiter(map(xxh3_64_intdigest, self._distinct.to_numpy(zero_copy_only=False)), np.uint64)
+        return [_min_hashes(hashes.take(self._numbers[span])) for span in self._spans]
+
+
+def _min_hashes(words: np.ndarray) -> list[int]:
     if len(words) < 3:
         return [0] * FINGERPRINTS
     triples = np.sort((words[:-2] * _MULTIPLIER + words[1:-1]) * _MULTIPLIER + words[2:])
     return triples.take(triples.searchsorted(_POINTS), mode="wrap").sum(axis=0).view(np.int64).tolist()
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """How many words lie in some run of three that occurs more than once."""
+def _repeated_words(words: np.ndarray, distinct: int) -> int:
+    """How many words, numbered below ``distinct``, lie in some run of three that occurs more than once."""
     if len(words) < 4:
         return 0
-    numbers = np.fromiter(map({}.setdefault, words, count()), np.int64, len(words))
-    pairs = np.unique(numbers[:-2] << 32 | numbers[1:-1], return_inverse=True)[1]
-    _, triples, occurrences = np.unique(pairs << 32 | numbers[2:], return_inverse=True, return_counts=True)
-    return np.count_nonzero(np.convolve(occurrences[triples] > 1, [1, 1, 1]))
+    pairs = words[:-2] * distinct + words[1:-1]
+    if distinct > _MAX_PACKED_WORDS:
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    triples = pairs * distinct + words[2:]
+    order = triples.argsort()
+    ordered = triples.take(order)
+    (twins,) = (ordered[1:] == ordered[:-1]).nonzero()
+    starts, is_repeated = np.concatenate([order.take(twins), order.take(twins + 1)]), np.zeros(len(words), bool)
+    is_repeated[starts] = is_repeated[starts + 1] = is_repeated[starts + 2] = True
+    return np.count_nonzero(is_repeated)

@@ -135,11 +135,11 @@ class PieceModel:
         for last, (reach, piece) in self._automaton.iter(chunk):
             longest[last - reach] = piece
 
-        may_follow, dead_ends = self._may_follow, bytearray(len(chunk) // 8 + 1)
+        may_follow, dead_ends = self._may_follow, bytearray(len(chunk) + 1)
         pieces, position, piece = [""], 0, longest[0]
         while True:
             end = position + len(piece)
-            if not dead_ends[end >> 3] >> (end & 7) & 1 and may_follow[pieces[-1]][piece]:
+            if not dead_ends[end] and may_follow[pieces[-1]][piece]:
                 pieces.append(piece)
                 if end == len(chunk):
                     return b"".join(map(self._piece_ids.__getitem__, pieces))
@@ -147,7 +147,7 @@ class PieceModel:
             elif end > position + 1:
                 piece = self._shorter[piece]
             else:
-                dead_ends[position >> 3] |= 1 << (position & 7)
+                dead_ends[position] = True
                 piece = pieces.pop()
                 position -= len(piece)
 
@@ -187,9 +187,13 @@ class PieceModel:
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """Finds the pieces of several characters. A single one is always there to fall back on."""
         automaton = ahocorasick.Automaton()
         for piece in self._ids:
-            automaton.add_word(piece, (len(piece) - 1, piece))
+            if len(piece) > 1:
+                automaton.add_word(piece, (len(piece) - 1, piece))
+        # An automaton without any word could not be searched.
+        automaton.add_word(" ", (0, " "))
         automaton.make_automaton()
         return automaton
 

@@ -19,15 +19,7 @@ from loanlab.llm.batches import with_computed
 from loanlab.llm.bloom import without_keys
 from loanlab.llm.characters import look_up, script_table
 from loanlab.llm.corpus import content_address, text_or_empty
-from loanlab.llm.fertility import (
-    FINGERPRINTS,
-    PieceVocabulary,
-    RankVocabulary,
-    Vocabulary,
-    fertility,
-    fingerprints,
-    word_statistics,
-)
+from loanlab.llm.fertility import FINGERPRINTS, PieceVocabulary, RankVocabulary, Vocabulary, Words, fertility
 from loanlab.llm.script_limits import PUBLIC_LIMITS, ScriptLimits, blend
 from loanlab.sources.scratch import materialize, materialize_result
 
@@ -125,7 +117,7 @@ def _measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], limits: Ma
     script_names, scripts = script_table()
     tables = [limits.get(name, ScriptLimits()).table(script_names) for name in vocabularies]
 
-    def measure(text: str, counts: tuple[int, ...], *encodings: np.ndarray) -> tuple:
+    def measure(text: str, counts: tuple[int, ...], fingerprints: list[int], *encodings: np.ndarray) -> tuple:
         letters = np.bincount(look_up(scripts, text), minlength=1)
         letters[0] = 0
         fertilities = tuple(fertility(ids, len(text), own) for ids, own in zip(encodings, vocabularies.values()))
@@ -133,12 +125,12 @@ def _measure(docs: DataFrame, vocabularies: Mapping[str, Vocabulary], limits: Ma
         for (chars_per_token, fallback_share, entropy), table in zip(fertilities, tables):
             min_chars, max_fallback, min_entropy = blend(table, letters)
             off_limits += [chars_per_token < min_chars, fallback_share > max_fallback, entropy < min_entropy]
-        return *counts, script_names[letters.argmax()], fertilities, off_limits, fingerprints(text.encode())
+        return *counts, script_names[letters.argmax()], fertilities, off_limits, fingerprints
 
     def measure_all(texts: pa.Array) -> list[tuple]:
-        running_texts, counts = zip(*map(word_statistics, texts.to_pylist()))
-        encodings = [own.encode(pa.array(running_texts)) for own in vocabularies.values()]
-        return list(map(measure, running_texts, counts, *encodings))
+        words = Words(texts)
+        encodings = [own.encode(words.running_texts) for own in vocabularies.values()]
+        return list(map(measure, words.running_texts.to_pylist(), words.statistics(), words.fingerprints(), *encodings))
 
     measures = ", ".join(f"{measure}: double" for measure in _MEASURES)
     fertilities = ", ".join(f"{name}: struct<{measures}>" for name in vocabularies)

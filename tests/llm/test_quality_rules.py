@@ -3,10 +3,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from xxhash import xxh3_64_intdigest
 
-from loanlab.llm import queries
+from loanlab.llm import quality_rules, queries
 from loanlab.llm.corpus import read_corpus
 from loanlab.llm.fertility import fertility
 from loanlab.llm.pieces import tokenizer_file
@@ -58,6 +60,40 @@ def test_token_entropy_is_relative_to_its_maximum(ids, entropy):
     assert fertility(np.array(ids), 1, VOCABULARIES["pieces"])[2] == pytest.approx(entropy)
 
 
+@pytest.mark.parametrize("length", [2, 127, 128, 129, 256, 1_000])
+def test_token_entropy_matches_a_count_of_each_window(length):
+    ids = np.random.default_rng(length).integers(5, 9, length)
+    windows = [ids[start : start + 128].tolist() for start in range(0, length, 128)]
+    repetition = sum(n * np.log(n) for window in windows for n in Counter(window).values())
+    most = sum(len(window) * np.log(len(window)) for window in windows)
+    assert fertility(ids, 1, VOCABULARIES["pieces"])[2] == pytest.approx(1 - repetition / most)
+
+
+@pytest.fixture
+def measure_batch(spark, monkeypatch):
+    """The function that a task applies to each batch of texts."""
+    monkeypatch.setattr(quality_rules, "with_computed", lambda rows, values, fields, compute: compute)
+    compute = quality_rules._measure(documents(spark, []), VOCABULARIES, {})
+    return lambda texts: compute(pa.array(texts, pa.binary()))
+
+
+def test_a_batch_hashes_each_distinct_word_once(measure_batch, monkeypatch):
+    hashed, texts = [], [prose(n % 3, 300) for n in range(12)]
+    monkeypatch.setattr(
+        "loanlab.llm.fertility.xxh3_64_intdigest", lambda word: hashed.append(word) or xxh3_64_intdigest(word)
+    )
+    assert len(measure_batch(texts)) == len(texts)
+    assert sorted(hashed) == sorted({word for text in texts for word in text.encode().split()})
+
+
+def test_a_text_measures_the_same_whatever_shares_its_batch(measure_batch, monkeypatch):
+    texts = ["", "a b", "c a b c", " \n", "a b c", "a b c\ta b c ", prose(1, 200), f"{prose(1, 90)}\n" * 2, "\xa0", ""]
+    alone = [measure_batch([text])[0] for text in texts]
+    assert measure_batch(texts) == alone
+    monkeypatch.setattr("loanlab.llm.fertility._MAX_PACKED_WORDS", 2)
+    assert measure_batch(texts) == alone
+
+
 def test_each_language_and_script_has_its_own_bands(spark):
     clean = [(None, prose(n, 60 + 9 * n, lang), lang) for lang in ("aa", "cc") for n in range(40)]
     clean += [(1, prose(50, 200, "cc"), None), (2, prose(51, 200, "aa"), "rare"), clean[0]]
