early_warning_signals: shuffle loan years instead of loan months

Symptom: 51 MB of monthly history caused 275 MB of shuffle, written and read.
Evidence: Both shuffles, for the monthly maxima and for the windows, moved 7.9 million rows (134 and 141 MB), each repeating the loan's key.
Fix: Pivot a loan's months into one row per year before the first shuffle and unpivot after the second. Repeated rows are still merged before they move, so a loan with very many rows makes no large task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 814 -> 720 s, shuffle 3.64 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 604 -> 302 MB; at 6 GB of input CPU 4380 -> 3202 s, shuffle 22.05 -> 8.15 GB, spill 6.68 -> 0.00 GB, read 2.55 -> 2.55 GB, longest task 36 -> 26 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 857 -> 722 s, shuffle 3.64 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -4,7 +4,7 @@ Every operator here starts with an aggregate whose state is bounded by the calen
 shuffle and a loan with any number of raw rows costs no task more than its distinct months.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,8 +73,33 @@ def undated_rows(performance: DataFrame) -> DataFrame:
     return performance.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def _per_loan_month(performance: DataFrame, **facts: Column) -> DataFrame:
-    return dated_rows(performance).groupBy(LOAN_ID, AGENCY, MONTH).agg(*named(facts))
+def _per_loan_month(performance: DataFrame, period: Column | str = MONTH, **facts: Column) -> DataFrame:
+    return dated_rows(performance).groupBy(LOAN_ID, AGENCY, period).agg(*named(facts))
+
+
+def _pivot_months(performance: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """One row per loan and ``year``, with a column for the greatest of each of the ``values`` in each month.
+
+    The loan's key is most of a monthly row. Agency files list a loan's months together, so this way a shuffle carries
+    the key about once a year.
+    """
+    facts = {
+        f"{name}_{index}": F.max(F.when(F.col(MONTH) % 12 == index, F.col(name)))
+        for name in values
+        for index in range(12)
+    }
+    return _per_loan_month(performance.withColumns(values), year_of(F.col(MONTH)).alias("year"), **facts)
+
+
+def _unpivot_months(years: DataFrame, *names: str) -> DataFrame:
+    """From :func:`_pivot_months`, one row per loan and month in which any of the named values is not null.
+
+    Unlike ``DataFrame.unpivot``, ``stack`` lets Spark go on using the partitioning of ``years``.
+    """
+    cells = []
+    for index in range(12):
+        cells += [F.col("year") * 12 + index, *(f"{name}_{index}" for name in names)]
+    return years.select(*LOAN_KEY, F.stack(F.lit(12), *cells).alias(MONTH, *names)).dropna(how="all", subset=names)
 
 
 def _steps(performance: DataFrame, state: Column) -> DataFrame:
@@ -151,13 +176,12 @@ def warning_signals(performance: DataFrame) -> DataFrame:
 
     The signals look only backwards. ``default_next_12m`` is null while the loan is open and the year has not passed.
     """
-    months = _per_loan_month(
-        performance,
-        delinquency_months=F.max(to_bigint(STATUS)),
-        balance=F.max(to_double("cur_actual_upb")),
-        in_default=F.max(CURRENT_RULE.matches()),
-        closed=F.max(F.col(CLOSING_CODE).isNotNull()),
-    )
+    still_open, closed, in_default = range(3)
+    state = F.when(CURRENT_RULE.matches(), in_default).when(F.col(CLOSING_CODE).isNull(), still_open).otherwise(closed)
+    values = {"delinquency_months": to_bigint(STATUS), "balance": to_double("cur_actual_upb"), "state": state}
+    # Given no number, Spark would merge partitions by their size as years, and each task would sort more months.
+    partitions = int(performance.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months = _unpivot_months(_pivot_months(performance, values).repartition(partitions, LOAN_ID), *values)
     month, is_late = F.col(MONTH), F.col("delinquency_months") >= 1
     so_far = Window.partitionBy(LOAN_ID, AGENCY).orderBy(MONTH)
     last_year = so_far.rangeBetween(-11, 0)
@@ -169,8 +193,8 @@ def warning_signals(performance: DataFrame) -> DataFrame:
         "months_since_late": month - F.max(F.when(is_late, month)).over(so_far),
     }
     months_until = {
-        "to_default": F.min(F.when(F.col("in_default"), month)).over(life) - month,
-        "to_closing": F.min(F.when(F.col("closed"), month)).over(life) - month,
+        "to_default": F.min(F.when(F.col("state") == in_default, month)).over(life) - month,
+        "to_closing": F.min(F.when(F.col("state") == closed, month)).over(life) - month,
         "to_last_report": F.max(month).over(life) - month,
     }
     to_default, to_closing, to_last_report = map(F.col, months_until)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from loanlab.operators import sampling
+from loanlab.operators import history, sampling
 from loanlab.operators.calibration import fit_calibration
 from loanlab.operators.joins import lookup_join
 from loanlab.operators.metrics import usable_scores
@@ -53,6 +53,26 @@ def test_loan_timelines_take_one_shuffle(spark, tiny_data, job):
     assert final_plan(job(spark, tiny_data)).count("Exchange") == 1
 
 
+def two_years_of_loans(spark, loans, further_rows):
+    """A made-up history of 24 months for each loan. The first loan has further rows, all with different balances."""
+    row = F.col("id")
+    return spark.range(24 * loans + further_rows, numPartitions=4).select(
+        F.lit("freddie").alias("agency_name"),
+        F.when(row < 24 * loans, F.floor(row / 24)).otherwise(0).cast("string").alias("loan_seq_no"),
+        (201001 + F.floor(row % 24 / 12) * 100 + row % 12).cast("string").alias("report_period"),
+        row.cast("string").alias("cur_actual_upb"),
+        F.lit("0").alias("cur_delinquency"),
+        F.lit(None).cast("string").alias("zero_balance_code"),
+    )
+
+
+@pytest.mark.parametrize("further_rows", [0, 20_000])
+def test_warning_signals_shuffle_loan_years_however_many_rows_a_loan_has(spark, further_rows):
+    signals = history.warning_signals(two_years_of_loans(spark, 500, further_rows))
+    assert shuffled_rows(signals) < 5 * 500
+    assert signals.count() == 24 * 500
+
+
 def test_top_loans_are_cut_before_a_servicer_is_gathered(spark, tiny_data):
     assert re.search("WindowGroupLimit .* Partial", final_plan(portfolio.servicer_largest_defaults(spark, tiny_data)))
 

@@ -326,6 +326,31 @@ def test_warning_signals_look_a_year_back_and_their_label_a_year_ahead(run):
     )
 
 
+def test_warning_signals_keep_blank_months_and_merge_rows_that_disagree(run):
+    history = rows_of(
+        "loan_seq_no report_period cur_actual_upb cur_delinquency zero_balance_code",
+        ("a", "201012"),
+        ("a", "201101", "9", "2"),
+        ("a", "201101", "10", "1"),
+        ("a", "201102", "0", "0", "01"),
+        ("a", "201102", "8", "3"),
+        ("", "000101", "-5", "-1"),
+        ("", "999912", "n/a", "XX"),
+        (None, "201101", "7", "0"),
+        ("b", None, "7", "0"),
+        ("b", "201113", "7", "0"),
+    )
+    namesake = rows_of("loan_seq_no report_period cur_actual_upb", ("a", "01/01/2011", "3"))
+    assert_rows(
+        run(portfolio.early_warning_signals, freddie_performance=history * 2, fannie_performance=namesake),
+        ("freddie", "a", date(2010, 12, 1), None, None, 1, 0, None, None, "Y"),
+        ("freddie", "a", date(2011, 1, 1), 2, 10.0, 2, 1, 2, 0, "Y"),
+        ("freddie", "", date(1, 1, 1), -1, -5.0, 1, 0, -1, None, "N"),
+        ("freddie", "", date(9999, 12, 1), None, None, 1, 0, None, None, None),
+        ("fannie", "a", date(2011, 1, 1), None, 3.0, 1, 0, None, None, None),
+    )
+
+
 def test_expected_loss_weighs_probabilities_by_the_latest_balance_that_is_not_negative(spark, run):
     history = rows_of(
         "loan_seq_no report_period cur_actual_upb zero_balance_code net_sale_proceeds",
@@ -366,6 +391,7 @@ def test_an_empty_book_still_has_its_total(run):
         default_rates.vintage_default_curves,
         evaluation.cheapest_score_cutoffs,
         evaluation.score_decile_lift,
+        portfolio.early_warning_signals,
         portfolio.modification_outcomes,
         portfolio.monthly_portfolio,
         training_table.preview_training_rows,
