monthly_portfolio: shuffle loan years instead of loan months

Symptom: 51 MB of monthly history caused 132 MB of shuffle, written and read, for a report of 456 rows.
Evidence: Nearly all of it was the aggregate per loan and month, which moved 7.9 million rows, each repeating the loan's key.
Fix: Pivot a loan's months into one row per year for that shuffle, which leaves 0.9 million rows. Repeated rows are still merged before they move, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 492 -> 471 s, shuffle 1.74 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 2142 -> 1854 s, shuffle 10.41 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 479 -> 459 s, shuffle 1.74 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 570 -> 302 MB.

@@ -145,12 +145,12 @@ def loan_months(performance: DataFrame) -> DataFrame:
 
 def portfolio_by_month(performance: DataFrame) -> DataFrame:
     """Loans, balance, loans in default, first-time defaults and payoffs per agency and month."""
-    months = _per_loan_month(
-        performance,
-        balance=F.max(to_double("cur_actual_upb")),
-        in_default=F.max(CURRENT_RULE.matches()),
-        paid_off=F.max(F.col(CLOSING_CODE) == PAID_OFF),
-    )
+    values = {
+        "balance": to_double("cur_actual_upb"),
+        "in_default": CURRENT_RULE.matches(),
+        "paid_off": F.col(CLOSING_CODE) == PAID_OFF,
+    }
+    months = _unpivot_months(_pivot_months(performance, values), *values)
     totals = months.groupBy(AGENCY, MONTH).agg(
         F.count("*").alias("loans"),
         F.coalesce(F.sum("balance"), F.lit(0.0)).alias("balance"),

@@ -73,6 +73,13 @@ def test_warning_signals_shuffle_loan_years_however_many_rows_a_loan_has(spark,
     assert signals.count() == 24 * 500
 
 
+@pytest.mark.parametrize("further_rows", [0, 20_000])
+def test_the_monthly_portfolio_shuffles_loan_years_however_many_rows_a_loan_has(spark, further_rows):
+    book = history.portfolio_by_month(two_years_of_loans(spark, 500, further_rows))
+    assert shuffled_rows(book) < 3 * 500
+    assert [month.loans for month in book.collect()] == [500] * 24
+
+
 def test_top_loans_are_cut_before_a_servicer_is_gathered(spark, tiny_data):
     assert re.search("WindowGroupLimit .* Partial", final_plan(portfolio.servicer_largest_defaults(spark, tiny_data)))
 

@@ -112,6 +112,29 @@ def test_the_monthly_portfolio_counts_each_loan_once_and_a_default_as_new_once(r
     )
 
 
+def test_the_monthly_portfolio_counts_blank_months_but_not_missing_ones(run):
+    history = rows_of(
+        "loan_seq_no report_period cur_actual_upb cur_delinquency zero_balance_code",
+        ("a", "201010"),
+        ("a", "201012", "9", "3"),
+        ("a", "201101", "8", "4"),
+        ("a", "201101", "0", "0", "01"),
+        ("", "201101", "-5", "0"),
+        ("", "999912", "1", "XX", "06"),
+        (None, "201011", "7", "0"),
+        ("b", None, "7", "0"),
+    )
+    namesake = rows_of("loan_seq_no report_period cur_actual_upb cur_delinquency", ("a", "01/01/2011", "2", "3"))
+    assert_rows(
+        run(portfolio.monthly_portfolio, freddie_performance=history * 2, fannie_performance=namesake),
+        ("freddie", date(2010, 10, 1), 1, 0.0, 0, 0, 0, 0.0),
+        ("freddie", date(2010, 12, 1), 1, 9.0, 1, 1, 0, 1.0),
+        ("freddie", date(2011, 1, 1), 2, 3.0, 1, 0, 1, 0.5),
+        ("freddie", date(9999, 12, 1), 1, 1.0, 0, 0, 0, 0.0),
+        ("fannie", date(2011, 1, 1), 1, 2.0, 1, 1, 0, 1.0),
+    )
+
+
 def test_vintage_curves_include_the_age_itself_and_loans_without_history(run):
     loans = rows_of("loan_seq_no first_payment_date", *zip("abc", ["200501"] * 3), ("a", "200701"), ("d", "2005"))
     history = months("a", m12="3", m40="3") + months("b", m13="3") + months("d", m1="3")
