@@ -148,15 +148,30 @@ def _sizes_fit() -> Column:
 
 
 def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set with those of its prefix shingles that are in another prefix too, if there are enough of them."""
+    """Each set with those of its prefix shingles that can lead to another set, if there are enough of them."""
     entries = sets.select("doc_id", "size", F.posexplode("prefix").alias("position", "key"))
-    shared = materialize(entries.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    shared = materialize(entries.groupBy("key").count().where(F.col("count") > 1))
     likely, _ = BloomFilter.of(shared, F.col("key")).split(entries, F.col("key"))
-    entry = F.struct("key", similarity.largest_partner(F.col("size"), F.col("position")).alias("limit"))
-    prefixes = likely.join(shared, "key", "semi").groupBy("doc_id", "size").agg(F.collect_set(entry).alias("entries"))
+    likely = likely.withColumn("limit", similarity.largest_partner(F.col("size"), F.col("position")))
+    useful = _with_fitting_neighbour(likely, materialize(shared.where(F.col("count") > _SHORT_LIST).select("key")))
+    prefixes = useful.groupBy("doc_id", "size").agg(F.collect_set(F.struct("key", "limit")).alias("entries"))
     return prefixes.where(F.size("entries") >= _OVERLAP)
 
 
+def _with_fitting_neighbour(entries: DataFrame, long_lists: DataFrame) -> DataFrame:
+    """The entries whose list holds another such that the larger set is within the ``limit`` of the smaller.
+
+    The larger the corpus, the more of a text's shingles recur by chance, mostly in texts of quite another size. The
+    keys in ``long_lists`` keep all their entries, which are spread over the tasks instead of being sorted by one.
+    """
+    marked = entries.join(long_lists.withColumn("is_long", F.lit(True)), "key", "left")
+    marked = marked.withColumn("part", F.when(F.col("is_long"), F.xxhash64("doc_id")).otherwise(F.col("key")))
+    by_size = Window.partitionBy("part").orderBy("size")
+    fits_smaller = F.col("size") <= F.max("limit").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    fits_larger = F.lead("size").over(by_size) <= F.col("limit")
+    return marked.withColumn("fits", fits_smaller | fits_larger).where("is_long OR fits").select(entries.columns)
+
+
 def _texts_in(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The distinct texts of these pairs and of a few other documents. The rest of the corpus is not shuffled."""
     ids = pairs.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"))

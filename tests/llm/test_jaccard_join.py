@@ -136,6 +136,20 @@ def test_a_false_centre_does_not_make_a_group_compare_all_its_pairs(spark, monke
     assert sum(compared) < 8 * len(rows)
 
 
+def test_texts_that_share_shingles_only_with_much_longer_ones_stay_out_of_the_lists(spark):
+    """A single counter tells no frequencies apart, like a table that a large corpus has filled. Texts are made up."""
+    words = prose("linked", 104).split()
+    linked = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, prose("tie", 50)), (4, prose("tie", 49) + " end")]
+    crowd = [(n, f"{prose('crowd', 60)} edit{n}") for n in range(10, 50)]
+    quoted = [(length * 100 + n, prose(n, length)) for n in range(20) for length in (60, 200)]
+    odd = [(None, prose(0, 60)), (5, None), (6, ""), (1, prose("same id", 30)), linked[2]]
+    rows, similarity = linked + crowd + quoted + odd, Similarity(counters=1)
+    docs = documents(spark, rows)
+    entries = jaccard_join._ShingleSets(docs, similarity).entries()
+    assert {entry.doc_id for entry in entries.collect()} == {doc_id for doc_id, _ in linked + crowd}
+    assert in_order(near_duplicate_groups(docs, similarity).collect()) == in_order(brute_force(rows, 5, 0.8))
+
+
 def test_the_boundary_follows_the_costs(spark):
     def probes(length):
         rows = [(size, size, length) for size in (10, 100, 1000) for _ in range(size // 3)]
